@@ -52,6 +52,10 @@ class Bagging:
         """Bags drawn with replacement that are, on average, as large as these disjoint ones."""
         return Bagging(self.num_models, 1 / self.num_models, self.seed, self.first_model)
 
+    @property
+    def bag_ids(self) -> range:
+        return range(self.first_model, self.first_model + self.num_models)
+
     @property
     def is_disjoint(self) -> bool:
         return self.fraction is None
@@ -60,6 +64,11 @@ class Bagging:
     def sampling(self) -> str:
         return DISJOINT if self.is_disjoint else SAMPLED_FRACTION
 
+    @property
+    def copies(self) -> float:
+        """The expected copies of one row in all bags together."""
+        return 1 if self.is_disjoint else self.num_models * self.fraction
+
     @property
     def row_share(self) -> float:
         """The expected share of all rows that one bag holds at least once."""

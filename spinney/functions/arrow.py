@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,18 +16,28 @@ from pyspark.sql.types import StructType
 # Output of task code: columns by name. A plain number stands for a constant column.
 Columns = Mapping[str, object]
 
+_ROWS_PER_COPY = 1024
+
+
+@cache
+def spark_schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
+    return to_arrow_schema(spark_schema(ddl))
+
+
+def declaration(frame: DataFrame, names: Iterable[str]) -> list[str]:
+    """The named columns of ``frame`` as entries of a schema string."""
+    types = dict(frame.dtypes)
+    return [f"{name} {types[name]}" for name in names]
 
 
 def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Build a batch of the given schema, repeating constant columns."""
     length = max(len(values) for values in columns.values() if not np.isscalar(values))
-    filled = {
-        name: np.full(length, values) if np.isscalar(values) else values
-        for name, values in columns.items()
-    }
+    filled = {name: np.full(length, values) if np.isscalar(values) else values for name, values in columns.items()}
     return pa.RecordBatch.from_pydict(filled, schema)
 
 
@@ -37,24 +50,55 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns and leaves their types to ``ddl``."""
     schema = arrow_schema(ddl)
-    return frame.mapInArrow(lambda batches: (to_batch(part, schema) for part in function(batches)), ddl)
+    return frame.mapInArrow(lambda batches: (to_batch(part, schema) for part in function(batches)), spark_schema(ddl))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], ddl: str) -> DataFrame:
     """A DataFrame of a few result rows; entries that ``ddl`` does not name are left out."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(ddl)), ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(ddl)), spark_schema(ddl))
+
+
+def merged(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches into larger ones of about ``n_bytes``."""
+    for first in batches:
+        held, size = [first], first.nbytes
+        while size < n_bytes and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += batch.nbytes
+        yield pa.concat_batches(held)
+
+
+def run_starts(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """The first row, and each row that differs from the one before it in one of the named columns."""
+    starts = np.zeros(len(batch) + 1, bool)
+    starts[0] = True
+    for name in names:
+        starts[pc.run_end_encode(batch[name]).run_ends.to_numpy()] = True
+    return np.flatnonzero(starts[:-1])
+
+
+def runs(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever the column ``key`` changes."""
+    for start, stop in pairwise([*run_starts(batch, [key]), len(batch)]):
+        yield batch.slice(start, stop - start)
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays or byte strings, as one matrix row per entry."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    if pa.types.is_list(column.type):
-        return column.flatten().to_numpy().reshape(len(column), -1)
-    width = len(column[0].as_py())
-    fixed = column.cast(pa.binary(width))
-    data = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
-    return data.reshape(len(column), width)
+    """A non-empty column of equally long arrays, as one matrix row per entry."""
+    return np.asarray(pc.list_flatten(column)).reshape(len(column), -1)
+
+
+def transposed(matrix: np.ndarray) -> np.ndarray:
+    """A contiguous transpose, copied in stretches that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), _ROWS_PER_COPY):
+        result[:, start : start + _ROWS_PER_COPY] = matrix[start : start + _ROWS_PER_COPY].T
+    return result
+
+
+def as_columns(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """`as_matrix` turned over, so that the values of each feature lie together."""
+    return transposed(as_matrix(column))
 
 
 def as_arrays(matrix: np.ndarray) -> pa.Array:
@@ -63,18 +107,15 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def as_bytes(matrix: np.ndarray) -> pa.Array:
-    """Each row of a matrix as a byte string, which Spark copies much faster than an array."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    data = pa.py_buffer(np.ascontiguousarray(matrix))
-    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
+def as_bytes(rows: np.ndarray) -> pa.Array:
+    """Each row of a non-empty array as a byte string, which Spark copies much faster than an array."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * (rows.nbytes // len(rows))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))]
+    return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
 
 
-def split_by(table: pa.Table, key: str) -> Iterator[tuple[int, pa.Table]]:
-    """The rows of ``table`` for each value of its non-null column ``key``."""
-    encoded = table[key].combine_chunks().dictionary_encode()
-    groups = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
-    ordered = table.take(np.argsort(groups, kind="stable"))
-    sizes = np.bincount(groups)
-    for value, stop, size in zip(encoded.dictionary.to_pylist(), np.cumsum(sizes), sizes):
-        yield value, ordered.slice(stop - size, size)
+def joined_bytes(strings: pa.Array, starts: np.ndarray) -> pa.Array:
+    """The byte strings from each of ``starts`` to the next as one, without copying them."""
+    _, offsets, data = strings.buffers()
+    kept = np.frombuffer(offsets, np.int32)[strings.offset + np.append(starts, len(strings))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(kept), data])

@@ -10,41 +10,35 @@ from pyspark.sql import functions as F
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
-_NEGLIGIBLE = 2.0**-50
 
 
-def uniform(*keys: Column | str) -> Column:
-    """A uniform number in [0, 1) that depends only on the values of ``keys``."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+def uniform(key: str) -> Column:
+    """A uniform number in [0, 1) that depends only on the value of the column ``key``."""
+    return F.expr(f"shiftrightunsigned(xxhash64({key}), 11) / {2**53}D")
 
 
-def uniform_series(seeds: np.ndarray, length: int) -> np.ndarray:
-    """One row of ``length`` uniform numbers in [0, 1) for each 64-bit seed."""
+def random_bits(keys: np.ndarray, draw_no: np.ndarray | int) -> np.ndarray:
+    """Sixty-four bits for each integer key and draw number; they can serve as keys in turn."""
     increment, first, second = _SPLITMIX
-    bits = seeds.astype(np.uint64)[:, None] + increment * np.arange(1, length + 1, dtype=np.uint64)
+    bits = keys.astype(np.uint64) + increment * (np.atleast_1d(draw_no).astype(np.uint64) + 1)
     bits = (bits ^ (bits >> 30)) * first
     bits = (bits ^ (bits >> 27)) * second
-    return ((bits ^ (bits >> 31)) >> 11) / 2.0**53
+    return bits ^ (bits >> 31)
 
 
-def poisson_table(mean: float) -> tuple[int, np.ndarray]:
-    """Tabulate Poisson(``mean``) as ``(fewest, cumulative)``, leaving out the negligible tails.
-
-    A uniform number becomes a draw by adding to ``fewest`` the cumulative chances below it.
-    """
+def poisson(mean: float, bits: np.ndarray) -> np.ndarray:
+    """Turn random bits into Poisson(``mean``) counts, by inverting the cumulative distribution."""
     reach = 9 * math.sqrt(mean) + 20
-    counts = range(max(0, math.floor(mean - reach)), math.ceil(mean + reach))
-    chances = np.exp([count * math.log(mean) - mean - math.lgamma(count + 1) for count in counts])
-    cumulative = np.cumsum(chances)
-    cumulative /= cumulative[-1]
-    return counts.start, cumulative[cumulative < 1 - _NEGLIGIBLE]
+    fewest = max(0, math.floor(mean - reach))
+    log_chances = np.cumsum(np.r_[0, math.log(mean) - np.log(np.arange(fewest + 1, mean + reach))])
+    cumulative = np.cumsum(np.exp(log_chances - log_chances.max()))
+    return fewest + np.searchsorted(cumulative / cumulative[-1], (bits >> 11) / 2.0**53, "right")
 
 
-def poisson_series(means: np.ndarray, seeds: np.ndarray, length: int) -> np.ndarray:
-    """One row of ``length`` independent Poisson draws for each mean and seed."""
-    draws = np.zeros((len(means), length))
+def poisson_series(means: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
+    """One row of ``length`` independent Poisson draws for each mean and key."""
+    draws = np.zeros((len(means), length), np.int64)
     for mean in np.unique(means[means > 0]):
         rows = np.flatnonzero(means == mean)
-        fewest, cumulative = poisson_table(float(mean))
-        draws[rows] = fewest + np.searchsorted(cumulative, uniform_series(seeds[rows], length))
+        draws[rows] = poisson(float(mean), random_bits(keys[rows, None], np.arange(length)))
     return draws

@@ -1,19 +1,28 @@
-"""Routing a batch of rows through the trees of one ensemble."""
+"""Routing a batch of rows through the trees of one ensemble.
+
+Sets of rows are bit masks, so one machine word moves 64 rows across a split, and a rule that
+several trees share is tested once. The rows come as ``columns``, a matrix with one row per feature.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 
-# Row-tree pairs that are walked together; their working arrays then fit the processor's cache.
-_PAIRS_PER_WALK = 1 << 14
+
+def _as_masks(flags: np.ndarray) -> np.ndarray:
+    """Pack the last axis of a boolean array into 64-bit words."""
+    packed = np.packbits(flags, axis=-1, bitorder="little")
+    words = np.zeros((*packed.shape[:-1], -(-packed.shape[-1] // 8)), np.uint64)
+    words.view(np.uint8)[..., : packed.shape[-1]] = packed
+    return words
 
 
 class Forest:
     """The trees of one ensemble as flat arrays, ordered by ``model_no`` and ``node_no``.
 
     A tree without node 1 is ignored. A row stops at a node that lacks a feature, a threshold or
-    the child that the row would move to.
+    the child that the row would move to; ``exits`` lists the node of every way to stop.
     """
 
     def __init__(self, nodes: pa.Table) -> None:
@@ -21,54 +30,92 @@ class Forest:
         self.model_no = nodes["model_no"].to_numpy()
         self.node_no = nodes["node_no"].to_numpy()
         self.prob = nodes["prob"].to_numpy()
-        self.column = nodes["feature"].fill_null(1).to_numpy().astype(np.intp) - 1
+        self.column = nodes["feature"].fill_null(1).to_numpy() - 1
         self.threshold = nodes["threshold"].fill_null(0.0).to_numpy()
         self.has_rule = nodes["feature"].is_valid().to_numpy() & nodes["threshold"].is_valid().to_numpy()
         self.roots = np.flatnonzero(self.node_no == 1)
         self.members = self.model_no[self.roots]
+        self.children = self._link_children()
+        self._thresholds, rule_of_node = self._number_rules()
+        self._levels, self.exits = self._lay_out_levels(rule_of_node)
 
-        # Where a row moves from each node, left and right; a node points to itself to stop it.
-        self.moves = np.repeat(np.arange(len(nodes)), 2).reshape(-1, 2)
-        for root, stop in zip(self.roots, np.searchsorted(self.model_no, self.members, "right")):
+    def _link_children(self) -> np.ndarray:
+        """The position of each node's left and right child; -1 where a row cannot move."""
+        children = np.full((len(self.node_no), 2), -1)
+        for root, stop in zip(self.roots, np.searchsorted(self.model_no, self.members, "right"), strict=True):
             numbers = self.node_no[root:stop]
             parents = root + np.searchsorted(numbers, numbers // 2)
             linked = np.flatnonzero((self.node_no[parents] == numbers // 2) & self.has_rule[parents])
-            self.moves[parents[linked], numbers[linked] % 2] = root + linked
-
-    def walk(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The nodes at which rows stop. ``starts`` has one column of starting nodes per row."""
-        stops = np.empty(starts.shape, np.intp)
-        step = max(1, _PAIRS_PER_WALK // len(starts))
-        for first in range(0, len(features), step):
-            rows = slice(first, first + step)
-            stops[:, rows] = self._walk_together(features[rows], starts[:, rows])
-        return stops
-
-    def _walk_together(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        stops = nodes = starts.flatten()
-        pairs = np.arange(len(nodes))
-        row_offsets = np.tile(np.arange(len(features)) * features.shape[1], len(starts))
+            children[parents[linked], numbers[linked] % 2] = root + linked
+        return children
+
+    def _number_rules(self) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """The distinct thresholds of each column, and each node's position among all of them."""
+        thresholds, rule_of_node = {}, np.zeros(len(self.node_no), np.intp)
+        for column in np.unique(self.column):
+            users = np.flatnonzero(self.has_rule & (self.column == column))
+            distinct, places = np.unique(self.threshold[users], return_inverse=True)
+            rule_of_node[users] = sum(map(len, thresholds.values())) + places
+            thresholds[column] = distinct[:, None]
+        return thresholds, rule_of_node
+
+    def _lay_out_levels(self, rule_of_node: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """Per depth, which branches split again and by which rules; and the nodes of those that end."""
+        levels, exits = [], [self.roots[:0]]
+        nodes, splits = self.roots, self.has_rule[self.roots]
         while len(nodes):
-            values = features.take(row_offsets + self.column.take(nodes))
-            reached = self.moves.take(2 * nodes + (values > self.threshold.take(nodes)))
-            moved, nodes = reached != nodes, reached
-            if 3 * np.count_nonzero(moved) < 2 * len(nodes):
-                stops[pairs] = nodes
-                going = np.flatnonzero(moved)
-                pairs, nodes, row_offsets = pairs[going], nodes[going], row_offsets[going]
-        return stops.reshape(starts.shape)
-
-    def stops(self, features: np.ndarray) -> np.ndarray:
-        """The node at which each row stops, by tree and row."""
-        return self.walk(features, np.broadcast_to(self.roots[:, None], (len(self.roots), len(features))))
-
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The probability of label 1, by tree and row."""
-        return self.prob.take(self.stops(features))
+            inner = nodes[splits]
+            levels.append((splits, rule_of_node[inner]))
+            exits.append(nodes[~splits])
+            children = self.children[inner].T.ravel()
+            nodes = np.where(children >= 0, children, np.tile(inner, 2))
+            splits = (children >= 0) & self.has_rule[nodes]
+        return levels, np.concatenate(exits)
+
+    def _route(self, columns: np.ndarray, entering: np.ndarray | bool = True) -> np.ndarray:
+        """The mask of the rows that leave by each of the ``exits``."""
+        goes_left = np.concatenate([_as_masks(columns[at] <= values) for at, values in self._thresholds.items()])
+        masks, leaving = _as_masks(np.full((len(self.roots), columns.shape[1]), entering)), []
+        for splits, rules in self._levels:
+            leaving.append(masks[~splits])
+            inner = masks[splits]
+            left = inner & goes_left[rules]
+            masks = np.concatenate([left, inner ^ left])
+        return np.concatenate(leaving)
+
+    def exit_counts(
+        self, columns: np.ndarray, labels: np.ndarray, entering: np.ndarray | bool = True
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and positives per exit. ``entering`` can say, by tree and row, which rows a tree gets."""
+        masks = self._route(columns, entering)
+        return np.bitwise_count(masks).sum(axis=1), np.bitwise_count(masks & _as_masks(labels == 1)).sum(axis=1)
+
+    def probabilities(self, columns: np.ndarray) -> np.ndarray:
+        """The probability of label 1, by tree and row.
+
+        The exits of a tree are numbered, and the number of a row's exit is put together bit by bit.
+        """
+        masks = self._route(columns)
+        by_tree = np.argsort(self.exits, kind="stable")
+        trees = np.searchsorted(self.roots, self.exits[by_tree], "right") - 1
+        first_exits = np.flatnonzero(np.diff(trees, prepend=-1))
+        numbers = np.arange(len(trees)) - first_exits[trees]
+        taken = np.zeros((len(self.roots), columns.shape[1]), np.min_scalar_type(numbers.max()))
+        for bit in range(int(numbers.max()).bit_length()):
+            marked = np.flatnonzero(numbers >> bit & 1)
+            starts = np.flatnonzero(np.diff(trees[marked], prepend=-1))
+            united = np.bitwise_or.reduceat(masks[by_tree[marked]], starts)
+            flags = np.unpackbits(united.view(np.uint8), axis=1, count=columns.shape[1], bitorder="little")
+            taken[trees[marked[starts]]] += flags * taken.dtype.type(1 << bit)
+        probs = np.empty(taken.shape)
+        for tree, exit_probs in enumerate(np.split(self.prob[self.exits[by_tree]], first_exits[1:])):
+            probs[tree] = exit_probs.take(taken[tree])
+        return probs
 
     def reachable(self) -> np.ndarray:
         """The nodes that can be reached from a root, in ascending order."""
-        reached = self.roots
-        while len(further := np.union1d(reached, self.moves[reached])) > len(reached):
-            reached = further
-        return reached
+        levels = [self.roots]
+        while len(levels[-1]):
+            children = self.children[levels[-1]].ravel()
+            levels.append(children[children >= 0])
+        return np.sort(np.concatenate(levels))

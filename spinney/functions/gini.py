@@ -1,7 +1,10 @@
 """Choosing Gini splits from class counts.
 
 A node's impurity is 2 * positives * negatives / rows, and a split's gain is the impurity that it
-removes. A histogram is an array of row counts indexed by node, label, feature and bin.
+removes. A candidate split is described by ``n_left`` and ``positive_left``, the rows and the
+positives that it sends left. A histogram holds these two counts for every bin edge: it is indexed
+by count, node, feature and bin, its last bin holds the node's totals, and the histograms of
+several sets of rows add up.
 """
 
 from __future__ import annotations
@@ -16,61 +19,62 @@ _TOLERANCE = 1e-9
 _EXACT_ROWS = 1 << 14
 
 
-def gain_terms(n_rows, n_positive, n_left, positive_left):
-    """Numerator and denominator of the gain, for integers or arrays alike."""
+def gain_terms(n_rows: int, n_positive: int, n_left: int, positive_left: int) -> tuple[int, int]:
+    """The exact numerator and denominator of a split's gain."""
     imbalance = positive_left * n_rows - n_positive * n_left
     return 2 * imbalance * imbalance, n_rows * n_left * (n_rows - n_left)
 
 
-def gains(n_rows, n_positive, n_left, positive_left, node_size: int) -> np.ndarray:
-    """The gain of each candidate, or 0 where a side would get fewer than ``node_size`` rows."""
-    numerator, denominator = gain_terms(n_rows, n_positive, n_left, positive_left)
-    numerator *= (n_left >= node_size) & (n_left <= n_rows - node_size)
-    numerator /= np.maximum(denominator, 1, out=denominator)
-    return numerator
+def _scaled_gains(
+    n_rows: np.ndarray, n_positive: np.ndarray, n_left: np.ndarray, positive_left: np.ndarray, node_size: int
+) -> np.ndarray:
+    """Each candidate's gain times half its node's rows; 0 where a side gets fewer than ``node_size`` rows."""
+    gains = positive_left * n_rows
+    gains -= n_positive * n_left
+    gains *= gains
+    sides = n_rows - n_left
+    sides *= n_left
+    sides[sides < node_size * np.maximum(n_rows - node_size, node_size)] = np.inf
+    gains /= sides
+    return gains
 
 
-def best_candidates(n_rows, n_positive, n_left, positive_left, node_size: int) -> np.ndarray:
+def best_candidates(
+    n_rows: np.ndarray, n_positive: np.ndarray, n_left: np.ndarray, positive_left: np.ndarray, node_size: int
+) -> np.ndarray:
     """Per node, the position of the first candidate with the highest gain; -1 if none gains.
 
     The totals hold one entry per node and the left counts one row per node. In large nodes,
     near ties are settled in exact arithmetic.
     """
-    gain = gains(n_rows[:, None], n_positive[:, None], n_left, positive_left, node_size)
-    best = gain.argmax(axis=1)
-    highest = gain[np.arange(len(best)), best]
+    gains = _scaled_gains(n_rows[:, None], n_positive[:, None], n_left, positive_left, node_size)
+    best = gains.argmax(axis=1)
+    highest = gains[np.arange(len(best)), best]
     for node in np.flatnonzero((n_rows > _EXACT_ROWS) & (highest > 0)):
-        close = np.flatnonzero(gain[node] >= highest[node] * (1 - _TOLERANCE))
+        close = np.flatnonzero(gains[node] >= highest[node] * (1 - _TOLERANCE))
         totals = int(n_rows[node]), int(n_positive[node])
-        exact = [
-            Fraction(*gain_terms(*totals, int(n_left[node, at]), int(positive_left[node, at])))
-            for at in close
-        ]
+        exact = [Fraction(*gain_terms(*totals, int(n_left[node, at]), int(positive_left[node, at]))) for at in close]
         best[node] = close[exact.index(max(exact))]
     return np.where(highest > 0, best, -1)
 
 
-def left_counts(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and positives in each bin or a lower one, by node, feature and bin."""
-    running = histogram.cumsum(axis=3)
-    return running[:, 0] + running[:, 1], running[:, 1]
-
-
-def contending_bins(histogram: np.ndarray, node_size: int) -> np.ndarray:
-    """Mark, by node, feature and bin, where the best of all thresholds can lie.
+def contending_bins(histogram: np.ndarray, node_size: int, per_feature: bool = False) -> np.ndarray:
+    """Mark, by node, feature and bin, where the best of all thresholds of a node can lie.
 
     The gain is convex in the positives and negatives on the left. No threshold inside a bin can
     therefore beat sending left none, all, only the positives or only the negatives of that bin,
-    and a bin whose bound is below the best gain at a bin edge need not be opened.
+    and a bin whose bound is below the best gain at a bin edge need not be opened. With
+    ``per_feature``, the features do not compete with each other.
     """
-    negatives, positives = histogram[:, 0], histogram[:, 1]
-    n_left, positive_left = left_counts(histogram)
+    n_left, positive_left = histogram
+    in_bin, positives = np.diff(histogram, prepend=0)
     totals = n_left[:, :1, -1:], positive_left[:, :1, -1:]
-    reached = gains(*totals, n_left, positive_left, node_size).max(axis=(1, 2), keepdims=True)
+    at_edges = _scaled_gains(*totals, n_left, positive_left, node_size)
+    reached = at_edges.max(axis=2 if per_feature else (1, 2), keepdims=True)
     corners = [
-        gains(*totals, n_left - less_negative - less_positive, positive_left - less_positive, 1)
-        for less_negative in (0, negatives)
+        _scaled_gains(*totals, n_left - less_negative - less_positive, positive_left - less_positive, 1)
+        for less_negative in (0, in_bin - positives)
         for less_positive in (0, positives)
     ]
     bound = np.maximum.reduce(corners)
-    return (negatives + positives > 0) & (bound > 0) & (bound >= reached * (1 - _TOLERANCE))
+    return (in_bin > 0) & (bound > 0) & (bound >= reached * (1 - _TOLERANCE))

@@ -4,14 +4,13 @@ Best-first growth spends a budget of leaves on the highest gains, one split at a
 cost one pass over the rows per leaf. Here a pass searches the children of every split that is within
 the budget so far. Later finds can only push splits out of the budget, never bring one back, so
 after at most one pass per level the chosen splits are exactly the best-first ones. Several limits
-can share the same searches.
+with the same ``node_size`` can share these searches.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from spinney.designs import TreeLimits
@@ -24,10 +23,8 @@ DEEPEST = 62
 
 NODE_SCHEMA = "node_no bigint, feature int, threshold double, n_rows bigint, n_positive bigint"
 SPLIT_SCHEMA = f"{NODE_SCHEMA}, n_left bigint, positive_left bigint"
-TREE_STATE_SCHEMA = (
-    f"n_rows bigint, n_positive bigint, splits array<struct<{SPLIT_SCHEMA}>>, "
-    "pending array<bigint>, done boolean"
-)
+TREE_STATE_SCHEMA = f"splits array<struct<{SPLIT_SCHEMA}>>, pending array<bigint>, done boolean"
+SEEDLING = {"splits": [], "pending": [ROOT], "done": False}
 
 
 class Split(NamedTuple):
@@ -56,60 +53,74 @@ class Split(NamedTuple):
         )
 
 
-@dataclass
 class GrowingTree:
-    """The splits found in one bag so far, and the nodes that the next pass has to search."""
+    """The splits found in one bag so far, and the ``pending`` nodes that the next pass has to search."""
 
-    n_rows: int = 0
-    n_positive: int = 0
-    splits: dict[int, Split] = field(default_factory=dict)
-    pending: list[int] = field(default_factory=lambda: [ROOT])
+    def __init__(self, n_rows: int, n_positive: int) -> None:
+        self.n_rows = n_rows
+        self.n_positive = n_positive
+        self.pending = [ROOT]
+        self.splits: dict[int, Split] = {}
+        self._ranks: dict[int, tuple[float, int, int]] = {}
 
     @classmethod
     def from_state(cls, state: Mapping) -> GrowingTree:
-        splits = {split["node_no"]: Split(**split) for split in state["splits"]}
-        return cls(state["n_rows"], state["n_positive"], splits, state["pending"])
+        """Restore a tree from its bag's ``n_rows`` and ``n_positive`` and the columns of `to_state`."""
+        tree = cls(state["n_rows"], state["n_positive"])
+        tree.pending = state["pending"]
+        tree._record(Split(**split) for split in state["splits"])
+        return tree
 
     def to_state(self) -> dict:
+        """The tree as the columns of ``TREE_STATE_SCHEMA``."""
         splits = [split._asdict() for split in self.splits.values()]
-        return {**vars(self), "splits": splits, "done": not self.pending}
+        return {"splits": splits, "pending": self.pending, "done": not self.pending}
 
-    def chosen(self, limits: TreeLimits) -> list[Split]:
-        """The known splits that best-first growth makes; equal gains go to the lower node."""
+    def _record(self, found: Iterable[Split]) -> None:
+        """Keep the best split of each node; equal gains go to the lower feature."""
+        for split in found:
+            rank = (-split.gain, split.node_no, split.feature)
+            if rank <= self._ranks.get(split.node_no, rank):
+                self.splits[split.node_no], self._ranks[split.node_no] = split, rank
+
+    def chosen(self, limits: TreeLimits) -> list[int]:
+        """The nodes that best-first growth splits, in turn, as far as known; equal gains go to the lower node."""
         too_deep = 1 << min(limits.max_depth, DEEPEST)
         chosen = []
-        heap = [(0.0, ROOT)] if ROOT in self.splits else []
+        heap = [self._ranks[ROOT]] if ROOT in self._ranks else []
         while heap and len(chosen) + 1 < limits.max_nodes:
-            _, node_no = heapq.heappop(heap)
-            chosen.append(self.splits[node_no])
+            node_no = heapq.heappop(heap)[1]
+            chosen.append(node_no)
             for child in (2 * node_no, 2 * node_no + 1):
-                if child < too_deep and child in self.splits:
-                    heapq.heappush(heap, (-self.splits[child].gain, child))
+                if child < too_deep and child in self._ranks:
+                    heapq.heappush(heap, self._ranks[child])
         return chosen
 
     def extend(self, found: Iterable[Split], all_limits: Sequence[TreeLimits]) -> None:
         """Record the splits found for the pending nodes and move on to the next level."""
         depth = self.pending[0].bit_length()
-        found = {split.node_no: split for split in found}
-        self.splits.update(found)
-        self.pending = sorted(
-            {
-                child
-                for limits in all_limits
-                if depth < min(limits.max_depth, DEEPEST)
-                for split in self.chosen(limits)[: limits.max_nodes - 2]
-                if split.node_no in found
-                for child, n_rows, n_positive in split.children
-                if n_rows >= 2 * limits.node_size and 0 < n_positive < n_rows
-            }
-        )
+        self._record(found)
+        # The split that uses up the budget leaves nothing for its children.
+        parents = {
+            node_no
+            for limits in all_limits
+            if depth < min(limits.max_depth, DEEPEST)
+            for node_no in self.chosen(limits)[: limits.max_nodes - 2]
+        }
+        self.pending = [
+            child
+            for node_no in self.pending
+            if node_no in parents
+            for child, n_rows, n_positive in self.splits[node_no].children
+            if n_rows >= 2 * all_limits[0].node_size and 0 < n_positive < n_rows
+        ]
 
     def nodes(self, limits: TreeLimits) -> Columns:
         """The finished tree under ``limits``, one entry per node."""
-        chosen = {split.node_no: split for split in self.chosen(limits)}
+        chosen = {node_no: self.splits[node_no] for node_no in self.chosen(limits)}
         nodes = [(ROOT, self.n_rows, self.n_positive)]
         nodes += [child for split in chosen.values() for child in split.children]
-        numbers, n_rows, n_positive = zip(*nodes)
+        numbers, n_rows, n_positive = zip(*nodes, strict=True)
         return {
             "node_no": numbers,
             "feature": [chosen[no].feature if no in chosen else None for no in numbers],

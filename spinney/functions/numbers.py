@@ -1,4 +1,4 @@
-"""Parsing, dividing and printing numbers without errors on odd input."""
+"""Parsing, adding, dividing and printing numbers without errors on odd input."""
 
 from __future__ import annotations
 
@@ -30,6 +30,11 @@ def parse_count(text: Column) -> Column:
     return F.when(text.rlike(_COUNT), text.try_cast("bigint"))
 
 
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates that add up the named columns under their own names."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
 def six_decimals(numerator: str, denominator: str) -> Column:
     """An exact ratio of two counts as text with six decimals, halves going up; NaN if undefined."""
     above, below = (f"CAST({count} AS DECIMAL(28, 0))" for count in (numerator, denominator))

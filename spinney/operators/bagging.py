@@ -6,149 +6,112 @@ A row that a bag draws several times appears once, with its number of ``copies``
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from functools import cached_property
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from spinney.designs import Bagging
-from spinney.functions.arrow import small_frame
-from spinney.functions.draws import poisson_table, uniform
-from spinney.functions.lookups import array_literal, with_count_below
-from spinney.operators.binning import sampled_edges
-from spinney.operators.ordering import Numbering
-from spinney.sources.tables import N_FEATURES, spread
-
-Projection = Callable[[DataFrame], DataFrame]
-
-_RULE_TYPE = (
-    "struct<bag_set int, first_bag bigint, first_model int, num_models int, is_disjoint boolean, "
-    "seed bigint, row_share double, miss_chance double, fewest int, cumulative array<double>>"
-)
-
-
-class TrainingSet:
-    """Labelled rows, with the facts about them that several trainings can share."""
-
-    def __init__(self, rows: DataFrame, n_features: int = N_FEATURES) -> None:
-        self.rows = rows
-        self.n_features = n_features
-
-    @cached_property
-    def numbering(self) -> Numbering:
-        """Each row's rank by ``row_id``."""
-        return Numbering(self.rows, ["row_id"])
-
-    @cached_property
-    def n_rows(self) -> int:
-        return self.numbering.n_rows if "numbering" in vars(self) else self.rows.count()
-
-    @cached_property
-    def edges(self) -> np.ndarray:
-        """The candidate thresholds of each feature."""
-        return sampled_edges(self.rows, self.n_rows, self.n_features)
-
-    def holdout(self, n_train: int, n_rows: int) -> tuple[TrainingSet, DataFrame]:
-        """Part the first ``n_rows`` by ``row_id`` into ``n_train`` to train on and the rest to test on.
-
-        Both parts are plain filters on ``row_id``, which reach the scan.
-        """
-        found = self.numbering.values_at(self.rows, [n_train, n_rows])
-        in_train, in_either = (F.col("row_id") < found[at].row_id if at in found else F.lit(True) for at in (n_train, n_rows))
-        return TrainingSet(self.rows.where(in_train), self.n_features), self.rows.where(in_either & ~in_train)
-
-    def bags(self, baggings: Sequence[Bagging], narrow: Projection = lambda rows: rows) -> DataFrame:
-        """`assign_bags` for these rows. ``narrow`` can shrink them before they are ranked."""
-        if any(bagging.is_disjoint for bagging in baggings):
-            return assign_bags(self.numbering.apply(narrow(self.rows), "row_idx"), baggings)
-        return assign_bags(spread(narrow(self.rows)), baggings)
-
-
-def first_bags(baggings: Sequence[Bagging]) -> list[int]:
-    """Where each bagging starts when the bags of all of them are numbered in one sequence."""
-    return [0, *accumulate(bagging.num_models for bagging in baggings[:-1])]
-
-
-def _rule(bag_set: int, first_bag: int, bagging: Bagging) -> dict:
-    fewest, cumulative = (1, []) if bagging.is_disjoint else poisson_table(bagging.fraction)
-    return {
-        "bag_set": bag_set,
-        "first_bag": first_bag,
-        "first_model": bagging.first_model,
-        "num_models": bagging.num_models,
-        "is_disjoint": bagging.is_disjoint,
-        "seed": bagging.seed,
-        "row_share": bagging.row_share,
-        "miss_chance": 0.0 if bagging.is_disjoint else math.exp(-bagging.fraction),
-        # Only rows that were not missed reach the table, so it starts at one copy or more.
-        "fewest": max(fewest, 1),
-        "cumulative": list(cumulative[1:] if fewest == 0 else cumulative),
-    }
-
-
-def assign_bags(rows: DataFrame, baggings: Sequence[Bagging]) -> DataFrame:
-    """One row per input row and bag that holds it, for all baggings in one scan without a shuffle.
-
-    Disjoint baggings need the rank ``row_idx``. Adds ``bag_set`` (the position in ``baggings``),
-    ``bag_id`` (the model's number), ``bag`` (unique over all sets), ``row_share`` and ``copies``.
+from spinney.functions.arrow import Columns, declaration, map_batches, merged, small_frame
+from spinney.functions.draws import poisson, random_bits
+from spinney.functions.numbers import sums_of
+
+_SIZES = ("n_rows", "n_held", "n_once", "n_copies", "n_positive")
+_COUNTED_BYTES = 4 << 20
+_MOST_BAGS_PER_DRAW = 1 << 20
+
+
+class Membership(NamedTuple):
+    """Which ``rows`` of a batch the ``bags`` hold, and how often; ordered by bag."""
+
+    bags: np.ndarray
+    rows: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def one_each(cls, bags: np.ndarray) -> Membership:
+        """Every row once, in the bag given for it."""
+        rows = np.argsort(bags, kind="stable")
+        return cls(bags[rows].astype(np.int64), rows, np.ones(len(rows), np.int64))
+
+    def starts(self) -> np.ndarray:
+        """Where the entries of each bag begin."""
+        return np.flatnonzero(np.r_[True, self.bags[1:] != self.bags[:-1]])
+
+
+def deal(bagging: Bagging, batch: pa.RecordBatch) -> Iterator[Membership]:
+    """Deal a batch of rows: by their rank ``row_idx`` into disjoint bags, else by their ``row_id``."""
+    if bagging.is_disjoint:
+        bags = bagging.first_model + batch["row_idx"].to_numpy() % bagging.num_models
+        return iter([Membership.one_each(bags.astype(np.min_scalar_type(bagging.bag_ids.stop)))])
+    return (drawn for drawn in _draw(bagging, batch["row_id"].to_numpy()) if len(drawn.rows))
+
+
+def _draw(bagging: Bagging, row_ids: np.ndarray) -> Iterator[Membership]:
+    """Independent Poisson copies per row and bag, at a cost that follows the copies, not the bags.
+
+    A row draws its copies for a whole group of bags at once, about one on average, and sends each
+    to a random bag of the group. Split like this, a Poisson count gives independent Poisson counts.
     """
-    rules = [_rule(at, *pair) for at, pair in enumerate(zip(first_bags(baggings), baggings))]
-    offered = "sequence(0, num_models - 1)"
-    if any(bagging.is_disjoint for bagging in baggings):
-        offered = f"IF(is_disjoint, array(CAST(row_idx % num_models AS INT)), {offered})"
-    drawn = (
-        rows.select("*", F.inline(array_literal(rules, _RULE_TYPE)))
-        .selectExpr("*", f"explode({offered}) AS offered")
-        .withColumn("chance", uniform("seed", "row_id", F.expr("first_model + offered")))
-        .where("chance >= miss_chance")
-    )
-    longest = max(len(rule["cumulative"]) for rule in rules)
-    return with_count_below(drawn, "extra_copies", "chance", "cumulative", longest).selectExpr(
-        *rows.columns,
-        "bag_set",
-        "first_model + offered AS bag_id",
-        "first_bag + offered AS bag",
-        "row_share",
-        "fewest + extra_copies AS copies",
-    )
-
-
-def missed_by(bagging: Bagging) -> Column:
-    """For each bag of a sampled bagging in turn, 1 if it holds no copy of the row, else 0."""
-    first, miss_chance = bagging.first_model, math.exp(-bagging.fraction)
-    seed = F.lit(bagging.seed).cast("bigint")
-    return F.transform(
-        F.expr(f"sequence({first}, {first + bagging.num_models - 1})"),
-        lambda bag_id: (uniform(seed, "row_id", bag_id) < miss_chance).cast("tinyint"),
-    )
-
-
-def bag_sizes(data: TrainingSet, baggings: Sequence[Bagging]) -> DataFrame:
-    """Count what every bag holds, empty bags included.
-
-    Per ``bag_set`` and ``bag_id``: ``n_copies`` and, of these, ``n_positive``; ``n_held``, the rows
-    with at least one copy, and ``n_once``, those with exactly one.
+    wanted = bagging.bag_ids
+    group_size = int(np.clip(1 / bagging.fraction, 1, _MOST_BAGS_PER_DRAW))
+    row_keys = random_bits(row_ids, bagging.seed)
+    for group in range(wanted[0] // group_size, wanted[-1] // group_size + 1):
+        keys = random_bits(row_keys, group)
+        totals = poisson(group_size * bagging.fraction, keys)
+        if group_size == 1:
+            rows = np.flatnonzero(totals)
+            yield Membership(np.full(len(rows), group), rows, totals[rows])
+            continue
+        rows = np.repeat(np.arange(len(keys)), totals)
+        copy_no = totals.cumsum()[rows] - np.arange(len(rows))
+        bags = group * group_size + (random_bits(keys[rows], copy_no) % group_size).astype(np.int64)
+        kept = (bags >= wanted.start) & (bags < wanted.stop)
+        cells, copies = np.unique(bags[kept] * len(keys) + rows[kept], return_counts=True)
+        yield Membership(*np.divmod(cells, len(keys)), copies)
+
+
+def assign_bags(rows: DataFrame, bagging: Bagging) -> DataFrame:
+    """One row per input row and bag that holds it, with ``bag_id`` and ``copies``, without a shuffle."""
+    if bagging.is_disjoint:
+        in_turn = f"{bagging.first_model} + row_idx % {bagging.num_models}"
+        return rows.selectExpr("*", f"int({in_turn}) AS bag_id", "1 AS copies")
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for held in deal(bagging, batch):
+                columns = {name: batch[name].take(held.rows) for name in batch.column_names}
+                yield {**columns, "bag_id": held.bags, "copies": held.copies}
+
+    return map_batches(rows, assign, ", ".join([*declaration(rows, rows.columns), "bag_id int, copies int"]))
+
+
+def bag_sizes(rows: DataFrame, baggings: Sequence[Bagging]) -> DataFrame:
+    """Count what every bag holds, empty bags included, for all baggings in one scan that copies no row.
+
+    Per ``bag_set`` (the position in ``baggings``) and ``bag_id``: ``n_rows``, all rows; ``n_held``,
+    those with a copy in the bag; ``n_once``, those with exactly one; ``n_copies`` and, of these,
+    ``n_positive``.
     """
-    counts = (
-        data.bags(baggings)
-        .groupBy("bag_set", "bag_id")
-        .agg(
-            F.expr("sum(copies) AS n_copies"),
-            F.expr("sum(copies * label) AS n_positive"),
-            F.expr("count(*) AS n_held"),
-            F.expr("count_if(copies = 1) AS n_once"),
-        )
-    )
-    bag_sets = small_frame(
-        data.rows.sparkSession,
-        [{"bag_set": at, "sampling": each.sampling, **vars(each)} for at, each in enumerate(baggings)],
-        "bag_set int, num_models int, sampling string, first_model int",
-    )
-    every_bag = bag_sets.selectExpr(
-        "* EXCEPT (first_model)", "explode(sequence(first_model, first_model + num_models - 1)) AS bag_id"
-    )
-    return every_bag.join(counts, ["bag_set", "bag_id"], "left").fillna(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in merged(batches, _COUNTED_BYTES):
+            labels = batch["label"].to_numpy()
+            for bag_set, bagging in enumerate(baggings):
+                sizes = np.zeros((len(_SIZES), bagging.num_models), np.int64)
+                sizes[0] = len(batch)
+                for bags, held_rows, copies in deal(bagging, batch):
+                    weights = (None, copies == 1, copies, copies * labels[held_rows])
+                    for size, weight in zip(sizes[1:], weights, strict=True):
+                        size += np.bincount(bags - bagging.first_model, weight, len(size)).astype(np.int64)
+                yield {"bag_set": bag_set, "bag_id": bagging.bag_ids, **dict(zip(_SIZES, sizes, strict=True))}
+
+    schema = ", ".join(["bag_set int, bag_id int", *(f"{name} bigint" for name in _SIZES)])
+    every_bag = small_frame(
+        rows.sparkSession,
+        [{"bag_set": at, "first": each.bag_ids[0], "last": each.bag_ids[-1]} for at, each in enumerate(baggings)],
+        "bag_set int, first int, last int",
+    ).selectExpr("bag_set", "explode(sequence(first, last)) AS bag_id", *(f"0L AS {name}" for name in _SIZES))
+    return map_batches(rows, count, schema).unionByName(every_bag).groupBy("bag_set", "bag_id").agg(*sums_of(*_SIZES))

@@ -13,18 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.arrow import Columns, as_bytes, as_matrix, map_batches
-from spinney.functions.draws import uniform
+from spinney.functions.arrow import Columns, as_bytes, as_columns, map_batches, merged
 from spinney.functions.lookups import array_literal
+from spinney.functions.numbers import sums_of
 from spinney.operators.ordering import running_totals
 from spinney.runtime import checkpoint
 
 DEFAULT_BINS = 64
 
-# Rows, on average, from which the edges of a bag are estimated. All rows are then binned and counted.
-_EDGE_SAMPLE_ROWS = 8192
+# Up to this many edges, comparing a value with all of them is faster than a binary search.
+_FEW_EDGES = 128
 # Cells into which values are sorted to find out which few of them an exact quantile can be.
-_QUANTILE_CELLS = 1024
+QUANTILE_CELLS = 1024
+_SORTED_BYTES = 32 << 20
 
 
 def quantile_ranks(n_rows: int, bins: int) -> np.ndarray:
@@ -32,11 +33,19 @@ def quantile_ranks(n_rows: int, bins: int) -> np.ndarray:
     return -(-n_rows * np.arange(1, bins) // bins)
 
 
+def quantile_edges(sample: np.ndarray, bins: int) -> np.ndarray:
+    """The edges that part the rows of a feature matrix into equally full bins."""
+    return np.sort(sample.T)[:, quantile_ranks(len(sample), bins) - 1] + 0.0
+
+
 def bin_numbers(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The bins of a matrix with one row per feature, in the narrowest type that holds them."""
     numbers = np.empty(columns.shape, np.min_scalar_type(edges.shape[1]))
-    for feature, feature_edges in enumerate(edges):
-        numbers[feature] = np.searchsorted(feature_edges, columns[feature])
+    for feature, (values, cuts) in enumerate(zip(columns, edges, strict=True)):
+        if len(cuts) <= _FEW_EDGES:
+            numbers[feature] = (values > cuts[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        else:
+            numbers[feature] = np.searchsorted(cuts, values)
     return numbers
 
 
@@ -45,36 +54,10 @@ def binned(rows: DataFrame, edges: np.ndarray) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            numbers = bin_numbers(as_matrix(batch["features"]).T, edges)
+            numbers = bin_numbers(as_columns(batch["features"]), edges)
             yield {"row_id": batch["row_id"], "label": batch["label"], "features": as_bytes(numbers.T)}
 
-    narrow = rows.select("row_id", "label", "features")
-    return map_batches(narrow, encode, "row_id bigint, label int, features binary")
-
-
-def edges_per_bag(rows: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
-    """Estimate ``edges`` for each ``bag`` of rows that carry their bag's size as ``bag_rows``.
-
-    The rows that place the edges are picked by a hash of ``row_id``, so the edges are the same
-    however the rows are stored, which a quantile sketch does not promise.
-    """
-
-    def estimate(sample: pa.Table) -> pa.Table:
-        ordered = np.sort(as_matrix(sample["features"]).T)
-        edges = ordered[:, quantile_ranks(len(sample), bins) - 1] + 0.0
-        return pa.table({"bag": sample["bag"][:1], "edges": [list(edges)]})
-
-    sample = rows.where(uniform(F.lit("edges"), "row_id") * F.col("bag_rows") < _EDGE_SAMPLE_ROWS)
-    groups = sample.select("bag", "features").groupBy("bag")
-    return groups.applyInArrow(estimate, "bag bigint, edges array<array<double>>")
-
-
-def sampled_edges(rows: DataFrame, n_rows: int, n_features: int, bins: int = DEFAULT_BINS) -> np.ndarray:
-    """`edges_per_bag` for all ``n_rows`` rows together."""
-    if n_rows == 0:
-        return np.zeros((n_features, bins - 1))
-    together = rows.selectExpr("row_id", "features", "0L AS bag", f"{n_rows}L AS bag_rows")
-    return np.array(edges_per_bag(together, bins).collect()[0].edges)
+    return map_batches(rows, encode, "row_id bigint, label int, features binary")
 
 
 def sketched_quantiles(rows: DataFrame, bins: int, rank_error: float) -> DataFrame:
@@ -90,27 +73,15 @@ def sketched_quantiles(rows: DataFrame, bins: int, rank_error: float) -> DataFra
     )
 
 
-def sketched_edges(rows: DataFrame, n_features: int, bins: int, rank_error: float) -> np.ndarray:
-    """`sketched_quantiles` as a matrix of edges."""
-    edges = np.zeros((n_features, bins - 1))
-    for found in sketched_quantiles(rows, bins, rank_error).collect():
-        edges[found.feature - 1] = found.edges
-    return edges
-
-
-def exact_edges(rows: DataFrame, n_rows: int, n_features: int, bins: int) -> np.ndarray:
+def exact_edges(rows: DataFrame, cell_edges: np.ndarray, bins: int) -> np.ndarray:
     """Each feature's values at exactly the positions `quantile_ranks` names.
 
-    One pass counts the values in fine cells, which tells in which cells those positions lie.
-    Only the values in these cells, a few percent, are then shuffled and ranked.
+    One pass counts the values in the fine cells between ``cell_edges``, which tells in which cells
+    those positions lie. Only the values in these cells, a few percent, are then shuffled and ranked.
     """
-    edges = np.zeros((n_features, bins - 1))
-    if n_rows == 0:
-        return edges
-    cell_edges = sampled_edges(rows, n_rows, n_features, _QUANTILE_CELLS)
+    edges = np.zeros((len(cell_edges), bins - 1))
     sizes = _cell_sizes(rows, cell_edges)
-
-    ranks = np.tile(quantile_ranks(n_rows, bins), (n_features, 1))
+    ranks = np.tile(quantile_ranks(sizes[0].sum(), bins), (len(edges), 1))
     cells = bin_numbers(ranks, sizes.cumsum(axis=1)).astype(np.intp)
     opened = np.zeros(sizes.shape, bool)
     np.put_along_axis(opened, cells, True, axis=1)
@@ -128,19 +99,28 @@ def exact_edges(rows: DataFrame, n_rows: int, n_features: int, bins: int) -> np.
     return edges
 
 
+def _sorted_into_cells(
+    batches: Iterator[pa.RecordBatch], cell_edges: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For many rows at a time: each feature's position, its ascending values and its cell sizes."""
+    for batch in merged(batches, _SORTED_BYTES):
+        for position, values in enumerate(np.sort(as_columns(batch["features"]))):
+            ends = np.searchsorted(values, cell_edges[position], "right")
+            yield position, values, np.diff(ends, prepend=0, append=len(values))
+
+
 def _cell_sizes(rows: DataFrame, cell_edges: np.ndarray) -> np.ndarray:
-    shape = (len(cell_edges), _QUANTILE_CELLS)
+    shape = (len(cell_edges), cell_edges.shape[1] + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         partial = np.zeros(shape, np.int64)
-        for batch in batches:
-            for position, cells in enumerate(bin_numbers(as_matrix(batch["features"]).T, cell_edges)):
-                partial[position] += np.bincount(cells, minlength=_QUANTILE_CELLS)
+        for position, _, sizes in _sorted_into_cells(batches, cell_edges):
+            partial[position] += sizes
         filled = np.flatnonzero(partial)
         yield {"cell": filled, "n": partial.take(filled)}
 
     partials = map_batches(rows.select("features"), count, "cell int, n bigint")
-    totals = partials.groupBy("cell").agg(F.expr("sum(n) AS n")).toArrow()
+    totals = partials.groupBy("cell").agg(*sums_of("n")).toArrow()
     sizes = np.zeros(shape, np.int64)
     sizes.put(totals["cell"].to_numpy(), totals["n"].to_numpy())
     return sizes
@@ -148,11 +128,9 @@ def _cell_sizes(rows: DataFrame, cell_edges: np.ndarray) -> np.ndarray:
 
 def _value_counts(rows: DataFrame, cell_edges: np.ndarray, opened: np.ndarray) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            columns = as_matrix(batch["features"]).T
-            for position, cells in enumerate(bin_numbers(columns, cell_edges)):
-                values, counts = np.unique(columns[position][opened[position][cells]], return_counts=True)
-                yield {"position": position, "value": values, "n": counts}
+        for position, values, sizes in _sorted_into_cells(batches, cell_edges):
+            distinct, counts = np.unique(values[np.repeat(opened[position], sizes)], return_counts=True)
+            yield {"position": position, "value": distinct, "n": counts}
 
     partials = map_batches(rows.select("features"), count, "position int, value double, n bigint")
-    return partials.groupBy("position", "value").agg(F.expr("sum(n) AS n"))
+    return partials.groupBy("position", "value").agg(*sums_of("n"))

@@ -7,13 +7,18 @@ aggregation, evaluation and the searches know nothing else about it.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
 from spinney.designs import Bagging
-from spinney.operators.bagging import Projection, TrainingSet, first_bags
-from spinney.operators.packing import PackedBags
+from spinney.operators.bagging import Membership, deal
+from spinney.operators.packing import PackedBags, Volume
 from spinney.operators.scoring import Ensembles
+from spinney.operators.training_set import TrainingSet
 
 
 class Training(NamedTuple):
@@ -35,28 +40,35 @@ Learner = Callable[[TrainingSet, Sequence[Training]], Ensembles]
 MembersOf = Callable[[int], Sequence[Member]]
 
 
+def _first_bags(trainings: Sequence[Training]) -> list[int]:
+    """Where each training starts when the bags of all of them are numbered in one sequence."""
+    return [0, *accumulate(training.bagging.num_models for training in trainings[:-1])]
+
+
 def members_by_bag(trainings: Sequence[Training]) -> MembersOf:
     """A function that lists the models to fit on each ``bag`` of `pack_bags`."""
-    starts = first_bags([training.bagging for training in trainings])
+    starts = _first_bags(trainings)
 
     def members_of(bag: int) -> list[Member]:
         at = bisect_right(starts, bag) - 1
         bagging, ensembles = trainings[at]
-        model_no = bagging.first_model + bag - starts[at]
+        model_no = bagging.bag_ids[bag - starts[at]]
         return [Member(ensemble_id, model_no, settings) for ensemble_id, settings in ensembles.items()]
 
     return members_of
 
 
-def pack_bags(
-    data: TrainingSet,
-    trainings: Sequence[Training],
-    dtype: type = float,
-    encode: Projection = lambda rows: rows,
-) -> PackedBags:
-    """Deal the rows into the bags of all trainings and pack them, with features of ``dtype``."""
+def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame, dtype: type = float) -> PackedBags:
+    """Pack the bags of all trainings in one scan of ``rows``, which are those of ``data`` with features of ``dtype``."""
     baggings = [training.bagging for training in trainings]
-    rows = data.bags(baggings, encode).selectExpr("*", f"row_share * {data.n_rows} AS bag_rows")
-    total_share = sum(bagging.num_models * bagging.row_share for bagging in baggings)
-    most_share = max(bagging.row_share for bagging in baggings)
-    return PackedBags.pack(rows, dtype, data.n_features, total_share * data.n_rows, most_share * data.n_rows)
+    sizes = [data.n_rows * bagging.row_share for bagging in baggings]
+    bag_sets = list(zip(baggings, _first_bags(trainings), sizes, strict=True))
+
+    def dealer(batch: pa.RecordBatch) -> Iterator[tuple[Membership, float]]:
+        for bagging, first_bag, size in bag_sets:
+            for held in deal(bagging, batch):
+                yield held._replace(bags=held.bags + (first_bag - bagging.first_model)), size
+
+    total_rows = sum(bagging.num_models * size for bagging, _, size in bag_sets)
+    volume = Volume(dtype, data.n_features, total_rows, max(sizes))
+    return PackedBags.pack(data.for_bagging(rows, baggings), dealer, volume)

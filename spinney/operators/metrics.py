@@ -1,9 +1,10 @@
 """Accuracy and ROC analysis for many evaluations at once.
 
 A row is predicted 1 from score 0.5. The AUC is the chance that a label-1 row outscores a label-0
-row, ties counting half. Rows are first counted per distinct score, and the scores of a large
-evaluation are then cut into ranges, so neither a frequent score nor a long evaluation meets in
-one task. Undefined metrics are null.
+row, ties counting half. It follows from the *lead*: the pairs that label 1 wins less those that it
+loses. Scores are sorted in ranges, each stretch of them is reduced to its class counts and its own
+lead, and only these parts meet, so neither a frequent score nor a long evaluation lands in one
+task. Undefined metrics are null.
 """
 
 from __future__ import annotations
@@ -15,53 +16,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.arrow import Columns, map_batches
+from spinney.functions.arrow import Columns, declaration, map_batches, merged, run_starts
 from spinney.functions.draws import poisson_series
+from spinney.functions.numbers import sums_of
 from spinney.operators.ordering import running_totals
 from spinney.runtime import checkpoint, task_count
 
+_CLASSES = ("positives", "negatives")
+_PART_BYTES = 4 << 20
 _DRAWS_PER_TASK = 100_000_000
-
-
-def _product(first: str, second: str) -> str:
-    """Pair counts outgrow a bigint at a few billion rows; decimals keep them exact."""
-    return f"CAST({first} AS DECIMAL(18, 0)) * CAST({second} AS DECIMAL(18, 0))"
+# Pairs among fewer rows than this can be counted in 64 bits.
+_NARROW_ROWS = 1 << 31
 
 
 def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count ``positives``, ``negatives`` and ``unlabelled`` rows per group of ``keys`` and ``score``."""
-    return scored.groupBy(*keys, "score").agg(
-        F.expr("count_if(label = 1) AS positives"),
-        F.expr("count_if(label = 0) AS negatives"),
-        F.expr("count_if(label IS NULL) AS unlabelled"),
-    )
+    """Count ``positives`` and ``negatives`` per group of ``keys`` and ``score``."""
+    counts = F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+    return scored.groupBy(*keys, "score").agg(*counts)
 
 
 def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`evaluate_counts` for rows of ``score`` and ``label``."""
-    return evaluate_counts(score_counts(scored, keys), keys, carry=["unlabelled"])
+    """`evaluate_counts` for rows of ``score`` and ``label``, which are computed only once."""
+    return evaluate_counts(score_counts(scored, keys), keys)
 
 
-def evaluate_counts(counts: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Exact metrics per group of ``keys``, from ``positives`` and ``negatives`` per distinct ``score``.
+def evaluate_counts(counts: DataFrame, keys: Sequence[str], row_key: str | None = None) -> DataFrame:
+    """Exact metrics per group of ``keys``, from rows of ``score``, ``positives`` and ``negatives``.
 
     Gives ``n_rows``, ``tp``, ``fp``, ``tn``, ``fn``, ``accuracy``, ``auc`` (which is ``half_wins``
-    over ``half_pairs``), both class sizes, and the totals of the counts named in ``carry``.
+    over ``half_pairs``), and the totals of all count columns. If a score can have many rows, name a
+    ``row_key`` that tells them apart; copies of a row then count once.
     """
-    so_far = f"PARTITION BY {', '.join(keys)}, part ORDER BY score ROWS UNBOUNDED PRECEDING"
-    ranked = (
-        counts.repartitionByRange(*keys, "score")
-        .withColumn("part", F.spark_partition_id())
-        .selectExpr(
-            "*",
-            "IF(score >= 0.5D, positives, 0) AS tp",
-            "IF(score >= 0.5D, negatives, 0) AS fp",
-            _product("positives", f"2 * sum(negatives) OVER ({so_far}) - negatives") + " AS half_wins",
-        )
-    )
-    sums = ["positives", "negatives", "half_wins", "tp", "fp", *carry]
-    parts = ranked.groupBy(*keys, "part").agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
-    return _combine_parts(parts, keys, ["tp", "fp", *carry]).selectExpr(
+    sums = [name for name in counts.columns if name not in (*keys, "score", row_key)]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in merged(batches, _PART_BYTES):
+            ties = run_starts(batch, [*keys, "score"])
+            # The first and the last score may go on in another batch, so each is a part of its own.
+            starts = np.union1d(run_starts(batch, keys), [*ties[:2], ties[-1]])
+            columns = {name: batch[name].to_numpy() for name in sums}
+            predicted = batch["score"].fill_null(0).to_numpy() >= 0.5
+            columns |= {"tp": columns["positives"] * predicted, "fp": columns["negatives"] * predicted}
+            per_score = (np.add.reduceat(columns[name], ties) for name in _CLASSES)
+            yield {
+                **{name: batch[name].take(starts) for name in [*keys, "score"]},
+                **{name: np.add.reduceat(values, starts) for name, values in columns.items()},
+                "lead": _leads(*per_score, np.searchsorted(ties, starts)).tolist(),
+            }
+
+    # Adding zero turns -0.0 into 0.0.
+    counts = counts.withColumn("score", F.expr("score + 0D"))
+    if row_key is None:
+        ranged = counts.repartitionByRange(*keys, "score")
+    else:
+        ranged = counts.repartitionByRange(*keys, "score", row_key).distinct().drop(row_key)
+    totals = [*sums, "tp", "fp"]
+    schema = [*declaration(counts, [*keys, "score"]), *(f"{name} bigint" for name in totals), "lead decimal(38, 0)"]
+    parts = map_batches(ranged.sortWithinPartitions(*keys, "score"), summarize, ", ".join(schema))
+    return _combine_parts(parts, keys, totals, "DECIMAL(18, 0)").selectExpr(
         "*",
         "positives + negatives AS n_rows",
         "negatives - fp AS tn",
@@ -70,18 +82,38 @@ def evaluate_counts(counts: DataFrame, keys: Sequence[str], carry: Sequence[str]
     )
 
 
-def _combine_parts(parts: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Add up ascending score ranges: the positives of one beat all negatives of those before it."""
-    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+def _leads(positives: np.ndarray, negatives: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The lead within each part, from class counts whose last axis runs over ascending distinct scores."""
+    if (positives + negatives).sum(axis=-1).max() >= _NARROW_ROWS:
+        positives, negatives = positives.astype(object), negatives.astype(object)
+
+    def against_lower(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+        return ones * zeros.cumsum(axis=-1) - zeros * ones.cumsum(axis=-1)
+
+    def by_part(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts, axis=-1)
+
+    return by_part(against_lower(positives, negatives)) - against_lower(by_part(positives), by_part(negatives))
+
+
+def _combine_parts(parts: DataFrame, keys: Sequence[str], totals: Sequence[str], pair_type: str) -> DataFrame:
+    """Add to the leads within parts those between them, counting pairs in ``pair_type``.
+
+    Parts of one and the same score see each other in the window, and their terms cancel.
+    """
+
+    def pairs(first: str, second: str) -> str:
+        return f"CAST({first} AS {pair_type}) * CAST({second} AS {pair_type})"
+
+    up_to = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY score)"
+    won, lost = pairs("positives", f"sum(negatives) {up_to}"), pairs("negatives", f"sum(positives) {up_to}")
+    all_pairs = pairs("positives", "negatives")
     return (
-        parts.selectExpr("*", f"coalesce(sum(negatives) OVER ({earlier}), 0) AS beaten")
+        parts.withColumn("lead", F.expr(f"lead + {won} - {lost}"))
         .groupBy(*keys)
-        .agg(
-            F.expr(f"sum(half_wins + {_product('positives', '2 * beaten')}) AS half_wins"),
-            F.expr(f"{_product('sum(positives)', '2 * sum(negatives)')} AS half_pairs"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ["positives", "negatives", *carry]),
-        )
-        .selectExpr("*", "try_divide(CAST(half_wins AS DOUBLE), CAST(half_pairs AS DOUBLE)) AS auc")
+        .agg(*sums_of("lead", *totals))
+        .selectExpr("* EXCEPT (lead)", f"lead + {all_pairs} AS half_wins", f"2 * {all_pairs} AS half_pairs")
+        .selectExpr("*", "try_divide(double(half_wins), double(half_pairs)) AS auc")
     )
 
 
@@ -116,71 +148,54 @@ def thinned_roc_curve(counts: DataFrame, keys: Sequence[str], max_points: int =
 
     both_classes = "total_positives > 0 AND total_negatives > 0"
     enters_stretch = f"{stretch('tp', 'fp')} > {stretch('tp - positives', 'fp - negatives')}"
-    trapezoid = "(x - coalesce(get(fpr, at - 1), 0)) * (tpr[at] + coalesce(get(tpr, at - 1), 0)) / 2"
+    earlier = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY point_no)"
     return (
         roc_curve(counts, keys)
         .where(f"IF({both_classes}, {enters_stretch}, false)")
+        .selectExpr("*", f"(fpr - lag(fpr, 1, 0) {earlier}) * (tpr + lag(tpr, 1, 0) {earlier}) / 2 AS area")
         .groupBy(*keys, F.expr("total_positives AS n_positive"), F.expr("total_negatives AS n_negative"))
-        .agg(F.expr("sort_array(collect_list(struct(point_no, fpr, tpr))) AS points"))
-        .selectExpr("* EXCEPT (points)", "points.fpr AS fpr", "points.tpr AS tpr")
-        .selectExpr("*", f"aggregate(transform(fpr, (x, at) -> {trapezoid}), 0D, (a, b) -> a + b) AS auc")
+        .agg(
+            # Neither rate ever falls along the curve, so each can be sorted by itself.
+            F.expr("sort_array(collect_list(fpr)) AS fpr"),
+            F.expr("sort_array(collect_list(tpr)) AS tpr"),
+            F.expr("sum(area) AS auc"),
+        )
     )
 
 
-def resampled_auc(counts: DataFrame, key: str, resamples: int = 100, seed: int = 42) -> DataFrame:
-    """Per bigint ``key`` with both classes: the AUC and its ``std_error`` over Poisson(1) resamples.
+def resampled_auc(counts: DataFrame, keys: Sequence[str], resamples: int = 100, seed: int = 42) -> DataFrame:
+    """Per group with both classes: the ``auc`` and its ``std_error`` over Poisson(1) resamples.
 
-    The n rows of one score and label together get Poisson(n) copies, so rows are never multiplied:
-    the scores are sorted once and each batch of them is summarised for all resamples.
+    ``counts`` has one row per score. The n rows of one score and label together get Poisson(n)
+    copies, so rows are never multiplied: each stretch of scores is summarised for all resamples.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            # Resample 0 holds the rows as they are.
-            positives, negatives = (
-                np.column_stack([sizes, poisson_series(sizes, batch[f"{name}_seed"].to_numpy(), resamples)])
-                for name, sizes in ((name, batch[name].to_numpy()) for name in ("positives", "negatives"))
-            )
-            groups, starts, sizes = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
-            below = negatives.cumsum(axis=0) - negatives
-            below -= np.repeat(below[starts], sizes, axis=0)
+            drawn = {}
+            for name in _CLASSES:
+                # Resample 0 holds the rows as they are.
+                sizes, seeds = batch[name].to_numpy(), batch[f"{name}_seed"].to_numpy()
+                drawn[name] = np.vstack([sizes, poisson_series(sizes, seeds, resamples).T])
+            starts = run_starts(batch, keys)
             yield {
-                key: np.repeat(groups, resamples + 1),
-                "resample": np.tile(np.arange(resamples + 1), len(groups)),
-                "part": np.repeat(batch["score"].to_numpy()[starts], resamples + 1),
-                "positives": np.add.reduceat(positives, starts).ravel(),
-                "negatives": np.add.reduceat(negatives, starts).ravel(),
-                "half_wins": np.add.reduceat(positives * (2 * below + negatives), starts).ravel(),
+                **{name: batch[name].take(np.tile(starts, resamples + 1)) for name in [*keys, "score"]},
+                **{name: np.add.reduceat(copies, starts, axis=1).ravel() for name, copies in drawn.items()},
+                "resample": np.repeat(np.arange(resamples + 1), len(starts)),
+                "lead": _leads(*drawn.values(), starts).astype(float).ravel(),
             }
 
-    counts = checkpoint(counts.select(key, "score", "positives", "negatives"))
+    counts = checkpoint(counts)
     tasks = task_count(counts.sparkSession, counts.count() * resamples / _DRAWS_PER_TASK)
-    ordered = (
-        counts.repartitionByRange(tasks, key, "score")
-        .sortWithinPartitions(key, "score")
-        .selectExpr(
-            "*",
-            f"xxhash64({seed}L, {key}, score, 1) AS positives_seed",
-            f"xxhash64({seed}L, {key}, score, 0) AS negatives_seed",
-        )
-    )
-    schema = f"{key} bigint, resample int, part double, positives bigint, negatives bigint, half_wins double"
+    seeds = (f"xxhash64({seed}L, {', '.join(keys)}, score, '{name}') AS {name}_seed" for name in _CLASSES)
+    ordered = counts.repartitionByRange(tasks, *keys, "score").sortWithinPartitions(*keys, "score")
+    schema = [*declaration(counts, [*keys, "score", *_CLASSES]), "resample int", "lead double"]
+    parts = map_batches(ordered.selectExpr("*", *seeds), summarize, ", ".join(schema))
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY resample DESC"
     return (
-        _combine_parts(map_batches(ordered, summarize, schema), [key, "resample"])
-        .groupBy(key)
-        .agg(
-            F.expr("max(positives) FILTER (WHERE resample = 0) AS n_positive"),
-            F.expr("max(negatives) FILTER (WHERE resample = 0) AS n_negative"),
-            F.expr("max(auc) FILTER (WHERE resample = 0) AS auc"),
-            F.expr("sort_array(collect_list(auc) FILTER (WHERE resample > 0)) AS resampled"),
-        )
-        .where("auc IS NOT NULL")
-        # Summing a sorted array, unlike stddev, gives the same last digit in every run.
-        .selectExpr("*", "try_divide(aggregate(resampled, 0D, (sum, x) -> sum + x), size(resampled)) AS mean")
-        .selectExpr(
-            "* EXCEPT (resampled, mean)",
-            "IF(size(resampled) > 1, "
-            "sqrt(aggregate(resampled, 0D, (sum, x) -> sum + pow(x - mean, 2)) / (size(resampled) - 1)), "
-            "NULL) AS std_error",
-        )
+        _combine_parts(parts, [*keys, "resample"], _CLASSES, "DOUBLE")
+        # Taking each group's resamples in order gives the same last digit in every run.
+        .selectExpr("*", f"stddev(IF(resample > 0, auc, NULL)) OVER ({in_order}) AS std_error")
+        .where("resample = 0 AND auc IS NOT NULL")
+        .selectExpr(*keys, "positives AS n_positive", "negatives AS n_negative", "auc", "std_error")
     )

@@ -8,10 +8,11 @@ constants in the plan, so a task that is lost and run again gives the same rows.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinney.functions.lookups import array_literal, with_count_below
@@ -20,17 +21,17 @@ from spinney.runtime import task_count
 RANGE = "range_no"
 
 # One row in this many is probed to place the cuts; no result depends on where they fall.
-ROWS_PER_PROBE = 2048
+ROWS_PER_PROBE = 256
 _MAX_PROBES = 1 << 19
 _MAX_RANGES = 1 << 16
-_ROWS_PER_TASK = 500_000
-_RANGES_PER_TASK = 2
+_ROWS_PER_RANGE = 500_000
 
 
 class Ranges:
     """Cuts that divide the rows of ``frame``, ordered by ``columns``, into similar ranges."""
 
     def __init__(self, frame: DataFrame, columns: Sequence[str]) -> None:
+        self.columns = list(columns)
         self._key = columns[0] if len(columns) == 1 else f"struct({', '.join(columns)})"
         keys = frame.selectExpr(f"{self._key} AS key")
         self._key_type = keys.schema["key"].dataType.simpleString()
@@ -43,52 +44,59 @@ class Ranges:
             .selectExpr("to_json(array(key)) AS key", "hits")
             .collect()
         )
-        estimated_rows = ROWS_PER_PROBE * sum(probe.hits for probe in probes)
-        self.tasks = task_count(frame.sparkSession, estimated_rows / _ROWS_PER_TASK)
-        self.count = min(_RANGES_PER_TASK * self.tasks, _MAX_RANGES, len(probes) + 1)
+        self.estimated_rows = ROWS_PER_PROBE * sum(probe.hits for probe in probes)
+        tasks = task_count(frame.sparkSession, self.estimated_rows / _ROWS_PER_RANGE)
+        self.count = min(tasks, _MAX_RANGES, len(probes) + 1)
         places = (number * len(probes) // self.count for number in range(1, self.count))
         self._cuts = [json.loads(probes[place].key)[0] for place in places]
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``range_no``, which never falls along the order."""
-        with_cuts = frame.withColumn("_cuts", array_literal(self._cuts, self._key_type))
-        return with_count_below(with_cuts, RANGE, self._key, "_cuts", len(self._cuts)).drop("_cuts")
+        return with_count_below(frame, RANGE, self._key, self._cuts, self._key_type)
 
 
 class Numbering:
-    """The gapless positions, from 0, of the rows of ``frame`` in the order of unique ``columns``."""
+    """The gapless positions, from 0, of rows that are unique in the columns of ``ranges``.
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str]) -> None:
-        self._columns = list(columns)
-        self._ranges = Ranges(frame, columns)
-        sizes = dict(self._ranges.assign(frame.select(*columns)).groupBy(RANGE).count().collect())
-        self._starts = [0, *accumulate(sizes.get(number, 0) for number in range(self._ranges.count))]
+    ``sizes`` has the number of rows in each range that holds any.
+    """
+
+    def __init__(self, ranges: Ranges, sizes: Mapping[int, int]) -> None:
+        self._ranges = ranges
+        self._starts = [0, *accumulate(sizes.get(number, 0) for number in range(ranges.count))]
         self.n_rows = self._starts[-1]
 
+    @classmethod
+    def of(cls, frame: DataFrame, columns: Sequence[str]) -> Numbering:
+        """Number the rows of ``frame`` in the order of ``columns``."""
+        ranges = Ranges(frame, columns)
+        return cls(ranges, dict(ranges.assign(frame.select(*columns)).groupBy(RANGE).count().collect()))
+
     def apply(self, frame: DataFrame, name: str, *spans: range) -> DataFrame:
         """Add the position as column ``name`` to any projection of the numbered rows.
 
         With ``spans``, only the rows at these positions are returned, and only their ranges shuffled.
         """
-        starts = array_literal(self._starts, "bigint")
         ranged = self._ranges.assign(frame)
         if spans:
-            overlaps = (f"_starts[{RANGE}] < {span.stop} AND _starts[{RANGE} + 1] > {span.start}" for span in spans)
-            ranged = ranged.withColumn("_starts", starts).where(" OR ".join(overlaps)).drop("_starts")
-        within = F.row_number().over(Window.partitionBy(RANGE).orderBy(*self._columns))
-        numbered = (
-            ranged.repartitionById(min(self._ranges.tasks, self._ranges.count), RANGE)
-            .withColumn(name, F.get(starts, RANGE) + within - 1)
-            .drop(RANGE)
-        )
-        if not spans:
-            return numbered
-        return numbered.where(" OR ".join(f"{name} >= {span.start} AND {name} < {span.stop}" for span in spans))
+            ranged = ranged.where(_within(RANGE, map(self._ranges_of, spans)))
+        in_range = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {', '.join(self._ranges.columns)}) - 1"
+        position = F.get(array_literal(self._starts, "bigint"), RANGE) + F.expr(in_range)
+        numbered = ranged.repartitionById(self._ranges.count, RANGE).withColumn(name, position).drop(RANGE)
+        return numbered.where(_within(name, spans)) if spans else numbered
 
-    def values_at(self, frame: DataFrame, positions: Sequence[int]) -> dict[int, Row]:
+    def values_at(self, frame: DataFrame, positions: Iterable[int]) -> dict[int, Row]:
         """The values of the ordering columns at those of the given positions that exist."""
         spans = (range(position, position + 1) for position in positions)
-        return {row.position: row for row in self.apply(frame.select(*self._columns), "position", *spans).collect()}
+        found = self.apply(frame.select(*self._ranges.columns), "position", *spans)
+        return {row.position: row for row in found.collect()}
+
+    def _ranges_of(self, span: range) -> range:
+        return range(bisect_right(self._starts, span.start) - 1, bisect_left(self._starts, span.stop))
+
+
+def _within(name: str, spans: Iterable[range]) -> str:
+    return " OR ".join(f"{name} >= {span.start} AND {name} < {span.stop}" for span in spans)
 
 
 def running_totals(

@@ -13,14 +13,27 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import chain, groupby, pairwise
-from typing import NamedTuple
+from itertools import chain, groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spinney.functions.arrow import Columns, as_matrix, map_batches, one_row, split_by
+from spinney.functions.arrow import (
+    Columns,
+    as_bytes,
+    as_matrix,
+    joined_bytes,
+    map_batches,
+    merged,
+    one_row,
+    runs,
+    transposed,
+)
+from spinney.functions.node_rows import Block
+from spinney.functions.numbers import sums_of
+from spinney.operators.bagging import Membership
 from spinney.operators.joins import join_lookup
 from spinney.runtime import BLOCK_BYTES, cached, checkpoint, setting, task_count
 
@@ -29,17 +42,43 @@ FAN_IN = 128
 
 # What a task needs per row besides its features: label, copies and row positions.
 _WORKING_BYTES = 36
-_CHUNK_SCHEMA = "bag bigint, shards int, shard int, features binary, labels binary, copies binary"
+# A prime that fits an int. Consecutive bags go to consecutive tasks, and scattered ones are spread too.
+_TASK_MODULUS = 1_000_000_007
 
-State = Mapping[str, object]
+BAG_SCHEMA = "bag bigint, n_rows bigint, n_positive bigint"
+_CHUNK_SCHEMA = f"{BAG_SCHEMA}, shards int, features binary, labels binary, copies binary"
 
+# One bag: its ``bag`` number, its copies ``n_rows`` and ``n_positive``, and what a learner keeps for it.
+State = Mapping[str, Any]
+# For a batch of rows: the bags that hold them, and the size of these bags (one for all, or one per entry).
+Dealer = Callable[[pa.RecordBatch], Iterable[tuple[Membership, np.ndarray | float]]]
 
-class Block(NamedTuple):
-    """Some rows of one bag. ``columns`` has one row per feature."""
 
-    columns: np.ndarray
-    labels: np.ndarray
-    copies: np.ndarray
+class Volume(NamedTuple):
+    """What is to be packed: the type and number of the features, and the rows in all bags and in the largest."""
+
+    dtype: type
+    width: int
+    total_rows: float
+    most_rows: float
+
+
+class Iteration(NamedTuple):
+    """A fit that adds up ``measure`` over a bag and lets ``update`` change its state, until that is ``done``.
+
+    ``first`` has the starting values of the columns in ``schema``.
+    """
+
+    schema: str
+    first: State
+    measure: Callable[[State, Block], np.ndarray]
+    update: Callable[[State, np.ndarray], State]
+
+
+def deal_by_column(batch: pa.RecordBatch) -> Iterator[tuple[Membership, np.ndarray]]:
+    """The `Dealer` for rows that name their own ``bag`` and its size, ``bag_rows``."""
+    held = Membership.one_each(batch["bag"].to_numpy())
+    yield held, batch["bag_rows"].to_numpy()[held.rows]
 
 
 @dataclass(frozen=True)
@@ -47,53 +86,45 @@ class PackedBags:
     """Chunks of rows, with the chunks of one shard together on one task."""
 
     chunks: DataFrame
-    dtype: np.dtype
+    dtype: type
     most_shards: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, dtype: type, width: int, total_rows: float, most_rows: float) -> PackedBags:
-        """Pack rows of ``bag``, ``bag_rows``, ``label``, ``copies`` and ``width`` ``features``.
-
-        ``bag_rows`` is the size of the row's bag, ``most_rows`` the largest such size, and
-        ``total_rows`` the number of rows in all bags.
-        """
+    def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume) -> PackedBags:
+        """Deal rows of ``label`` and ``features`` into bags, and bring each shard of a bag together."""
         block_bytes = setting(rows.sparkSession, BLOCK_BYTES)
-        block_rows = max(1, block_bytes // (width * np.dtype(dtype).itemsize + _WORKING_BYTES))
+        block_rows = max(1, block_bytes // (volume.width * np.dtype(volume.dtype).itemsize + _WORKING_BYTES))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in merged(batches, block_bytes):
+                features, labels = _feature_bytes(batch["features"]), batch["label"].to_numpy().astype(np.uint8)
+                for held, bag_rows in dealer(batch):
+                    shards = np.maximum(1, np.ceil(bag_rows / block_rows))
+                    yield _chunks(held, shards, features.take(held.rows), labels.take(held.rows))
+
         # A whole input partition goes to one shard of each bag, which keeps the chunks large.
-        sharded = rows.selectExpr(
-            "CAST(bag AS BIGINT)",
-            f"CAST(greatest(1, ceil(bag_rows / {block_rows})) AS INT) AS shards",
-            "spark_partition_id() AS origin",
-            "features",
-            "label",
-            "copies",
-        )
         chunks = (
-            map_batches(sharded, lambda batches: _pack(batches, block_bytes), _CHUNK_SCHEMA)
-            .selectExpr("*", f"CAST(pmod(pmod(bag, {1 << 31}) * shards + shard, {1 << 31}) AS INT) AS task")
-            .repartitionById(task_count(rows.sparkSession, total_rows / block_rows), "task")
-            .drop("task")
+            map_batches(rows, run, _CHUNK_SCHEMA)
+            .selectExpr("*", "spark_partition_id() % shards AS shard")
+            .selectExpr("*", f"int((pmod(bag, {_TASK_MODULUS}) * shards + shard) % {_TASK_MODULUS}) AS task")
+            .repartitionById(task_count(rows.sparkSession, volume.total_rows / block_rows), "task")
             .sortWithinPartitions("bag")
         )
-        return cls(chunks, np.dtype(dtype), math.ceil(most_rows / block_rows))
+        return cls(chunks, volume.dtype, math.ceil(volume.most_rows / block_rows))
 
     def recode(self, states: DataFrame, encode: Callable[[State, Block], np.ndarray], dtype: type) -> PackedBags:
-        """Replace the feature columns by what ``encode`` makes of them and their bag's state."""
+        """Replace the feature columns by what ``encode`` makes of them and their bag's row in ``states``."""
         earlier_type = self.dtype
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for part in _parts(batches):
-                block = _unpack([part], earlier_type)
-                encoded = block._replace(columns=encode(part["state"][0].as_py(), block))
-                place = {name: part[name][0].as_py() for name in ("bag", "shards", "shard")}
-                yield one_row({**place, **_serialized(encoded)})
+        def recoded(part: pa.RecordBatch) -> Columns:
+            columns = encode(part["state"][0].as_py(), _unpack([part], earlier_type))
+            return {**_as_one_chunk(part), "features": [columns.T.tobytes()]}
 
-        chunks = map_batches(self._joined(states), run, _CHUNK_SCHEMA).sortWithinPartitions("bag")
-        return replace(self, chunks=chunks, dtype=np.dtype(dtype))
+        return replace(self, chunks=_map_parts(self._joined(states), recoded).sortWithinPartitions("bag"), dtype=dtype)
 
     def fit(
         self,
-        in_one_task: Callable[[int, Block], Iterable[Columns]],
+        in_one_task: Callable[[State, Block], Iterable[Columns]],
         in_passes: Callable[[PackedBags], DataFrame],
         schema: str,
     ) -> DataFrame:
@@ -102,18 +133,36 @@ class PackedBags:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for bag, parts in groupby(_parts(batches), _bag_of):
-                yield from in_one_task(bag, _unpack(list(parts), dtype))
+                block = _unpack(list(parts), dtype)
+                totals = {"n_rows": int(block.copies.sum()), "n_positive": int(block.copies @ block.labels)}
+                yield from in_one_task({"bag": bag, **totals}, block)
 
         if self.most_shards <= 1:
             return map_batches(self.chunks, run, schema)
-        with cached(self.chunks) as chunks:
+        with cached(_map_parts(self.chunks, _as_one_chunk)) as chunks:
             small = checkpoint(map_batches(chunks.where("shards = 1"), run, schema))
             return small.unionByName(in_passes(replace(self, chunks=chunks.where("shards > 1"))))
 
-    def start(self, first_state: Callable[[int], State], schema: str) -> DataFrame:
-        """One row of ``bag`` and the state columns in ``schema`` for every bag."""
-        bags = self.chunks.select("bag").distinct()
-        return map_states(bags, lambda row: [one_row({**row, **first_state(row["bag"])})], f"bag bigint, {schema}")
+    def iterate(self, iteration: Iteration, finish: Callable[[State], Iterable[Columns]], schema: str) -> DataFrame:
+        """Run an iteration on every bag, and turn the final states into rows of ``schema`` with ``finish``."""
+
+        def in_one_task(bag: State, block: Block) -> Iterable[Columns]:
+            state = {**bag, **iteration.first}
+            while not state["done"]:
+                state |= iteration.update(state, iteration.measure(state, block))
+            return finish(state)
+
+        return self.fit(in_one_task, lambda bags: map_states(bags.converge(iteration), finish, schema), schema)
+
+    def converge(self, iteration: Iteration) -> DataFrame:
+        """The final state of every bag, from one pass over the shards per step."""
+        schema, first, measure, update = iteration
+        return repeat_until_done(self.start(first, schema), lambda going: self.advance(going, measure, update, schema))
+
+    def start(self, first: State, schema: str) -> DataFrame:
+        """The first state of every bag; ``first`` has the values of the columns in ``schema``."""
+        bags = self.chunks.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
+        return map_states(bags, lambda bag: [one_row({**bag, **first})], f"{BAG_SCHEMA}, {schema}")
 
     def scan(self, states: DataFrame, visit: Callable[[State, Block], Iterable[Columns]], schema: str) -> DataFrame:
         """Visit every block of the bags in ``states``, together with its bag's state."""
@@ -147,10 +196,10 @@ class PackedBags:
         shards = self.most_shards
         while shards > FAN_IN:
             shards = math.ceil(shards / FAN_IN)
-            merged = partials.selectExpr("* EXCEPT (shard)", f"shard % {shards} AS shard")
-            merged = merged.repartition("bag", "shard").sortWithinPartitions("bag")
-            partials = map_batches(merged, lambda batches: _partials(batches, _stored_totals), partial_schema)
-        return map_batches(partials.repartition("bag").sortWithinPartitions("bag"), finish, f"bag bigint, {schema}")
+            fewer = partials.selectExpr("* EXCEPT (shard)", f"shard % {shards} AS shard")
+            fewer = fewer.repartition("bag", "shard").sortWithinPartitions("bag")
+            partials = map_batches(fewer, lambda batches: _partials(batches, _stored_totals), partial_schema)
+        return map_batches(partials.repartition("bag").sortWithinPartitions("bag"), finish, f"{BAG_SCHEMA}, {schema}")
 
     def _joined(self, states: DataFrame) -> DataFrame:
         return join_lookup(self.chunks, states.selectExpr("bag", "struct(*) AS state"), "bag", salt_by="shard")
@@ -179,44 +228,50 @@ def repeat_until_done(states: DataFrame, step: Callable[[DataFrame], DataFrame])
         states = checkpoint(step(states))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Columns]:
-    for first in batches:
-        held, size = [first], first.nbytes
-        while size < block_bytes and (batch := next(batches, None)) is not None:
-            held.append(batch)
-            size += batch.nbytes
-        chunks = []
-        for bag, rows in split_by(pa.Table.from_batches(held), "bag"):
-            shards = rows["shards"][0].as_py()
-            block = Block(as_matrix(rows["features"]).T, rows["label"].to_numpy(), rows["copies"].to_numpy())
-            place = {"bag": bag, "shards": shards, "shard": rows["origin"][0].as_py() % shards}
-            chunks.append({**place, **_serialized(block)})
-        yield {name: [chunk[name] for chunk in chunks] for name in chunks[0]}
+def _feature_bytes(features: pa.Array) -> pa.Array:
+    return as_bytes(as_matrix(features)) if pa.types.is_list(features.type) else features.cast(pa.binary())
 
 
-def _serialized(block: Block) -> dict[str, bytes]:
+def _chunks(held: Membership, shards: np.ndarray, features: pa.Array, labels: np.ndarray) -> Columns:
+    """One chunk per bag, from the features and labels of the entries of ``held``."""
+    starts = held.starts()
     return {
-        "features": block.columns.T.tobytes(),
-        "labels": block.labels.astype(np.uint8).tobytes(),
-        "copies": block.copies.astype(np.int32).tobytes(),
+        "bag": held.bags[starts],
+        "n_rows": np.add.reduceat(held.copies, starts),
+        "n_positive": np.add.reduceat(held.copies * labels, starts),
+        "shards": np.broadcast_to(shards, len(labels))[starts],
+        "features": joined_bytes(features, starts),
+        "labels": joined_bytes(as_bytes(labels), starts),
+        "copies": joined_bytes(as_bytes(held.copies.astype(np.int32)), starts),
     }
 
 
-def _unpack(parts: Sequence[pa.RecordBatch], dtype: np.dtype) -> Block:
-    def read(name: str, stored_type: type) -> np.ndarray:
-        return np.frombuffer(b"".join(chunk.as_buffer() for part in parts for chunk in part[name]), stored_type)
+def _concatenated(parts: Sequence[pa.RecordBatch], name: str) -> bytes:
+    return b"".join(chunk.as_buffer() for part in parts for chunk in part[name])
+
+
+def _as_one_chunk(part: pa.RecordBatch) -> Columns:
+    return {
+        **{name: part[name][:1] for name in ("bag", "shards", "shard")},
+        **{name: [part[name].sum()] for name in ("n_rows", "n_positive")},
+        **{name: [_concatenated([part], name)] for name in ("features", "labels", "copies")},
+    }
 
-    labels = read("labels", np.uint8)
-    features = read("features", dtype).reshape(len(labels), -1)
-    return Block(np.ascontiguousarray(features.T), labels, read("copies", np.int32).astype(np.float64))
+
+def _unpack(parts: Sequence[pa.RecordBatch], dtype: type) -> Block:
+    labels = np.frombuffer(_concatenated(parts, "labels"), np.uint8)
+    features = np.frombuffer(_concatenated(parts, "features"), dtype).reshape(len(labels), -1)
+    copies = np.frombuffer(_concatenated(parts, "copies"), np.int32)
+    return Block(transposed(features), labels, copies.astype(np.float64))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches wherever the bag changes."""
-    for batch in batches:
-        changes = np.flatnonzero(np.diff(batch["bag"].to_numpy())) + 1
-        for start, stop in pairwise([0, *changes, len(batch)]):
-            yield batch.slice(start, stop - start)
+    return (part for batch in batches for part in runs(batch, "bag"))
+
+
+def _map_parts(chunks: DataFrame, rebuild: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+    return map_batches(chunks, lambda batches: map(rebuild, _parts(batches)), f"{_CHUNK_SCHEMA}, shard int")
 
 
 def _bag_of(part: pa.RecordBatch) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.designs import MAJORITY_VOTE, MEAN_PROBABILITY
-from spinney.functions.arrow import Columns, arrow_schema, as_arrays, as_matrix, map_batches, split_by, to_batch
+from spinney.functions.arrow import Columns, arrow_schema, as_arrays, as_columns, declaration, map_batches, to_batch
 from spinney.functions.forest import Forest
 from spinney.runtime import BROADCAST_BYTES, checkpoint, setting, task_count
 from spinney.sources.tables import spread
@@ -27,7 +27,10 @@ SCORE_COLUMNS = {MAJORITY_VOTE: "vote_score", MEAN_PROBABILITY: "mean_score"}
 NODE_BYTES = 64
 
 _ROWS_PER_BLOCK = 100_000
-_ANSWERS_PER_VISIT = 1 << 22
+# Rows times model bytes that are worth a task of their own.
+_WORK_PER_TASK = 1 << 32
+# Working memory for one visit: per row, a probability of every member and a flag of every node.
+_BYTES_PER_VISIT = 128 << 20
 
 
 class Predictor(Protocol):
@@ -35,11 +38,11 @@ class Predictor(Protocol):
 
     members: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, columns: np.ndarray) -> np.ndarray:
         """The probability of label 1, by member (in the ascending order of ``members``) and row."""
 
 
-# What to compute from one ensemble, a batch of rows and their feature matrix.
+# What to compute from one ensemble, a batch of rows and their features, one matrix row per feature.
 Visit = Callable[[Predictor, pa.RecordBatch, np.ndarray], Columns]
 
 
@@ -70,10 +73,10 @@ class Ensembles:
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per ensemble and row, the columns in ``keep`` and ``probs``, by ascending ``model_no``."""
 
-        def visit(predictor: Predictor, _: pa.RecordBatch, features: np.ndarray) -> Columns:
-            return {"probs": as_arrays(predictor.probabilities(features).T)}
+        def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
+            return {"probs": as_arrays(predictor.probabilities(columns).T)}
 
-        return self.scan(spread(rows), visit, "probs array<double>", keep)
+        return self.scan(self.spread(rows), visit, "probs array<double>", keep)
 
     def scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per ensemble and row, the columns in ``keep`` and both aggregations from one pass.
@@ -82,37 +85,43 @@ class Ensembles:
         0, whereas a ``mean_score`` of 0.5 has ``mean_label`` 1.
         """
 
-        def visit(predictor: Predictor, _: pa.RecordBatch, features: np.ndarray) -> Columns:
-            probs = predictor.probabilities(features)
+        def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
+            probs = predictor.probabilities(columns)
             # The built-in sum adds member by member, so a score never depends on the batch size.
             return {"n_models": len(probs), "votes": (probs >= 0.5).sum(axis=0), "mean_score": sum(probs) / len(probs)}
 
-        return self.scan(spread(rows), visit, "n_models int, votes int, mean_score double", keep).selectExpr(
+        return self.scan(self.spread(rows), visit, "n_models int, votes int, mean_score double", keep).selectExpr(
             "*",
             "votes / n_models AS vote_score",
             "CAST(2 * votes > n_models AS INT) AS vote_label",
             "CAST(mean_score >= 0.5D AS INT) AS mean_label",
         )
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """A small input dealt over as many cores as scoring it with these models is worth."""
+        return spread(rows, math.ceil(_WORK_PER_TASK / max(1, self.max_bytes)))
+
     def scan(self, rows: DataFrame, visit: Visit, schema: str, keep: Sequence[str] = ()) -> DataFrame:
         """Visit every batch of ``rows`` with every ensemble that has a member.
 
         The result has ``ensemble_id``, the columns in ``keep`` and those of ``schema``. Models
         within the broadcast limit travel to the rows, which are then not shuffled.
         """
-        kept = rows.select(*keep).dtypes if keep else []
-        schema = ", ".join(["ensemble_id bigint", *(f"{name} {kind}" for name, kind in kept), schema])
+        schema = ", ".join(["ensemble_id bigint", *declaration(rows, keep), schema])
         load = self.load
 
         def apply(models: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-            loaded = ((ensemble_id, load(table)) for ensemble_id, table in split_by(models, "ensemble_id"))
-            predictors = {ensemble_id: predictor for ensemble_id, predictor in loaded if len(predictor.members)}
-            most_members = max((len(predictor.members) for predictor in predictors.values()), default=1)
-            for batch in _sliced(batches, math.ceil(_ANSWERS_PER_VISIT / most_members)):
-                features = as_matrix(batch["features"])
+            models = models.sort_by("ensemble_id")
+            ids, starts, sizes = np.unique(models["ensemble_id"].to_numpy(), return_index=True, return_counts=True)
+            predictors = [load(models.slice(start, size)) for start, size in zip(starts, sizes, strict=True)]
+            most_members = max((len(predictor.members) for predictor in predictors), default=0)
+            row_bytes = 8 * most_members + sizes.max(initial=1)
+            for batch in _sliced(batches, math.ceil(_BYTES_PER_VISIT / row_bytes)):
+                columns = as_columns(batch["features"])
                 copied = {name: batch[name] for name in keep}
-                for ensemble_id, predictor in predictors.items():
-                    yield {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, features)}
+                for ensemble_id, predictor in zip(ids, predictors, strict=True):
+                    if len(predictor.members):
+                        yield {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, columns)}
 
         if self.max_bytes > setting(rows.sparkSession, BROADCAST_BYTES):
             return self._scan_in_blocks(rows, apply, schema)

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.designs import MAJORITY_VOTE, Bagging, Design
-from spinney.functions.arrow import Columns, as_arrays, as_matrix
+from spinney.functions.arrow import Columns, as_arrays
 from spinney.functions.lookups import array_literal
-from spinney.operators.bagging import TrainingSet, missed_by
+from spinney.operators.bagging import deal
 from spinney.operators.learners import Learner, Training
 from spinney.operators.metrics import evaluate
 from spinney.operators.scoring import Ensembles, Predictor
+from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_trees
-from spinney.sources.tables import spread
 
 SHARED = "shared"
 NAIVE = "naive"
@@ -112,12 +112,12 @@ def qualities(scored: DataFrame, count: int, test: DataFrame) -> list[Quality]:
 def evaluate_prefixes(ensemble: Ensembles, sizes: Sequence[int], test: DataFrame) -> list[Quality]:
     """The majority vote of the models numbered below each size, from one pass over the test rows."""
 
-    def visit(predictor: Predictor, _: pa.RecordBatch, features: np.ndarray) -> Columns:
+    def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
         voters = np.searchsorted(predictor.members, sizes)
-        votes = (predictor.probabilities(features) >= 0.5).cumsum(axis=0)[voters - 1]
+        votes = (predictor.probabilities(columns) >= 0.5).cumsum(axis=0)[voters - 1]
         return {"shares": as_arrays(votes.T / np.where(voters > 0, voters, np.nan))}
 
-    scored = ensemble.scan(spread(test), visit, "shares array<double>", keep=["label"])
+    scored = ensemble.scan(ensemble.spread(test), visit, "shares array<double>", keep=["label"])
     scored = scored.selectExpr("label", "posexplode(shares) AS (position, score)").where("NOT isnan(score)")
     return qualities(scored, len(sizes), test)
 
@@ -127,10 +127,12 @@ def out_of_bag(ensemble: Ensembles, bagging: Bagging, rows: DataFrame) -> DataFr
     if bagging.is_disjoint:
         raise ValueError("out-of-bag scores need bags that are drawn with replacement")
 
-    def visit(predictor: Predictor, batch: pa.RecordBatch, features: np.ndarray) -> Columns:
-        unseen = as_matrix(batch["missed"]).T[predictor.members - bagging.first_model]
-        return {"n_trees": unseen.sum(axis=0), "total": sum(predictor.probabilities(features) * unseen)}
+    def visit(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
+        missed = np.ones((bagging.num_models, len(batch)), bool)
+        for held in deal(bagging, batch):
+            missed[held.bags - bagging.first_model, held.rows] = False
+        unseen = missed[predictor.members - bagging.first_model]
+        return {"n_trees": unseen.sum(axis=0), "total": sum(predictor.probabilities(columns) * unseen)}
 
-    marked = spread(rows).withColumn("missed", missed_by(bagging))
-    totals = ensemble.scan(marked, visit, "n_trees int, total double", keep=["row_id", "label"])
+    totals = ensemble.scan(ensemble.spread(rows), visit, "n_trees int, total double", keep=["row_id", "label"])
     return totals.selectExpr("row_id", "label", "n_trees", "try_divide(total, n_trees) AS score")

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from spinney.functions.arrow import Columns, arrow_schema, one_row, to_batch
 from spinney.functions.forest import Forest
-from spinney.functions.numbers import gini_gain
-from spinney.operators.bagging import TrainingSet
+from spinney.functions.numbers import gini_gain, sums_of
 from spinney.operators.scoring import Ensembles
-from spinney.sources.tables import spread
+from spinney.operators.training_set import TrainingSet
 
 TREE = ["ensemble_id", "model_no"]
 NODE = [*TREE, "node_no"]
@@ -39,8 +38,8 @@ def tree_records(nodes: DataFrame) -> DataFrame:
     def gather(tree: pa.Table) -> pa.Table:
         forest = Forest(tree)
         kept = forest.reachable()
-        moves, has_rule = forest.moves[kept], forest.has_rule[kept]
-        children = np.where(moves == kept[:, None], -1, np.searchsorted(kept, moves))
+        children, has_rule = forest.children[kept], forest.has_rule[kept]
+        children = np.where(children < 0, -1, np.searchsorted(kept, children))
         record = {
             **{name: tree[name][0].as_py() for name in TREE},
             "feat": np.where(has_rule, forest.column[kept] + 1, -1).tolist(),
@@ -75,32 +74,32 @@ def tree_health(nodes: DataFrame) -> DataFrame:
 
 def stop_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
     """Send every row through every tree: ``n_rows`` and ``n_positive`` per node where rows stop."""
-    return _count_stops(ensembles, spread(rows), lambda forest, _, features: forest.stops(features))
+    return _count_stops(ensembles, ensembles.spread(rows), lambda forest, batch: True)
 
 
 def dealt_stop_counts(ensembles: Ensembles, data: TrainingSet) -> DataFrame:
     """`stop_counts` when each ensemble deals the rows to its trees in turn, as disjoint bags do."""
 
-    def route(forest: Forest, batch: pa.RecordBatch, features: np.ndarray) -> np.ndarray:
-        return forest.walk(features, forest.roots[None, batch["row_idx"].to_numpy() % len(forest.roots)])
+    def entering(forest: Forest, batch: pa.RecordBatch) -> np.ndarray:
+        n_trees = len(forest.roots)
+        return np.arange(n_trees)[:, None] == batch["row_idx"].to_numpy() % n_trees
 
-    return _count_stops(ensembles, data.numbering.apply(data.rows, "row_idx"), route)
+    return _count_stops(ensembles, data.numbering.apply(data.rows, "row_idx"), entering)
 
 
-def _count_stops(ensembles: Ensembles, rows: DataFrame, route: Callable) -> DataFrame:
-    def visit(forest: Forest, batch: pa.RecordBatch, features: np.ndarray) -> Columns:
-        cells = 2 * route(forest, batch, features) + batch["label"].to_numpy()
-        counts = np.bincount(cells.ravel(), minlength=2 * len(forest.node_no)).reshape(-1, 2)
-        reached = np.flatnonzero(counts.any(axis=1))
+def _count_stops(ensembles: Ensembles, rows: DataFrame, entering: Callable) -> DataFrame:
+    def visit(forest: Forest, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
+        n_rows, n_positive = forest.exit_counts(columns, batch["label"].to_numpy(), entering(forest, batch))
+        taken = np.flatnonzero(n_rows)
         return {
-            "model_no": forest.model_no[reached],
-            "node_no": forest.node_no[reached],
-            "n_rows": counts[reached].sum(axis=1),
-            "n_positive": counts[reached, 1],
+            "model_no": forest.model_no[forest.exits[taken]],
+            "node_no": forest.node_no[forest.exits[taken]],
+            "n_rows": n_rows[taken],
+            "n_positive": n_positive[taken],
         }
 
     partials = ensembles.scan(rows, visit, "model_no int, node_no bigint, n_rows bigint, n_positive bigint")
-    return partials.groupBy(*NODE).agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_positive) AS n_positive"))
+    return partials.groupBy(*NODE).agg(*sums_of("n_rows", "n_positive"))
 
 
 def with_visits(nodes: DataFrame, stops: DataFrame) -> DataFrame:

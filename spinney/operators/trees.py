@@ -6,76 +6,92 @@ from node n to node 2n, the others to 2n + 1. A tree does not depend on how its
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.designs import TreeLimits
-from spinney.functions.arrow import Columns, one_row
-from spinney.functions.gini import contending_bins
-from spinney.functions.growth import DEEPEST, NODE_SCHEMA, ROOT, TREE_STATE_SCHEMA, GrowingTree, Split
+from spinney.functions.arrow import Columns, as_matrix, one_row
+from spinney.functions.draws import uniform
+from spinney.functions.growth import DEEPEST, NODE_SCHEMA, ROOT, SEEDLING, TREE_STATE_SCHEMA, GrowingTree, Split
 from spinney.functions.lookups import array_literal
-from spinney.operators.bagging import TrainingSet
-from spinney.operators.binning import DEFAULT_BINS, bin_numbers, binned, edges_per_bag, sampled_edges
+from spinney.functions.node_rows import Block, NodeRows, splits_at_edges
+from spinney.operators.binning import DEFAULT_BINS, bin_numbers, binned, quantile_edges
 from spinney.operators.learners import Member, MembersOf, Training, members_by_bag, pack_bags
-from spinney.operators.packing import Block, PackedBags, State, map_states, repeat_until_done
+from spinney.operators.packing import (
+    BAG_SCHEMA,
+    Iteration,
+    PackedBags,
+    State,
+    Volume,
+    deal_by_column,
+    map_states,
+    repeat_until_done,
+)
 from spinney.operators.scoring import NODE_BYTES, Ensembles
-from spinney.operators.splits import NodeRows, best_thresholds, splits_at_edges
+from spinney.operators.splits import NARROWING_BINS, search_shards
+from spinney.operators.training_set import EDGE_SAMPLE_ROWS, TrainingSet
 from spinney.runtime import checkpoint
 
-# Bins that narrow down an exact search; more of them leave fewer values to shuffle.
-_NARROWING_BINS = 256
 _TREE_SCHEMA = f"ensemble_id bigint, model_no int, {NODE_SCHEMA}"
 
 
 def fit_trees(data: TrainingSet, trainings: Sequence[Training], edges: np.ndarray | None = None) -> Ensembles:
     """The default learner: best-first trees that split at ``edges``, by default those of ``data``."""
     trainings = _by_node_size(trainings)
-    bins = DEFAULT_BINS if edges is None else edges.shape[1] + 1
-
-    def used_edges() -> np.ndarray:
-        return data.edges if edges is None else edges
-
-    bags = pack_bags(data, trainings, np.min_scalar_type(bins - 1), lambda rows: binned(rows, used_edges()))
-    nodes = _grow_at_edges(bags, members_by_bag(trainings), bins)
-    nodes = nodes.withColumn("edges", array_literal(used_edges().tolist(), "array<double>"))
+    edges, rows = (data.edges(), data.binned) if edges is None else (edges, binned(data.rows, edges))
+    bags = pack_bags(data, trainings, rows, np.min_scalar_type(edges.shape[1]))
+    nodes = _grow_at_edges(bags, members_by_bag(trainings), bins=edges.shape[1] + 1)
+    nodes = nodes.withColumn("edges", array_literal(edges.tolist(), "array<double>"))
     return Ensembles(_with_edge_values(nodes), _max_bytes(trainings))
 
 
 def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembles:
-    """A learner of best-first trees that may split at any value in a node.
-
-    For a sharded bag, a histogram first rules out the bins that cannot hold the best threshold.
-    Only the values in the remaining bins are shuffled and ranked.
-    """
+    """A learner of best-first trees that may split at any value in a node."""
     trainings = _by_node_size(trainings)
     members_of = members_by_bag(trainings)
 
-    def search_block(rows: NodeRows, limits: Sequence[TreeLimits]) -> None:
-        rows.tree.extend(rows.splits_at_values(limits[0].node_size), limits)
+    def node_size_of(bag: int) -> int:
+        return _limits(members_of, bag)[0].node_size
+
+    def extend(state: State) -> Iterator[Columns]:
+        tree = GrowingTree.from_state(state)
+        tree.extend((Split(**split) for split in state["found"] or []), _limits(members_of, state["bag"]))
+        yield one_row({**state, **tree.to_state()})
 
-    def search_shards(bags: PackedBags) -> Callable[[DataFrame], DataFrame]:
-        edges = sampled_edges(data.rows, data.n_rows, data.n_features, _NARROWING_BINS)
-        return lambda states: _exact_pass(bags, states, members_of, edges)
+    def next_level(bags: PackedBags, trees: DataFrame) -> DataFrame:
+        splits = search_shards(bags, trees, node_size_of, data.edges(NARROWING_BINS))
+        found = splits.groupBy("bag").agg(F.collect_list(F.struct(*Split._fields)).alias("found"))
+        return map_states(trees.join(found, "bag", "left"), extend, f"{BAG_SCHEMA}, {TREE_STATE_SCHEMA}")
 
-    return Ensembles(_grow(pack_bags(data, trainings), members_of, search_block, search_shards), _max_bytes(trainings))
+    def in_passes(bags: PackedBags) -> DataFrame:
+        return repeat_until_done(bags.start(SEEDLING, TREE_STATE_SCHEMA), lambda trees: next_level(bags, trees))
 
+    nodes = _grow(pack_bags(data, trainings, data.rows), members_of, NodeRows.splits_at_values, in_passes)
+    return Ensembles(nodes, _max_bytes(trainings))
 
-def fit_separate_trees(rows: DataFrame, limits: TreeLimits, n_features: int, total_rows: int, most_rows: int) -> DataFrame:
-    """One tree per ``bag``, as ``model_no``, that depends on no row of another bag.
+
+def fit_separate_trees(rows: DataFrame, limits: TreeLimits, volume: Volume) -> DataFrame:
+    """The nodes of one tree per ``bag`` that depends on no row of another bag.
 
     Every bag gets bin edges of its own. ``rows`` carry their bag's size as ``bag_rows``.
     """
 
+    def estimate(sample: pa.Table) -> pa.Table:
+        edges = quantile_edges(as_matrix(sample["features"]), DEFAULT_BINS)
+        return pa.table({"bag": sample["bag"][:1], "edges": [list(edges)]})
+
     def encode(state: State, block: Block) -> np.ndarray:
         return bin_numbers(block.columns, np.array(state["edges"]))
 
-    edges = checkpoint(edges_per_bag(rows))
-    bags = PackedBags.pack(rows.selectExpr("*", "1 AS copies"), float, n_features, total_rows, most_rows)
-    nodes = _grow_at_edges(bags.recode(edges, encode, np.uint8), lambda bag: [Member(0, bag, limits)], DEFAULT_BINS)
-    return _with_edge_values(nodes.join(edges.withColumnRenamed("bag", "model_no"), "model_no")).drop("ensemble_id")
+    sample = rows.where(uniform("row_id") * F.col("bag_rows") < EDGE_SAMPLE_ROWS).select("bag", "features")
+    edges = checkpoint(sample.groupBy("bag").applyInArrow(estimate, "bag bigint, edges array<array<double>>"))
+    bags = PackedBags.pack(rows.select("bag", "bag_rows", "label", "features"), deal_by_column, volume)
+    nodes = _grow_at_edges(bags.recode(edges, encode, np.uint8), lambda bag: [Member(bag, 0, limits)], DEFAULT_BINS)
+    return _with_edge_values(nodes.withColumnRenamed("ensemble_id", "bag").drop("model_no").join(edges, "bag"))
 
 
 def trained_copies(ensembles: Ensembles) -> dict[int, int]:
@@ -86,24 +102,25 @@ def trained_copies(ensembles: Ensembles) -> dict[int, int]:
 def _grow(
     bags: PackedBags,
     members_of: MembersOf,
-    search_block: Callable[[NodeRows, Sequence[TreeLimits]], None],
-    search_shards: Callable[[PackedBags], Callable[[DataFrame], DataFrame]],
+    search_block: Callable[[NodeRows, int], Iterable[Split]],
+    grow_sharded: Callable[[PackedBags], DataFrame],
 ) -> DataFrame:
-    """Grow level by level, with ``search_block`` in one task or with passes of ``search_shards``."""
+    """Grow level by level: with ``search_block`` in one task, or to the final states of ``grow_sharded``."""
 
     def finished(bag: int, tree: GrowingTree) -> Iterator[Columns]:
         for ensemble_id, model_no, limits in members_of(bag):
             yield {"ensemble_id": ensemble_id, "model_no": model_no, **tree.nodes(limits)}
 
-    def in_one_task(bag: int, block: Block) -> Iterator[Columns]:
-        rows = NodeRows(block, GrowingTree(int(block.copies.sum()), int(block.copies @ block.labels)))
-        while rows.tree.pending:
-            search_block(rows, _limits(members_of, bag))
-        return finished(bag, rows.tree)
+    def in_one_task(state: State, block: Block) -> Iterator[Columns]:
+        limits = _limits(members_of, state["bag"])
+        tree = GrowingTree(state["n_rows"], state["n_positive"])
+        rows = NodeRows(block, tree)
+        while tree.pending:
+            tree.extend(search_block(rows, limits[0].node_size), limits)
+        return finished(state["bag"], tree)
 
     def in_passes(sharded: PackedBags) -> DataFrame:
-        seedlings = sharded.start(lambda _: GrowingTree().to_state(), TREE_STATE_SCHEMA)
-        states = repeat_until_done(seedlings, search_shards(sharded))
+        states = grow_sharded(sharded)
         return map_states(states, lambda state: finished(state["bag"], GrowingTree.from_state(state)), _TREE_SCHEMA)
 
     return bags.fit(in_one_task, in_passes, _TREE_SCHEMA).selectExpr("*", "n_positive / n_rows AS prob")
@@ -112,64 +129,19 @@ def _grow(
 def _grow_at_edges(bags: PackedBags, members_of: MembersOf, bins: int) -> DataFrame:
     """Grow trees on binned bags. Thresholds are the numbers of edges."""
 
-    def extend(tree: GrowingTree, histogram: np.ndarray, limits: Sequence[TreeLimits]) -> None:
-        tree.extend(splits_at_edges(tree.pending, histogram, limits[0].node_size), limits)
-
-    def search_block(rows: NodeRows, limits: Sequence[TreeLimits]) -> None:
-        extend(rows.tree, rows.pending_histogram(bins), limits)
+    def search_block(rows: NodeRows, node_size: int) -> Iterator[Split]:
+        return splits_at_edges(rows.tree.pending, rows.pending_histogram(bins), node_size)
 
     def measure(state: State, block: Block) -> np.ndarray:
-        return NodeRows(block, GrowingTree.from_state(state)).histogram(state["pending"], bins)
+        return NodeRows(block, GrowingTree.from_state(state)).histogram(state["pending"], block.columns, bins)
 
     def update(state: State, histogram: np.ndarray) -> State:
-        tree = GrowingTree.from_state({**state, **_root_counts(state, histogram)})
-        extend(tree, histogram, _limits(members_of, state["bag"]))
+        tree, limits = GrowingTree.from_state(state), _limits(members_of, state["bag"])
+        tree.extend(splits_at_edges(tree.pending, histogram, limits[0].node_size), limits)
         return tree.to_state()
 
-    def search_shards(sharded: PackedBags) -> Callable[[DataFrame], DataFrame]:
-        return lambda states: sharded.advance(states, measure, update, TREE_STATE_SCHEMA)
-
-    return _grow(bags, members_of, search_block, search_shards)
-
-
-def _exact_pass(bags: PackedBags, states: DataFrame, members_of: MembersOf, edges: np.ndarray) -> DataFrame:
-    def measure(state: State, block: Block) -> np.ndarray:
-        return NodeRows(block, GrowingTree.from_state(state)).histogram(state["pending"], _NARROWING_BINS, edges)
-
-    def narrow(state: State, histogram: np.ndarray) -> State:
-        node_size = _limits(members_of, state["bag"])[0].node_size
-        contending = np.packbits(contending_bins(histogram, node_size)).tobytes()
-        return {**_root_counts(state, histogram), "node_size": node_size, "contending": contending}
-
-    def count_values(state: State, block: Block) -> Iterator[Columns]:
-        contending = np.unpackbits(np.frombuffer(state["contending"], np.uint8)).view(bool)
-        rows = NodeRows(block, GrowingTree.from_state(state))
-        for counts in rows.value_counts(contending.reshape(-1, len(edges), _NARROWING_BINS), edges):
-            yield {"bag": state["bag"], "node_size": state["node_size"], **counts}
-
-    def extend(state: State) -> list[Columns]:
-        tree = GrowingTree.from_state(state)
-        tree.extend((Split(**split) for split in state["found"] or []), _limits(members_of, state["bag"]))
-        return [one_row({"bag": state["bag"], **tree.to_state()})]
-
-    narrowed = checkpoint(bags.advance(states, measure, narrow, f"{TREE_STATE_SCHEMA}, node_size int, contending binary"))
-    counts = bags.scan(
-        narrowed, count_values, "bag bigint, node_size int, node_no bigint, feature int, value double, n bigint, positives bigint"
-    )
-    found = (
-        best_thresholds(counts, ["bag", "node_no"])
-        .groupBy("bag")
-        .agg(F.collect_list(F.struct(*Split._fields)).alias("found"))
-    )
-    return map_states(narrowed.join(found, "bag", "left"), extend, f"bag bigint, {TREE_STATE_SCHEMA}")
-
-
-def _root_counts(state: State, histogram: np.ndarray) -> State:
-    """A sharded bag's totals, which its first histogram reveals."""
-    if state["pending"] != [ROOT]:
-        return {}
-    negatives, positives = histogram[0, :, 0].sum(axis=1)
-    return {"n_rows": int(negatives + positives), "n_positive": int(positives)}
+    level_by_level = Iteration(TREE_STATE_SCHEMA, SEEDLING, measure, update)
+    return _grow(bags, members_of, search_block, lambda sharded: sharded.converge(level_by_level))
 
 
 def _limits(members_of: MembersOf, bag: int) -> list[TreeLimits]:
@@ -186,7 +158,7 @@ def _by_node_size(trainings: Sequence[Training]) -> list[Training]:
 
 
 def _with_edge_values(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("threshold", F.expr("edges[feature - 1][CAST(threshold AS INT)]")).drop("edges")
+    return nodes.withColumn("threshold", F.expr("edges[feature - 1][int(threshold)]")).drop("edges")
 
 
 def _max_bytes(trainings: Sequence[Training]) -> int:

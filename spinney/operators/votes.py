@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.arrow import Columns, as_bytes
-from spinney.operators.packing import Block, PackedBags, State, map_states, repeat_until_done
+from spinney.functions.node_rows import Block
+from spinney.functions.numbers import sums_of
+from spinney.operators.packing import Iteration, PackedBags, State, Volume, deal_by_column
 from spinney.operators.scoring import Ensembles, Predictor
 from spinney.operators.stored_trees import members
-from spinney.sources.tables import spread
 
 _COMMITTEE_SCHEMA = "chosen array<int>, n_correct array<bigint>, done boolean"
 _STEP_SCHEMA = "ensemble_id bigint, step int, position int, n_correct bigint"
@@ -22,9 +23,9 @@ _STEP_SCHEMA = "ensemble_id bigint, step int, position int, n_correct bigint"
 def prefix_vote_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
     """``positives`` and ``negatives`` per vote share ``score`` of the first ``num_models`` trees."""
 
-    def visit(predictor: Predictor, batch: pa.RecordBatch, features: np.ndarray) -> Columns:
+    def visit(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
         labels = batch["label"].to_numpy()
-        running_votes = (predictor.probabilities(features) >= 0.5).cumsum(axis=0)
+        running_votes = (predictor.probabilities(columns) >= 0.5).cumsum(axis=0)
         tallies = [np.bincount(2 * votes + labels) for votes in running_votes]
         cells = [np.flatnonzero(tally) for tally in tallies]
         votes, label = np.divmod(np.concatenate(cells), 2)
@@ -39,7 +40,7 @@ def prefix_vote_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
         "ensemble_id", "position + 1 AS num_models", "0 AS votes", "0 AS label", "0L AS n"
     )
     return (
-        ensembles.scan(spread(rows), visit, "num_models int, votes int, label int, n bigint")
+        ensembles.scan(ensembles.spread(rows), visit, "num_models int, votes int, label int, n bigint")
         .unionByName(every_prefix)
         .groupBy("ensemble_id", "num_models", F.expr("votes / num_models AS score"))
         .agg(F.expr("sum(n * label) AS positives"), F.expr("sum(n * (1 - label)) AS negatives"))
@@ -53,8 +54,8 @@ def pair_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
     with itself. Two binary votes differ exactly where one of them is wrong.
     """
 
-    def visit(predictor: Predictor, batch: pa.RecordBatch, features: np.ndarray) -> Columns:
-        wrong = ((predictor.probabilities(features) >= 0.5) != batch["label"].to_numpy()).astype(float)
+    def visit(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
+        wrong = ((predictor.probabilities(columns) >= 0.5) != batch["label"].to_numpy()).astype(float)
         both = wrong @ wrong.T
         a, b = np.triu_indices(len(both), 1)
         return {
@@ -76,9 +77,9 @@ def pair_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
         )
     schema = "model_a int, model_b int, n_test bigint, n_differ bigint, n_both_wrong bigint"
     return (
-        ensembles.scan(spread(rows), visit, schema)
+        ensembles.scan(ensembles.spread(rows), visit, schema)
         .groupBy("ensemble_id", "model_a", "model_b")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
+        .agg(*sums_of(*counts))
     )
 
 
@@ -98,8 +99,8 @@ def select_greedily(ensembles: Ensembles, rows: DataFrame, max_steps: int) -> Da
         )
     first = {"chosen": [], "n_correct": [], "done": False}
 
-    def visit(predictor: Predictor, _: pa.RecordBatch, features: np.ndarray) -> Columns:
-        return {"features": as_bytes((predictor.probabilities(features) >= 0.5).T)}
+    def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
+        return {"features": as_bytes((predictor.probabilities(columns) >= 0.5).T)}
 
     def update(state: State, n_correct: np.ndarray) -> State:
         n_correct[state["chosen"]] = -1
@@ -111,22 +112,11 @@ def select_greedily(ensembles: Ensembles, rows: DataFrame, max_steps: int) -> Da
         steps = range(1, len(state["chosen"]) + 1)
         yield {"ensemble_id": state["bag"], "step": steps, "position": state["chosen"], "n_correct": state["n_correct"]}
 
-    def in_one_task(bag: int, block: Block) -> Iterator[Columns]:
-        state = {"bag": bag, **first}
-        while not state["done"]:
-            state |= update(state, _correct_with_each(state, block))
-        return finished(state)
-
-    def in_passes(bags: PackedBags) -> DataFrame:
-        states = bags.start(lambda _: first, _COMMITTEE_SCHEMA)
-        states = repeat_until_done(states, lambda going: bags.advance(going, _correct_with_each, update, _COMMITTEE_SCHEMA))
-        return map_states(states, finished, _STEP_SCHEMA)
-
-    votes = ensembles.scan(spread(rows), visit, "features binary", keep=["label"]).selectExpr(
+    votes = ensembles.scan(ensembles.spread(rows), visit, "features binary", keep=["label"]).selectExpr(
         "*", "ensemble_id AS bag", f"{n_rows}L AS bag_rows", "1 AS copies"
     )
-    packed = PackedBags.pack(votes, np.uint8, most_members, n_rows * n_ensembles, n_rows)
-    steps = packed.fit(in_one_task, in_passes, _STEP_SCHEMA)
+    packed = PackedBags.pack(votes, deal_by_column, Volume(np.uint8, most_members, n_rows * n_ensembles, n_rows))
+    steps = packed.iterate(Iteration(_COMMITTEE_SCHEMA, first, _correct_with_each, update), finished, _STEP_SCHEMA)
     return steps.join(trees, ["ensemble_id", "position"]).select("ensemble_id", "step", "model_no", "n_correct")
 
 
@@ -135,5 +125,6 @@ def _correct_with_each(state: State, block: Block) -> np.ndarray:
     so_far = block.columns[state["chosen"]].sum(axis=0, dtype=np.int64)
     size = len(state["chosen"]) + 1
     right_if_0, right_if_1 = ((2 * (so_far + vote) >= size) == block.labels for vote in (0, 1))
-    won, lost = (block.columns.compress(rows, axis=1).sum(axis=1, dtype=float) for rows in (right_if_1 > right_if_0, right_if_1 < right_if_0))
+    won = block.columns.compress(right_if_1 > right_if_0, axis=1).sum(axis=1, dtype=float)
+    lost = block.columns.compress(right_if_1 < right_if_0, axis=1).sum(axis=1, dtype=float)
     return right_if_0.sum() + won - lost

@@ -9,28 +9,42 @@ from pyspark.sql import functions as F
 
 from spinney.designs import DISJOINT, SWEEP_SIZES, Bagging
 from spinney.functions.lookups import array_literal
-from spinney.operators.bagging import TrainingSet, bag_sizes
-from spinney.sources.labelled import read_train_rows
+from spinney.operators.bagging import assign_bags, bag_sizes
+from spinney.operators.training_set import TrainingSet
 
 # Sampled bags pass the conservation check within this share of their expected total.
 SAMPLING_TOLERANCE = 0.1
 
 
+def _row_keys(data: TrainingSet, baggings: Sequence[Bagging]) -> DataFrame:
+    return data.for_bagging(data.rows.select("row_id", "label"), baggings)
+
+
+def memberships(data: TrainingSet, bagging: Bagging) -> DataFrame:
+    """``row_id``, ``label``, ``bag_id`` and ``copies`` for each row and bag that holds it, as trainings get them."""
+    return assign_bags(_row_keys(data, [bagging]), bagging)
+
+
 def conservation(data: TrainingSet, baggings: Sequence[Bagging]) -> DataFrame:
     """Per ``bag_set``: the copies in all its bags against the expected total, and whether it ``passed``.
 
     Disjoint bags must hold every row exactly once.
     """
-    sizes = bag_sizes(data, baggings)
-    copies_per_row = [1 if each.is_disjoint else each.num_models * each.fraction for each in baggings]
-    expected = array_literal([round(data.n_rows * copies) for copies in copies_per_row], "bigint")
+    described = [
+        {"num_models": each.num_models, "sampling": each.sampling, "expected_total": round(data.n_rows * each.copies)}
+        for each in baggings
+    ]
+    bag_sets = array_literal(described, "struct<num_models int, sampling string, expected_total bigint>")
     return (
-        sizes.groupBy("bag_set", "num_models", "sampling", F.get(expected, "bag_set").alias("expected_total"))
+        bag_sizes(_row_keys(data, baggings), baggings)
+        .groupBy("bag_set")
         .agg(
             F.expr("sum(n_copies) AS total"),
             F.expr("min(n_copies) AS smallest_bag"),
             F.expr("max(n_copies) AS largest_bag"),
         )
+        .withColumn("described", F.get(bag_sets, "bag_set"))
+        .select("bag_set", "described.*", "total", "smallest_bag", "largest_bag")
         .selectExpr(
             "*",
             f"""IF(sampling = '{DISJOINT}', total = expected_total,
@@ -41,38 +55,36 @@ def conservation(data: TrainingSet, baggings: Sequence[Bagging]) -> DataFrame:
 
 def disjoint_bags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every training row's gapless index and which of ten equal, disjoint bags it falls in."""
-    data = TrainingSet(read_train_rows(spark, sf_dir))
-    return data.bags([Bagging(10)]).select("row_id", "row_idx", "bag_id", "label")
+    return memberships(TrainingSet.in_folder(spark, sf_dir), Bagging(10)).select("row_id", "row_idx", "bag_id", "label")
 
 
 def disjoint_bag_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size and class balance of every disjoint bag at each ensemble size of the sweep."""
-    data = TrainingSet(read_train_rows(spark, sf_dir))
-    return bag_sizes(data, [Bagging(size) for size in SWEEP_SIZES]).selectExpr(
-        "num_models", "bag_id", "n_copies AS n_rows", "n_positive", "try_divide(n_positive, n_copies) AS positive_share"
+    baggings = [Bagging(size) for size in SWEEP_SIZES]
+    return bag_sizes(_row_keys(TrainingSet.in_folder(spark, sf_dir), baggings), baggings).selectExpr(
+        f"array{SWEEP_SIZES}[bag_set] AS num_models",
+        "bag_id",
+        "n_copies AS n_rows",
+        "n_positive",
+        "try_divide(n_positive, n_copies) AS positive_share",
     )
 
 
 def bootstrap_bags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The copies of each row in ten bags drawn with replacement, each a tenth of the rows on average."""
-    data = TrainingSet(read_train_rows(spark, sf_dir))
-    return data.bags([Bagging(10, fraction=0.1)]).select("row_id", "bag_id", "copies")
+    held = memberships(TrainingSet.in_folder(spark, sf_dir), Bagging(10, fraction=0.1))
+    return held.select("row_id", "bag_id", "copies")
 
 
 def bootstrap_bag_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows each of ten full-size bootstrap bags misses, holds once and repeats."""
-    data = TrainingSet(read_train_rows(spark, sf_dir))
-    return bag_sizes(data, [Bagging(10, fraction=1.0)]).selectExpr(
-        "bag_id",
-        f"{data.n_rows}L AS n_rows",
-        "n_copies",
-        f"{data.n_rows}L - n_held AS n_missed",
-        "n_once",
-        "n_held - n_once AS n_repeated",
+    baggings = [Bagging(10, fraction=1.0)]
+    return bag_sizes(_row_keys(TrainingSet.in_folder(spark, sf_dir), baggings), baggings).selectExpr(
+        "bag_id", "n_rows", "n_copies", "n_rows - n_held AS n_missed", "n_once", "n_held - n_once AS n_repeated"
     )
 
 
 def bag_conservation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each of the sweep's eight sets of bags neither loses nor invents training rows."""
     baggings = [bagging for size in SWEEP_SIZES for bagging in (Bagging(size), Bagging(size).sampled())]
-    return conservation(TrainingSet(read_train_rows(spark, sf_dir)), baggings).drop("bag_set")
+    return conservation(TrainingSet.in_folder(spark, sf_dir), baggings).drop("bag_set")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.numbers import six_decimals
-from spinney.operators.metrics import evaluate, resampled_auc, roc_curve, score_counts, thinned_roc_curve
+from spinney.operators.metrics import evaluate_counts, resampled_auc, roc_curve, score_counts, thinned_roc_curve
 from spinney.runtime import checkpoint, scratch_path
 from spinney.sources.tables import read_table
 from spinney.sources.text_files import write_lines
@@ -21,11 +21,16 @@ def delivered_once(predictions: DataFrame) -> DataFrame:
 
 
 def metrics_per_evaluation(predictions: DataFrame) -> DataFrame:
-    """`evaluate` for every ``eval_id``; its invalid rows are counted as ``unlabelled``."""
-    scored = delivered_once(predictions).selectExpr(
-        "eval_id", f"IF({IS_VALID}, score, NULL) AS score", f"IF({IS_VALID}, label, NULL) AS label"
+    """The metrics of every ``eval_id`` over its valid rows, and the number ``n_invalid`` of its others."""
+    counts = predictions.withColumn("valid", F.expr(f"coalesce({IS_VALID}, false)")).selectExpr(
+        "eval_id",
+        "row_no",
+        "IF(valid, score, NULL) AS score",
+        "int(valid AND label = 1) AS positives",
+        "int(valid AND label = 0) AS negatives",
+        "int(NOT valid) AS n_invalid",
     )
-    return evaluate(scored, ["eval_id"])
+    return evaluate_counts(counts, ["eval_id"], row_key="row_no")
 
 
 def run_result_lines(predictions: DataFrame, output_path: str) -> DataFrame:
@@ -48,7 +53,7 @@ def _valid_score_counts(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts, confusion counts, accuracy and exact AUC of every evaluation."""
     return metrics_per_evaluation(read_table(spark, sf_dir, "predictions")).selectExpr(
-        "eval_id", "n_rows", "unlabelled AS n_invalid", "tp", "fp", "tn", "fn", "accuracy", "auc"
+        "eval_id", "n_rows", "n_invalid", "tp", "fp", "tn", "fn", "accuracy", "auc"
     )
 
 
@@ -66,7 +71,7 @@ def approximate_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def auc_bootstrap_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each evaluation's AUC with its standard error over a hundred resamples."""
-    return resampled_auc(_valid_score_counts(spark, sf_dir), "eval_id")
+    return resampled_auc(_valid_score_counts(spark, sf_dir), ["eval_id"])
 
 
 def result_line_sink(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from spinney.designs import (
 )
 from spinney.functions.arrow import small_frame
 from spinney.functions.records import Emit, format_record
-from spinney.operators.bagging import TrainingSet
 from spinney.operators.search import QUALITY_SCHEMA, CheckFailed, SearchPlan, result_rows
+from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, trained_copies
 from spinney.plans.bags import conservation
 from spinney.plans.ingest import Size, a_tenth, run_conversion
@@ -34,7 +34,7 @@ _LEVER_NAMES = {MAJORITY_VOTE: "majority-vote", MEAN_PROBABILITY: "mean-probabil
 
 def read_split(spark: SparkSession, train_path: str, test_path: str) -> tuple[TrainingSet, DataFrame]:
     """The usable training and test rows."""
-    return TrainingSet(read_labelled(spark, train_path)), read_labelled(spark, test_path)
+    return TrainingSet.read(spark, train_path), read_labelled(spark, test_path)
 
 
 def run_experiment(

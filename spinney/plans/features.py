@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from spinney.designs import STUMP, Bagging
 from spinney.functions.lookups import array_literal
 from spinney.functions.numbers import gini_gain, is_finite
-from spinney.operators.bagging import TrainingSet
-from spinney.operators.binning import sketched_edges, sketched_quantiles
+from spinney.operators.bagging import assign_bags
+from spinney.operators.binning import sketched_quantiles
 from spinney.operators.learners import Training
-from spinney.operators.splits import best_thresholds
+from spinney.operators.splits import best_split_of_each_feature
+from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_trees
 from spinney.sources.labelled import feature_vector, read_rows, read_train_rows
 from spinney.sources.tables import spread, table_path
@@ -21,7 +22,7 @@ BINS = 32
 # With 2^14 registers, a HyperLogLog estimate has a standard error of 0.8%.
 _SKETCH_BITS = 14
 # Moving a threshold past a share s of the rows changes the gain by at most 2 s per row.
-_FINE_BINS = 1024
+_FINE_BINS = 2048
 _RANK_ERROR = 0.0001
 
 
@@ -55,14 +56,14 @@ def feature_quantile_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bag_class_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and positives per disjoint bag, feature and each of 32 equally wide bins."""
-    data = TrainingSet(read_train_rows(spark, sf_dir))
+    data = TrainingSet.in_folder(spark, sf_dir)
     positions = range(data.n_features)
     lows, highs = data.rows.selectExpr(
         *(f"array({', '.join(f'{extreme}(features[{at}])' for at in positions)})" for extreme in ("min", "max"))
     ).collect()[0]
     bin_number = f"IF(hi = lo, 0, int(least(floor({BINS} * (value - lo) / (hi - lo)), {BINS - 1})))"
     return (
-        data.bags([Bagging(10)])
+        assign_bags(data.numbering.apply(data.rows, "row_idx"), Bagging(10))
         .selectExpr("bag_id", "label", "posexplode(features) AS (position, value)")
         .withColumn("lo", F.get(array_literal(lows, "double"), "position"))
         .withColumn("hi", F.get(array_literal(highs, "double"), "position"))
@@ -73,14 +74,8 @@ def bag_class_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def best_split_per_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's best Gini split in each of ten disjoint bags, over all thresholds."""
-    counts = (
-        TrainingSet(read_train_rows(spark, sf_dir))
-        .bags([Bagging(10)])
-        .selectExpr("bag_id", "1 AS n", "label AS positives", "posexplode(features) AS (position, value)")
-        .selectExpr("*", "position + 1 AS feature", f"{STUMP.node_size} AS node_size")
-    )
     return (
-        best_thresholds(counts, ["bag_id", "feature"])
+        best_split_of_each_feature(TrainingSet.in_folder(spark, sf_dir), Bagging(10), STUMP.node_size)
         .withColumn("gain", gini_gain())
         .selectExpr(
             "bag_id",
@@ -97,10 +92,9 @@ def best_split_per_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approximate_root_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A nearly best first split for each of forty disjoint bags, among fine quantile edges."""
-    data = TrainingSet(read_train_rows(spark, sf_dir))
-    edges = sketched_edges(spread(data.rows), data.n_features, _FINE_BINS, _RANK_ERROR)
+    data = TrainingSet.in_folder(spark, sf_dir)
     return (
-        fit_trees(data, [Training(Bagging(40), {0: STUMP})], edges)
+        fit_trees(data, [Training(Bagging(40), {0: STUMP})], data.edges(_FINE_BINS))
         .models.groupBy(F.expr("model_no AS bag_id"))
         .agg(
             *(F.expr(f"max({name}) AS {name}") for name in ("n_rows", "n_positive", "feature", "threshold")),

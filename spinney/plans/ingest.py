@@ -22,6 +22,8 @@ from spinney.sources.text_files import open_lines
 
 DEFAULT_TEST_SIZE = 500_000
 
+_LINES_PER_TASK = 2000
+
 # A number of rows, or a rule that derives it from the number of rows at hand.
 Size = int | Callable[[int], int]
 
@@ -58,14 +60,14 @@ def _ordered_rows(
     spark: SparkSession, input_path: str, quarantine_path: str | None, n_features: int, emit: Emit
 ) -> Iterator[tuple[DataFrame, Numbering]]:
     """Parse the input once, report its bad lines, and number the others in file order."""
-    with open_lines(spark, input_path) as lines, cached(parse_lines(spread(lines), n_features)) as parsed:
+    with open_lines(spark, input_path) as lines, cached(parse_lines(spread(lines, _LINES_PER_TASK), n_features)) as parsed:
         rejected = rejected_lines(parsed)
         if quarantine_path is not None:
             write_parquet(rejected, quarantine_path)
         for reason, count in sorted(rejected.groupBy("reason").count().collect()):
             emit(format_record("[convert]", rejected=count, reason=reason))
         rows = valid_rows(parsed)
-        yield rows, Numbering(rows, ["file_name", "line_no"])
+        yield rows, Numbering.of(rows, ["file_name", "line_no"])
 
 
 def run_conversion(
@@ -125,7 +127,7 @@ def run_validation(spark: SparkSession, input_path: str, quarantine_path: str, n
     """Write every CSV line that does not fit the schema, with the reason, to a quarantine folder."""
     require_separate(spark, input_path, quarantine_path)
     with open_lines(spark, input_path) as lines:
-        return write_parquet(rejected_lines(parse_lines(spread(lines), n_features)), quarantine_path)
+        return write_parquet(rejected_lines(parse_lines(spread(lines, _LINES_PER_TASK), n_features)), quarantine_path)
 
 
 def _both_sides(train: DataFrame, test: DataFrame) -> DataFrame:

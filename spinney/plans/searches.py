@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spinney.designs import MEAN_PROBABILITY, SMALL_TREE, SWEEP_TREES, Bagging, Design, sweep_grid
 from spinney.functions.arrow import small_frame
 from spinney.functions.records import Emit, format_record
-from spinney.operators.bagging import TrainingSet
 from spinney.operators.search import (
     NAIVE,
     QUALITY_SCHEMA,
@@ -22,6 +21,7 @@ from spinney.operators.search import (
     result_rows,
     train_ensemble,
 )
+from spinney.operators.training_set import TrainingSet
 from spinney.plans.experiments import read_split
 from spinney.runtime import scratch_path
 from spinney.sources.model_store import save_ensemble
@@ -122,9 +122,9 @@ def run_selection(
         Design(Bagging(size), limits, MEAN_PROBABILITY) for size in sorted(set(sizes)) for limits in SWEEP_TREES
     )
     train, test = read_split(spark, train_path, test_path)
-    n_rows = train.numbering.n_rows
-    fitting, validation = train.holdout(n_rows - n_rows // 10, n_rows)
-    validated = candidates.run(fitting, validation)
+    n_fitting = train.n_rows - train.n_rows // 10
+    fitting, validation = train.slices(range(n_fitting), range(n_fitting, train.n_rows))
+    validated = candidates.run(fitting, validation.rows)
     best = max(range(len(validated)), key=lambda at: -1 if validated[at].auc is None else validated[at].auc)
 
     final = SearchPlan([candidates.designs[best]])

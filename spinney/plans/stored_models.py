@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.designs import AGGREGATIONS, MAJORITY_VOTE
-from spinney.operators.bagging import TrainingSet
 from spinney.operators.joins import join_lookup
 from spinney.operators.metrics import evaluate
 from spinney.operators.scoring import Ensembles
 from spinney.operators.stored_trees import NODE, dealt_stop_counts, tree_health, tree_records, with_visits
+from spinney.operators.training_set import TrainingSet
 from spinney.runtime import checkpoint, scratch_path
 from spinney.sources.files import require_separate, write_parquet
 from spinney.sources.labelled import read_labelled, read_test_rows
@@ -35,7 +35,7 @@ def run_refit(spark: SparkSession, model_folder: str, train_path: str, refitted_
     output_path = table_path(refitted_folder, "tree_nodes")
     require_separate(spark, table_path(model_folder, "tree_nodes"), train_path, output_path)
     ensembles = load_ensembles(spark, model_folder)
-    stops = dealt_stop_counts(ensembles, TrainingSet(read_labelled(spark, train_path)))
+    stops = dealt_stop_counts(ensembles, TrainingSet.read(spark, train_path))
     refitted = with_visits(ensembles.models, stops).withColumn("prob", F.expr("coalesce(try_divide(n_positive, n_rows), prob)"))
     return write_parquet(refitted.drop("n_stopped"), output_path)
 

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from spinney.designs import sweep_grid
 from spinney.functions.arrow import small_frame
 from spinney.functions.records import SUMMARY_PREFIXES, Emit, format_record
-from spinney.operators.bagging import TrainingSet
 from spinney.operators.log_records import number
 from spinney.operators.search import QUALITY_SCHEMA, SearchPlan
+from spinney.operators.training_set import TrainingSet
 from spinney.plans.baselines import run_baselines
 from spinney.plans.experiments import read_split, run_experiment, run_lever_comparison
 from spinney.plans.ingest import Subset, elevenths
 from spinney.plans.searches import run_prefix_search, run_sweep, run_tree_setting_search, timed_sweep
 from spinney.runtime import MAX_TASKS, scratch_path, session_settings
 from spinney.sources.files import exists, write_small_text
-from spinney.sources.labelled import read_labelled
 from spinney.sources.tables import split_paths, table_path
 
 
@@ -108,11 +107,13 @@ def run_size_study(
     spark: SparkSession, rows_path: str, output_folder: str, subsets: Mapping[str, Subset], emit: Emit = print
 ) -> DataFrame:
     """Run the standard sweep on prefixes of a table, smallest first, stopping at the first failure."""
-    data = TrainingSet(read_labelled(spark, rows_path))
-    bounds = {label: subset.bounds(data.numbering.n_rows) for label, subset in subsets.items()}
+    data = TrainingSet.read(spark, rows_path)
+    bounds = {label: subset.bounds(data.n_rows) for label, subset in subsets.items()}
+    sides = data.slices(*(span for middle, end in bounds.values() for span in (range(middle), range(middle, end))))
+    train, test = (dict(zip(bounds, sides[first::2], strict=True)) for first in (0, 1))
 
     def sweep(label: str, log: Emit) -> list[dict]:
-        return timed_sweep(SearchPlan(sweep_grid()), *data.holdout(*bounds[label]), label, log)
+        return timed_sweep(SearchPlan(sweep_grid()), train[label], test[label].rows, label, log)
 
     ascending = sorted(bounds, key=lambda label: bounds[label][1])
     return small_frame(

@@ -58,9 +58,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 def task_count(spark: SparkSession, full_tasks: float = 0) -> int:
-    """Tasks for a stage that holds ``full_tasks`` tasks' worth of work: at least one per core."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(full_tasks))
-    return min(wanted, setting(spark, MAX_TASKS))
+    """Tasks for a stage that holds ``full_tasks`` tasks' worth of work: equally many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * max(1, math.ceil(full_tasks / cores)), setting(spark, MAX_TASKS))
 
 
 def shared_folder(spark: SparkSession) -> str:

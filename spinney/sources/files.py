@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.runtime import scratch_path
@@ -12,9 +13,14 @@ from spinney.runtime import scratch_path
 _FINISHED_MARK = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsc.hadoopConfiguration()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +44,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def input_file_count(frame: DataFrame) -> int:
+    """The number of files that ``frame`` reads, without fetching all their names."""
+    return len(frame._jdf.inputFiles())
+
+
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The number of rows in each row group of a Parquet file, from its footer."""
+    _, location = _locate(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(_hadoop_settings(spark), location)
+    try:
+        groups = reader.getRowGroups()
+        return [groups.get(at).getRowCount() for at in range(groups.size())]
+    finally:
+        reader.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, path)

@@ -39,7 +39,7 @@ def read_rows(spark: SparkSession, path: str, n_features: int = N_FEATURES) -> D
     if "row_id" in present:
         return rows
     placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
-    numbered = Numbering(placed, ["_file", "_position"]).apply(placed, "row_id")
+    numbered = Numbering.of(placed, ["_file", "_position"]).apply(placed, "row_id")
     return checkpoint(numbered.drop("_file", "_position"))
 
 

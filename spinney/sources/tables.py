@@ -7,12 +7,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.runtime import task_count
-from spinney.sources.files import size_in_bytes
+from spinney.sources.files import input_file_count, row_group_sizes
 
 N_FEATURES = 28
 
-# Parquet files can be split no finer than their row groups, which are commonly this large.
-_ROW_GROUP_BYTES = 128 << 20
+_MOST_FOOTERS = 32
 
 
 def feature_names(n_features: int = N_FEATURES) -> list[str]:
@@ -60,14 +59,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input over all cores ahead of heavy work per row.
+def spread(frame: DataFrame, rows_per_task: int = 16_000) -> DataFrame:
+    """Deal a small Parquet input over more cores ahead of heavy work per row.
 
-    An input that has enough files or row groups to occupy every core is not shuffled.
+    Spark cannot split a row group. An input whose row groups occupy half the cores is not shuffled,
+    nor is one of too few rows to give several tasks ``rows_per_task`` each.
     """
     spark = frame.sparkSession
-    tasks, files = task_count(spark), frame.inputFiles()
-    if len(files) >= tasks:
+    cores = task_count(spark)
+    if input_file_count(frame) >= min(cores / 2, _MOST_FOOTERS):
         return frame
-    size = sum(size_in_bytes(spark, unquote(file)) for file in files)
-    return frame if size >= tasks * _ROW_GROUP_BYTES else frame.repartition(tasks)
+    files = (unquote(file) for file in frame.inputFiles() if file.endswith(".parquet"))
+    groups = [size for file in files for size in row_group_sizes(spark, file)]
+    tasks = min(cores, sum(groups) // rows_per_task)
+    return frame.repartition(tasks) if tasks > 2 * len(groups) else frame

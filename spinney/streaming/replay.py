@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spinney.runtime import scratch_path, session_settings, task_count
-from spinney.sources.files import is_folder, size_in_bytes
+from spinney.sources.files import input_file_count, is_folder, size_in_bytes
 from spinney.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
@@ -37,7 +37,7 @@ def replay_table(spark: SparkSession, folder: str, table: str, batches: int = RE
     because a batch cannot hold less than a file.
     """
     path, rows = table_path(folder, table), read_table(spark, folder, table)
-    n_files = len(rows.inputFiles())
+    n_files = input_file_count(rows)
     if is_folder(spark, path) and n_files >= batches:
         return follow_folder(spark, path, table, math.ceil(n_files / batches))
     files_per_batch = max(1, math.ceil(size_in_bytes(spark, path) / batches / _BYTES_PER_FILE))

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spinney.designs import STUMP
 from spinney.functions.arrow import arrow_schema
 from spinney.functions.growth import ROOT
+from spinney.functions.node_rows import splits_at_edges
 from spinney.operators.csv_rows import parse_lines, rejected_lines, valid_rows
 from spinney.operators.scoring import Ensembles
-from spinney.operators.splits import splits_at_edges
 from spinney.runtime import cached, scratch_path
 from spinney.sources.keyed_table import KeyedTable
 from spinney.sources.labelled import feature_vector, has_finite_features, labelled
@@ -71,7 +71,7 @@ def start_stump_training(
         labelled(rows)
         .selectExpr(f"int(pmod(row_id, {num_models})) AS bag_id", "label", "posexplode(features) AS (position, value)")
         .groupBy("bag_id", "position", F.expr(f"int(ceil({on_grid} / {GRID_STEP}D) - {GRID_START / GRID_STEP}) AS bin"))
-        .agg(F.expr("count_if(label = 0) AS negatives"), F.expr("count_if(label = 1) AS positives"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(label) AS n_positive"))
     )
     return start(histograms, lambda batch, _: table.upsert(_best_stumps(batch)), checkpoint_path, "complete", interval)
 
@@ -81,11 +81,11 @@ def _best_stumps(histograms: DataFrame) -> DataFrame:
     bins = int((GRID_END - GRID_START) / GRID_STEP) + 2
 
     def choose(cells: pa.Table) -> pa.Table:
-        histogram = np.zeros((1, 2, N_FEATURES, bins))
-        for label, name in enumerate(("negatives", "positives")):
-            histogram[0, label, cells["position"].to_numpy(), cells["bin"].to_numpy()] = cells[name].to_numpy()
-        negatives, positives = histogram[0, :, 0].sum(axis=1)
-        stump = {"bag_id": cells["bag_id"][0].as_py(), "n_rows": int(negatives + positives), "n_positive": int(positives)}
+        counts = np.zeros((2, 1, N_FEATURES, bins))
+        counts[:, 0, cells["position"].to_numpy(), cells["bin"].to_numpy()] = cells["n_rows"], cells["n_positive"]
+        histogram = counts.cumsum(axis=3)
+        n_rows, n_positive = map(int, histogram[:, 0, 0, -1])
+        stump = {"bag_id": cells["bag_id"][0].as_py(), "n_rows": n_rows, "n_positive": n_positive}
         for split in splits_at_edges([ROOT], histogram, STUMP.node_size):
             stump |= split._replace(threshold=GRID_START + GRID_STEP * split.threshold)._asdict()
         return pa.Table.from_pylist([stump], schema)
