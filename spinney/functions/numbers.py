@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII decimals such as 1, 1., .5 and +2.5E-1. Possessive quantifiers keep long fields linear.
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+# ASCII decimals such as 1, 1., .5 and +2.5E-1. No text matches in two ways, so matching takes linear time.
+DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Counts that are sure to fit a bigint.
 _COUNT = r"\A[0-9]{1,18}\z"
 
@@ -20,14 +20,14 @@ def is_finite(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The value of a finite ASCII decimal; null for any other text and for overflow."""
-    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    # Filtering a one-element array tests the value without parsing the text a second time.
-    return F.get(F.filter(F.array(value), is_finite), 0)
+    value = F.regexp_extract(text, DECIMAL, 0).try_cast("double")
+    # Removing from a one-element array tests the value without parsing the text a second time.
+    return F.get(F.array_remove(F.array_remove(F.array(value), math.inf), -math.inf), 0)
 
 
 def parse_count(text: Column) -> Column:
     """The value of 1 to 18 ASCII digits; null for any other text."""
-    return F.when(text.rlike(_COUNT), text.try_cast("bigint"))
+    return F.regexp_extract(text, _COUNT, 0).try_cast("bigint")
 
 
 def sums_of(*names: str) -> list[Column]:

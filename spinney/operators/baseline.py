@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.runtime import cached
+from spinney.runtime import cached, concurrently
 from spinney.sources.tables import N_FEATURES, spread
 
 DECISION_TREE = "DecisionTree"
@@ -42,29 +43,32 @@ def as_ml_frame(rows: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     )
 
 
-def fit_baselines(rows: DataFrame, n_features: int = N_FEATURES, seed: int = 42) -> list[Baseline]:
-    """Fit the tree and the forest, timing each fit after the rows are loaded."""
-    estimators = (
-        (DECISION_TREE, 1, DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=seed)),
-        (RANDOM_FOREST, FOREST_SIZE, RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=MAX_DEPTH, seed=seed)),
-    )
-    baselines = []
+def fit_baselines(
+    rows: DataFrame, n_features: int = N_FEATURES, seed: int = 42, in_turn: bool = False
+) -> list[Baseline]:
+    """Fit the tree and the forest, timing each fit after the rows are loaded.
+
+    They are fitted side by side, unless their times matter and ``in_turn`` is set.
+    """
+    tree = DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=seed, probabilityCol=DECISION_TREE)
+    forest = RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=MAX_DEPTH, seed=seed, probabilityCol=RANDOM_FOREST)
     with cached(as_ml_frame(spread(rows), n_features)) as train:
         n_train = train.count()
-        for name, num_trees, estimator in estimators:
+
+        def fit(estimator: Estimator, num_trees: int) -> Baseline:
             started = time.perf_counter()
-            model = estimator.fit(train) if n_train else None
-            baselines.append(Baseline(name, num_trees, model, n_train, time.perf_counter() - started))
-    return baselines
+            model = estimator.fit(train).setPredictionCol("").setRawPredictionCol("") if n_train else None
+            return Baseline(estimator.getProbabilityCol(), num_trees, model, n_train, time.perf_counter() - started)
+
+        fits = partial(fit, tree, 1), partial(fit, forest, FOREST_SIZE)
+        return [each() for each in fits] if in_turn else concurrently(rows.sparkSession, *fits)
 
 
 def baseline_scores(baselines: Sequence[Baseline], rows: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """``row_id``, ``label`` and the probability of label 1 under each baseline, by its name."""
     scored = as_ml_frame(spread(rows), n_features)
+    scores = []
     for name, _, model, *_ in baselines:
-        if model is None:
-            scored = scored.withColumn(name, F.lit(None).cast("double"))
-        else:
-            outputs = {model.probabilityCol: name, model.predictionCol: "", model.rawPredictionCol: ""}
-            scored = model.transform(scored, outputs).withColumn(name, vector_to_array(name)[1])
-    return scored.select("row_id", F.col("label").alias("label", metadata={}), *(each.name for each in baselines))
+        scored = scored if model is None else model.transform(scored)
+        scores.append((F.lit(None).cast("double") if model is None else vector_to_array(name)[1]).alias(name))
+    return scored.select("row_id", F.col("label").alias("label", metadata={}), *scores)

@@ -11,21 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spinney.functions.arrow import Columns, as_bytes, as_columns, map_batches, merged
-from spinney.functions.lookups import array_literal
-from spinney.functions.numbers import sums_of
-from spinney.operators.ordering import running_totals
-from spinney.runtime import checkpoint
+from spinney.functions.arrow import Columns, as_bytes, as_columns, map_batches
 
 DEFAULT_BINS = 64
 
 # Up to this many edges, comparing a value with all of them is faster than a binary search.
 _FEW_EDGES = 128
-# Cells into which values are sorted to find out which few of them an exact quantile can be.
-QUANTILE_CELLS = 1024
-_SORTED_BYTES = 32 << 20
 
 
 def quantile_ranks(n_rows: int, bins: int) -> np.ndarray:
@@ -58,79 +50,3 @@ def binned(rows: DataFrame, edges: np.ndarray) -> DataFrame:
             yield {"row_id": batch["row_id"], "label": batch["label"], "features": as_bytes(numbers.T)}
 
     return map_batches(rows, encode, "row_id bigint, label int, features binary")
-
-
-def sketched_quantiles(rows: DataFrame, bins: int, rank_error: float) -> DataFrame:
-    """Per ``feature``, its ``n_rows`` values and ``edges`` that are off by at most ``rank_error``."""
-    shares = array_literal([number / bins for number in range(1, bins)], "double")
-    return (
-        rows.selectExpr("posexplode(features) AS (position, value)")
-        .groupBy(F.expr("position + 1 AS feature"))
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.percentile_approx("value", shares, int(1 / rank_error)).alias("edges"),
-        )
-    )
-
-
-def exact_edges(rows: DataFrame, cell_edges: np.ndarray, bins: int) -> np.ndarray:
-    """Each feature's values at exactly the positions `quantile_ranks` names.
-
-    One pass counts the values in the fine cells between ``cell_edges``, which tells in which cells
-    those positions lie. Only the values in these cells, a few percent, are then shuffled and ranked.
-    """
-    edges = np.zeros((len(cell_edges), bins - 1))
-    sizes = _cell_sizes(rows, cell_edges)
-    ranks = np.tile(quantile_ranks(sizes[0].sum(), bins), (len(edges), 1))
-    cells = bin_numbers(ranks, sizes.cumsum(axis=1)).astype(np.intp)
-    opened = np.zeros(sizes.shape, bool)
-    np.put_along_axis(opened, cells, True, axis=1)
-    ranks -= np.take_along_axis((sizes * ~opened).cumsum(axis=1), cells, axis=1)
-
-    values = checkpoint(_value_counts(rows, cell_edges, opened))
-    located = (
-        running_totals(values, ["position"], ["value"], ["n"])
-        .withColumn("ranks", F.get(array_literal(ranks.tolist(), "array<bigint>"), "position"))
-        .selectExpr("*", "posexplode(ranks) AS (edge_no, rank)")
-        .where("rank > running_n - n AND rank <= running_n")
-    )
-    for position, edge_no, value in located.select("position", "edge_no", "value").collect():
-        edges[position, edge_no] = value
-    return edges
-
-
-def _sorted_into_cells(
-    batches: Iterator[pa.RecordBatch], cell_edges: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For many rows at a time: each feature's position, its ascending values and its cell sizes."""
-    for batch in merged(batches, _SORTED_BYTES):
-        for position, values in enumerate(np.sort(as_columns(batch["features"]))):
-            ends = np.searchsorted(values, cell_edges[position], "right")
-            yield position, values, np.diff(ends, prepend=0, append=len(values))
-
-
-def _cell_sizes(rows: DataFrame, cell_edges: np.ndarray) -> np.ndarray:
-    shape = (len(cell_edges), cell_edges.shape[1] + 1)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        partial = np.zeros(shape, np.int64)
-        for position, _, sizes in _sorted_into_cells(batches, cell_edges):
-            partial[position] += sizes
-        filled = np.flatnonzero(partial)
-        yield {"cell": filled, "n": partial.take(filled)}
-
-    partials = map_batches(rows.select("features"), count, "cell int, n bigint")
-    totals = partials.groupBy("cell").agg(*sums_of("n")).toArrow()
-    sizes = np.zeros(shape, np.int64)
-    sizes.put(totals["cell"].to_numpy(), totals["n"].to_numpy())
-    return sizes
-
-
-def _value_counts(rows: DataFrame, cell_edges: np.ndarray, opened: np.ndarray) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for position, values, sizes in _sorted_into_cells(batches, cell_edges):
-            distinct, counts = np.unique(values[np.repeat(opened[position], sizes)], return_counts=True)
-            yield {"position": position, "value": distinct, "n": counts}
-
-    partials = map_batches(rows.select("features"), count, "position int, value double, n bigint")
-    return partials.groupBy("position", "value").agg(*sums_of("n"))

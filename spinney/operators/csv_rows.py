@@ -2,42 +2,62 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spinney.functions.numbers import parse_decimal
+from spinney.functions.arrow import Columns, as_arrays, map_batches
+from spinney.functions.numbers import DECIMAL
 from spinney.sources.tables import N_FEATURES, feature_names
 
+_PARSED_SCHEMA = "file_name string, line_no bigint, n_fields int, bad_field int, line string, values array<double>"
+
 
 def parse_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """Judge every line; `valid_rows` and `rejected_lines` part the result.
 
     Every comma separates two fields, and spaces around a field are ignored. Spark's own CSV reader
     would accept NaN, quotes and hexadecimal numbers, and could not say what is wrong with a line.
+    The fields are converted by Arrow, which reads long decimals many times faster than the JVM.
     """
     expected = n_features + 1
-    values = F.transform("fields", lambda field: parse_decimal(F.trim(field)))
-    return (
-        lines.selectExpr(
-            "file_name", "line_no", "line", "IF(trim(line) != '', split(line, ','), array()) AS fields"
-        )
-        .select("*", F.size("fields").alias("n_fields"), F.when(F.size("fields") == expected, values).alias("values"))
-        .selectExpr("*", "nullif(int(array_position(transform(values, x -> x IS NULL), true)), 0) AS bad_field")
-        .selectExpr(
-            "* EXCEPT (fields)",
-            f"""CASE WHEN n_fields = 0 THEN 'blank'
-                     WHEN n_fields != {expected} THEN 'field_count'
-                     WHEN bad_field IS NOT NULL THEN 'not_a_number' END AS reason""",
-        )
-        # Filters are not pushed below a generator, so later ones do not parse each line again.
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "inline(array(struct(values, reason, n_fields, bad_field, IF(reason IS NULL, NULL, line) AS line)))",
-        )
+    return map_batches(
+        lines.select("file_name", "line_no", "line"),
+        lambda batches: (_parse(batch, expected) for batch in batches),
+        _PARSED_SCHEMA,
+    ).selectExpr(
+        "*",
+        f"""CASE WHEN n_fields = 0 THEN 'blank'
+                 WHEN n_fields != {expected} THEN 'field_count'
+                 WHEN bad_field IS NOT NULL THEN 'not_a_number' END AS reason""",
     )
 
 
+def _parse(batch: pa.RecordBatch, expected: int) -> Columns:
+    text = pc.ascii_trim(batch["line"].fill_null(""), " ")
+    split = pc.split_pattern(text, ",")
+    n_fields = pc.if_else(pc.equal(text, ""), 0, pc.list_value_length(split)).to_numpy()
+    complete = n_fields == expected
+
+    fields = pc.ascii_trim(split.filter(complete).flatten(), " ")
+    decimals = pc.if_else(pc.match_substring_regex(fields, DECIMAL), fields, "NaN")
+    values = decimals.cast(pa.float64()).to_numpy().reshape(-1, expected)
+    bad = ~np.isfinite(values)
+    bad_field = np.zeros(len(batch), np.int32)
+    bad_field[complete] = bad.any(axis=1) * (bad.argmax(axis=1) + 1)
+
+    valid = complete & (bad_field == 0)
+    return {
+        "file_name": batch["file_name"],
+        "line_no": batch["line_no"],
+        "n_fields": n_fields,
+        "bad_field": pa.array(bad_field, mask=bad_field == 0),
+        "line": pc.if_else(valid, None, batch["line"]),
+        "values": as_arrays(values).take(pa.array(complete.cumsum() - 1, mask=~valid)),
+    }
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """``file_name``, ``line_no``, ``label`` and ``features`` of the valid lines."""
     return parsed.where("reason IS NULL").selectExpr(
@@ -47,7 +67,7 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines, unchanged, with the ``reason`` and the position of the first ``bad_field``."""
-    return parsed.where("reason IS NOT NULL").drop("values")
+    return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "n_fields", "bad_field", "line")
 
 
 def as_feature_columns(rows: DataFrame, n_features: int = N_FEATURES) -> DataFrame:

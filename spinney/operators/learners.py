@@ -59,7 +59,7 @@ def members_by_bag(trainings: Sequence[Training]) -> MembersOf:
 
 
 def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame, dtype: type = float) -> PackedBags:
-    """Pack the bags of all trainings in one scan of ``rows``, which are those of ``data`` with features of ``dtype``."""
+    """Pack the bags of all trainings in one scan of ``rows``: those of ``data``, with features of ``dtype``."""
     baggings = [training.bagging for training in trainings]
     sizes = [data.n_rows * bagging.row_share for bagging in baggings]
     bag_sets = list(zip(baggings, _first_bags(trainings), sizes, strict=True))

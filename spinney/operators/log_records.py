@@ -14,6 +14,7 @@ from spinney.operators.joins import join_lookup
 
 # The columns that identify a logged ensemble configuration.
 CONFIGURATION = ("num_models", "max_depth", "max_nodes", "sampling", "aggregation")
+CONFIGURATION_SCHEMA = "num_models bigint, max_depth bigint, max_nodes bigint, sampling string, aggregation string"
 
 
 def text(key: str) -> Column:
@@ -31,14 +32,14 @@ def number(*keys: str) -> Column:
 
 
 def read_records(log_lines: DataFrame, kinds: Sequence[str], **fields: Column) -> DataFrame:
-    """``run_id``, ``line_no`` and the given fields of each record, once however often delivered.
+    """``run_id``, ``line_no`` and the given fields of each record, as often as it was delivered.
 
-    Lines are filtered and parsed first, so that only the wanted fields are shuffled.
+    Lines are filtered and parsed where they are read, so that only the wanted fields are ever shuffled.
     """
     columns = (column.alias(name) for name, column in fields.items())
     parsed = log_lines.where(is_record(*kinds)).select("run_id", "line_no", F.struct(*columns).alias("record"))
     # Filters are not pushed below a generator, so later ones do not parse each field again.
-    return parsed.selectExpr("run_id", "line_no", "inline(array(record))").distinct()
+    return parsed.selectExpr("run_id", "line_no", "inline(array(record))")
 
 
 def sweep_results(log_lines: DataFrame, **more_fields: Column) -> DataFrame:
@@ -66,8 +67,10 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: str, limit: in
 
 
 def last_printed(results: DataFrame, *more_keys: str) -> DataFrame:
-    """Of the results that a run printed for one configuration, the last."""
-    return first_per_group(results, ["run_id", *CONFIGURATION, *more_keys], "line_no DESC").drop("place")
+    """Of the results that a run printed for one configuration, the last, once."""
+    keys = ["run_id", *CONFIGURATION, *more_keys]
+    last = (F.expr(f"max_by({name}, line_no) AS {name}") for name in results.columns if name not in keys)
+    return results.groupBy(*keys).agg(*last)
 
 
 def with_runs(records: DataFrame, job_runs: DataFrame, *columns: str) -> DataFrame:
@@ -85,4 +88,4 @@ def sweep_timings(log_lines: DataFrame, job_runs: DataFrame) -> DataFrame:
         n_train=count("trainRows"),
         seconds=number("elapsedSeconds"),
     ).where("sweep_size IS NOT NULL AND n_train > 0 AND seconds > 0")
-    return with_runs(timings, job_runs.where("state = 'COMPLETED'"), "study_id", "core_nodes")
+    return with_runs(timings.distinct(), job_runs.where("state = 'COMPLETED'"), "study_id", "core_nodes")

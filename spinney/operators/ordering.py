@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinney.functions.lookups import array_literal, with_count_below
+from spinney.functions.numbers import sums_of
 from spinney.runtime import task_count
 
 RANGE = "range_no"
@@ -54,6 +55,12 @@ class Ranges:
         """Add ``range_no``, which never falls along the order."""
         return with_count_below(frame, RANGE, self._key, self._cuts, self._key_type)
 
+    def in_cut_groups(self, ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that share the leading columns ``keys`` with a cut of their range: two groups per range at most."""
+        lower = " AND ".join(f"get(_cuts, {RANGE} - 1).{key} = {key}" for key in keys)
+        upper = " AND ".join(f"get(_cuts, {RANGE}).{key} = {key}" for key in keys)
+        return ranged.withColumn("_cuts", array_literal(self._cuts, self._key_type)).where(f"{lower} OR {upper}")
+
 
 class Numbering:
     """The gapless positions, from 0, of rows that are unique in the columns of ``ranges``.
@@ -108,33 +115,36 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<count>`` and ``total_<count>`` within each group of ``keys``, and ``range_no``.
 
-    Running totals include the row itself. Rows must be unique in keys and order together. A large
-    group is spread over many ranges. ``frame`` is read three times, so checkpoint a costly one.
+    Running totals include the row itself. Rows must be unique in keys and order together, and keys
+    not null. A large group is spread over many ranges, and each range is one partition of the
+    result. ``frame`` is read three times, so checkpoint a costly one.
     """
     direction = "DESC" if descending else "ASC"
     group = ", ".join(keys)
-    ranged = Ranges(frame, [*keys, *order]).assign(frame)
+    ranges = Ranges(frame, [*keys, *order])
+    ranged = ranges.assign(frame)
 
-    earlier_ranges = (
-        f"PARTITION BY {group} ORDER BY {RANGE} {direction} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    earlier = f"PARTITION BY {group} ORDER BY {RANGE} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (
-        ranged.groupBy(*keys, RANGE)
-        .agg(*(F.expr(f"sum({count}) AS {count}") for count in counts))
+        ranges.in_cut_groups(ranged, keys)
+        .groupBy(*keys, RANGE)
+        .agg(*sums_of(*counts))
         .selectExpr(
             *keys,
             RANGE,
-            *(f"coalesce(sum({count}) OVER ({earlier_ranges}), 0) AS _before_{count}" for count in counts),
-            *(f"sum({count}) OVER (PARTITION BY {group}) AS total_{count}" for count in counts),
+            *(f"sum({count}) OVER ({earlier}) AS _before_{count}" for count in counts),
+            *(f"sum({count}) OVER (PARTITION BY {group}) AS _all_{count}" for count in counts),
         )
     )
-    so_far = (
-        f"PARTITION BY {group}, {RANGE} ORDER BY {', '.join(f'{name} {direction}' for name in order)} "
-        "ROWS UNBOUNDED PRECEDING"
-    )
-    return ranged.join(offsets, [*keys, RANGE]).selectExpr(
-        *ranged.columns,
-        *(f"_before_{count} + sum({count}) OVER ({so_far}) AS running_{count}" for count in counts),
-        *(f"total_{count}" for count in counts),
+    in_range = f"PARTITION BY {group}, {RANGE} ORDER BY {', '.join(f'{name} {direction}' for name in order)}"
+    so_far = f"OVER ({in_range} ROWS UNBOUNDED PRECEDING)"
+    whole = f"OVER ({in_range} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return (
+        ranged.repartitionById(ranges.count, RANGE)
+        .join(F.broadcast(offsets), [*keys, RANGE], "left")
+        .selectExpr(
+            *ranged.columns,
+            *(f"coalesce(_before_{count}, 0) + sum({count}) {so_far} AS running_{count}" for count in counts),
+            *(f"coalesce(_all_{count}, sum({count}) {whole}) AS total_{count}" for count in counts),
+        )
     )

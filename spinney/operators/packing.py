@@ -183,20 +183,20 @@ class PackedBags:
     ) -> DataFrame:
         """Make one pass: add up ``measure`` over each bag's blocks and ``update`` its state with it."""
         dtype = self.dtype
-        partial_schema = f"bag bigint, shard int, state {states.schema.simpleString()}, shape array<int>, total binary"
+        partial_schema = f"bag bigint, state {states.schema.simpleString()}, shape array<int>, total binary"
 
         def measured(state: State, part: pa.RecordBatch) -> np.ndarray:
             return measure(state, _unpack([part], dtype))
 
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for _, state, total in _add_up(batches, _stored_totals):
+            for state, total in _add_up(batches, _stored_totals):
                 yield one_row({**state, **update(state, total)})
 
         partials = map_batches(self._joined(states), lambda batches: _partials(batches, measured), partial_schema)
         shards = self.most_shards
         while shards > FAN_IN:
             shards = math.ceil(shards / FAN_IN)
-            fewer = partials.selectExpr("* EXCEPT (shard)", f"shard % {shards} AS shard")
+            fewer = partials.selectExpr("*", f"spark_partition_id() % {shards} AS shard")
             fewer = fewer.repartition("bag", "shard").sortWithinPartitions("bag")
             partials = map_batches(fewer, lambda batches: _partials(batches, _stored_totals), partial_schema)
         return map_batches(partials.repartition("bag").sortWithinPartitions("bag"), finish, f"{BAG_SCHEMA}, {schema}")
@@ -278,18 +278,18 @@ def _bag_of(part: pa.RecordBatch) -> int:
     return part["bag"][0].as_py()
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], measure: Callable) -> Iterator[tuple[int, State, np.ndarray]]:
-    """The first shard, the state and the summed measurements of each bag that a task sees."""
+def _add_up(batches: Iterator[pa.RecordBatch], measure: Callable) -> Iterator[tuple[State, np.ndarray]]:
+    """The state and the summed measurements of each bag that a task sees."""
     for _, parts in groupby(_parts(batches), _bag_of):
         first = next(parts)
         state = first["state"][0].as_py()
-        yield first["shard"][0].as_py(), state, sum(measure(state, part) for part in chain([first], parts))
+        yield state, sum(measure(state, part) for part in chain([first], parts))
 
 
 def _partials(batches: Iterator[pa.RecordBatch], measure: Callable) -> Iterator[Columns]:
-    for shard, state, total in _add_up(batches, measure):
+    for state, total in _add_up(batches, measure):
         stored = {"shape": total.shape, "total": total.astype(np.float64).tobytes()}
-        yield one_row({"bag": state["bag"], "shard": shard, "state": state, **stored})
+        yield one_row({"bag": state["bag"], "state": state, **stored})
 
 
 def _stored_totals(_: State, part: pa.RecordBatch) -> np.ndarray:

@@ -1,11 +1,15 @@
-"""Applying ensembles to rows and combining their members' answers."""
+"""Applying ensembles to rows and combining their members' answers.
+
+Models within ``spark.spinney.broadcastBytes`` travel to the rows, which are then not shuffled.
+Larger model tables are cut into shares of that size, and every share meets every block of rows.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 import numpy as np
@@ -14,19 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.designs import MAJORITY_VOTE, MEAN_PROBABILITY
 from spinney.functions.arrow import Columns, arrow_schema, as_arrays, as_columns, declaration, map_batches, to_batch
 from spinney.functions.forest import Forest
 from spinney.runtime import BROADCAST_BYTES, checkpoint, setting, task_count
 from spinney.sources.tables import spread
 
-# The column of `Ensembles.scores` that each aggregation reads.
-SCORE_COLUMNS = {MAJORITY_VOTE: "vote_score", MEAN_PROBABILITY: "mean_score"}
-
 # No row of a node table is wider than this.
 NODE_BYTES = 64
 
-_ROWS_PER_BLOCK = 100_000
+_ROWS_PER_BLOCK = 200_000
 # Rows times model bytes that are worth a task of their own.
 _WORK_PER_TASK = 1 << 32
 # Working memory for one visit: per row, a probability of every member and a flag of every node.
@@ -42,20 +42,19 @@ class Predictor(Protocol):
         """The probability of label 1, by member (in the ascending order of ``members``) and row."""
 
 
+# Turns the model rows of one ensemble into its predictor.
+Load = Callable[[pa.Table], Predictor]
 # What to compute from one ensemble, a batch of rows and their features, one matrix row per feature.
 Visit = Callable[[Predictor, pa.RecordBatch, np.ndarray], Columns]
 
 
 @dataclass(frozen=True)
 class Ensembles:
-    """A table of models by ``ensemble_id`` and ``model_no``, known to take at most ``max_bytes``.
-
-    ``load`` turns the rows of one ensemble into a `Predictor`.
-    """
+    """A table of models by ``ensemble_id`` and ``model_no``, known to take at most ``max_bytes``."""
 
     models: DataFrame
     max_bytes: int
-    load: Callable[[pa.Table], Predictor] = Forest
+    load: Load = Forest
 
     @classmethod
     def of_nodes(cls, nodes: DataFrame) -> Ensembles:
@@ -88,74 +87,100 @@ class Ensembles:
         def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
             probs = predictor.probabilities(columns)
             # The built-in sum adds member by member, so a score never depends on the batch size.
-            return {"n_models": len(probs), "votes": (probs >= 0.5).sum(axis=0), "mean_score": sum(probs) / len(probs)}
-
-        return self.scan(self.spread(rows), visit, "n_models int, votes int, mean_score double", keep).selectExpr(
-            "*",
+            sums = {"n_models": len(probs), "votes": (probs >= 0.5).sum(axis=0, dtype=np.int32), "total": sum(probs)}
+            return {**sums, "first_model": predictor.members[0]}
+
+        schema = "n_models int, votes int, total double"
+        if self._n_shares == 1:
+            sums = self.scan(self.spread(rows), visit, schema, keep)
+        else:
+            row = list(dict.fromkeys(["row_id", *keep]))
+            in_order = "sort_array(collect_list(struct(first_model, total)))"
+            sums = (
+                self.scan(rows, visit, f"{schema}, first_model int", row, divisible=True)
+                .groupBy("ensemble_id", *row)
+                .agg(
+                    F.expr("int(sum(n_models)) AS n_models"),
+                    F.expr("int(sum(votes)) AS votes"),
+                    F.expr(f"aggregate({in_order}, 0D, (so_far, piece) -> so_far + piece.total) AS total"),
+                )
+            )
+        return sums.selectExpr(
+            "ensemble_id",
+            *keep,
+            "n_models",
+            "votes",
             "votes / n_models AS vote_score",
-            "CAST(2 * votes > n_models AS INT) AS vote_label",
-            "CAST(mean_score >= 0.5D AS INT) AS mean_label",
+            "int(2 * votes > n_models) AS vote_label",
+            "total / n_models AS mean_score",
+            "int(total / n_models >= 0.5D) AS mean_label",
         )
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """A small input dealt over as many cores as scoring it with these models is worth."""
         return spread(rows, math.ceil(_WORK_PER_TASK / max(1, self.max_bytes)))
 
-    def scan(self, rows: DataFrame, visit: Visit, schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    def scan(
+        self, rows: DataFrame, visit: Visit, schema: str, keep: Sequence[str] = (), divisible: bool = False
+    ) -> DataFrame:
         """Visit every batch of ``rows`` with every ensemble that has a member.
 
-        The result has ``ensemble_id``, the columns in ``keep`` and those of ``schema``. Models
-        within the broadcast limit travel to the rows, which are then not shuffled.
+        The result has ``ensemble_id``, the columns in ``keep`` and those of ``schema``. If the visit
+        is ``divisible``, an ensemble that is larger than a share is visited in pieces.
         """
         schema = ", ".join(["ensemble_id bigint", *declaration(rows, keep), schema])
-        load = self.load
-
-        def apply(models: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-            models = models.sort_by("ensemble_id")
-            ids, starts, sizes = np.unique(models["ensemble_id"].to_numpy(), return_index=True, return_counts=True)
-            predictors = [load(models.slice(start, size)) for start, size in zip(starts, sizes, strict=True)]
-            most_members = max((len(predictor.members) for predictor in predictors), default=0)
-            row_bytes = 8 * most_members + sizes.max(initial=1)
-            for batch in _sliced(batches, math.ceil(_BYTES_PER_VISIT / row_bytes)):
-                columns = as_columns(batch["features"])
-                copied = {name: batch[name] for name in keep}
-                for ensemble_id, predictor in zip(ids, predictors, strict=True):
-                    if len(predictor.members):
-                        yield {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, columns)}
-
-        if self.max_bytes > setting(rows.sparkSession, BROADCAST_BYTES):
-            return self._scan_in_blocks(rows, apply, schema)
+        apply = partial(_visit_all, self.load, visit, keep)
+        if self._n_shares > 1:
+            return self._scan_in_blocks(rows, apply, schema, divisible)
         shipped = self._broadcast
         return map_batches(rows, lambda batches: apply(shipped.value, batches), schema)
 
+    @cached_property
+    def _n_shares(self) -> int:
+        return max(1, math.ceil(self.max_bytes / setting(self.models.sparkSession, BROADCAST_BYTES)))
+
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.models.sparkSession.sparkContext.broadcast(self.models.toArrow().combine_chunks())
 
-    def _scan_in_blocks(self, rows: DataFrame, apply: Callable, schema: str) -> DataFrame:
-        """For models too large to broadcast: meet each share of the ensembles with each block of rows."""
-        shares = math.ceil(self.max_bytes / setting(rows.sparkSession, BROADCAST_BYTES))
+    def _scan_in_blocks(self, rows: DataFrame, apply: Callable, schema: str, divisible: bool) -> DataFrame:
         blocks = max(1, math.ceil(rows.count() / _ROWS_PER_BLOCK))
-        tasks = task_count(rows.sparkSession, shares * blocks)
+        tasks = task_count(rows.sparkSession, self._n_shares * blocks)
         result = arrow_schema(schema)
 
         def meet(block: pa.Table, models: pa.Table) -> pa.Table:
             parts = apply(models, block.to_batches())
             return pa.Table.from_batches([to_batch(part, result) for part in parts], result)
 
-        row_side = rows.withColumns(
-            {"_share": F.expr(f"explode(sequence(0, {shares - 1}))"), "_block": F.expr(f"pmod(hash(row_id), {blocks})")}
-        )
-        model_side = self.models.withColumns(
-            {"_share": F.expr(f"pmod(hash(ensemble_id), {shares})"), "_block": F.expr(f"explode(sequence(0, {blocks - 1}))")}
-        )
+        every_share = f"explode(sequence(0L, {self._n_shares - 1})) AS _share"
+        row_side = rows.selectExpr("*", every_share, f"pmod(hash(row_id), {blocks}) AS _block")
+        model_side = self._in_shares(divisible).selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS _block")
         row_groups, model_groups = (
             side.repartition(tasks, "_share", "_block").groupBy("_share", "_block") for side in (row_side, model_side)
         )
         return row_groups.cogroup(model_groups).applyInArrow(meet, schema)
 
-
-def _sliced(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), most_rows):
-            yield batch.slice(start, most_rows)
+    def _in_shares(self, divisible: bool) -> DataFrame:
+        """The models with their ``_share``; consecutive pieces of an ensemble go to consecutive shares."""
+        models = checkpoint(self.models)
+        piece_rows = max(1, math.ceil(models.count() / self._n_shares))
+        earlier = "sum(count) OVER (PARTITION BY ensemble_id ORDER BY model_no) - count" if divisible else "0"
+        share = f"pmod(hash(ensemble_id) + ({earlier}) DIV {piece_rows}, {self._n_shares}) AS _share"
+        member = ["ensemble_id", "model_no"]
+        return models.join(models.groupBy(*member).count().selectExpr(*member, share), member)
+
+
+def _visit_all(
+    load: Load, visit: Visit, keep: Sequence[str], models: pa.Table, batches: Iterable[pa.RecordBatch]
+) -> Iterator[Columns]:
+    models = models.sort_by("ensemble_id")
+    ids, starts, sizes = np.unique(models["ensemble_id"].to_numpy(), return_index=True, return_counts=True)
+    predictors = [load(models.slice(start, size)) for start, size in zip(starts, sizes, strict=True)]
+    most_members = max((len(predictor.members) for predictor in predictors), default=0)
+    most_rows = math.ceil(_BYTES_PER_VISIT / (8 * most_members + sizes.max(initial=1)))
+    for batch in (whole.slice(start, most_rows) for whole in batches for start in range(0, len(whole), most_rows)):
+        columns = as_columns(batch["features"])
+        copied = {name: batch[name] for name in keep}
+        for ensemble_id, predictor in zip(ids, predictors, strict=True):
+            if len(predictor.members):
+                yield {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, columns)}

@@ -77,10 +77,10 @@ class SearchPlan:
         readers: list[list[dict]] = [[] for _ in range(self.training_passes)]
         for position, (design, ensemble_id) in enumerate(zip(self.designs, self.ensemble_ids)):
             readers[ensemble_id].append({"position": position, "by_vote": design.aggregation == MAJORITY_VOTE})
-        designs = F.get(array_literal(readers, "array<struct<position int, by_vote boolean>>"), F.expr("int(ensemble_id)"))
+        designs = array_literal(readers, "array<struct<position int, by_vote boolean>>")
         scored = (
             ensembles.scores(test, keep=["label"])
-            .select("*", F.inline(designs))
+            .select("*", F.inline(F.get(designs, F.expr("int(ensemble_id)"))))
             .selectExpr("position", "label", "IF(by_vote, vote_score, mean_score) AS score")
         )
         return qualities(scored, len(self.designs), test)

@@ -74,7 +74,7 @@ def tree_health(nodes: DataFrame) -> DataFrame:
 
 def stop_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
     """Send every row through every tree: ``n_rows`` and ``n_positive`` per node where rows stop."""
-    return _count_stops(ensembles, ensembles.spread(rows), lambda forest, batch: True)
+    return _count_stops(ensembles, ensembles.spread(rows))
 
 
 def dealt_stop_counts(ensembles: Ensembles, data: TrainingSet) -> DataFrame:
@@ -87,9 +87,10 @@ def dealt_stop_counts(ensembles: Ensembles, data: TrainingSet) -> DataFrame:
     return _count_stops(ensembles, data.numbering.apply(data.rows, "row_idx"), entering)
 
 
-def _count_stops(ensembles: Ensembles, rows: DataFrame, entering: Callable) -> DataFrame:
+def _count_stops(ensembles: Ensembles, rows: DataFrame, entering: Callable | None = None) -> DataFrame:
     def visit(forest: Forest, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
-        n_rows, n_positive = forest.exit_counts(columns, batch["label"].to_numpy(), entering(forest, batch))
+        enters = True if entering is None else entering(forest, batch)
+        n_rows, n_positive = forest.exit_counts(columns, batch["label"].to_numpy(), enters)
         taken = np.flatnonzero(n_rows)
         return {
             "model_no": forest.model_no[forest.exits[taken]],
@@ -98,7 +99,8 @@ def _count_stops(ensembles: Ensembles, rows: DataFrame, entering: Callable) -> D
             "n_positive": n_positive[taken],
         }
 
-    partials = ensembles.scan(rows, visit, "model_no int, node_no bigint, n_rows bigint, n_positive bigint")
+    schema = "model_no int, node_no bigint, n_rows bigint, n_positive bigint"
+    partials = ensembles.scan(rows, visit, schema, divisible=entering is None)
     return partials.groupBy(*NODE).agg(*sums_of("n_rows", "n_positive"))
 
 

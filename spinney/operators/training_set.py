@@ -51,13 +51,18 @@ class TrainingSet:
     def n_rows(self) -> int:
         return self.numbering.n_rows
 
-    def edges(self, bins: int = DEFAULT_BINS) -> np.ndarray:
-        """Estimated edges of equally full bins.
+    @property
+    def sample(self) -> np.ndarray:
+        """The features of about ``EDGE_SAMPLE_ROWS`` rows.
 
-        The rows that place them are picked by a hash of ``row_id``, so the edges are the same however
+        They are picked by a hash of ``row_id``, so edges estimated from them are the same however
         the rows are stored, which a quantile sketch does not promise.
         """
-        return quantile_edges(self._census[1], bins)
+        return self._census[1]
+
+    def edges(self, bins: int = DEFAULT_BINS) -> np.ndarray:
+        """Estimated edges of equally full bins."""
+        return quantile_edges(self.sample, bins)
 
     @cached_property
     def binned(self) -> DataFrame:

@@ -34,7 +34,7 @@ from spinney.operators.packing import (
 from spinney.operators.scoring import NODE_BYTES, Ensembles
 from spinney.operators.splits import NARROWING_BINS, search_shards
 from spinney.operators.training_set import EDGE_SAMPLE_ROWS, TrainingSet
-from spinney.runtime import checkpoint
+from spinney.runtime import BROADCAST_BYTES, checkpoint, setting
 
 _TREE_SCHEMA = f"ensemble_id bigint, model_no int, {NODE_SCHEMA}"
 
@@ -46,7 +46,7 @@ def fit_trees(data: TrainingSet, trainings: Sequence[Training], edges: np.ndarra
     bags = pack_bags(data, trainings, rows, np.min_scalar_type(edges.shape[1]))
     nodes = _grow_at_edges(bags, members_by_bag(trainings), bins=edges.shape[1] + 1)
     nodes = nodes.withColumn("edges", array_literal(edges.tolist(), "array<double>"))
-    return Ensembles(_with_edge_values(nodes), _max_bytes(trainings))
+    return _as_ensembles(_with_edge_values(nodes), trainings)
 
 
 def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembles:
@@ -71,7 +71,7 @@ def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembl
         return repeat_until_done(bags.start(SEEDLING, TREE_STATE_SCHEMA), lambda trees: next_level(bags, trees))
 
     nodes = _grow(pack_bags(data, trainings, data.rows), members_of, NodeRows.splits_at_values, in_passes)
-    return Ensembles(nodes, _max_bytes(trainings))
+    return _as_ensembles(nodes, trainings)
 
 
 def fit_separate_trees(rows: DataFrame, limits: TreeLimits, volume: Volume) -> DataFrame:
@@ -161,10 +161,14 @@ def _with_edge_values(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("threshold", F.expr("edges[feature - 1][int(threshold)]")).drop("edges")
 
 
-def _max_bytes(trainings: Sequence[Training]) -> int:
-    """A bound on the size of the trees that follows from their settings alone."""
-    return sum(
-        bagging.num_models * 2 * min(limits.max_nodes, 1 << min(limits.max_depth, DEEPEST)) * NODE_BYTES
+def _as_ensembles(nodes: DataFrame, trainings: Sequence[Training]) -> Ensembles:
+    """Bound the size of the trees by their settings; if that is too much to broadcast, grow and count them."""
+    most_nodes = sum(
+        bagging.num_models * 2 * min(limits.max_nodes, 1 << min(limits.max_depth, DEEPEST))
         for bagging, ensembles in trainings
         for limits in ensembles.values()
     )
+    if most_nodes * NODE_BYTES > setting(nodes.sparkSession, BROADCAST_BYTES):
+        nodes = checkpoint(nodes)
+        most_nodes = nodes.count()
+    return Ensembles(nodes, most_nodes * NODE_BYTES)

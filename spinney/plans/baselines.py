@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.designs import MEAN_PROBABILITY, Bagging, Design
 from spinney.functions.arrow import small_frame
 from spinney.functions.records import Emit, format_record
-from spinney.operators.baseline import DECISION_TREE, RANDOM_FOREST, baseline_scores, fit_baselines
+from spinney.operators.baseline import DECISION_TREE, RANDOM_FOREST, Baseline, baseline_scores, fit_baselines
 from spinney.operators.search import QUALITY_SCHEMA, SearchPlan, qualities
 from spinney.plans.experiments import read_split
-from spinney.sources.labelled import read_labelled, read_test_rows, read_train_rows
+from spinney.runtime import concurrently
+from spinney.sources.labelled import read_test_rows, read_train_rows
 from spinney.sources.tables import split_paths
 
 
-def evaluate_baselines(train: DataFrame, test: DataFrame) -> list[dict]:
-    """Fit both baselines and judge them by the same metrics as the ensembles."""
-    baselines = fit_baselines(train)
+def evaluate_baselines(baselines: Sequence[Baseline], test: DataFrame) -> list[dict]:
+    """One flat row per baseline, judged by the same metrics as the ensembles."""
     each_score = F.posexplode(F.array(*(baseline.name for baseline in baselines))).alias("position", "score")
     results = qualities(baseline_scores(baselines, test).select("label", each_score), len(baselines), test)
-    return [{**baseline._asdict(), "model": baseline.name, **vars(quality)} for baseline, quality in zip(baselines, results)]
+    return [
+        {**baseline._asdict(), "model": baseline.name, **vars(quality)}
+        for baseline, quality in zip(baselines, results, strict=True)
+    ]
 
 
 def run_baselines(spark: SparkSession, train_path: str, test_path: str, emit: Emit = print) -> DataFrame:
     """Fit and evaluate both baselines, and emit a RESULT line with the training time of each."""
-    rows = evaluate_baselines(read_labelled(spark, train_path), read_labelled(spark, test_path))
+    train, test = read_split(spark, train_path, test_path)
+    rows = evaluate_baselines(fit_baselines(train.rows, in_turn=True), test)
     for row in rows:
-        seconds = f"{row['train_seconds']:.2f}"
-        emit(format_record("RESULT", model=row["model"], trainSeconds=seconds, accuracy=row["accuracy"], auc=row["auc"]))
+        metrics = {"accuracy": row["accuracy"], "auc": row["auc"]}
+        emit(format_record("RESULT", model=row["model"], trainSeconds=f"{row['train_seconds']:.2f}", **metrics))
     return small_frame(spark, rows, f"model string, num_trees int, n_train bigint, {QUALITY_SCHEMA}")
 
 
@@ -46,8 +52,10 @@ def baseline_forest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def baseline_vs_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forty bagged trees beside both baselines, with each one's AUC gap to the random forest."""
     train, test = read_split(spark, *split_paths(sf_dir))
-    rows = evaluate_baselines(train.rows, test)
-    (bagged,) = SearchPlan([Design(Bagging(40), aggregation=MEAN_PROBABILITY)]).run(train, test)
+    plan = SearchPlan([Design(Bagging(40), aggregation=MEAN_PROBABILITY)])
+    rows, (bagged,) = concurrently(
+        spark, lambda: evaluate_baselines(fit_baselines(train.rows), test), lambda: plan.run(train, test)
+    )
     rows.append({"model": "BaggedTrees", **vars(bagged)})
     forest_auc = next(row["auc"] for row in rows if row["model"] == RANDOM_FOREST)
     gap = F.col("auc") - F.lit(forest_auc).cast("double")

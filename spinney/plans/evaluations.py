@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spinney.functions.numbers import six_decimals
 from spinney.operators.metrics import evaluate_counts, resampled_auc, roc_curve, score_counts, thinned_roc_curve
 from spinney.runtime import checkpoint, scratch_path
-from spinney.sources.tables import read_table
+from spinney.sources.files import require_separate
+from spinney.sources.tables import read_as, read_table, table_path
 from spinney.sources.text_files import write_lines
 
 # Null and NaN fail this test.
@@ -33,8 +34,10 @@ def metrics_per_evaluation(predictions: DataFrame) -> DataFrame:
     return evaluate_counts(counts, ["eval_id"], row_key="row_no")
 
 
-def run_result_lines(predictions: DataFrame, output_path: str) -> DataFrame:
+def run_result_lines(spark: SparkSession, predictions_path: str, output_path: str) -> DataFrame:
     """Write one RESULT line per evaluation as text files, replacing the earlier ones."""
+    require_separate(spark, [predictions_path], [output_path])
+    predictions = read_as(spark, predictions_path, "predictions")
     line = F.concat(
         F.expr("concat('RESULT label=', eval_id, ' testCount=', n_rows, ' accuracy=')"),
         six_decimals("tp + tn", "n_rows"),
@@ -76,4 +79,4 @@ def auc_bootstrap_error(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def result_line_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every evaluation as one machine-readable line."""
-    return run_result_lines(read_table(spark, sf_dir, "predictions"), scratch_path(spark, "result-lines"))
+    return run_result_lines(spark, table_path(sf_dir, "predictions"), scratch_path(spark, "result-lines"))

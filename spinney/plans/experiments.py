@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from spinney.designs import (
     MAJORITY_VOTE,
     MEAN_PROBABILITY,
     MEDIUM_TREE,
+    SMALL_TREE,
     STUMP,
     Bagging,
     Design,
@@ -18,12 +20,14 @@ from spinney.designs import (
 )
 from spinney.functions.arrow import small_frame
 from spinney.functions.records import Emit, format_record
+from spinney.operators.learners import Learner
+from spinney.operators.logistic import Ridge, fit_logistic
 from spinney.operators.search import QUALITY_SCHEMA, CheckFailed, SearchPlan, result_rows
 from spinney.operators.training_set import TrainingSet
-from spinney.operators.trees import fit_exact_trees, trained_copies
+from spinney.operators.trees import fit_exact_trees, fit_trees, trained_copies
 from spinney.plans.bags import conservation
-from spinney.plans.ingest import Size, a_tenth, run_conversion
-from spinney.runtime import scratch_path
+from spinney.plans.ingest import DEFAULT_TEST_SIZE, Size, a_tenth, run_conversion
+from spinney.runtime import concurrently, scratch_path
 from spinney.sources.files import is_finished
 from spinney.sources.labelled import read_labelled
 from spinney.sources.tables import split_paths, table_path
@@ -67,7 +71,9 @@ def run_lever_comparison(
     """Compare both samplings and both aggregations, then check that neither sampling loses rows."""
     plan = SearchPlan(lever_grid(num_models))
     train, test = read_split(spark, train_path, test_path)
-    rows = result_rows(plan.designs, plan.run(train, test))
+    conserved = conservation(train, [Bagging(num_models), Bagging(num_models, fraction=1.0)])
+    qualities, checks = concurrently(spark, lambda: plan.run(train, test), conserved.collect)
+    rows = result_rows(plan.designs, qualities)
     for row in rows:
         row["sampling"] = "disjoint" if row["fraction"] is None else f"sampled-fraction({row['fraction']})"
         row["aggregation"] = _LEVER_NAMES[row["aggregation"]]
@@ -82,7 +88,7 @@ def run_lever_comparison(
                 auc=row["auc"],
             )
         )
-    for check in sorted(conservation(train, [Bagging(num_models), Bagging(num_models, fraction=1.0)]).collect()):
+    for check in sorted(checks):
         emit(format_record("[levers]", sampling=check.sampling, total=check.total, expected=check.expected_total))
         if not check.passed:
             raise CheckFailed(f"{check.sampling} bags hold {check.total} copies, not {check.expected_total}")
@@ -100,16 +106,15 @@ def run_fraction_sweep(
     rows = result_rows(plan.designs, plan.evaluate(ensembles, test), n_train=train.n_rows)
     for row, percent, ensemble_id in zip(rows, percents, plan.ensemble_ids):
         row.update(fraction_pct=percent, total_trained=copies.get(ensemble_id, 0))
-    return small_frame(
-        spark, rows, "fraction_pct int, n_train bigint, n_test bigint, total_trained bigint, accuracy double, auc double"
-    )
+    schema = "fraction_pct int, n_train bigint, n_test bigint, total_trained bigint, accuracy double, auc double"
+    return small_frame(spark, rows, schema)
 
 
 def run_raw_experiment(
     spark: SparkSession,
     input_path: str,
     work_folder: str,
-    test_size: Size = a_tenth,
+    test_size: Size = DEFAULT_TEST_SIZE,
     num_models: int = 10,
     emit: Emit = print,
 ) -> DataFrame:
@@ -142,7 +147,7 @@ def bootstrap_fraction_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_csv_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default ensemble's quality, straight from the raw CSV lines."""
-    result = run_raw_experiment(spark, table_path(sf_dir, "csv_lines"), scratch_path(spark, "raw-experiment"))
+    result = run_raw_experiment(spark, table_path(sf_dir, "csv_lines"), scratch_path(spark, "raw-experiment"), a_tenth)
     return result.select("num_models", "n_train", "n_test", "accuracy", "auc")
 
 
@@ -151,3 +156,25 @@ def stump_ensemble_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = SearchPlan(Design(Bagging(10), STUMP, aggregation) for aggregation in AGGREGATIONS)
     qualities = plan.run(*read_split(spark, *split_paths(sf_dir)), fit_exact_trees)
     return small_frame(spark, result_rows(plan.designs, qualities), f"aggregation string, {QUALITY_SCHEMA}")
+
+
+def learner_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Binned trees, trees over all thresholds and logistic models on the same ten bags, under both aggregations.
+
+    Shows what binning costs in quality, and how much of the signal a linear model would miss.
+    """
+    train, test = read_split(spark, *split_paths(sf_dir))
+    n_train = train.n_rows
+    learners = (
+        ("BinnedTrees", fit_trees, SMALL_TREE),
+        ("ExactTrees", fit_exact_trees, SMALL_TREE),
+        ("Logistic", fit_logistic, Ridge()),
+    )
+
+    def run(name: str, learner: Learner, settings: Hashable) -> list[dict]:
+        plan = SearchPlan(Design(Bagging(10), settings, aggregation) for aggregation in AGGREGATIONS)
+        return result_rows(plan.designs, plan.run(train, test, learner), learner=name, n_train=n_train)
+
+    results = concurrently(spark, *(partial(run, *each) for each in learners))
+    schema = f"learner string, aggregation string, n_train bigint, {QUALITY_SCHEMA}"
+    return small_frame(spark, [row for rows in results for row in rows], schema)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.designs import STUMP, Bagging
+from spinney.functions.arrow import Columns, map_batches, merged, small_frame
 from spinney.functions.lookups import array_literal
 from spinney.functions.numbers import gini_gain, is_finite
 from spinney.operators.bagging import assign_bags
-from spinney.operators.binning import sketched_quantiles
 from spinney.operators.learners import Training
+from spinney.operators.quantiles import quantiles
 from spinney.operators.splits import best_split_of_each_feature
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_trees
-from spinney.sources.labelled import feature_vector, read_rows, read_train_rows
-from spinney.sources.tables import spread, table_path
+from spinney.sources.labelled import feature_vector, read_rows
+from spinney.sources.tables import N_FEATURES, table_path
 
 BINS = 32
 
@@ -23,20 +28,34 @@ BINS = 32
 _SKETCH_BITS = 14
 # Moving a threshold past a share s of the rows changes the gain by at most 2 s per row.
 _FINE_BINS = 2048
-_RANK_ERROR = 0.0001
+_RANK_ERROR = 0.001
+_COUNTED_BYTES = 32 << 20
 
 
-def feature_value_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each feature's finite, null and other values, its range, and about how many distinct values it has."""
-    rows = spread(read_rows(spark, table_path(sf_dir, "train_rows")).select(feature_vector()))
+def value_ranges(table: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """Each feature's finite, null and other values, its range, and about how many distinct values it has.
+
+    Equal values within a task are counted first, so that the sketches see each of them rarely.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in merged(batches, _COUNTED_BYTES):
+            values = batch["features"].flatten()
+            for position in range(n_features):
+                counted = pc.value_counts(values[position::n_features])
+                yield {"feature": position + 1, "value": counted.field("values"), "n": counted.field("counts")}
+
+    schema = "feature int, value double, n bigint"
+    every_feature = small_frame(table.sparkSession, [{"feature": at + 1, "n": 0} for at in range(n_features)], schema)
     return (
-        rows.selectExpr("posexplode(features) AS (position, value)")
+        map_batches(table.select(feature_vector(n_features)), count, schema)
+        .unionByName(every_feature)
         .withColumn("finite", F.when(is_finite(F.col("value")), F.col("value")))
-        .groupBy(F.expr("position + 1 AS feature"))
+        .groupBy("feature")
         .agg(
-            F.expr("count(finite) AS n_finite"),
-            F.expr("count(*) - count(value) AS n_null"),
-            F.expr("count(value) - count(finite) AS n_not_finite"),
+            F.expr("sum(nvl2(finite, n, 0)) AS n_finite"),
+            F.expr("sum(nvl2(value, 0, n)) AS n_null"),
+            F.expr("sum(nvl2(value, n, 0)) - sum(nvl2(finite, n, 0)) AS n_not_finite"),
             F.expr("min(finite) AS min_value"),
             F.expr("max(finite) AS max_value"),
             F.expr(f"hll_sketch_agg(nvl2(finite, xxhash64(finite + 0D), NULL), {_SKETCH_BITS}) AS sketch"),
@@ -45,13 +64,21 @@ def feature_value_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def feature_value_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`value_ranges` of all training rows, usable or not: how many thresholds a tree could try."""
+    return value_ranges(read_rows(spark, table_path(sf_dir, "train_rows")))
+
+
 def feature_quantile_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Approximate edges of 32 equal-frequency bins for every feature, from one pass."""
-    return (
-        sketched_quantiles(spread(read_train_rows(spark, sf_dir)), BINS, _RANK_ERROR)
-        .selectExpr("*", "posexplode(edges) AS (position, edge)")
-        .selectExpr("feature", "position + 1 AS edge_no", "n_rows", "edge")
-    )
+    """Edges of 32 equally full bins for every feature, each off by at most a thousandth of the rows."""
+    data = TrainingSet.in_folder(spark, sf_dir)
+    rows = [
+        {"feature": feature, "edge_no": edge_no, "n_rows": data.n_rows, "edge": edge}
+        for feature, edges in enumerate(quantiles(data, BINS, _RANK_ERROR), start=1)
+        for edge_no, edge in enumerate(edges, start=1)
+        if data.n_rows
+    ]
+    return small_frame(spark, rows, "feature int, edge_no int, n_rows bigint, edge double")
 
 
 def bag_class_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:

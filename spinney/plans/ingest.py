@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from spinney.functions.lookups import array_literal
 from spinney.functions.records import Emit, format_record
 from spinney.operators.csv_rows import as_feature_columns, parse_lines, rejected_lines, valid_rows
-from spinney.operators.ordering import Numbering
-from spinney.runtime import cached, scratch_path
+from spinney.operators.ordering import RANGE, Numbering, Ranges
+from spinney.runtime import cached, concurrently, scratch_path
 from spinney.sources.files import require_separate, write_parquet
 from spinney.sources.labelled import feature_vector, is_usable, labelled, read_rows
 from spinney.sources.tables import N_FEATURES, split_paths, spread, table_path
@@ -22,8 +23,6 @@ from spinney.sources.text_files import open_lines
 
 DEFAULT_TEST_SIZE = 500_000
 
-_LINES_PER_TASK = 2000
-
 # A number of rows, or a rule that derives it from the number of rows at hand.
 Size = int | Callable[[int], int]
 
@@ -43,31 +42,35 @@ def resolve(size: Size, n_rows: int) -> int:
 class Subset(NamedTuple):
     """The first ``size`` rows, of which the last ``test_size`` are held out."""
 
+    name: str
     size: Size
     test_size: Size = a_tenth
 
-    def bounds(self, n_rows: int) -> tuple[int, int]:
-        """Where the training rows and where the test rows end, out of ``n_rows``."""
+    def sides(self, n_rows: int) -> tuple[range, range]:
+        """The positions of the training rows and of the test rows, out of ``n_rows``."""
         size = min(resolve(self.size, n_rows), n_rows)
         test_size = resolve(self.test_size, size)
         if test_size < 0 or size < 0 or (test_size and test_size >= size):
             raise ValueError(f"a test size of {test_size} leaves no training row out of {size}")
-        return size - test_size, size
+        return range(size - test_size), range(size - test_size, size)
 
 
 @contextmanager
-def _ordered_rows(
-    spark: SparkSession, input_path: str, quarantine_path: str | None, n_features: int, emit: Emit
+def _parsed_input(
+    spark: SparkSession, input_path: str, n_features: int, emit: Emit
 ) -> Iterator[tuple[DataFrame, Numbering]]:
     """Parse the input once, report its bad lines, and number the others in file order."""
-    with open_lines(spark, input_path) as lines, cached(parse_lines(spread(lines, _LINES_PER_TASK), n_features)) as parsed:
-        rejected = rejected_lines(parsed)
-        if quarantine_path is not None:
-            write_parquet(rejected, quarantine_path)
-        for reason, count in sorted(rejected.groupBy("reason").count().collect()):
+    with open_lines(spark, input_path) as lines, cached(parse_lines(spread(lines), n_features)) as parsed:
+        ranges = Ranges(lines, ["file_name", "line_no"])
+        sizes, rejected = {}, Counter()
+        for range_no, reason, count in ranges.assign(parsed).groupBy(RANGE, "reason").count().collect():
+            if reason is None:
+                sizes[range_no] = count
+            else:
+                rejected[reason] += count
+        for reason, count in sorted(rejected.items()):
             emit(format_record("[convert]", rejected=count, reason=reason))
-        rows = valid_rows(parsed)
-        yield rows, Numbering.of(rows, ["file_name", "line_no"])
+        yield parsed, Numbering(ranges, sizes)
 
 
 def run_conversion(
@@ -85,17 +88,23 @@ def run_conversion(
     Both tables get ``label`` and the features, and ``row_id``, ``source_file`` and ``line_no`` to
     keep each row's place. Malformed lines are counted by reason and, if a path is given, set aside.
     """
-    require_separate(spark, input_path, train_path, test_path, *filter(None, [quarantine_path]))
-    with _ordered_rows(spark, input_path, quarantine_path, n_features, emit) as (rows, numbering):
+    require_separate(spark, [input_path], [path for path in (train_path, test_path, quarantine_path) if path])
+    with _parsed_input(spark, input_path, n_features, emit) as (parsed, numbering):
         total = numbering.n_rows
         n_test = resolve(test_size, total)
-        if not 0 <= n_test < total:
-            raise ValueError(f"a test size of {n_test} leaves no training row out of {total}")
-        train, test = (
-            write_parquet(as_feature_columns(numbering.apply(rows, "row_idx", positions), n_features), path)
-            for positions, path in ((range(total - n_test), train_path), (range(total - n_test, total), test_path))
-        )
-    emit(format_record("[convert]", totalRows=total, trainRows=total - n_test, testRows=n_test))
+        n_train = total - n_test
+        if not 0 < n_train <= total:
+            raise ValueError(f"a test size of {n_test} is negative or leaves no training row out of {total}")
+
+        def write(positions: range, path: str) -> DataFrame:
+            numbered = numbering.apply(valid_rows(parsed), "row_idx", positions)
+            return write_parquet(as_feature_columns(numbered, n_features), path)
+
+        writes = [partial(write, range(n_train), train_path), partial(write, range(n_train, total), test_path)]
+        if quarantine_path:
+            writes.append(partial(write_parquet, rejected_lines(parsed), quarantine_path))
+        train, test, *_ = concurrently(spark, *writes)
+    emit(format_record("[convert]", totalRows=total, trainRows=n_train, testRows=n_test))
     return train, test
 
 
@@ -103,19 +112,17 @@ def run_subsets(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    subsets: Mapping[str, Subset],
+    subsets: Sequence[Subset],
     n_features: int = N_FEATURES,
     emit: Emit = print,
 ) -> DataFrame:
     """Cut nested prefixes of the CSV rows in one pass, to ``subset=<name>/side=train`` and ``side=test``."""
-    require_separate(spark, input_path, output_path)
-    with _ordered_rows(spark, input_path, None, n_features, emit) as (rows, numbering):
-        bounds = [
-            dict(zip(("subset", "train_stop", "stop"), (name, *subset.bounds(numbering.n_rows))))
-            for name, subset in subsets.items()
-        ]
+    require_separate(spark, [input_path], [output_path])
+    with _parsed_input(spark, input_path, n_features, emit) as (parsed, numbering):
+        tests = {subset.name: subset.sides(numbering.n_rows)[1] for subset in subsets}
+        bounds = [{"subset": name, "train_stop": test.start, "stop": test.stop} for name, test in tests.items()]
         members = (
-            numbering.apply(rows, "row_idx", range(max(each["stop"] for each in bounds)))
+            numbering.apply(valid_rows(parsed), "row_idx", range(max(test.stop for test in tests.values())))
             .select("*", F.inline(array_literal(bounds, "struct<subset string, train_stop bigint, stop bigint>")))
             .where("row_idx < stop")
             .selectExpr("* EXCEPT (train_stop, stop)", "IF(row_idx < train_stop, 'train', 'test') AS side")
@@ -123,11 +130,13 @@ def run_subsets(
         return write_parquet(as_feature_columns(members, n_features), output_path, ["subset", "side"])
 
 
-def run_validation(spark: SparkSession, input_path: str, quarantine_path: str, n_features: int = N_FEATURES) -> DataFrame:
+def run_validation(
+    spark: SparkSession, input_path: str, quarantine_path: str, n_features: int = N_FEATURES
+) -> DataFrame:
     """Write every CSV line that does not fit the schema, with the reason, to a quarantine folder."""
-    require_separate(spark, input_path, quarantine_path)
+    require_separate(spark, [input_path], [quarantine_path])
     with open_lines(spark, input_path) as lines:
-        return write_parquet(rejected_lines(parse_lines(spread(lines, _LINES_PER_TASK), n_features)), quarantine_path)
+        return write_parquet(rejected_lines(parse_lines(spread(lines), n_features)), quarantine_path)
 
 
 def _both_sides(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -146,7 +155,7 @@ def csv_to_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scaling_subsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 1, 3 and 6 elevenths of the CSV rows, each with its last tenth held out."""
-    subsets = {str(count): Subset(elevenths(count)) for count in (1, 3, 6)}
+    subsets = [Subset(str(count), elevenths(count)) for count in (1, 3, 6)]
     written = run_subsets(spark, table_path(sf_dir, "csv_lines"), scratch_path(spark, "subsets"), subsets)
     return written.selectExpr(
         "int(subset) AS elevenths", "row_id AS row_idx", "source_file AS file_name", "line_no", "side", "label"

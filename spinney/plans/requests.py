@@ -13,10 +13,10 @@ from spinney.functions.records import Emit, format_record
 from spinney.operators.search import QUALITY_SCHEMA, SearchPlan, result_rows
 from spinney.plans.experiments import read_split
 from spinney.runtime import checkpoint, scratch_path
-from spinney.sources.files import write_parquet
+from spinney.sources.files import require_separate, write_parquet
 from spinney.sources.keyed_table import KeyedTable
 from spinney.sources.labelled import read_train_rows
-from spinney.sources.tables import read_table, split_paths, table_path
+from spinney.sources.tables import read_as, read_table, split_paths, table_path
 
 # The settings that decide what is trained. Aggregation only decides how the trees are read.
 TRAINING_SETTINGS = ("num_models", "max_depth", "max_nodes", "node_size", "sampling", "fraction")
@@ -29,7 +29,7 @@ _RESULT_SCHEMA = f"request_id bigint, num_models int, sampling string, aggregati
 
 def validated(requests: DataFrame) -> DataFrame:
     """Fill in each request's defaults and give it a ``status``: ok, or the first thing that is wrong."""
-    defaults = {name: value for name, value in Design().settings.items() if name in requests.columns and value is not None}
+    defaults = {name: Design().settings[name] for name in (*TRAINING_SETTINGS, "aggregation") if name != "fraction"}
     status = f"""CASE
         WHEN num_models < 1 THEN 'bad_num_models'
         WHEN least(max_depth, max_nodes, node_size) < 1 THEN 'bad_tree'
@@ -61,7 +61,7 @@ def distinct_trainings(requests: DataFrame) -> DataFrame:
 
 def run_requests(
     spark: SparkSession,
-    requests: DataFrame,
+    requests_path: str,
     train_path: str,
     test_path: str,
     output_folder: str,
@@ -73,9 +73,11 @@ def run_requests(
     Results are upserted into ``results`` after every ``trainings_at_once`` trainings, so a stopped
     search resumes from there. Invalid requests are written to ``invalid_requests``.
     """
-    results = KeyedTable(spark, f"{output_folder}/results", ["request_id"], _RESULT_SCHEMA)
-    requests = validated(requests)
-    invalid = write_parquet(requests.where("status != 'ok'"), table_path(output_folder, "invalid_requests"))
+    results_path, invalid_path = f"{output_folder}/results", table_path(output_folder, "invalid_requests")
+    require_separate(spark, [requests_path, train_path, test_path], [results_path, invalid_path])
+    results = KeyedTable(spark, results_path, ["request_id"], _RESULT_SCHEMA)
+    requests = validated(read_as(spark, requests_path, "experiment_requests"))
+    invalid = write_parquet(requests.where("status != 'ok'"), invalid_path)
     for status, count in sorted(invalid.groupBy("status").count().collect()):
         emit(format_record("[requests]", invalid=count, status=status))
 
@@ -129,5 +131,5 @@ def shared_training_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def requested_experiments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every valid requested configuration, with equal trainings shared."""
-    requests = read_table(spark, sf_dir, "experiment_requests")
-    return run_requests(spark, requests, *split_paths(sf_dir), scratch_path(spark, "requests"))
+    requests_path = table_path(sf_dir, "experiment_requests")
+    return run_requests(spark, requests_path, *split_paths(sf_dir), scratch_path(spark, "requests"))

@@ -23,8 +23,9 @@ from spinney.operators.search import (
 )
 from spinney.operators.training_set import TrainingSet
 from spinney.plans.experiments import read_split
-from spinney.runtime import scratch_path
-from spinney.sources.model_store import save_ensemble
+from spinney.runtime import cached, concurrently, scratch_path
+from spinney.sources.files import require_separate
+from spinney.sources.model_store import model_paths, save_ensemble
 from spinney.sources.tables import split_paths
 
 _SWEEP_SCHEMA = (
@@ -36,12 +37,14 @@ _SWEEP_SCHEMA = (
 def timed_sweep(plan: SearchPlan, train: TrainingSet, test: DataFrame, label: str, emit: Emit) -> list[dict]:
     """Announce a sweep, run it, and emit a RESULT line per design and a SCALING line with its time."""
     sizes = {"trainRows": train.n_rows, "testRows": test.count()}
+    run = {"label": label, "mode": plan.mode}
     work = {"sweepSize": len(plan.designs), "trainingPasses": plan.training_passes}
-    emit(format_record("[scaling]", label=label, mode=plan.mode, **sizes, **work))
+    emit(format_record("[scaling]", **run, **sizes, **work))
     started = time.perf_counter()
     qualities = plan.run(train, test)
     seconds = time.perf_counter() - started
-    rows = result_rows(plan.designs, qualities, n_train=train.n_rows, training_passes=plan.training_passes, seconds=seconds)
+    common = {"n_train": train.n_rows, "training_passes": plan.training_passes, "seconds": seconds}
+    rows = result_rows(plan.designs, qualities, **common)
     for row in rows:
         emit(
             format_record(
@@ -57,7 +60,7 @@ def timed_sweep(plan: SearchPlan, train: TrainingSet, test: DataFrame, label: st
                 auc=row["auc"],
             )
         )
-    emit(format_record("SCALING", label=label, mode=plan.mode, trainRows=train.n_rows, **work, elapsedSeconds=f"{seconds:.2f}"))
+    emit(format_record("SCALING", **run, trainRows=train.n_rows, **work, elapsedSeconds=f"{seconds:.2f}"))
     return rows
 
 
@@ -73,7 +76,8 @@ def run_sweep(
     """Evaluate a grid of designs, by default the standard 48. Both modes give the same metrics."""
     plan = SearchPlan(sweep_grid() if designs is None else designs, mode)
     train, test = read_split(spark, train_path, test_path)
-    return small_frame(spark, timed_sweep(plan, train, test, train_path if label is None else label, emit), _SWEEP_SCHEMA)
+    rows = timed_sweep(plan, train, test, train_path if label is None else label, emit)
+    return small_frame(spark, rows, _SWEEP_SCHEMA)
 
 
 def run_tree_setting_search(spark: SparkSession, train_path: str, test_path: str, emit: Emit = print) -> DataFrame:
@@ -82,7 +86,7 @@ def run_tree_setting_search(spark: SparkSession, train_path: str, test_path: str
     rows = result_rows(plan.designs, plan.run(*read_split(spark, train_path, test_path)))
     for row in rows:
         metrics = {"accuracy": row["accuracy"], "auc": row["auc"]}
-        emit(format_record("[trees]", maxDepth=row["max_depth"], maxNodes=row["max_nodes"], **metrics))
+        emit(format_record("[naive]", maxDepth=row["max_depth"], maxNodes=row["max_nodes"], **metrics))
         if row["auc"] is not None and not 0 <= row["auc"] <= 1:
             raise CheckFailed(f"an AUC of {row['auc']} is outside [0, 1]")
     return small_frame(spark, rows, f"max_depth int, max_nodes int, {QUALITY_SCHEMA}")
@@ -100,14 +104,17 @@ def run_prefix_search(
     fresh = SearchPlan(designs[-1:])
     sizes = [design.bagging.num_models for design in designs]
     train, test = read_split(spark, train_path, test_path)
-    qualities = evaluate_prefixes(train_ensemble(train, designs[-1]), sizes, test)
+    ensemble = train_ensemble(train, designs[-1])
+    qualities, (again,) = concurrently(
+        spark, lambda: evaluate_prefixes(ensemble, sizes, test), lambda: fresh.run(train, test)
+    )
     rows = result_rows(designs, qualities)
     per_bag, left_over = divmod(train.n_rows, sizes[-1])
     for size, row in zip(sizes, rows):
         row["n_train_used"] = size * per_bag + min(size, left_over)
         emit(format_record("[prefix]", numModels=size, accuracy=row["accuracy"], auc=row["auc"]))
-    if (again := fresh.run(train, test)) != qualities[-1:]:
-        raise CheckFailed(f"the longest prefix gives {qualities[-1]}, but a fresh run gives {again[0]}")
+    if again != qualities[-1]:
+        raise CheckFailed(f"the longest prefix gives {qualities[-1]}, but a fresh run gives {again}")
     return small_frame(spark, rows, f"num_models int, n_train_used bigint, {QUALITY_SCHEMA}")
 
 
@@ -118,6 +125,7 @@ def run_selection(
 
     Equal validation AUCs go to the smaller design. The test rows play no part in the choice.
     """
+    require_separate(spark, [train_path, test_path], model_paths(model_folder))
     candidates = SearchPlan(
         Design(Bagging(size), limits, MEAN_PROBABILITY) for size in sorted(set(sizes)) for limits in SWEEP_TREES
     )
@@ -142,7 +150,9 @@ def run_selection(
         for at, (design, quality) in enumerate(zip(candidates.designs, validated))
     ]
     return small_frame(
-        spark, rows, "num_models int, max_depth int, n_validation bigint, validation_auc double, chosen boolean, test_auc double"
+        spark,
+        rows,
+        "num_models int, max_depth int, n_validation bigint, validation_auc double, chosen boolean, test_auc double",
     )
 
 
@@ -160,15 +170,16 @@ def run_plateau_search(
     train, test = read_split(spark, train_path, test_path)
     rows: list[dict] = []
     ensemble = None
-    for first_model in range(0, max_models, step.num_models):
-        plan = SearchPlan([Design(replace(step, first_model=first_model), SMALL_TREE, MEAN_PROBABILITY)])
-        added = plan.fit(train).checkpointed()
-        ensemble = added if ensemble is None else ensemble.union(added)
-        (quality,) = plan.evaluate(ensemble, test)
-        flat = quality.auc is None or (bool(rows) and quality.auc < rows[-1]["auc"] + min_improvement)
-        rows.append({"num_models": first_model + step.num_models, **vars(quality)})
-        if flat:
-            break
+    with cached(train.binned):
+        for first_model in range(0, max_models, step.num_models):
+            plan = SearchPlan([Design(replace(step, first_model=first_model), SMALL_TREE, MEAN_PROBABILITY)])
+            added = plan.fit(train).checkpointed()
+            ensemble = added if ensemble is None else ensemble.union(added)
+            (quality,) = plan.evaluate(ensemble, test)
+            flat = quality.auc is None or (bool(rows) and quality.auc < rows[-1]["auc"] + min_improvement)
+            rows.append({"num_models": first_model + step.num_models, **vars(quality)})
+            if flat:
+                break
     return small_frame(spark, rows, f"num_models int, {QUALITY_SCHEMA}")
 
 

@@ -88,39 +88,36 @@ def run_suite(
 
 
 def _sweep_series(
-    spark: SparkSession, output_folder: str, sweeps: Mapping[str, Callable[[str, Emit], list[dict]]], emit: Emit
+    spark: SparkSession, folder: str, labels: Sequence[str], sweep: Callable[[str, Emit], list[dict]], emit: Emit
 ) -> list[dict]:
     """Run labelled sweeps in turn until one fails, with a log each and a summary of their timings."""
     rows, timings = [], []
     try:
-        for label, sweep in sweeps.items():
-            with _log(spark, output_folder, f"scaling_{label}") as lines:
+        for label in labels:
+            with _log(spark, folder, f"scaling_{label}") as lines:
                 rows += [{**row, "label": label} for row in sweep(label, lines.append)]
             timings.append(lines[-1])
             emit(lines[-1])
     finally:
-        write_small_text(spark, f"{output_folder}/summary.txt", timings)
+        write_small_text(spark, f"{folder}/summary.txt", timings)
     return rows
 
 
 def run_size_study(
-    spark: SparkSession, rows_path: str, output_folder: str, subsets: Mapping[str, Subset], emit: Emit = print
+    spark: SparkSession, rows_path: str, output_folder: str, subsets: Sequence[Subset], emit: Emit = print
 ) -> DataFrame:
     """Run the standard sweep on prefixes of a table, smallest first, stopping at the first failure."""
     data = TrainingSet.read(spark, rows_path)
-    bounds = {label: subset.bounds(data.n_rows) for label, subset in subsets.items()}
-    sides = data.slices(*(span for middle, end in bounds.values() for span in (range(middle), range(middle, end))))
-    train, test = (dict(zip(bounds, sides[first::2], strict=True)) for first in (0, 1))
+    ascending = sorted(subsets, key=lambda subset: subset.sides(data.n_rows)[1].stop)
+    sides = iter(data.slices(*(side for subset in ascending for side in subset.sides(data.n_rows))))
+    splits = {subset.name: (next(sides), next(sides).rows) for subset in ascending}
 
     def sweep(label: str, log: Emit) -> list[dict]:
-        return timed_sweep(SearchPlan(sweep_grid()), train[label], test[label].rows, label, log)
+        return timed_sweep(SearchPlan(sweep_grid()), *splits[label], label, log)
 
-    ascending = sorted(bounds, key=lambda label: bounds[label][1])
-    return small_frame(
-        spark,
-        _sweep_series(spark, output_folder, dict.fromkeys(ascending, sweep), emit),
-        f"label string, num_models int, max_depth int, sampling string, aggregation string, n_train bigint, {QUALITY_SCHEMA}",
-    )
+    design = "num_models int, max_depth int, sampling string, aggregation string"
+    results = _sweep_series(spark, output_folder, list(splits), sweep, emit)
+    return small_frame(spark, results, f"label string, {design}, n_train bigint, {QUALITY_SCHEMA}")
 
 
 def run_speedup_study(
@@ -148,7 +145,7 @@ def run_speedup_study(
         best_auc = max((row["auc"] for row in rows if row["auc"] is not None), default=None)
         return [{**rows[0], "workers": sizes[label], "sweep_size": len(rows), "best_auc": best_auc}]
 
-    runs = _sweep_series(spark, output_folder, dict.fromkeys(sizes, sweep), emit)
+    runs = _sweep_series(spark, output_folder, list(sizes), sweep, emit)
     for run in runs:
         speedup = runs[0]["seconds"] / run["seconds"]
         run.update(cores=run["workers"] * cores, speedup=speedup, efficiency=speedup * workers[0] / run["workers"])
@@ -167,7 +164,7 @@ def experiment_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def input_size_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 48 standard designs on the first 1, 3, 6 and 11 elevenths of the training rows."""
-    subsets = {str(count): Subset(elevenths(count)) for count in (1, 3, 6, 11)}
+    subsets = [Subset(str(count), elevenths(count)) for count in (1, 3, 6, 11)]
     results = run_size_study(spark, table_path(sf_dir, "train_rows"), scratch_path(spark, "size-study"), subsets)
     return results.selectExpr("int(label) AS elevenths", "* EXCEPT (label)")
 

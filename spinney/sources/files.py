@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -68,12 +68,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def require_separate(spark: SparkSession, *paths: str) -> None:
-    """Refuse paths of which one is or contains another, since replacing it would destroy that one."""
-    folders = sorted(qualified(spark, path).rstrip("/") + "/" for path in paths)
-    for outer, inner in zip(folders, folders[1:]):
-        if inner.startswith(outer):
-            raise ValueError(f"inputs and outputs must not overlap: {outer} and {inner}")
+def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse an output that is, holds or lies in an input or another output: writing it would spoil that one."""
+    folders = [qualified(spark, path).rstrip("/") + "/" for path in (*outputs, *inputs)]
+    for at, output in enumerate(folders[: len(outputs)]):
+        for other in folders[at + 1 :]:
+            if output.startswith(other) or other.startswith(output):
+                raise ValueError(f"inputs and outputs must not overlap: {output} and {other}")
 
 
 def write_small_text(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
@@ -86,16 +87,6 @@ def write_small_text(spark: SparkSession, path: str, lines: Iterable[str]) -> No
         stream.close()
 
 
-def read_small_text(spark: SparkSession, path: str) -> list[str]:
-    """Read back what `write_small_text` wrote."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode().splitlines()
-    finally:
-        stream.close()
-
-
 def write_parquet(frame: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write ``frame`` as a Parquet folder, replacing earlier output, and return what was written."""
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -49,6 +49,11 @@ def labelled(rows: DataFrame, *extra: str, n_features: int = N_FEATURES) -> Data
     return rows.where(is_usable(n_features)).select("row_id", label, feature_vector(n_features), *extra)
 
 
+def scorable(rows: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """``row_id`` and ``features`` of the rows with finite features, whatever their label."""
+    return rows.where(has_finite_features(n_features)).select("row_id", feature_vector(n_features))
+
+
 def read_labelled(spark: SparkSession, path: str, n_features: int = N_FEATURES) -> DataFrame:
     """Read the usable rows of a Parquet table."""
     return labelled(read_rows(spark, path, n_features), n_features=n_features)

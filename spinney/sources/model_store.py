@@ -12,17 +12,23 @@ from spinney.sources.files import write_parquet
 from spinney.sources.tables import SCHEMAS, read_table, table_path
 
 
+def model_paths(folder: str) -> tuple[str, str]:
+    """The paths of the node table and the settings table in a model folder."""
+    return table_path(folder, "tree_nodes"), table_path(folder, "ensembles")
+
+
 def save_ensemble(ensemble: Ensembles, design: Design, folder: str, ensemble_id: int = 0) -> DataFrame:
     """Write one ensemble of trees to ``folder`` and return its nodes as written.
 
     The table ``tree_nodes`` gets the nodes with their training row counts; ``ensembles`` gets the
     settings and the seed.
     """
+    nodes_path, settings_path = model_paths(folder)
     nodes = ensemble.models.withColumn("ensemble_id", F.lit(ensemble_id).cast("bigint"))
-    written = write_parquet(nodes, table_path(folder, "tree_nodes"))
+    written = write_parquet(nodes, nodes_path)
     settings = {"ensemble_id": ensemble_id, **design.settings}
     described = small_frame(nodes.sparkSession, [settings], f"{SCHEMAS['ensembles']}, node_size int, seed bigint")
-    write_parquet(described.withColumn("saved_at", F.current_timestamp()), table_path(folder, "ensembles"))
+    write_parquet(described.withColumn("saved_at", F.current_timestamp()), settings_path)
     return written
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.runtime import task_count
-from spinney.sources.files import input_file_count, row_group_sizes
+from spinney.sources.files import input_file_count, row_group_sizes, size_in_bytes
 
 N_FEATURES = 28
 
 _MOST_FOOTERS = 32
+# By default Spark gives no task less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def feature_names(n_features: int = N_FEATURES) -> list[str]:
@@ -54,22 +57,30 @@ def split_paths(folder: str) -> tuple[str, str]:
     return table_path(folder, "train_rows"), table_path(folder, "test_rows")
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read any Parquet path with the declared schema of a table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one table of a folder of tables."""
+    return read_as(spark, table_path(folder, name), name)
 
 
 def spread(frame: DataFrame, rows_per_task: int = 16_000) -> DataFrame:
     """Deal a small Parquet input over more cores ahead of heavy work per row.
 
-    Spark cannot split a row group. An input whose row groups occupy half the cores is not shuffled,
-    nor is one of too few rows to give several tasks ``rows_per_task`` each.
+    Spark cannot split a row group or a small file. An input that occupies half the cores anyway is
+    not shuffled, nor is one of too few rows to give several tasks ``rows_per_task`` each.
     """
     spark = frame.sparkSession
     cores = task_count(spark)
     if input_file_count(frame) >= min(cores / 2, _MOST_FOOTERS):
         return frame
-    files = (unquote(file) for file in frame.inputFiles() if file.endswith(".parquet"))
-    groups = [size for file in files for size in row_group_sizes(spark, file)]
-    tasks = min(cores, sum(groups) // rows_per_task)
-    return frame.repartition(tasks) if tasks > 2 * len(groups) else frame
+    n_rows = readers = 0
+    for file in (unquote(name) for name in frame.inputFiles() if name.endswith(".parquet")):
+        groups = row_group_sizes(spark, file)
+        n_rows += sum(groups)
+        readers += min(len(groups), math.ceil(size_in_bytes(spark, file) / _SMALLEST_SPLIT_BYTES))
+    tasks = min(cores, n_rows // rows_per_task)
+    return frame.repartition(tasks) if tasks > 2 * readers else frame

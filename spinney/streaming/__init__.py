@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Functions named ``start_*`` take a streaming DataFrame and a checkpoint folder and return the running
-query; started again on the same folders, they resume without losing or repeating rows. Functions of
+Functions named ``start_*`` take a streaming DataFrame and an output folder and return the running
+query; started again on the same folder, they resume without losing or repeating rows. Functions of
 ``(spark, sf_dir)`` replay a stored table through such a job and return its final output.
 """

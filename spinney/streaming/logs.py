@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinney.functions.records import is_record
-from spinney.operators.log_records import CONFIGURATION, count, number, sweep_results, text, with_runs
+from spinney.operators.log_records import (
+    CONFIGURATION,
+    CONFIGURATION_SCHEMA,
+    count,
+    number,
+    sweep_results,
+    text,
+    with_runs,
+)
 from spinney.runtime import scratch_path
 from spinney.sources.keyed_table import KeyedTable
 from spinney.sources.tables import read_table
@@ -15,8 +23,8 @@ from spinney.streaming.replay import replay_table, start
 
 _RESULT_KEY = ["study_id", "label", *CONFIGURATION]
 _RESULT_SCHEMA = (
-    "study_id bigint, label string, num_models bigint, max_depth bigint, max_nodes bigint, "
-    "sampling string, aggregation string, run_id bigint, accuracy double, auc double"
+    f"study_id bigint, label string, {CONFIGURATION_SCHEMA}, "
+    "run_id bigint, accuracy double, auc double, n_versions bigint"
 )
 _PROGRESS_SCHEMA = (
     "run_id bigint, n_lines bigint, n_results bigint, best_auc double, planned bigint, "
@@ -24,50 +32,39 @@ _PROGRESS_SCHEMA = (
 )
 
 
-class ResultsTable:
-    """The ``latest`` result of each study, label and configuration, kept up batch by batch.
-
-    Every result also goes into a ``history`` keyed by its place in the logs, and the keys that a
-    batch touches are worked out again from there. So a late or repeated batch does no harm, and a
-    merge that was stopped is finished by running it again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        history_schema = f"{_RESULT_SCHEMA}, line_no bigint, started_at timestamp"
-        self.history = KeyedTable(spark, f"{folder}/history", ["run_id", "line_no"], history_schema)
-        self.latest = KeyedTable(spark, f"{folder}/latest", _RESULT_KEY, f"{_RESULT_SCHEMA}, n_versions bigint")
-
-    def merge(self, log_lines: DataFrame, job_runs: DataFrame) -> None:
-        """Merge in the labelled results that listed runs have printed in one batch of log lines."""
-        results = sweep_results(log_lines, label=text("label"), accuracy=number("accuracy")).where("label IS NOT NULL")
-        arrived = self.history.upsert(with_runs(results, job_runs, "study_id", "started_at"))
-        self.latest.upsert(
-            self.history.read()
-            .join(arrived.select("study_id").distinct(), "study_id", "left_semi")
-            .groupBy(*_RESULT_KEY)
-            .agg(
-                F.expr("max(struct(started_at, run_id, line_no, accuracy, auc)) AS winner"),
-                F.expr("count(*) AS n_versions"),
-            )
-            .select(*_RESULT_KEY, "winner.run_id", "winner.accuracy", "winner.auc", "n_versions")
-        )
+def results_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/results", _RESULT_KEY, _RESULT_SCHEMA)
 
 
 def start_results_table(
-    log_lines: DataFrame, job_runs: DataFrame, folder: str, checkpoint_path: str, interval: str | None = None
+    log_lines: DataFrame, job_runs: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge every arriving batch of log lines into the `ResultsTable` in ``folder``."""
-    table = ResultsTable(log_lines.sparkSession, folder)
-    return start(log_lines, lambda batch, _: table.merge(batch, job_runs), checkpoint_path, interval=interval)
+    """Upsert the latest result of each study, label and configuration that a batch has touched.
+
+    The latest is that of the run launched last, whenever its line arrives. Only listed runs count.
+    """
+    table = results_table(log_lines.sparkSession, folder)
+    results = sweep_results(log_lines, label=text("label"), accuracy=number("accuracy")).where("label IS NOT NULL")
+    latest = (
+        with_runs(results, job_runs, "study_id", "started_at")
+        .dropDuplicates(["run_id", "line_no"])
+        .groupBy(*_RESULT_KEY)
+        .agg(
+            F.expr("max(struct(started_at, run_id, line_no, accuracy, auc)) AS winner"),
+            F.expr("count(*) AS n_versions"),
+        )
+        .select(*_RESULT_KEY, "winner.run_id", "winner.accuracy", "winner.auc", "n_versions")
+    )
+    return start(latest, lambda changed, _: table.upsert(changed), folder, "update", interval)
 
 
-def progress_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["run_id"], _PROGRESS_SCHEMA)
+def progress_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/runs", ["run_id"], _PROGRESS_SCHEMA)
 
 
-def start_progress(log_lines: DataFrame, table_path: str, checkpoint_path: str, interval: str | None = None) -> StreamingQuery:
+def start_progress(log_lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the progress and the best result so far of every run that a batch has changed."""
-    table = progress_table(log_lines.sparkSession, table_path)
+    table = progress_table(log_lines.sparkSession, folder)
     progress = (
         log_lines.select(
             "run_id",
@@ -89,19 +86,19 @@ def start_progress(log_lines: DataFrame, table_path: str, checkpoint_path: str,
             F.expr("max(logged_at) AS last_logged_at"),
         )
     )
-    return start(progress, lambda changed, _: table.upsert(changed), checkpoint_path, "update", interval)
+    return start(progress, lambda changed, _: table.upsert(changed), folder, "update", interval)
 
 
 def results_table_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each study's latest result per label and configuration, after all logs have been merged."""
     work = scratch_path(spark, "results")
     log_lines, job_runs = replay_table(spark, sf_dir, "log_lines"), read_table(spark, sf_dir, "job_runs")
-    start_results_table(log_lines, job_runs, work, f"{work}/checkpoint").awaitTermination()
-    return ResultsTable(spark, work).latest.read()
+    start_results_table(log_lines, job_runs, work).awaitTermination()
+    return results_table(spark, work).read()
 
 
 def stream_sweep_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's progress and best result, after all log lines have arrived."""
     work = scratch_path(spark, "progress")
-    start_progress(replay_table(spark, sf_dir, "log_lines"), f"{work}/runs", f"{work}/checkpoint").awaitTermination()
-    return progress_table(spark, f"{work}/runs").read()
+    start_progress(replay_table(spark, sf_dir, "log_lines"), work).awaitTermination()
+    return progress_table(spark, work).read()

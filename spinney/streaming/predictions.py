@@ -22,16 +22,14 @@ SCORE_BINS = 1024
 _HOUR_MICROS = 3_600_000_000
 
 
-def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
+def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "eval_id bigint, hour_start timestamp, n_rows bigint, n_correct bigint, accuracy double, mean_score double"
-    return KeyedTable(spark, path, ["eval_id", "hour_start"], schema)
+    return KeyedTable(spark, f"{folder}/hours", ["eval_id", "hour_start"], schema)
 
 
-def start_hourly_accuracy(
-    predictions: DataFrame, table_path: str, checkpoint_path: str, interval: str | None = None
-) -> StreamingQuery:
+def start_hourly_accuracy(predictions: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the accuracy of every evaluation and UTC hour that a batch has changed."""
-    table = hourly_table(predictions.sparkSession, table_path)
+    table = hourly_table(predictions.sparkSession, folder)
     hour_start = f"timestamp_micros(unix_micros(scored_at) - pmod(unix_micros(scored_at), {_HOUR_MICROS}))"
     hours = (
         delivered_once(predictions.where(f"{IS_VALID} AND scored_at IS NOT NULL"))
@@ -43,45 +41,44 @@ def start_hourly_accuracy(
         )
         .selectExpr("*", "n_correct / n_rows AS accuracy")
     )
-    return start(hours, lambda changed, _: table.upsert(changed), checkpoint_path, "update", interval)
+    return start(hours, lambda changed, _: table.upsert(changed), folder, "update", interval)
 
 
 def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/metrics", ["eval_id"], "eval_id bigint, n_rows bigint, accuracy double, binned_auc double")
+    schema = "eval_id bigint, n_rows bigint, accuracy double, binned_auc double"
+    return KeyedTable(spark, f"{folder}/metrics", ["eval_id"], schema)
 
 
-def start_running_metrics(
-    predictions: DataFrame, folder: str, checkpoint_path: str, interval: str | None = None
-) -> StreamingQuery:
+def start_running_metrics(predictions: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep class counts per score bin, and upsert the metrics of the evaluations that a batch has changed."""
     spark = predictions.sparkSession
     metrics = metrics_table(spark, folder)
-    bins = KeyedTable(
-        spark, f"{folder}/bins", ["eval_id", "score"], "eval_id bigint, score double, positives bigint, negatives bigint"
-    )
+    bin_schema = "eval_id bigint, score double, positives bigint, negatives bigint"
+    bins = KeyedTable(spark, f"{folder}/bins", ["eval_id", "score"], bin_schema)
 
     def publish(changed: DataFrame, _: int) -> None:
         touched = bins.upsert(changed).select("eval_id").distinct()
         counts = checkpoint(bins.read().join(touched, "eval_id", "left_semi"))
-        metrics.upsert(evaluate_counts(counts, ["eval_id"]).selectExpr("eval_id", "n_rows", "accuracy", "auc AS binned_auc"))
+        evaluated = evaluate_counts(counts, ["eval_id"])
+        metrics.upsert(evaluated.selectExpr("eval_id", "n_rows", "accuracy", "auc AS binned_auc"))
 
     counts = (
         delivered_once(predictions.where(IS_VALID))
         .groupBy("eval_id", F.expr(f"floor(score * {SCORE_BINS}) / {SCORE_BINS} AS score"))
         .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
     )
-    return start(counts, publish, checkpoint_path, "update", interval)
+    return start(counts, publish, folder, "update", interval)
 
 
 def stream_hourly_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each evaluation's accuracy hour by hour, after all scored rows have arrived."""
     work = scratch_path(spark, "hourly-accuracy")
-    start_hourly_accuracy(replay_table(spark, sf_dir, "predictions"), f"{work}/hours", f"{work}/checkpoint").awaitTermination()
-    return hourly_table(spark, f"{work}/hours").read()
+    start_hourly_accuracy(replay_table(spark, sf_dir, "predictions"), work).awaitTermination()
+    return hourly_table(spark, work).read()
 
 
 def stream_prediction_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each evaluation's accuracy and binned AUC, after all scored rows have arrived."""
     work = scratch_path(spark, "running-metrics")
-    start_running_metrics(replay_table(spark, sf_dir, "predictions"), work, f"{work}/checkpoint").awaitTermination()
+    start_running_metrics(replay_table(spark, sf_dir, "predictions"), work).awaitTermination()
     return metrics_table(spark, work).read()

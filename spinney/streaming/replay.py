@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spinney.runtime import scratch_path, session_settings, task_count
-from spinney.sources.files import input_file_count, is_folder, size_in_bytes
-from spinney.sources.tables import SCHEMAS, read_table, table_path
+from spinney.sources.files import input_file_count, is_folder
+from spinney.sources.tables import SCHEMAS, read_as, read_table, table_path
 
 REPLAY_BATCHES = 3
 
-_BYTES_PER_FILE = 4 << 20
+_FEWEST_ROWS_PER_FILE = 16_000
 
 # State that must last however late a row comes belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -33,36 +34,36 @@ def follow_folder(spark: SparkSession, path: str, table: str, files_per_batch: i
 def replay_table(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job.
 
-    A table of enough files is read where it lies. A smaller one is first copied into more files,
+    A table of enough files is read where it lies. Any other is first copied into more files,
     because a batch cannot hold less than a file.
     """
     path, rows = table_path(folder, table), read_table(spark, folder, table)
-    n_files = input_file_count(rows)
-    if is_folder(spark, path) and n_files >= batches:
-        return follow_folder(spark, path, table, math.ceil(n_files / batches))
-    files_per_batch = max(1, math.ceil(size_in_bytes(spark, path) / batches / _BYTES_PER_FILE))
-    copy = scratch_path(spark, f"{table}-replay")
-    rows.repartition(batches * files_per_batch).write.parquet(copy)
-    return follow_folder(spark, copy, table, files_per_batch)
+    if not is_folder(spark, path) or input_file_count(rows) < batches:
+        per_batch = math.ceil(rows.count() / batches)
+        files_per_batch = max(1, min(task_count(spark), per_batch // _FEWEST_ROWS_PER_FILE))
+        path = scratch_path(spark, f"{table}-replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(path)
+        rows = read_as(spark, path, table)
+    return follow_folder(spark, path, table, max(1, math.ceil(input_file_count(rows) / batches)))
 
 
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
-    checkpoint_path: str,
+    folder: str,
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a job that takes a batch every ``interval`` or, without one, ends when it has caught up.
 
-    Settings that the session names itself are left as they are.
+    Its progress and state are kept in ``folder``. Settings that the session names itself are left as they are.
     """
     spark = stream.sparkSession
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(spark)}
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
     with session_settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
-        return writer.option("checkpointLocation", checkpoint_path).start()
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:

@@ -16,64 +16,62 @@ from spinney.operators.csv_rows import parse_lines, rejected_lines, valid_rows
 from spinney.operators.scoring import Ensembles
 from spinney.runtime import cached, scratch_path
 from spinney.sources.keyed_table import KeyedTable
-from spinney.sources.labelled import feature_vector, has_finite_features, labelled
+from spinney.sources.labelled import labelled, scorable
 from spinney.sources.model_store import load_ensembles
 from spinney.sources.tables import N_FEATURES
 from spinney.streaming.replay import append_batch, read_appended, replay_table, start
 
 ROW_SCHEMA = "file_name string, line_no bigint, label double, features array<double>"
 SCORE_SCHEMA = "ensemble_id bigint, row_id bigint, vote_score double, vote_label int, mean_score double, mean_label int"
-STUMP_SCHEMA = "bag_id int, n_rows bigint, n_positive bigint, feature int, threshold double, n_left bigint, positive_left bigint"
+STUMP_SCHEMA = (
+    "bag_id int, n_rows bigint, n_positive bigint, feature int, threshold double, n_left bigint, positive_left bigint"
+)
 
 # A stream cannot wait for quantiles, so its stumps split on a fixed grid of thresholds.
 GRID_START, GRID_END, GRID_STEP = -4.0, 4.0, 0.125
 
 
-def start_csv_ingest(
-    lines: DataFrame, rows_path: str, quarantine_path: str, checkpoint_path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append each arriving CSV line exactly once: as a typed row, or with its reason to the quarantine."""
+def start_csv_ingest(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append each arriving CSV line exactly once: typed to ``rows``, or with its reason to ``quarantine``."""
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(batch)) as parsed:
-            append_batch(valid_rows(parsed), rows_path, batch_id)
-            append_batch(rejected_lines(parsed), quarantine_path, batch_id)
+            append_batch(valid_rows(parsed), f"{folder}/rows", batch_id)
+            append_batch(rejected_lines(parsed), f"{folder}/quarantine", batch_id)
 
-    return start(lines, convert, checkpoint_path, interval=interval)
+    return start(lines, convert, folder, interval=interval)
 
 
-def start_scoring(
-    rows: DataFrame, ensembles: Ensembles, scores_path: str, checkpoint_path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append the vote and the mean of every ensemble for each arriving row with finite features."""
+def start_scoring(rows: DataFrame, ensembles: Ensembles, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append to ``scores`` the vote and the mean of every ensemble for each arriving row with finite features."""
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        append_batch(ensembles.scores(batch, keep=["row_id"]).drop("n_models", "votes"), scores_path, batch_id)
+        append_batch(ensembles.scores(batch, keep=["row_id"]).drop("n_models", "votes"), f"{folder}/scores", batch_id)
 
-    scorable = rows.where(has_finite_features()).select("row_id", feature_vector())
-    return start(scorable, score, checkpoint_path, interval=interval)
+    return start(scorable(rows), score, folder, interval=interval)
 
 
-def stump_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["bag_id"], STUMP_SCHEMA)
+def stump_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/model", ["bag_id"], STUMP_SCHEMA)
 
 
 def start_stump_training(
-    rows: DataFrame, model_path: str, checkpoint_path: str, num_models: int = 10, interval: str | None = None
+    rows: DataFrame, folder: str, num_models: int = 10, interval: str | None = None
 ) -> StreamingQuery:
     """Publish one-split trees after every batch. Bags go by ``row_id``, as a stream has no ranks.
 
     The state is one class histogram per bag, whose size does not grow with the stream.
     """
-    table = stump_table(rows.sparkSession, model_path)
+    table = stump_table(rows.sparkSession, folder)
     on_grid = f"least(greatest(value, {GRID_START}D), {GRID_END + GRID_STEP}D)"
+    bin_number = f"int(ceil({on_grid} / {GRID_STEP}D)) - {round(GRID_START / GRID_STEP)}"
     histograms = (
         labelled(rows)
         .selectExpr(f"int(pmod(row_id, {num_models})) AS bag_id", "label", "posexplode(features) AS (position, value)")
-        .groupBy("bag_id", "position", F.expr(f"int(ceil({on_grid} / {GRID_STEP}D) - {GRID_START / GRID_STEP}) AS bin"))
+        .groupBy("bag_id", "position", F.expr(f"{bin_number} AS bin"))
         .agg(F.expr("count(*) AS n_rows"), F.expr("sum(label) AS n_positive"))
     )
-    return start(histograms, lambda batch, _: table.upsert(_best_stumps(batch)), checkpoint_path, "complete", interval)
+    return start(histograms, lambda batch, _: table.upsert(_best_stumps(batch)), folder, "complete", interval)
 
 
 def _best_stumps(histograms: DataFrame) -> DataFrame:
@@ -96,8 +94,7 @@ def _best_stumps(histograms: DataFrame) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed rows after all CSV lines have arrived."""
     work = scratch_path(spark, "csv-ingest")
-    lines = replay_table(spark, sf_dir, "csv_lines")
-    start_csv_ingest(lines, f"{work}/rows", f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
+    start_csv_ingest(replay_table(spark, sf_dir, "csv_lines"), work).awaitTermination()
     return read_appended(spark, f"{work}/rows", ROW_SCHEMA)
 
 
@@ -105,12 +102,12 @@ def stream_ensemble_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scores of the stored ensembles after all test rows have arrived, labelled or not."""
     work = scratch_path(spark, "scoring")
     rows = replay_table(spark, sf_dir, "test_rows")
-    start_scoring(rows, load_ensembles(spark, sf_dir), f"{work}/scores", f"{work}/checkpoint").awaitTermination()
+    start_scoring(rows, load_ensembles(spark, sf_dir), work).awaitTermination()
     return read_appended(spark, f"{work}/scores", SCORE_SCHEMA)
 
 
 def stream_bag_stumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten one-split trees after all training rows have arrived."""
     work = scratch_path(spark, "stumps")
-    start_stump_training(replay_table(spark, sf_dir, "train_rows"), f"{work}/model", f"{work}/checkpoint").awaitTermination()
-    return stump_table(spark, f"{work}/model").read()
+    start_stump_training(replay_table(spark, sf_dir, "train_rows"), work).awaitTermination()
+    return stump_table(spark, work).read()

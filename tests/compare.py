@@ -55,3 +55,13 @@ def assert_matches_sql(frame, sql, folder):
 def near_expectation(count, expected):
     """Whether a count of random events lies within six standard deviations of its expectation."""
     return abs(count - expected) <= 6 * math.sqrt(expected) + 6
+
+
+def assert_same_frames(actual, expected):
+    assert_same_rows(actual.toArrow(), expected.toArrow())
+
+
+def tokens(line):
+    """The kind of a log record and its values by key."""
+    kind, *pairs = line.split(" ")
+    return kind, dict(pair.split("=", 1) for pair in pairs)

@@ -11,7 +11,13 @@ from tests import made_up_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    conf = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Jobs this short end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("spinney-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -168,8 +168,9 @@ def _predictions(rng):
 def _job_runs():
     nodes = [2, 4, 8, 2, None, 0, -1, 4]
     states = ["COMPLETED"] * 5 + ["FAILED", None]
+    jobs = ["Sweep"] + ["sweep"] * 4
     return [
-        (run, run % 2, "sweep" if run % 5 else "Sweep", nodes[run // 2 % 8], states[run % 7], START - timedelta(run % 3))
+        (run, run % 2, jobs[run % 5], nodes[run // 2 % 8], states[run % 7], START - timedelta(run % 3))
         for run in range(1, 30)
     ]
 
