@@ -8,9 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A binary search is unrolled in steps of this many comparisons, each step being one projection.
-_BITS_PER_STEP = 5
-
 
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array of numbers, lists or dicts, sent to the JVM in one call however long."""
@@ -20,17 +17,10 @@ def array_literal(values: Sequence, element_type: str) -> Column:
 def with_count_below(frame: DataFrame, name: str, value: str, cuts: Sequence, cut_type: str) -> DataFrame:
     """Add ``name``: how many of the ascending ``cuts`` lie below the expression ``value``.
 
-    The search is written out as nested conditions, so that it stays inside generated code.
+    The search is unrolled into one projection per bit, so that it stays inside generated code.
     """
-
-    def search(offsets: range) -> str:
-        if len(offsets) == 1:
-            return str(offsets[0])
-        lower, upper = offsets[: len(offsets) // 2], offsets[len(offsets) // 2 :]
-        return f"IF(get(_cuts, {name} + {upper[0] - 1}) < {value}, {search(upper)}, {search(lower)})"
-
     frame = frame.withColumns({"_cuts": array_literal(cuts, cut_type), name: F.lit(0)})
-    for shift in reversed(range(0, len(cuts).bit_length(), _BITS_PER_STEP)):
-        offsets = range(0, len(cuts) + 1, 1 << shift)[: 1 << _BITS_PER_STEP]
-        frame = frame.withColumn(name, F.expr(f"{name} + {search(offsets)}"))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = f"{name} + {1 << bit}"
+        frame = frame.withColumn(name, F.expr(f"IF(get(_cuts, {further} - 1) < {value}, {further}, {name})"))
     return frame.drop("_cuts")

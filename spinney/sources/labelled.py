@@ -9,6 +9,11 @@ from spinney.operators.ordering import Numbering
 from spinney.runtime import checkpoint
 from spinney.sources.tables import N_FEATURES, feature_names, table_path
 
+# The label truncated toward zero, or null unless that is 0 or 1. The lambda also keeps the wide filter
+# and projection out of whole-stage code generation. Fused, they would make a new huge method for every
+# query, which the JVM takes many seconds to optimise; apart, they are small and shared by all queries.
+_CLASS = "get(filter(array(0, 1), class -> class = try_cast(label AS INT)), 0)"
+
 
 def feature_vector(n_features: int = N_FEATURES) -> Column:
     """The columns f1, f2, ... as the array ``features``."""
@@ -23,7 +28,7 @@ def has_finite_features(n_features: int = N_FEATURES) -> Column:
 
 def is_usable(n_features: int = N_FEATURES) -> Column:
     """Whether a row has finite features and a label that, truncated toward zero, is 0 or 1."""
-    return F.expr("label > -1 AND label < 2") & has_finite_features(n_features)
+    return F.expr(f"{_CLASS} IS NOT NULL") & has_finite_features(n_features)
 
 
 def read_rows(spark: SparkSession, path: str, n_features: int = N_FEATURES) -> DataFrame:
@@ -45,7 +50,7 @@ def read_rows(spark: SparkSession, path: str, n_features: int = N_FEATURES) -> D
 
 def labelled(rows: DataFrame, *extra: str, n_features: int = N_FEATURES) -> DataFrame:
     """The usable rows, with an integer label, a feature array and any ``extra`` columns."""
-    label = F.expr("CAST(label AS INT) AS label")
+    label = F.expr(f"{_CLASS} AS label")
     return rows.where(is_usable(n_features)).select("row_id", label, feature_vector(n_features), *extra)
 
 
