@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,12 +76,6 @@ def run_starts(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
-def runs(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch wherever the column ``key`` changes."""
-    for start, stop in pairwise([*run_starts(batch, [key]), len(batch)]):
-        yield batch.slice(start, stop - start)
-
-
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, as one matrix row per entry."""
     return np.asarray(pc.list_flatten(column)).reshape(len(column), -1)

@@ -83,6 +83,13 @@ class GrowingTree:
             if rank <= self._ranks.get(split.node_no, rank):
                 self.splits[split.node_no], self._ranks[split.node_no] = split, rank
 
+    def smaller_siblings(self) -> list[int]:
+        """For each parent of a pending node, the child with fewer rows; at first, the root."""
+        if self.pending == [ROOT]:
+            return [ROOT]
+        parents = (self.splits[node_no] for node_no in dict.fromkeys(child // 2 for child in self.pending))
+        return [2 * split.node_no + (2 * split.n_left > split.n_rows) for split in parents]
+
     def chosen(self, limits: TreeLimits) -> list[int]:
         """The nodes that best-first growth splits, in turn, as far as known; equal gains go to the lower node."""
         too_deep = 1 << min(limits.max_depth, DEEPEST)

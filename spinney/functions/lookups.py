@@ -23,4 +23,5 @@ def with_count_below(frame: DataFrame, name: str, value: str, cuts: Sequence, cu
     for bit in reversed(range(len(cuts).bit_length())):
         further = f"{name} + {1 << bit}"
         frame = frame.withColumn(name, F.expr(f"IF(get(_cuts, {further} - 1) < {value}, {further}, {name})"))
-    return frame.drop("_cuts")
+    # A generator stops later filters, which would otherwise be pushed through every step and triple in each.
+    return frame.selectExpr(f"* EXCEPT (_cuts, {name})", f"stack(1, {name}) AS {name}")

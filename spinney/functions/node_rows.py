@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 
 from spinney.functions.arrow import Columns
+from spinney.functions.chunks import Block
 from spinney.functions.gini import best_candidates
 from spinney.functions.growth import ROOT, GrowingTree, Split
 
@@ -17,14 +17,6 @@ _ROWS_PER_COUNT = 2048
 _VALUES_PER_SORT = 1 << 14
 
 
-class Block(NamedTuple):
-    """Some rows of one bag. ``columns`` has one row per feature."""
-
-    columns: np.ndarray
-    labels: np.ndarray
-    copies: np.ndarray
-
-
 class NodeRows:
     """The rows of one block that reach each node of a growing tree."""
 
@@ -32,7 +24,7 @@ class NodeRows:
         self.block = block
         self.tree = tree
         self._rows = {ROOT: np.arange(len(block.labels))}
-        self._histograms: dict[int, np.ndarray] = {}
+        self._parents, self._parent_histogram = [], np.empty(0)
 
     def __getitem__(self, node_no: int) -> np.ndarray:
         if node_no not in self._rows:
@@ -60,28 +52,12 @@ class NodeRows:
         return counts.reshape(2, len(nodes), -1, bins).cumsum(axis=3)
 
     def pending_histogram(self, bins: int) -> np.ndarray:
-        """`histogram` of the pending nodes, for a binned block that sees every level in turn.
-
-        Only the smaller child of each split is counted; its sibling is the rest of their parent.
-        """
-        pending = self.tree.pending
-        smaller = sorted({self._smaller_of_pair(node_no) for node_no in pending})
-        counted = dict(zip(smaller, self.histogram(smaller, self.block.columns, bins).swapaxes(0, 1), strict=True))
-        histogram = np.empty((2, len(pending), len(self.block.columns), bins))
-        for at, node_no in enumerate(pending):
-            if node_no in counted:
-                histogram[:, at] = counted[node_no]
-            else:
-                np.subtract(self._histograms[node_no // 2], counted[node_no ^ 1], out=histogram[:, at])
-        self._histograms = dict(zip(pending, histogram.swapaxes(0, 1), strict=True))
+        """The histogram of the pending nodes, for a binned block that sees every level in turn."""
+        counted = self.histogram(self.tree.smaller_siblings(), self.block.columns, bins)
+        histogram = with_larger_siblings(self.tree, counted, self._parents, self._parent_histogram)
+        self._parents, self._parent_histogram = self.tree.pending, histogram
         return histogram
 
-    def _smaller_of_pair(self, node_no: int) -> int:
-        if node_no == ROOT:
-            return ROOT
-        split = self.tree.splits[node_no // 2]
-        return 2 * split.node_no + (2 * split.n_left > split.n_rows)
-
     def splits_at_values(self, node_size: int) -> Iterator[Split]:
         """Each pending node's best split of every feature over all thresholds, for a block that is a whole bag."""
         for node_no in self.tree.pending:
@@ -123,6 +99,22 @@ class NodeRows:
             }
 
 
+def with_larger_siblings(
+    tree: GrowingTree, counted: np.ndarray, parents: Sequence[int], parent_histogram: np.ndarray
+) -> np.ndarray:
+    """The histogram of the pending nodes, from that of the smaller siblings: the others are the rest of a parent."""
+    smaller = {node_no: at for at, node_no in enumerate(tree.smaller_siblings())}
+    parent_places = {node_no: at for at, node_no in enumerate(parents)}
+    histogram = np.empty((2, len(tree.pending), *counted.shape[2:]))
+    for at, node_no in enumerate(tree.pending):
+        if node_no in smaller:
+            histogram[:, at] = counted[:, smaller[node_no]]
+        else:
+            whole, sibling = parent_histogram[:, parent_places[node_no // 2]], counted[:, smaller[node_no ^ 1]]
+            np.subtract(whole, sibling, out=histogram[:, at])
+    return histogram
+
+
 def splits_at_edges(nodes: Sequence[int], histogram: np.ndarray, node_size: int) -> Iterator[Split]:
     """The best split at a bin edge of each node; its threshold is the number of that edge."""
     bins = histogram.shape[3]

@@ -7,7 +7,6 @@ A row that a bag draws several times appears once, with its number of ``copies``
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from spinney.designs import Bagging
 from spinney.functions.arrow import Columns, declaration, map_batches, merged, small_frame
+from spinney.functions.chunks import Membership
 from spinney.functions.draws import poisson, random_bits
 from spinney.functions.numbers import sums_of
 
@@ -23,24 +23,6 @@ _COUNTED_BYTES = 4 << 20
 _MOST_BAGS_PER_DRAW = 1 << 20
 
 
-class Membership(NamedTuple):
-    """Which ``rows`` of a batch the ``bags`` hold, and how often; ordered by bag."""
-
-    bags: np.ndarray
-    rows: np.ndarray
-    copies: np.ndarray
-
-    @classmethod
-    def one_each(cls, bags: np.ndarray) -> Membership:
-        """Every row once, in the bag given for it."""
-        rows = np.argsort(bags, kind="stable")
-        return cls(bags[rows].astype(np.int64), rows, np.ones(len(rows), np.int64))
-
-    def starts(self) -> np.ndarray:
-        """Where the entries of each bag begin."""
-        return np.flatnonzero(np.r_[True, self.bags[1:] != self.bags[:-1]])
-
-
 def deal(bagging: Bagging, batch: pa.RecordBatch) -> Iterator[Membership]:
     """Deal a batch of rows: by their rank ``row_idx`` into disjoint bags, else by their ``row_id``."""
     if bagging.is_disjoint:

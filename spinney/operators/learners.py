@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spinney.designs import Bagging
-from spinney.operators.bagging import Membership, deal
+from spinney.functions.chunks import Membership
+from spinney.operators.bagging import deal
 from spinney.operators.packing import PackedBags, Volume
 from spinney.operators.scoring import Ensembles
 from spinney.operators.training_set import TrainingSet

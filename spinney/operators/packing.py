@@ -1,6 +1,6 @@
 """Bags packed for repeated passes, and the additive statistics that models are fitted from.
 
-Every task packs its rows into one chunk per bag, and the chunks are shuffled once. A bag that is
+Every task packs its rows into chunks, by bag, and the chunks are shuffled once. A bag that is
 larger than ``spark.spinney.blockBytes`` is cut into shards that stay on different tasks: each pass
 joins the bag's current state to them, measures them where they lie, and adds up the measurements,
 so no row moves again. A bag within that bound is a single shard with nothing to add up, and its
@@ -10,43 +10,35 @@ task makes all passes at once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import chain, groupby
+from functools import partial, reduce
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spinney.functions.arrow import (
-    Columns,
-    as_bytes,
-    as_matrix,
-    joined_bytes,
-    map_batches,
-    merged,
-    one_row,
-    runs,
-    transposed,
-)
-from spinney.functions.node_rows import Block
+from spinney.functions import chunks
+from spinney.functions.arrow import Columns, arrow_schema, map_batches, merged, one_row, to_batch
+from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, Block, Membership
 from spinney.functions.numbers import sums_of
-from spinney.operators.bagging import Membership
 from spinney.operators.joins import join_lookup
-from spinney.runtime import BLOCK_BYTES, cached, checkpoint, setting, task_count
+from spinney.runtime import BLOCK_BYTES, SMALL_BATCHES, cached, checkpoint, session_settings, setting, task_count
 
 # The most measurements of one bag that one task adds up.
-FAN_IN = 128
+FAN_IN = 64
 
 # What a task needs per row besides its features: label, copies and row positions.
 _WORKING_BYTES = 36
+# Input that is dealt at a time. More would give larger chunks, which are slower to copy.
+_DEALT_BYTES = 4 << 20
 # A prime that fits an int. Consecutive bags go to consecutive tasks, and scattered ones are spread too.
 _TASK_MODULUS = 1_000_000_007
 
-BAG_SCHEMA = "bag bigint, n_rows bigint, n_positive bigint"
-_CHUNK_SCHEMA = f"{BAG_SCHEMA}, shards int, features binary, labels binary, copies binary"
+_SHARDED_SCHEMA = f"{CHUNK_SCHEMA}, shard int"
+_MEASUREMENT_SCHEMA = "bag bigint, shape array<int>, total binary"
 
 # One bag: its ``bag`` number, its copies ``n_rows`` and ``n_positive``, and what a learner keeps for it.
 State = Mapping[str, Any]
@@ -63,16 +55,23 @@ class Volume(NamedTuple):
     most_rows: float
 
 
-class Iteration(NamedTuple):
-    """A fit that adds up ``measure`` over a bag and lets ``update`` change its state, until that is ``done``.
+class Encoding(NamedTuple):
+    """Shrinks raw features before the shuffle: ``encode`` gets a block and its bag's row of ``lookup``."""
 
-    ``first`` has the starting values of the columns in ``schema``.
+    lookup: DataFrame
+    encode: Callable[[State, Block], np.ndarray]
+
+
+class Step(NamedTuple):
+    """One pass of a fit: ``measure`` is added up over a bag, and ``update`` turns the total into state changes.
+
+    ``schema`` declares the learner's state columns. Those in ``withheld`` are not sent to the shards.
     """
 
     schema: str
-    first: State
     measure: Callable[[State, Block], np.ndarray]
     update: Callable[[State, np.ndarray], State]
+    withheld: tuple[str, ...] = ()
 
 
 def deal_by_column(batch: pa.RecordBatch) -> Iterator[tuple[Membership, np.ndarray]]:
@@ -83,44 +82,32 @@ def deal_by_column(batch: pa.RecordBatch) -> Iterator[tuple[Membership, np.ndarr
 
 @dataclass(frozen=True)
 class PackedBags:
-    """Chunks of rows, with the chunks of one shard together on one task."""
+    """A ``table`` of chunks of rows, with the chunks of one shard together on one task."""
 
-    chunks: DataFrame
+    table: DataFrame
     dtype: type
     most_shards: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume) -> PackedBags:
+    def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume, encoding: Encoding | None = None) -> PackedBags:
         """Deal rows of ``label`` and ``features`` into bags, and bring each shard of a bag together."""
-        block_bytes = setting(rows.sparkSession, BLOCK_BYTES)
-        block_rows = max(1, block_bytes // (volume.width * np.dtype(volume.dtype).itemsize + _WORKING_BYTES))
+        row_bytes = volume.width * np.dtype(volume.dtype).itemsize + _WORKING_BYTES
+        block_rows = max(1, setting(rows.sparkSession, BLOCK_BYTES) // row_bytes)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in merged(batches, block_bytes):
-                features, labels = _feature_bytes(batch["features"]), batch["label"].to_numpy().astype(np.uint8)
+            for batch in merged(batches, _DEALT_BYTES):
                 for held, bag_rows in dealer(batch):
-                    shards = np.maximum(1, np.ceil(bag_rows / block_rows))
-                    yield _chunks(held, shards, features.take(held.rows), labels.take(held.rows))
+                    yield chunks.pack(batch, held, shards=np.maximum(1, np.ceil(bag_rows / block_rows)))
 
-        # A whole input partition goes to one shard of each bag, which keeps the chunks large.
-        chunks = (
-            map_batches(rows, run, _CHUNK_SCHEMA)
-            .selectExpr("*", "spark_partition_id() % shards AS shard")
+        # A whole input partition goes to one shard of each bag, so a retried task sends its rows the same way.
+        packed = map_batches(rows, run, CHUNK_SCHEMA).selectExpr("*", "spark_partition_id() % shards AS shard")
+        shuffled = (
+            (packed if encoding is None else _encoded(packed, encoding))
             .selectExpr("*", f"int((pmod(bag, {_TASK_MODULUS}) * shards + shard) % {_TASK_MODULUS}) AS task")
             .repartitionById(task_count(rows.sparkSession, volume.total_rows / block_rows), "task")
             .sortWithinPartitions("bag")
         )
-        return cls(chunks, volume.dtype, math.ceil(volume.most_rows / block_rows))
-
-    def recode(self, states: DataFrame, encode: Callable[[State, Block], np.ndarray], dtype: type) -> PackedBags:
-        """Replace the feature columns by what ``encode`` makes of them and their bag's row in ``states``."""
-        earlier_type = self.dtype
-
-        def recoded(part: pa.RecordBatch) -> Columns:
-            columns = encode(part["state"][0].as_py(), _unpack([part], earlier_type))
-            return {**_as_one_chunk(part), "features": [columns.T.tobytes()]}
-
-        return replace(self, chunks=_map_parts(self._joined(states), recoded).sortWithinPartitions("bag"), dtype=dtype)
+        return cls(shuffled, volume.dtype, math.ceil(volume.most_rows / block_rows))
 
     def fit(
         self,
@@ -132,77 +119,73 @@ class PackedBags:
         dtype = self.dtype
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for bag, parts in groupby(_parts(batches), _bag_of):
-                block = _unpack(list(parts), dtype)
+            for bag, parts in chunks.by_bag(batches):
+                block = chunks.unpack(list(parts), dtype)
                 totals = {"n_rows": int(block.copies.sum()), "n_positive": int(block.copies @ block.labels)}
                 yield from in_one_task({"bag": bag, **totals}, block)
 
         if self.most_shards <= 1:
-            return map_batches(self.chunks, run, schema)
-        with cached(_map_parts(self.chunks, _as_one_chunk)) as chunks:
-            small = checkpoint(map_batches(chunks.where("shards = 1"), run, schema))
-            return small.unionByName(in_passes(replace(self, chunks=chunks.where("shards > 1"))))
+            return map_batches(self.table, run, schema)
+        enlarged = map_batches(self.table, chunks.enlarged, _SHARDED_SCHEMA)
+        with session_settings(enlarged.sparkSession, SMALL_BATCHES), cached(enlarged) as table:
+            small = checkpoint(map_batches(table.where("shards = 1"), run, schema))
+            return small.unionByName(in_passes(replace(self, table=table.where("shards > 1"))))
 
-    def iterate(self, iteration: Iteration, finish: Callable[[State], Iterable[Columns]], schema: str) -> DataFrame:
-        """Run an iteration on every bag, and turn the final states into rows of ``schema`` with ``finish``."""
+    def iterate(self, first: State, step: Step, finish: Callable[[State], Iterable[Columns]], schema: str) -> DataFrame:
+        """Repeat ``step`` on every bag until its state is ``done``; ``finish`` turns that into rows of ``schema``."""
 
         def in_one_task(bag: State, block: Block) -> Iterable[Columns]:
-            state = {**bag, **iteration.first}
+            state = {**bag, **first}
             while not state["done"]:
-                state |= iteration.update(state, iteration.measure(state, block))
+                state |= step.update(state, step.measure(state, block))
             return finish(state)
 
-        return self.fit(in_one_task, lambda bags: map_states(bags.converge(iteration), finish, schema), schema)
+        return self.fit(in_one_task, lambda bags: map_states(bags.converge(first, step), finish, schema), schema)
 
-    def converge(self, iteration: Iteration) -> DataFrame:
+    def converge(self, first: State, step: Step) -> DataFrame:
         """The final state of every bag, from one pass over the shards per step."""
-        schema, first, measure, update = iteration
-        return repeat_until_done(self.start(first, schema), lambda going: self.advance(going, measure, update, schema))
+        return repeat_until_done(self.start(first, step.schema), partial(self.advance, step=step))
 
     def start(self, first: State, schema: str) -> DataFrame:
         """The first state of every bag; ``first`` has the values of the columns in ``schema``."""
-        bags = self.chunks.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
+        bags = self.table.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
         return map_states(bags, lambda bag: [one_row({**bag, **first})], f"{BAG_SCHEMA}, {schema}")
 
-    def scan(self, states: DataFrame, visit: Callable[[State, Block], Iterable[Columns]], schema: str) -> DataFrame:
-        """Visit every block of the bags in ``states``, together with its bag's state."""
+    def scan(
+        self, states: DataFrame, visit: Callable[[State, Iterator[Block]], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """Visit every shard of the bags in ``states``, with its bag's state and its rows block by block."""
         dtype = self.dtype
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for part in _parts(batches):
-                yield from visit(part["state"][0].as_py(), _unpack([part], dtype))
+            for _, parts in chunks.by_bag(batches):
+                first = next(parts)
+                blocks = (chunks.unpack([part], dtype) for part in chain([first], parts))
+                yield from visit(first["state"][0].as_py(), blocks)
 
-        return map_batches(self._joined(states), run, schema)
+        return map_batches(_with_states(self.table, states), run, schema)
 
-    def advance(
-        self,
-        states: DataFrame,
-        measure: Callable[[State, Block], np.ndarray],
-        update: Callable[[State, np.ndarray], State],
-        schema: str,
-    ) -> DataFrame:
-        """Make one pass: add up ``measure`` over each bag's blocks and ``update`` its state with it."""
-        dtype = self.dtype
-        partial_schema = f"bag bigint, state {states.schema.simpleString()}, shape array<int>, total binary"
-
-        def measured(state: State, part: pa.RecordBatch) -> np.ndarray:
-            return measure(state, _unpack([part], dtype))
+    def advance(self, states: DataFrame, step: Step) -> DataFrame:
+        """The states after one more step."""
+        schema = f"{BAG_SCHEMA}, {step.schema}"
+        updated = arrow_schema(schema)
 
-        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for state, total in _add_up(batches, _stored_totals):
-                yield one_row({**state, **update(state, total)})
+        def measure(state: State, blocks: Iterator[Block]) -> Iterator[Columns]:
+            total = sum(step.measure(state, block) for block in blocks)
+            yield one_row({"bag": state["bag"], "shape": total.shape, "total": total.astype(np.float64).tobytes()})
 
-        partials = map_batches(self._joined(states), lambda batches: _partials(batches, measured), partial_schema)
-        shards = self.most_shards
-        while shards > FAN_IN:
-            shards = math.ceil(shards / FAN_IN)
-            fewer = partials.selectExpr("*", f"spark_partition_id() % {shards} AS shard")
-            fewer = fewer.repartition("bag", "shard").sortWithinPartitions("bag")
-            partials = map_batches(fewer, lambda batches: _partials(batches, _stored_totals), partial_schema)
-        return map_batches(partials.repartition("bag").sortWithinPartitions("bag"), finish, f"{BAG_SCHEMA}, {schema}")
+        def update(measurements: pa.Table, bag: pa.Table) -> pa.Table:
+            (state,) = bag.to_pylist()
+            changes = step.update(state, _total(measurements))
+            return pa.Table.from_batches([to_batch(one_row({**state, **changes}), updated)])
 
-    def _joined(self, states: DataFrame) -> DataFrame:
-        return join_lookup(self.chunks, states.selectExpr("bag", "struct(*) AS state"), "bag", salt_by="shard")
+        measured = self.scan(states.drop(*step.withheld), measure, _MEASUREMENT_SCHEMA)
+        groups = self.most_shards
+        while groups > FAN_IN:
+            groups = math.ceil(groups / FAN_IN)
+            grouped = measured.selectExpr("*", f"spark_partition_id() % {groups} AS part").groupBy("bag", "part")
+            measured = grouped.applyInArrow(_as_one_measurement, _MEASUREMENT_SCHEMA)
+        return measured.groupBy("bag").cogroup(states.groupBy("bag")).applyInArrow(update, schema)
 
 
 def map_states(states: DataFrame, expand: Callable[[State], Iterable[Columns]], schema: str) -> DataFrame:
@@ -228,69 +211,25 @@ def repeat_until_done(states: DataFrame, step: Callable[[DataFrame], DataFrame])
         states = checkpoint(step(states))
 
 
-def _feature_bytes(features: pa.Array) -> pa.Array:
-    return as_bytes(as_matrix(features)) if pa.types.is_list(features.type) else features.cast(pa.binary())
-
+def _with_states(packed: DataFrame, states: DataFrame) -> DataFrame:
+    return join_lookup(packed, states.selectExpr("bag", "struct(*) AS state"), "bag", salt_by="shard")
 
-def _chunks(held: Membership, shards: np.ndarray, features: pa.Array, labels: np.ndarray) -> Columns:
-    """One chunk per bag, from the features and labels of the entries of ``held``."""
-    starts = held.starts()
-    return {
-        "bag": held.bags[starts],
-        "n_rows": np.add.reduceat(held.copies, starts),
-        "n_positive": np.add.reduceat(held.copies * labels, starts),
-        "shards": np.broadcast_to(shards, len(labels))[starts],
-        "features": joined_bytes(features, starts),
-        "labels": joined_bytes(as_bytes(labels), starts),
-        "copies": joined_bytes(as_bytes(held.copies.astype(np.int32)), starts),
-    }
 
+def _encoded(packed: DataFrame, encoding: Encoding) -> DataFrame:
+    encode = encoding.encode
 
-def _concatenated(parts: Sequence[pa.RecordBatch], name: str) -> bytes:
-    return b"".join(chunk.as_buffer() for part in parts for chunk in part[name])
-
-
-def _as_one_chunk(part: pa.RecordBatch) -> Columns:
-    return {
-        **{name: part[name][:1] for name in ("bag", "shards", "shard")},
-        **{name: [part[name].sum()] for name in ("n_rows", "n_positive")},
-        **{name: [_concatenated([part], name)] for name in ("features", "labels", "copies")},
-    }
-
-
-def _unpack(parts: Sequence[pa.RecordBatch], dtype: type) -> Block:
-    labels = np.frombuffer(_concatenated(parts, "labels"), np.uint8)
-    features = np.frombuffer(_concatenated(parts, "features"), dtype).reshape(len(labels), -1)
-    copies = np.frombuffer(_concatenated(parts, "copies"), np.int32)
-    return Block(transposed(features), labels, copies.astype(np.float64))
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches wherever the bag changes."""
-    return (part for batch in batches for part in runs(batch, "bag"))
-
-
-def _map_parts(chunks: DataFrame, rebuild: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
-    return map_batches(chunks, lambda batches: map(rebuild, _parts(batches)), f"{_CHUNK_SCHEMA}, shard int")
-
-
-def _bag_of(part: pa.RecordBatch) -> int:
-    return part["bag"][0].as_py()
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in chunks.parts(batches):
+            columns = encode(part["state"][0].as_py(), chunks.unpack([part], float))
+            yield {**chunks.as_one(part), "features": [columns.T.tobytes()]}
 
-def _add_up(batches: Iterator[pa.RecordBatch], measure: Callable) -> Iterator[tuple[State, np.ndarray]]:
-    """The state and the summed measurements of each bag that a task sees."""
-    for _, parts in groupby(_parts(batches), _bag_of):
-        first = next(parts)
-        state = first["state"][0].as_py()
-        yield state, sum(measure(state, part) for part in chain([first], parts))
+    return map_batches(_with_states(packed, encoding.lookup), run, _SHARDED_SCHEMA)
 
 
-def _partials(batches: Iterator[pa.RecordBatch], measure: Callable) -> Iterator[Columns]:
-    for state, total in _add_up(batches, measure):
-        stored = {"shape": total.shape, "total": total.astype(np.float64).tobytes()}
-        yield one_row({"bag": state["bag"], "state": state, **stored})
+def _total(measurements: pa.Table) -> np.ndarray:
+    total = sum(np.frombuffer(each.as_buffer()) for each in measurements["total"])
+    return total.reshape(measurements["shape"][0].as_py())
 
 
-def _stored_totals(_: State, part: pa.RecordBatch) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in part["total"]).reshape(part["shape"][0].as_py())
+def _as_one_measurement(measurements: pa.Table) -> pa.Table:
+    return measurements.select(["bag", "shape"])[:1].append_column("total", [[_total(measurements).tobytes()]])

@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 from spinney.designs import TreeLimits
 from spinney.functions.arrow import Columns, as_matrix, one_row
+from spinney.functions.chunks import BAG_SCHEMA, Block
 from spinney.functions.draws import uniform
 from spinney.functions.growth import DEEPEST, NODE_SCHEMA, ROOT, SEEDLING, TREE_STATE_SCHEMA, GrowingTree, Split
 from spinney.functions.lookups import array_literal
-from spinney.functions.node_rows import Block, NodeRows, splits_at_edges
+from spinney.functions.node_rows import NodeRows, splits_at_edges, with_larger_siblings
 from spinney.operators.binning import DEFAULT_BINS, bin_numbers, binned, quantile_edges
 from spinney.operators.learners import Member, MembersOf, Training, members_by_bag, pack_bags
 from spinney.operators.packing import (
-    BAG_SCHEMA,
-    Iteration,
+    Encoding,
     PackedBags,
     State,
+    Step,
     Volume,
     deal_by_column,
     map_states,
@@ -33,9 +34,12 @@ from spinney.operators.packing import (
 )
 from spinney.operators.scoring import NODE_BYTES, Ensembles
 from spinney.operators.splits import NARROWING_BINS, search_shards
-from spinney.operators.training_set import EDGE_SAMPLE_ROWS, TrainingSet
+from spinney.operators.training_set import TrainingSet
 from spinney.runtime import BROADCAST_BYTES, checkpoint, setting
 
+# Rows, on average, that place the edges of a single bag.
+_SEPARATE_SAMPLE_ROWS = 1024
+_EDGES_SCHEMA = "bag bigint, edges array<array<double>>, edge_bytes binary"
 _TREE_SCHEMA = f"ensemble_id bigint, model_no int, {NODE_SCHEMA}"
 
 
@@ -74,24 +78,33 @@ def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembl
     return _as_ensembles(nodes, trainings)
 
 
-def fit_separate_trees(rows: DataFrame, limits: TreeLimits, volume: Volume) -> DataFrame:
+def fit_separate_trees(
+    rows: DataFrame, limits: TreeLimits, n_features: int, total_rows: int, most_rows: int
+) -> DataFrame:
     """The nodes of one tree per ``bag`` that depends on no row of another bag.
 
-    Every bag gets bin edges of its own. ``rows`` carry their bag's size as ``bag_rows``.
+    Every bag gets bin edges of its own. ``rows`` carry their bag's size as ``bag_rows``, of which
+    ``most_rows`` is the largest.
     """
 
     def estimate(sample: pa.Table) -> pa.Table:
         edges = quantile_edges(as_matrix(sample["features"]), DEFAULT_BINS)
-        return pa.table({"bag": sample["bag"][:1], "edges": [list(edges)]})
+        return pa.table({"bag": sample["bag"][:1], "edges": [list(edges)], "edge_bytes": [edges.tobytes()]})
 
     def encode(state: State, block: Block) -> np.ndarray:
-        return bin_numbers(block.columns, np.array(state["edges"]))
-
-    sample = rows.where(uniform("row_id") * F.col("bag_rows") < EDGE_SAMPLE_ROWS).select("bag", "features")
-    edges = checkpoint(sample.groupBy("bag").applyInArrow(estimate, "bag bigint, edges array<array<double>>"))
-    bags = PackedBags.pack(rows.select("bag", "bag_rows", "label", "features"), deal_by_column, volume)
-    nodes = _grow_at_edges(bags.recode(edges, encode, np.uint8), lambda bag: [Member(bag, 0, limits)], DEFAULT_BINS)
-    return _with_edge_values(nodes.withColumnRenamed("ensemble_id", "bag").drop("model_no").join(edges, "bag"))
+        return bin_numbers(block.columns, np.frombuffer(state["edge_bytes"]).reshape(n_features, -1))
+
+    sample = rows.where(uniform("row_id") * F.col("bag_rows") < _SEPARATE_SAMPLE_ROWS).select("bag", "features")
+    edges = checkpoint(sample.groupBy("bag").applyInArrow(estimate, _EDGES_SCHEMA))
+    bags = PackedBags.pack(
+        rows.select("bag", "bag_rows", "label", "features"),
+        deal_by_column,
+        Volume(np.uint8, n_features, total_rows, most_rows),
+        Encoding(edges.drop("edges"), encode),
+    )
+    nodes = _grow_at_edges(bags, lambda bag: [Member(bag, 0, limits)], DEFAULT_BINS)
+    nodes = nodes.withColumnRenamed("ensemble_id", "bag").drop("model_no")
+    return _with_edge_values(nodes.join(edges.drop("edge_bytes"), "bag"))
 
 
 def trained_copies(ensembles: Ensembles) -> dict[int, int]:
@@ -133,15 +146,19 @@ def _grow_at_edges(bags: PackedBags, members_of: MembersOf, bins: int) -> DataFr
         return splits_at_edges(rows.tree.pending, rows.pending_histogram(bins), node_size)
 
     def measure(state: State, block: Block) -> np.ndarray:
-        return NodeRows(block, GrowingTree.from_state(state)).histogram(state["pending"], block.columns, bins)
+        tree = GrowingTree.from_state(state)
+        return NodeRows(block, tree).histogram(tree.smaller_siblings(), block.columns, bins)
 
-    def update(state: State, histogram: np.ndarray) -> State:
+    def update(state: State, counted: np.ndarray) -> State:
         tree, limits = GrowingTree.from_state(state), _limits(members_of, state["bag"])
+        earlier = np.frombuffer(state["histogram"]).reshape(2, len(state["parents"]), *counted.shape[2:])
+        histogram = with_larger_siblings(tree, counted, state["parents"], earlier)
         tree.extend(splits_at_edges(tree.pending, histogram, limits[0].node_size), limits)
-        return tree.to_state()
+        return {**tree.to_state(), "parents": state["pending"], "histogram": histogram.tobytes()}
 
-    level_by_level = Iteration(TREE_STATE_SCHEMA, SEEDLING, measure, update)
-    return _grow(bags, members_of, search_block, lambda sharded: sharded.converge(level_by_level))
+    first = {**SEEDLING, "parents": [], "histogram": b""}
+    next_level = Step(f"{TREE_STATE_SCHEMA}, parents array<bigint>, histogram binary", measure, update, ("histogram",))
+    return _grow(bags, members_of, search_block, lambda sharded: sharded.converge(first, next_level))
 
 
 def _limits(members_of: MembersOf, bag: int) -> list[TreeLimits]:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.arrow import Columns, as_bytes
-from spinney.functions.node_rows import Block
+from spinney.functions.chunks import Block
 from spinney.functions.numbers import sums_of
-from spinney.operators.packing import Iteration, PackedBags, State, Volume, deal_by_column
+from spinney.operators.packing import PackedBags, State, Step, Volume, deal_by_column
 from spinney.operators.scoring import Ensembles, Predictor
 from spinney.operators.stored_trees import members
 
@@ -116,7 +116,7 @@ def select_greedily(ensembles: Ensembles, rows: DataFrame, max_steps: int) -> Da
         "*", "ensemble_id AS bag", f"{n_rows}L AS bag_rows", "1 AS copies"
     )
     packed = PackedBags.pack(votes, deal_by_column, Volume(np.uint8, most_members, n_rows * n_ensembles, n_rows))
-    steps = packed.iterate(Iteration(_COMMITTEE_SCHEMA, first, _correct_with_each, update), finished, _STEP_SCHEMA)
+    steps = packed.iterate(first, Step(_COMMITTEE_SCHEMA, _correct_with_each, update), finished, _STEP_SCHEMA)
     return steps.join(trees, ["ensemble_id", "position"]).select("ensemble_id", "step", "model_no", "n_correct")
 
 

@@ -22,7 +22,10 @@ BROADCAST_BYTES = "spark.spinney.broadcastBytes"
 # The most tasks into which the library cuts one stage.
 MAX_TASKS = "spark.spinney.maxTasks"
 
-_DEFAULTS = {BLOCK_BYTES: 64 << 20, BROADCAST_BYTES: 64 << 20, MAX_TASKS: 200_000}
+_DEFAULTS = {BLOCK_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20, MAX_TASKS: 200_000}
+
+# Long values reach Python about twice as fast in small batches as in those of the default size.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,6 +36,7 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        **SMALL_BATCHES,
         **(conf or {}),
     }
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

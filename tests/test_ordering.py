@@ -21,6 +21,11 @@ def test_binary_search_counts_the_cuts_below(spark, n_cuts):
     assert all(row.below == min((row.id + 1) // 2, n_cuts) for row in counted.collect())
 
 
+def test_a_filter_after_a_long_search_is_planned_without_multiplying_it(spark):
+    counted = with_count_below(spark.range(100_000), "below", "id", range(0, 130_000, 2), "bigint")
+    assert [row.id for row in counted.where("below = 40000").collect()] == [79_999, 80_000]
+
+
 def test_positions_are_gapless_and_can_be_looked_up(skewed, many_ranges):
     numbering, ordered = Numbering.of(skewed, ["name", "place"]), sorted(skewed.select("name", "place").collect())
     assert [row.position for row in sorted(numbering.apply(skewed, "position").collect())] == list(range(3000))
