@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,7 +25,6 @@ class NodeRows:
         self.block = block
         self.tree = tree
         self._rows = {ROOT: np.arange(len(block.labels))}
-        self._parents, self._parent_histogram = [], np.empty(0)
 
     def __getitem__(self, node_no: int) -> np.ndarray:
         if node_no not in self._rows:
@@ -36,28 +36,6 @@ class NodeRows:
             del self._rows[split.node_no]
         return self._rows[node_no]
 
-    def histogram(self, nodes: Sequence[int], numbers: np.ndarray, bins: int) -> np.ndarray:
-        """The histogram of ``nodes``, from the block's bin ``numbers`` by feature and row."""
-        width = len(numbers) * bins
-        first_cells = np.arange(0, width, bins, dtype=np.int32)[:, None]
-        counts = np.zeros((2, len(nodes), width))
-        for at, node_no in enumerate(nodes):
-            for start in range(0, len(self[node_no]), _ROWS_PER_COUNT):
-                rows = self[node_no][start : start + _ROWS_PER_COUNT]
-                cells = numbers.take(rows, axis=1) + first_cells
-                cells += self.block.labels.take(rows) * np.int32(width)
-                copies = self.block.copies.take(rows)[None].repeat(len(numbers), axis=0)
-                counts[:, at] += np.bincount(cells.ravel(), copies.ravel(), 2 * width).reshape(2, width)
-        counts[0] += counts[1]
-        return counts.reshape(2, len(nodes), -1, bins).cumsum(axis=3)
-
-    def pending_histogram(self, bins: int) -> np.ndarray:
-        """The histogram of the pending nodes, for a binned block that sees every level in turn."""
-        counted = self.histogram(self.tree.smaller_siblings(), self.block.columns, bins)
-        histogram = with_larger_siblings(self.tree, counted, self._parents, self._parent_histogram)
-        self._parents, self._parent_histogram = self.tree.pending, histogram
-        return histogram
-
     def splits_at_values(self, node_size: int) -> Iterator[Split]:
         """Each pending node's best split of every feature over all thresholds, for a block that is a whole bag."""
         for node_no in self.tree.pending:
@@ -99,6 +77,41 @@ class NodeRows:
             }
 
 
+class BinnedRows(NodeRows):
+    """`NodeRows` that can be counted in histograms, given their bin ``numbers`` by feature and row."""
+
+    def __init__(self, block: Block, tree: GrowingTree, numbers: np.ndarray, bins: int) -> None:
+        super().__init__(block, tree)
+        self._shape = (2, len(numbers), bins)
+        n_cells = math.prod(self._shape)
+        first_cells = np.arange(0, n_cells, bins, dtype=np.min_scalar_type(n_cells)).reshape(2, -1)
+        self._cells = first_cells.take(block.labels, axis=0)
+        self._cells += numbers.T
+        # Counting a few rows twice is faster than weighting all of them.
+        self._weighted = block.copies.sum() > 2 * len(block.copies)
+        if not self._weighted:
+            self._rows[ROOT] = self._rows[ROOT].repeat(block.copies.astype(np.intp))
+        self._parents, self._parent_histogram = [], np.empty(0)
+
+    def histogram(self, nodes: Sequence[int]) -> np.ndarray:
+        counts = np.zeros((2, len(nodes), *self._shape[1:]))
+        for at, node_no in enumerate(nodes):
+            for start in range(0, len(self[node_no]), _ROWS_PER_COUNT):
+                rows = self[node_no][start : start + _ROWS_PER_COUNT]
+                cells = self._cells.take(rows, axis=0).ravel()
+                copies = self.block.copies.take(rows).repeat(self._shape[1]) if self._weighted else None
+                counts[:, at] += np.bincount(cells, copies, math.prod(self._shape)).reshape(self._shape)
+        counts[0] += counts[1]
+        return np.cumsum(counts, axis=3, out=counts)
+
+    def splits_at_edges(self, node_size: int) -> Iterator[Split]:
+        """The best split at a bin edge of each pending node, for a whole bag that sees every level in turn."""
+        counted = self.histogram(self.tree.smaller_siblings())
+        histogram = with_larger_siblings(self.tree, counted, self._parents, self._parent_histogram)
+        self._parents, self._parent_histogram = self.tree.pending, histogram
+        return splits_at_edges(self.tree.pending, histogram, node_size)
+
+
 def with_larger_siblings(
     tree: GrowingTree, counted: np.ndarray, parents: Sequence[int], parent_histogram: np.ndarray
 ) -> np.ndarray:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinney.functions.lookups import array_literal
 from spinney.runtime import BROADCAST_BYTES, setting
 
-_SALTS = 64
+_BUCKETS = 1 << 14
+# A stream cannot be counted ahead, so all its keys get this many salts.
+_STREAM_SALTS = 16
 
 
 def measured_bytes(frame: DataFrame) -> int:
@@ -18,11 +23,20 @@ def measured_bytes(frame: DataFrame) -> int:
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has one row per ``key``; ``how`` is inner or left.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the facts of each key are dealt
-    over several tasks by the column ``salt_by``, and each of these gets a copy of the lookup row.
+    The lookup is measured, and broadcast if it is small. Otherwise the facts of a frequent key are
+    dealt over several tasks by the column ``salt_by``, and each of these gets a copy of the lookup row.
     """
     if measured_bytes(lookup) <= setting(facts.sparkSession, BROADCAST_BYTES):
         return facts.join(F.broadcast(lookup), key, how)
-    salted = facts.selectExpr("*", f"pmod(hash({salt_by}), {_SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_by_load(facts, key)
+    salted = facts.withColumn("_salt", F.pmod(F.expr(f"hash({salt_by})"), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _salts_by_load(facts: DataFrame, key: str) -> Column:
+    """For each key, as many salts as its hash bucket holds average loads; this about doubles a lookup at most."""
+    bucket = F.expr(f"pmod(hash({key}), {_BUCKETS})")
+    loads = dict(facts.groupBy(bucket).count().collect())
+    average = max(1, sum(loads.values()) / _BUCKETS)
+    return F.get(array_literal([math.ceil(loads.get(at, 1) / average) for at in range(_BUCKETS)], "int"), bucket)

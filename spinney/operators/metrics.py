@@ -73,6 +73,17 @@ def evaluate_counts(counts: DataFrame, keys: Sequence[str], row_key: str | None
     totals = [*sums, "tp", "fp"]
     schema = [*declaration(counts, [*keys, "score"]), *(f"{name} bigint" for name in totals), "lead decimal(38, 0)"]
     parts = map_batches(ranged.sortWithinPartitions(*keys, "score"), summarize, ", ".join(schema))
+    return _metrics_of_parts(parts, keys, totals)
+
+
+def evaluate_few_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`evaluate_counts` without its sort, for groups with a bounded number of scores, such as vote shares or bins."""
+    predicted = "IF(score >= 0.5D, positives, 0) AS tp", "IF(score >= 0.5D, negatives, 0) AS fp"
+    return _metrics_of_parts(counts.selectExpr("*", *predicted, "0 AS lead"), keys, [*_CLASSES, "tp", "fp"])
+
+
+def _metrics_of_parts(parts: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """Pair counts outgrow a bigint at a few billion rows; decimals keep them exact."""
     return _combine_parts(parts, keys, totals, "DECIMAL(18, 0)").selectExpr(
         "*",
         "positives + negatives AS n_rows",

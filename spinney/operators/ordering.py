@@ -73,12 +73,6 @@ class Numbering:
         self._starts = [0, *accumulate(sizes.get(number, 0) for number in range(ranges.count))]
         self.n_rows = self._starts[-1]
 
-    @classmethod
-    def of(cls, frame: DataFrame, columns: Sequence[str]) -> Numbering:
-        """Number the rows of ``frame`` in the order of ``columns``."""
-        ranges = Ranges(frame, columns)
-        return cls(ranges, dict(ranges.assign(frame.select(*columns)).groupBy(RANGE).count().collect()))
-
     def apply(self, frame: DataFrame, name: str, *spans: range) -> DataFrame:
         """Add the position as column ``name`` to any projection of the numbered rows.
 

@@ -73,37 +73,38 @@ class Ensembles:
         """Per ensemble and row, the columns in ``keep`` and ``probs``, by ascending ``model_no``."""
 
         def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
-            return {"probs": as_arrays(predictor.probabilities(columns).T)}
+            return {"first_model": predictor.members[0], "probs": as_arrays(predictor.probabilities(columns).T)}
 
-        return self.scan(self.spread(rows), visit, "probs array<double>", keep)
+        if self._n_shares == 1:
+            return self.scan(self.spread(rows), visit, "probs array<double>", keep)
+        row = list(dict.fromkeys(["row_id", *keep]))
+        return (
+            self.scan(rows, visit, "first_model int, probs array<double>", row, divisible=True)
+            .groupBy("ensemble_id", *row)
+            .agg(F.expr("flatten(sort_array(collect_list(struct(first_model, probs))).probs) AS probs"))
+            .select("ensemble_id", *keep, "probs")
+        )
 
     def scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per ensemble and row, the columns in ``keep`` and both aggregations from one pass.
 
         A member votes 1 from probability 0.5. A tied vote has ``vote_score`` 0.5 but ``vote_label``
-        0, whereas a ``mean_score`` of 0.5 has ``mean_label`` 1.
+        0, whereas a ``mean_score`` of 0.5 has ``mean_label`` 1. Probabilities are always added member
+        by member, because rounding in another order could move a mean across 0.5.
         """
 
         def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
             probs = predictor.probabilities(columns)
-            # The built-in sum adds member by member, so a score never depends on the batch size.
-            sums = {"n_models": len(probs), "votes": (probs >= 0.5).sum(axis=0, dtype=np.int32), "total": sum(probs)}
-            return {**sums, "first_model": predictor.members[0]}
+            return {"n_models": len(probs), "votes": (probs >= 0.5).sum(axis=0, dtype=np.int32), "total": sum(probs)}
 
-        schema = "n_models int, votes int, total double"
         if self._n_shares == 1:
-            sums = self.scan(self.spread(rows), visit, schema, keep)
+            sums = self.scan(self.spread(rows), visit, "n_models int, votes int, total double", keep)
         else:
-            row = list(dict.fromkeys(["row_id", *keep]))
-            in_order = "sort_array(collect_list(struct(first_model, total)))"
-            sums = (
-                self.scan(rows, visit, f"{schema}, first_model int", row, divisible=True)
-                .groupBy("ensemble_id", *row)
-                .agg(
-                    F.expr("int(sum(n_models)) AS n_models"),
-                    F.expr("int(sum(votes)) AS votes"),
-                    F.expr(f"aggregate({in_order}, 0D, (so_far, piece) -> so_far + piece.total) AS total"),
-                )
+            sums = self.probabilities(rows, keep).selectExpr(
+                "*",
+                "size(probs) AS n_models",
+                "size(filter(probs, prob -> prob >= 0.5D)) AS votes",
+                "aggregate(probs, 0D, (so_far, prob) -> so_far + prob) AS total",
             )
         return sums.selectExpr(
             "ensemble_id",

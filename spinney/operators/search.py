@@ -15,7 +15,7 @@ from spinney.functions.arrow import Columns, as_arrays
 from spinney.functions.lookups import array_literal
 from spinney.operators.bagging import deal
 from spinney.operators.learners import Learner, Training
-from spinney.operators.metrics import evaluate
+from spinney.operators.metrics import evaluate_counts, evaluate_few_scores, score_counts
 from spinney.operators.scoring import Ensembles, Predictor
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_trees
@@ -83,7 +83,8 @@ class SearchPlan:
             .select("*", F.inline(F.get(designs, F.expr("int(ensemble_id)"))))
             .selectExpr("position", "label", "IF(by_vote, vote_score, mean_score) AS score")
         )
-        return qualities(scored, len(self.designs), test)
+        only_votes = all(design.aggregation == MAJORITY_VOTE for design in self.designs)
+        return qualities(scored, len(self.designs), test, only_votes)
 
     def run(self, train: TrainingSet, test: DataFrame, learner: Learner = fit_trees) -> list[Quality]:
         return self.evaluate(self.fit(train, learner), test)
@@ -99,12 +100,11 @@ def train_ensemble(train: TrainingSet, design: Design, learner: Learner = fit_tr
     return SearchPlan([design]).fit(train, learner)
 
 
-def qualities(scored: DataFrame, count: int, test: DataFrame) -> list[Quality]:
+def qualities(scored: DataFrame, count: int, test: DataFrame, only_votes: bool = False) -> list[Quality]:
     """Evaluate the scores of ``count`` models, numbered by ``position``, on the rows of ``test``."""
-    found = {
-        row.position: Quality(row.n_rows, row.accuracy, row.auc)
-        for row in evaluate(scored, ["position"]).select("position", "n_rows", "accuracy", "auc").collect()
-    }
+    evaluate = evaluate_few_scores if only_votes else evaluate_counts
+    metrics = evaluate(score_counts(scored, ["position"]), ["position"]).select("position", "n_rows", "accuracy", "auc")
+    found = {position: Quality(*values) for position, *values in metrics.collect()}
     unscored = Quality(test.count()) if len(found) < count else None
     return [found.get(position, unscored) for position in range(count)]
 
@@ -119,7 +119,7 @@ def evaluate_prefixes(ensemble: Ensembles, sizes: Sequence[int], test: DataFrame
 
     scored = ensemble.scan(ensemble.spread(test), visit, "shares array<double>", keep=["label"])
     scored = scored.selectExpr("label", "posexplode(shares) AS (position, score)").where("NOT isnan(score)")
-    return qualities(scored, len(sizes), test)
+    return qualities(scored, len(sizes), test, only_votes=True)
 
 
 def out_of_bag(ensemble: Ensembles, bagging: Bagging, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from spinney.functions.chunks import BAG_SCHEMA, Block
 from spinney.functions.draws import uniform
 from spinney.functions.growth import DEEPEST, NODE_SCHEMA, ROOT, SEEDLING, TREE_STATE_SCHEMA, GrowingTree, Split
 from spinney.functions.lookups import array_literal
-from spinney.functions.node_rows import NodeRows, splits_at_edges, with_larger_siblings
+from spinney.functions.node_rows import BinnedRows, NodeRows, splits_at_edges, with_larger_siblings
 from spinney.operators.binning import DEFAULT_BINS, bin_numbers, binned, quantile_edges
 from spinney.operators.learners import Member, MembersOf, Training, members_by_bag, pack_bags
 from spinney.operators.packing import (
@@ -42,6 +42,9 @@ _SEPARATE_SAMPLE_ROWS = 1024
 _EDGES_SCHEMA = "bag bigint, edges array<array<double>>, edge_bytes binary"
 _TREE_SCHEMA = f"ensemble_id bigint, model_no int, {NODE_SCHEMA}"
 
+# Finds splits of a tree's pending nodes that leave at least the given number of rows on each side.
+Search = Callable[[int], Iterable[Split]]
+
 
 def fit_trees(data: TrainingSet, trainings: Sequence[Training], edges: np.ndarray | None = None) -> Ensembles:
     """The default learner: best-first trees that split at ``edges``, by default those of ``data``."""
@@ -61,6 +64,9 @@ def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembl
     def node_size_of(bag: int) -> int:
         return _limits(members_of, bag)[0].node_size
 
+    def search_in(block: Block, tree: GrowingTree) -> Search:
+        return NodeRows(block, tree).splits_at_values
+
     def extend(state: State) -> Iterator[Columns]:
         tree = GrowingTree.from_state(state)
         tree.extend((Split(**split) for split in state["found"] or []), _limits(members_of, state["bag"]))
@@ -74,7 +80,7 @@ def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembl
     def in_passes(bags: PackedBags) -> DataFrame:
         return repeat_until_done(bags.start(SEEDLING, TREE_STATE_SCHEMA), lambda trees: next_level(bags, trees))
 
-    nodes = _grow(pack_bags(data, trainings, data.rows), members_of, NodeRows.splits_at_values, in_passes)
+    nodes = _grow(pack_bags(data, trainings, data.rows), members_of, search_in, in_passes)
     return _as_ensembles(nodes, trainings)
 
 
@@ -115,10 +121,10 @@ def trained_copies(ensembles: Ensembles) -> dict[int, int]:
 def _grow(
     bags: PackedBags,
     members_of: MembersOf,
-    search_block: Callable[[NodeRows, int], Iterable[Split]],
+    search_in: Callable[[Block, GrowingTree], Search],
     grow_sharded: Callable[[PackedBags], DataFrame],
 ) -> DataFrame:
-    """Grow level by level: with ``search_block`` in one task, or to the final states of ``grow_sharded``."""
+    """Grow level by level: with the search that ``search_in`` sets up in one task, or by ``grow_sharded``."""
 
     def finished(bag: int, tree: GrowingTree) -> Iterator[Columns]:
         for ensemble_id, model_no, limits in members_of(bag):
@@ -127,9 +133,9 @@ def _grow(
     def in_one_task(state: State, block: Block) -> Iterator[Columns]:
         limits = _limits(members_of, state["bag"])
         tree = GrowingTree(state["n_rows"], state["n_positive"])
-        rows = NodeRows(block, tree)
+        search = search_in(block, tree)
         while tree.pending:
-            tree.extend(search_block(rows, limits[0].node_size), limits)
+            tree.extend(search(limits[0].node_size), limits)
         return finished(state["bag"], tree)
 
     def in_passes(sharded: PackedBags) -> DataFrame:
@@ -142,12 +148,12 @@ def _grow(
 def _grow_at_edges(bags: PackedBags, members_of: MembersOf, bins: int) -> DataFrame:
     """Grow trees on binned bags. Thresholds are the numbers of edges."""
 
-    def search_block(rows: NodeRows, node_size: int) -> Iterator[Split]:
-        return splits_at_edges(rows.tree.pending, rows.pending_histogram(bins), node_size)
+    def search_in(block: Block, tree: GrowingTree) -> Search:
+        return BinnedRows(block, tree, block.columns, bins).splits_at_edges
 
     def measure(state: State, block: Block) -> np.ndarray:
         tree = GrowingTree.from_state(state)
-        return NodeRows(block, tree).histogram(tree.smaller_siblings(), block.columns, bins)
+        return BinnedRows(block, tree, block.columns, bins).histogram(tree.smaller_siblings())
 
     def update(state: State, counted: np.ndarray) -> State:
         tree, limits = GrowingTree.from_state(state), _limits(members_of, state["bag"])
@@ -158,7 +164,7 @@ def _grow_at_edges(bags: PackedBags, members_of: MembersOf, bins: int) -> DataFr
 
     first = {**SEEDLING, "parents": [], "histogram": b""}
     next_level = Step(f"{TREE_STATE_SCHEMA}, parents array<bigint>, histogram binary", measure, update, ("histogram",))
-    return _grow(bags, members_of, search_block, lambda sharded: sharded.converge(first, next_level))
+    return _grow(bags, members_of, search_in, lambda sharded: sharded.converge(first, next_level))
 
 
 def _limits(members_of: MembersOf, bag: int) -> list[TreeLimits]:

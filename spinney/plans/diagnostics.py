@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.operators.metrics import evaluate_counts
+from spinney.operators.metrics import evaluate_few_scores
 from spinney.operators.stored_trees import NODE, TREE, of_rooted_trees, split_gains, stop_counts, with_visits
 from spinney.operators.votes import pair_counts, prefix_vote_counts, select_greedily
 from spinney.sources.labelled import read_test_rows
@@ -46,13 +46,14 @@ def member_tree_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy(*TREE, F.expr("prob AS score"))
         .agg(F.expr("sum(n_positive) AS positives"), F.expr("sum(n_rows - n_positive) AS negatives"))
     )
-    return evaluate_counts(counts, TREE).selectExpr(*TREE, *_QUALITY)
+    return evaluate_few_scores(counts, TREE).selectExpr(*TREE, *_QUALITY)
 
 
 def stored_prefix_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the quality of each stored ensemble's vote grows with every added tree."""
     counts = prefix_vote_counts(load_ensembles(spark, sf_dir), read_test_rows(spark, sf_dir))
-    return evaluate_counts(counts, ["ensemble_id", "num_models"]).selectExpr("ensemble_id", "num_models", *_QUALITY)
+    prefix = ["ensemble_id", "num_models"]
+    return evaluate_few_scores(counts, prefix).selectExpr(*prefix, *_QUALITY)
 
 
 def vote_tie_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,19 +27,24 @@ _DEFAULTS = {BLOCK_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20, MAX_TASKS: 200_0
 # Long values reach Python about twice as fast in small batches as in those of the default size.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Capturing the call site of every column expression slows planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Searches repeat the same stages many times; these settings let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    **SMALL_BATCHES,
+}
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session in UTC, without the web UI or the call-site capture that slows planning."""
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        **SMALL_BATCHES,
-        **(conf or {}),
-    }
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    """Return a session that is tuned for the library's jobs; they also run in any other."""
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(conf or {})}).getOrCreate()
 
 
 def setting(spark: SparkSession, key: str) -> int:

@@ -28,13 +28,18 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = schema
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later upserts do not change the result."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later upserts do not change the result.
+
+        ``matching``, a table of some key columns, narrows it down before the versions are merged.
+        """
         newest = self._next_version() - 1
         if newest < 0:
             return small_frame(self.spark, [], self.schema)
         folders = [self._folder(version) for version in range(newest - newest % FULL_VERSION_EVERY, newest + 1)]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY table_version DESC) AS age"
             rows = rows.selectExpr("*", age).where("age = 1").drop("age")

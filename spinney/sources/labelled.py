@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.operators.ordering import Numbering
+from spinney.operators.joins import join_lookup
+from spinney.operators.ordering import running_totals
 from spinney.runtime import checkpoint
 from spinney.sources.tables import N_FEATURES, feature_names, table_path
 
@@ -41,11 +42,16 @@ def read_rows(spark: SparkSession, path: str, n_features: int = N_FEATURES) -> D
     missing = [name for name in ["label", *feature_names(n_features)] if name not in present]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    if "row_id" in present:
-        return rows
+    return rows if "row_id" in present else _numbered_by_place(rows)
+
+
+def _numbered_by_place(rows: DataFrame) -> DataFrame:
+    """Positions within a file are known, so each file only needs an offset and no row is shuffled."""
     placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
-    numbered = Numbering.of(placed, ["_file", "_position"]).apply(placed, "row_id")
-    return checkpoint(numbered.drop("_file", "_position"))
+    sizes = checkpoint(placed.groupBy("_file").agg(F.expr("count(*) AS n")).selectExpr("*", "0 AS whole"))
+    offsets = running_totals(sizes, ["whole"], ["_file"], ["n"]).selectExpr("_file", "running_n - n AS _offset")
+    joined = join_lookup(placed, checkpoint(offsets), "_file", salt_by="_position")
+    return joined.selectExpr("_offset + _position AS row_id", "* EXCEPT (_file, _position, _offset)")
 
 
 def labelled(rows: DataFrame, *extra: str, n_features: int = N_FEATURES) -> DataFrame:

@@ -41,7 +41,8 @@ def start_results_table(
 ) -> StreamingQuery:
     """Upsert the latest result of each study, label and configuration that a batch has touched.
 
-    The latest is that of the run launched last, whenever its line arrives. Only listed runs count.
+    The latest is that of the run launched last, whenever its line arrives. Only the runs that
+    ``job_runs`` lists when the job starts count.
     """
     table = results_table(log_lines.sparkSession, folder)
     results = sweep_results(log_lines, label=text("label"), accuracy=number("accuracy")).where("label IS NOT NULL")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinney.operators.metrics import evaluate_counts
+from spinney.operators.metrics import evaluate_few_scores
 from spinney.plans.evaluations import IS_VALID, delivered_once
-from spinney.runtime import checkpoint, scratch_path
+from spinney.runtime import scratch_path
 from spinney.sources.keyed_table import KeyedTable
 from spinney.streaming.replay import replay_table, start
 
@@ -58,8 +58,7 @@ def start_running_metrics(predictions: DataFrame, folder: str, interval: str | N
 
     def publish(changed: DataFrame, _: int) -> None:
         touched = bins.upsert(changed).select("eval_id").distinct()
-        counts = checkpoint(bins.read().join(touched, "eval_id", "left_semi"))
-        evaluated = evaluate_counts(counts, ["eval_id"])
+        evaluated = evaluate_few_scores(bins.read(matching=touched), ["eval_id"])
         metrics.upsert(evaluated.selectExpr("eval_id", "n_rows", "accuracy", "auc AS binned_auc"))
 
     counts = (

@@ -4,7 +4,7 @@ import pytest
 
 from spinney.functions.lookups import with_count_below
 from spinney.operators.joins import join_lookup
-from spinney.operators.ordering import RANGE, Numbering, running_totals
+from spinney.operators.ordering import RANGE, Numbering, Ranges, running_totals
 from tests.compare import assert_same_frames
 
 
@@ -27,7 +27,8 @@ def test_a_filter_after_a_long_search_is_planned_without_multiplying_it(spark):
 
 
 def test_positions_are_gapless_and_can_be_looked_up(skewed, many_ranges):
-    numbering, ordered = Numbering.of(skewed, ["name", "place"]), sorted(skewed.select("name", "place").collect())
+    ranges, ordered = Ranges(skewed, ["name", "place"]), sorted(skewed.select("name", "place").collect())
+    numbering = Numbering(ranges, dict(ranges.assign(skewed).groupBy(RANGE).count().collect()))
     assert [row.position for row in sorted(numbering.apply(skewed, "position").collect())] == list(range(3000))
     found = numbering.values_at(skewed, [0, 1234, 2999, 3000])
     assert {position: row[:2] for position, row in found.items()} == {at: ordered[at] for at in (0, 1234, 2999)}
