@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 # Output of task code: columns by name. A plain number stands for a constant column.
 Columns = Mapping[str, object]
 
+_READ_AHEAD_BYTES = 128 << 20
 _ROWS_PER_COPY = 1024
 
 
@@ -57,14 +59,26 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], ddl:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(ddl)), spark_schema(ddl))
 
 
-def merged(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive batches into larger ones of about ``n_bytes``."""
+def _grouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     for first in batches:
         held, size = [first], first.nbytes
         while size < n_bytes and (batch := next(batches, None)) is not None:
             held.append(batch)
             size += batch.nbytes
-        yield pa.concat_batches(held)
+        yield held
+
+
+def merged(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches into larger ones of about ``n_bytes``."""
+    return map(pa.concat_batches, _grouped(batches, n_bytes))
+
+
+def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, fetched many at a time, for task code whose output is as large as its input.
+
+    The worker's socket is then seldom full in both directions, a state in which it can stall.
+    """
+    return chain.from_iterable(_grouped(batches, _READ_AHEAD_BYTES))
 
 
 def run_starts(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spinney.functions.arrow import Columns, as_bytes, as_matrix, joined_bytes, run_starts, transposed
+from spinney.functions.arrow import Columns, as_bytes, as_matrix, joined_bytes, read_ahead, run_starts, transposed
 
 BAG_SCHEMA = "bag bigint, n_rows bigint, n_positive bigint"
 CHUNK_SCHEMA = f"{BAG_SCHEMA}, shards int, features binary, labels binary, copies binary"
@@ -92,9 +92,9 @@ def as_one(part: pa.RecordBatch) -> Columns:
     }
 
 
-def enlarged(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Join small chunks of the same shard."""
-    return map(as_one, parts(batches))
+    return map(as_one, parts(read_ahead(batches)))
 
 
 def _concatenated(batches: Sequence[pa.RecordBatch], name: str) -> bytes:

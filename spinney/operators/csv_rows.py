@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spinney.functions.arrow import Columns, as_arrays, map_batches
+from spinney.functions.arrow import Columns, as_arrays, map_batches, read_ahead
 from spinney.functions.numbers import DECIMAL
 from spinney.sources.tables import N_FEATURES, feature_names
 
@@ -24,7 +24,7 @@ def parse_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     expected = n_features + 1
     return map_batches(
         lines.select("file_name", "line_no", "line"),
-        lambda batches: (_parse(batch, expected) for batch in batches),
+        lambda batches: (_parse(batch, expected) for batch in read_ahead(batches)),
         _PARSED_SCHEMA,
     ).selectExpr(
         "*",

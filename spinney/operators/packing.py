@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spinney.functions import chunks
-from spinney.functions.arrow import Columns, arrow_schema, map_batches, merged, one_row, to_batch
+from spinney.functions.arrow import Columns, arrow_schema, map_batches, merged, one_row, read_ahead, to_batch
 from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, Block, Membership
 from spinney.functions.numbers import sums_of
 from spinney.operators.joins import join_lookup
@@ -95,7 +95,7 @@ class PackedBags:
         block_rows = max(1, setting(rows.sparkSession, BLOCK_BYTES) // row_bytes)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in merged(batches, _DEALT_BYTES):
+            for batch in merged(read_ahead(batches), _DEALT_BYTES):
                 for held, bag_rows in dealer(batch):
                     yield chunks.pack(batch, held, shards=np.maximum(1, np.ceil(bag_rows / block_rows)))
 
@@ -219,7 +219,7 @@ def _encoded(packed: DataFrame, encoding: Encoding) -> DataFrame:
     encode = encoding.encode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in chunks.parts(batches):
+        for part in chunks.parts(read_ahead(batches)):
             columns = encode(part["state"][0].as_py(), chunks.unpack([part], float))
             yield {**chunks.as_one(part), "features": [columns.T.tobytes()]}
 

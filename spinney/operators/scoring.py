@@ -18,7 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.arrow import Columns, arrow_schema, as_arrays, as_columns, declaration, map_batches, to_batch
+from spinney.functions.arrow import (
+    Columns,
+    arrow_schema,
+    as_arrays,
+    as_columns,
+    declaration,
+    map_batches,
+    read_ahead,
+    to_batch,
+)
 from spinney.functions.forest import Forest
 from spinney.runtime import BROADCAST_BYTES, checkpoint, setting, task_count
 from spinney.sources.tables import spread
@@ -134,7 +143,7 @@ class Ensembles:
         if self._n_shares > 1:
             return self._scan_in_blocks(rows, apply, schema, divisible)
         shipped = self._broadcast
-        return map_batches(rows, lambda batches: apply(shipped.value, batches), schema)
+        return map_batches(rows, lambda batches: apply(shipped.value, read_ahead(batches)), schema)
 
     @cached_property
     def _n_shares(self) -> int:

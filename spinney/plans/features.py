@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.designs import STUMP, Bagging
-from spinney.functions.arrow import Columns, map_batches, merged, small_frame
+from spinney.functions.arrow import Columns, map_batches, merged, read_ahead, small_frame
 from spinney.functions.lookups import array_literal
 from spinney.functions.numbers import gini_gain, is_finite
 from spinney.operators.bagging import assign_bags
@@ -39,7 +39,7 @@ def value_ranges(table: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in merged(batches, _COUNTED_BYTES):
+        for batch in merged(read_ahead(batches), _COUNTED_BYTES):
             values = batch["features"].flatten()
             for position in range(n_features):
                 counted = pc.value_counts(values[position::n_features])
