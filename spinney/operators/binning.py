@@ -26,8 +26,16 @@ def quantile_ranks(n_rows: int, bins: int) -> np.ndarray:
 
 
 def quantile_edges(sample: np.ndarray, bins: int) -> np.ndarray:
-    """The edges that part the rows of a feature matrix into equally full bins."""
-    return np.sort(sample.T)[:, quantile_ranks(len(sample), bins) - 1] + 0.0
+    """The edges that part the rows of a feature matrix into about equally full bins.
+
+    A value that would fill several bins gets one to itself: its spare edges move to the value below it.
+    """
+    ordered = np.sort(sample.T) + 0.0
+    edges = ordered[:, quantile_ranks(len(sample), bins) - 1]
+    for values, cuts in zip(ordered, edges, strict=True):
+        spare = np.flatnonzero(cuts[:-1] == cuts[1:])
+        cuts[spare] = values[np.maximum(np.searchsorted(values, cuts[spare]) - 1, 0)]
+    return edges
 
 
 def bin_numbers(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ _PARSED_SCHEMA = "file_name string, line_no bigint, n_fields int, bad_field int,
 
 
 def parse_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """Judge every line; `valid_rows` and `rejected_lines` part the result.
+    """Check every line; `valid_rows` and `rejected_lines` part the result.
 
     Every comma separates two fields, and spaces around a field are ignored. Spark's own CSV reader
     would accept NaN, quotes and hexadecimal numbers, and could not say what is wrong with a line.

@@ -71,5 +71,5 @@ def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame,
                 yield held._replace(bags=held.bags + (first_bag - bagging.first_model)), size
 
     total_rows = sum(bagging.num_models * size for bagging, _, size in bag_sets)
-    volume = Volume(dtype, data.n_features, total_rows, max(sizes))
+    volume = Volume(dtype, data.n_features, sum(bagging.num_models for bagging in baggings), total_rows, max(sizes))
     return PackedBags.pack(data.for_bagging(rows, baggings), dealer, volume)

@@ -32,8 +32,9 @@ FAN_IN = 64
 
 # What a task needs per row besides its features: label, copies and row positions.
 _WORKING_BYTES = 36
-# Input that is dealt at a time. More would give larger chunks, which are slower to copy.
-_DEALT_BYTES = 4 << 20
+# Input that is dealt at a time: so much per bag, that chunks are worth their overhead, within these limits.
+_DEALT_BYTES_PER_BAG = 16 << 10
+_DEALT_BYTES = (4 << 20, 64 << 20)
 # A prime that fits an int. Consecutive bags go to consecutive tasks, and scattered ones are spread too.
 _TASK_MODULUS = 1_000_000_007
 
@@ -47,10 +48,11 @@ Dealer = Callable[[pa.RecordBatch], Iterable[tuple[Membership, np.ndarray | floa
 
 
 class Volume(NamedTuple):
-    """What is to be packed: the type and number of the features, and the rows in all bags and in the largest."""
+    """What is to be packed: the type and number of the features, and the bags with their total and largest size."""
 
     dtype: type
     width: int
+    n_bags: int
     total_rows: float
     most_rows: float
 
@@ -93,9 +95,10 @@ class PackedBags:
         """Deal rows of ``label`` and ``features`` into bags, and bring each shard of a bag together."""
         row_bytes = volume.width * np.dtype(volume.dtype).itemsize + _WORKING_BYTES
         block_rows = max(1, setting(rows.sparkSession, BLOCK_BYTES) // row_bytes)
+        dealt_bytes = np.clip(volume.n_bags * _DEALT_BYTES_PER_BAG, *_DEALT_BYTES)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in merged(read_ahead(batches), _DEALT_BYTES):
+            for batch in merged(read_ahead(batches), dealt_bytes):
                 for held, bag_rows in dealer(batch):
                     yield chunks.pack(batch, held, shards=np.maximum(1, np.ceil(bag_rows / block_rows)))
 

@@ -39,6 +39,7 @@ from spinney.runtime import BROADCAST_BYTES, checkpoint, setting
 
 # Rows, on average, that place the edges of a single bag.
 _SEPARATE_SAMPLE_ROWS = 1024
+# Tasks read edges fastest as bytes, whereas the plan needs an array to look thresholds up.
 _EDGES_SCHEMA = "bag bigint, edges array<array<double>>, edge_bytes binary"
 _TREE_SCHEMA = f"ensemble_id bigint, model_no int, {NODE_SCHEMA}"
 
@@ -84,13 +85,10 @@ def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembl
     return _as_ensembles(nodes, trainings)
 
 
-def fit_separate_trees(
-    rows: DataFrame, limits: TreeLimits, n_features: int, total_rows: int, most_rows: int
-) -> DataFrame:
+def fit_separate_trees(rows: DataFrame, limits: TreeLimits, volume: Volume) -> DataFrame:
     """The nodes of one tree per ``bag`` that depends on no row of another bag.
 
-    Every bag gets bin edges of its own. ``rows`` carry their bag's size as ``bag_rows``, of which
-    ``most_rows`` is the largest.
+    Every bag gets bin edges of its own. ``rows`` carry their bag's size as ``bag_rows``.
     """
 
     def estimate(sample: pa.Table) -> pa.Table:
@@ -98,14 +96,14 @@ def fit_separate_trees(
         return pa.table({"bag": sample["bag"][:1], "edges": [list(edges)], "edge_bytes": [edges.tobytes()]})
 
     def encode(state: State, block: Block) -> np.ndarray:
-        return bin_numbers(block.columns, np.frombuffer(state["edge_bytes"]).reshape(n_features, -1))
+        return bin_numbers(block.columns, np.frombuffer(state["edge_bytes"]).reshape(volume.width, -1))
 
     sample = rows.where(uniform("row_id") * F.col("bag_rows") < _SEPARATE_SAMPLE_ROWS).select("bag", "features")
     edges = checkpoint(sample.groupBy("bag").applyInArrow(estimate, _EDGES_SCHEMA))
     bags = PackedBags.pack(
         rows.select("bag", "bag_rows", "label", "features"),
         deal_by_column,
-        Volume(np.uint8, n_features, total_rows, most_rows),
+        volume._replace(dtype=np.uint8),
         Encoding(edges.drop("edges"), encode),
     )
     nodes = _grow_at_edges(bags, lambda bag: [Member(bag, 0, limits)], DEFAULT_BINS)

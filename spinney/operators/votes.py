@@ -113,9 +113,10 @@ def select_greedily(ensembles: Ensembles, rows: DataFrame, max_steps: int) -> Da
         yield {"ensemble_id": state["bag"], "step": steps, "position": state["chosen"], "n_correct": state["n_correct"]}
 
     votes = ensembles.scan(ensembles.spread(rows), visit, "features binary", keep=["label"]).selectExpr(
-        "*", "ensemble_id AS bag", f"{n_rows}L AS bag_rows", "1 AS copies"
+        "*", "ensemble_id AS bag", f"{n_rows}L AS bag_rows"
     )
-    packed = PackedBags.pack(votes, deal_by_column, Volume(np.uint8, most_members, n_rows * n_ensembles, n_rows))
+    volume = Volume(np.uint8, most_members, n_ensembles, n_rows * n_ensembles, n_rows)
+    packed = PackedBags.pack(votes, deal_by_column, volume)
     steps = packed.iterate(first, Step(_COMMITTEE_SCHEMA, _correct_with_each, update), finished, _STEP_SCHEMA)
     return steps.join(trees, ["ensemble_id", "position"]).select("ensemble_id", "step", "model_no", "n_correct")
 

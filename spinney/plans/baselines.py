@@ -19,7 +19,7 @@ from spinney.sources.tables import split_paths
 
 
 def evaluate_baselines(baselines: Sequence[Baseline], test: DataFrame) -> list[dict]:
-    """One flat row per baseline, judged by the same metrics as the ensembles."""
+    """One flat row per baseline, measured by the same metrics as the ensembles."""
     each_score = F.posexplode(F.array(*(baseline.name for baseline in baselines))).alias("position", "score")
     results = qualities(baseline_scores(baselines, test).select("label", each_score), len(baselines), test)
     return [

@@ -8,7 +8,7 @@ WITH filled AS (
            coalesce(max_nodes, 100) AS max_nodes, coalesce(node_size, 5) AS node_size,
            coalesce(sampling, 'Disjoint') AS sampling, fraction, coalesce(aggregation, 'MajorityVote') AS aggregation
     FROM experiment_requests
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN num_models < 1 THEN 'bad_num_models'
         WHEN max_depth < 1 OR max_nodes < 1 OR node_size < 1 THEN 'bad_tree'
@@ -21,7 +21,7 @@ WITH filled AS (
 SELECT request_id, status, num_models, max_depth, max_nodes, node_size, sampling,
        CASE WHEN status = 'ok' AND sampling = 'SampledFraction' THEN coalesce(fraction, 1 / num_models) END AS fraction,
        aggregation
-FROM judged
+FROM checked
 """
 
 SHARED_TRAINING_PLAN = f"""

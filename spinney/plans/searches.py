@@ -26,8 +26,10 @@ from spinney.plans.experiments import read_split
 from spinney.runtime import cached, concurrently, scratch_path
 from spinney.sources.files import require_separate
 from spinney.sources.model_store import model_paths, save_ensemble
-from spinney.sources.tables import split_paths
+from spinney.sources.tables import split_paths, spread
 
+# Test rows that are worth a task when each passes through all trees of a sweep.
+_SWEPT_ROWS_PER_TASK = 1000
 _SWEEP_SCHEMA = (
     "num_models int, max_depth int, sampling string, aggregation string, max_nodes int, "
     "n_train bigint, n_test bigint, training_passes int, accuracy double, auc double"
@@ -35,15 +37,20 @@ _SWEEP_SCHEMA = (
 
 
 def timed_sweep(plan: SearchPlan, train: TrainingSet, test: DataFrame, label: str, emit: Emit) -> list[dict]:
-    """Announce a sweep, run it, and emit a RESULT line per design and a SCALING line with its time."""
-    sizes = {"trainRows": train.n_rows, "testRows": test.count()}
+    """Announce a sweep, run it, and emit a RESULT line per design and a SCALING line with its time.
+
+    Both inputs are loaded into the cache, which spills to disk, before the clock starts.
+    """
     run = {"label": label, "mode": plan.mode}
     work = {"sweepSize": len(plan.designs), "trainingPasses": plan.training_passes}
-    emit(format_record("[scaling]", **run, **sizes, **work))
-    started = time.perf_counter()
-    qualities = plan.run(train, test)
-    seconds = time.perf_counter() - started
-    common = {"n_train": train.n_rows, "training_passes": plan.training_passes, "seconds": seconds}
+    with cached(train.binned) as train_rows, cached(spread(test, _SWEPT_ROWS_PER_TASK)) as test_rows:
+        n_train, n_test = concurrently(test.sparkSession, train_rows.count, test_rows.count)
+        sizes = {"trainRows": n_train, "testRows": n_test}
+        emit(format_record("[scaling]", **run, **sizes, **work))
+        started = time.perf_counter()
+        qualities = plan.run(train, test_rows)
+        seconds = time.perf_counter() - started
+    common = {"n_train": n_train, "training_passes": plan.training_passes, "seconds": seconds}
     rows = result_rows(plan.designs, qualities, **common)
     for row in rows:
         emit(
@@ -60,7 +67,7 @@ def timed_sweep(plan: SearchPlan, train: TrainingSet, test: DataFrame, label: st
                 auc=row["auc"],
             )
         )
-    emit(format_record("SCALING", **run, trainRows=train.n_rows, **work, elapsedSeconds=f"{seconds:.2f}"))
+    emit(format_record("SCALING", **run, trainRows=n_train, **work, elapsedSeconds=f"{seconds:.2f}"))
     return rows
 
 

@@ -111,8 +111,15 @@ def path(nodes, values):
 
 def probabilities(trees, features):
     """The probability of label 1, by tree and row."""
-    rows = features.tolist()
-    return np.array([[nodes[path(nodes, values)[-1]].prob for values in rows] for nodes in trees])
+
+    def from_node(nodes, node_no):
+        node = nodes[node_no]
+        if node.feature is None or node.threshold is None:
+            return np.full(len(features), node.prob)
+        sides = (from_node(nodes, child) if child in nodes else node.prob for child in (2 * node_no, 2 * node_no + 1))
+        return np.where(features[:, node.feature - 1] <= node.threshold, *sides)
+
+    return np.array([from_node(nodes, 1) for nodes in trees])
 
 
 def removed_impurity(trees):

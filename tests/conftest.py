@@ -5,7 +5,7 @@ import os
 import pytest
 
 from spinney.operators import ordering, packing
-from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, build_session, session_settings
+from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, MAX_TASKS, build_session, session_settings
 from tests import made_up_tables
 
 
@@ -53,7 +53,7 @@ def many_ranges(monkeypatch):
 def tiny_blocks(spark, monkeypatch, many_ranges):
     """Shard even small bags, and add their measurements up in more than one step."""
     monkeypatch.setattr(packing, "FAN_IN", 3)
-    with session_settings(spark, {BLOCK_BYTES: 3000}):
+    with session_settings(spark, {BLOCK_BYTES: 3000, MAX_TASKS: 13}):
         yield
 
 

@@ -219,7 +219,7 @@ def test_a_stopped_search_resumes_with_the_requests_that_have_no_result(spark, o
     Yardstick(odd_tables).assert_near(results[1], Design(aggregation=MEAN_PROBABILITY))
 
 
-def test_baselines_are_as_good_as_a_brute_force_tree_and_are_judged_by_their_scores(spark, medium_tables, yardstick):
+def test_baselines_are_as_good_as_a_brute_force_tree_and_agree_with_their_scores(spark, medium_tables, yardstick):
     lines = []
     tree, forest = baselines.run_baselines(spark, *split_paths(medium_tables), lines.append).collect()
     assert [row[:2] for row in (tree, forest)] == [("DecisionTree", 1), ("RandomForest", 40)]

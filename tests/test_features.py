@@ -6,7 +6,7 @@ import pytest
 
 from spinney.designs import Bagging
 from spinney.operators import training_set
-from spinney.operators.binning import quantile_edges
+from spinney.operators.binning import bin_numbers, quantile_edges
 from spinney.operators.quantiles import quantiles
 from spinney.operators.training_set import TrainingSet
 from spinney.plans import features
@@ -49,8 +49,14 @@ def test_quantile_edges_are_values_within_their_rank_error(spark, tables, monkey
 def test_exact_quantiles_do_not_depend_on_the_sample(spark, medium_tables, monkeypatch, sample_rows):
     monkeypatch.setattr(training_set, "EDGE_SAMPLE_ROWS", sample_rows)
     data = TrainingSet(TrainingSet.in_folder(spark, medium_tables).table.repartition(3))
-    expected = quantile_edges(brute_force.features_of(brute_force.usable_rows(medium_tables)), 32)
-    assert np.array_equal(quantiles(data, 32), expected)
+    values = brute_force.features_of(brute_force.usable_rows(medium_tables))
+    expected = np.quantile(values, np.arange(1, 32) / 32, axis=0, method="inverted_cdf")
+    assert np.array_equal(quantiles(data, 32), expected.T)
+
+
+def test_a_dominant_value_can_be_split_from_the_rare_ones_on_both_sides():
+    sample = np.array([-1.0, *[5.0] * 998, 9.0])[:, None]
+    assert len(np.unique(bin_numbers(sample.T, quantile_edges(sample, 64)))) == 3
 
 
 def test_approximate_root_splits_are_nearly_best_and_counted_exactly(spark, tables):
