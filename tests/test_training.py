@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 
 from spinney.designs import LARGE_TREE, MEAN_PROBABILITY, MEDIUM_TREE, STUMP, Bagging, Design, TreeLimits
-from spinney.operators import training_set
+from spinney.operators import packing, training_set
 from spinney.operators.learners import Training
 from spinney.operators.logistic import Ridge, fit_logistic
 from spinney.operators.search import Quality, SearchPlan, train_ensemble
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
 from spinney.plans import training
-from spinney.runtime import BLOCK_BYTES, session_settings
+from spinney.runtime import BLOCK_BYTES, checkpoint, session_settings
 from spinney.sources.model_store import load_ensembles
 from spinney.sources.tables import table_path
 from tests import brute_force
@@ -78,6 +78,25 @@ def test_sharding_a_bag_does_not_change_its_tree(spark, odd_tables):
         assert_same_rows(fit_trees(TrainingSet(data.table.repartition(3)), trainings).models.toArrow(), whole)
 
 
+def test_training_survives_the_loss_of_all_cached_and_shuffled_data_after_every_pass(spark, odd_tables, monkeypatch):
+    environment, passes = spark.sparkContext._jsc.sc().env(), []
+
+    def checkpoint_then_lose_the_executor(states):
+        passes.append(checkpoint(states))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        return passes[-1]
+
+    data = TrainingSet(TrainingSet.in_folder(spark, odd_tables).table.repartition(3))
+    design = Design(Bagging(2, 1.0), TreeLimits(3, 8))
+    undisturbed = train_ensemble(data, design).models.toArrow()
+    monkeypatch.setattr(packing, "checkpoint", checkpoint_then_lose_the_executor)
+    with session_settings(spark, {BLOCK_BYTES: 8000}):
+        assert_same_rows(train_ensemble(data, design).models.toArrow(), undisturbed)
+    assert len(passes) > 3
+
+
 def test_edges_depend_only_on_the_usable_rows(spark, medium_tables, monkeypatch):
     monkeypatch.setattr(training_set, "EDGE_SAMPLE_ROWS", 200)
     table = TrainingSet.in_folder(spark, medium_tables).table
