@@ -30,7 +30,7 @@ from spinney.plans import (
     training,
 )
 from spinney.runtime import build_session
-from spinney.sources.files import require_separate, write_parquet
+from spinney.sources.files import require_safe_outputs, write_parquet
 from spinney.sources.model_store import load_ensembles
 from spinney.streaming import logs, predictions, rows
 from spinney.streaming.replay import follow_folder
@@ -83,7 +83,7 @@ def report(spark: SparkSession, report_name: str, data_folder: str, output_path:
     """Run a ready-made query on a folder of tables, and write all its rows if an output path is given."""
     if output_path is None:
         return REPORTS[report_name](spark, data_folder)
-    require_separate(spark, [data_folder], [output_path])
+    require_safe_outputs(spark, [data_folder], [output_path])
     return write_parquet(REPORTS[report_name](spark, data_folder), output_path)
 
 

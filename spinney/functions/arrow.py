@@ -73,6 +73,11 @@ def merged(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Recor
     return map(pa.concat_batches, _grouped(batches, n_bytes))
 
 
+def sliced(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones."""
+    return (batch.slice(start, most_rows) for batch in batches for start in range(0, len(batch), most_rows))
+
+
 def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same batches, fetched many at a time, for task code whose output is as large as its input.
 

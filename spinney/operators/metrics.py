@@ -9,6 +9,7 @@ task. Undefined metrics are null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.arrow import Columns, declaration, map_batches, merged, run_starts
+from spinney.functions.arrow import Columns, declaration, map_batches, merged, run_starts, sliced
 from spinney.functions.draws import poisson_series
 from spinney.functions.numbers import sums_of
 from spinney.operators.ordering import running_totals
@@ -24,6 +25,8 @@ from spinney.runtime import checkpoint, task_count
 
 _CLASSES = ("positives", "negatives")
 _PART_BYTES = 4 << 20
+# Draws whose working arrays fit the processor's cache.
+_DRAWS_AT_ONCE = 125_000
 _DRAWS_PER_TASK = 100_000_000
 # Pairs among fewer rows than this can be counted in 64 bits.
 _NARROW_ROWS = 1 << 31
@@ -182,7 +185,7 @@ def resampled_auc(counts: DataFrame, keys: Sequence[str], resamples: int = 100,
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in sliced(batches, math.ceil(_DRAWS_AT_ONCE / resamples)):
             drawn = {}
             for name in _CLASSES:
                 # Resample 0 holds the rows as they are.

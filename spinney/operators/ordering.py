@@ -118,6 +118,7 @@ def running_totals(
     ranges = Ranges(frame, [*keys, *order])
     ranged = ranges.assign(frame)
 
+    # Only a group that a cut runs through needs offsets, so at most twice _MAX_RANGES rows are broadcast.
     earlier = f"PARTITION BY {group} ORDER BY {RANGE} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (
         ranges.in_cut_groups(ranged, keys)

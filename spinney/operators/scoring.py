@@ -26,6 +26,7 @@ from spinney.functions.arrow import (
     declaration,
     map_batches,
     read_ahead,
+    sliced,
     to_batch,
 )
 from spinney.functions.forest import Forest
@@ -188,7 +189,7 @@ def _visit_all(
     predictors = [load(models.slice(start, size)) for start, size in zip(starts, sizes, strict=True)]
     most_members = max((len(predictor.members) for predictor in predictors), default=0)
     most_rows = math.ceil(_BYTES_PER_VISIT / (8 * most_members + sizes.max(initial=1)))
-    for batch in (whole.slice(start, most_rows) for whole in batches for start in range(0, len(whole), most_rows)):
+    for batch in sliced(batches, most_rows):
         columns = as_columns(batch["features"])
         copied = {name: batch[name] for name in keep}
         for ensemble_id, predictor in zip(ids, predictors, strict=True):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinney.functions.numbers import six_decimals
 from spinney.operators.metrics import evaluate_counts, resampled_auc, roc_curve, score_counts, thinned_roc_curve
 from spinney.runtime import checkpoint, scratch_path
-from spinney.sources.files import require_separate
+from spinney.sources.files import require_safe_outputs
 from spinney.sources.tables import read_as, read_table, table_path
 from spinney.sources.text_files import write_lines
 
@@ -36,7 +36,7 @@ def metrics_per_evaluation(predictions: DataFrame) -> DataFrame:
 
 def run_result_lines(spark: SparkSession, predictions_path: str, output_path: str) -> DataFrame:
     """Write one RESULT line per evaluation as text files, replacing the earlier ones."""
-    require_separate(spark, [predictions_path], [output_path])
+    require_safe_outputs(spark, [predictions_path], [output_path])
     predictions = read_as(spark, predictions_path, "predictions")
     line = F.concat(
         F.expr("concat('RESULT label=', eval_id, ' testCount=', n_rows, ' accuracy=')"),

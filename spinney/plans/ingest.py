@@ -16,7 +16,7 @@ from spinney.functions.records import Emit, format_record
 from spinney.operators.csv_rows import as_feature_columns, parse_lines, rejected_lines, valid_rows
 from spinney.operators.ordering import RANGE, Numbering, Ranges
 from spinney.runtime import cached, concurrently, scratch_path
-from spinney.sources.files import require_separate, write_parquet
+from spinney.sources.files import require_safe_outputs, write_parquet
 from spinney.sources.labelled import feature_vector, is_usable, labelled, read_rows
 from spinney.sources.tables import N_FEATURES, split_paths, spread, table_path
 from spinney.sources.text_files import open_lines
@@ -88,7 +88,7 @@ def run_conversion(
     Both tables get ``label`` and the features, and ``row_id``, ``source_file`` and ``line_no`` to
     keep each row's place. Malformed lines are counted by reason and, if a path is given, set aside.
     """
-    require_separate(spark, [input_path], [path for path in (train_path, test_path, quarantine_path) if path])
+    require_safe_outputs(spark, [input_path], [path for path in (train_path, test_path, quarantine_path) if path])
     with _parsed_input(spark, input_path, n_features, emit) as (parsed, numbering):
         total = numbering.n_rows
         n_test = resolve(test_size, total)
@@ -117,7 +117,7 @@ def run_subsets(
     emit: Emit = print,
 ) -> DataFrame:
     """Cut nested prefixes of the CSV rows in one pass, to ``subset=<name>/side=train`` and ``side=test``."""
-    require_separate(spark, [input_path], [output_path])
+    require_safe_outputs(spark, [input_path], [output_path])
     with _parsed_input(spark, input_path, n_features, emit) as (parsed, numbering):
         tests = {subset.name: subset.sides(numbering.n_rows)[1] for subset in subsets}
         bounds = [{"subset": name, "train_stop": test.start, "stop": test.stop} for name, test in tests.items()]
@@ -134,7 +134,7 @@ def run_validation(
     spark: SparkSession, input_path: str, quarantine_path: str, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Write every CSV line that does not fit the schema, with the reason, to a quarantine folder."""
-    require_separate(spark, [input_path], [quarantine_path])
+    require_safe_outputs(spark, [input_path], [quarantine_path])
     with open_lines(spark, input_path) as lines:
         return write_parquet(rejected_lines(parse_lines(spread(lines), n_features)), quarantine_path)
 

@@ -13,7 +13,7 @@ from spinney.functions.records import Emit, format_record
 from spinney.operators.search import QUALITY_SCHEMA, SearchPlan, result_rows
 from spinney.plans.experiments import read_split
 from spinney.runtime import checkpoint, scratch_path
-from spinney.sources.files import require_separate, write_parquet
+from spinney.sources.files import require_safe_outputs, write_parquet
 from spinney.sources.keyed_table import KeyedTable
 from spinney.sources.labelled import read_train_rows
 from spinney.sources.tables import read_as, read_table, split_paths, table_path
@@ -74,7 +74,7 @@ def run_requests(
     search resumes from there. Invalid requests are written to ``invalid_requests``.
     """
     results_path, invalid_path = f"{output_folder}/results", table_path(output_folder, "invalid_requests")
-    require_separate(spark, [requests_path, train_path, test_path], [results_path, invalid_path])
+    require_safe_outputs(spark, [requests_path, train_path, test_path], [results_path, invalid_path])
     results = KeyedTable(spark, results_path, ["request_id"], _RESULT_SCHEMA)
     requests = validated(read_as(spark, requests_path, "experiment_requests"))
     invalid = write_parquet(requests.where("status != 'ok'"), invalid_path)
@@ -89,6 +89,7 @@ def run_requests(
         rows = result_rows(plan.designs, plan.run(train, test))
         found = small_frame(spark, rows, f"{_SETTINGS_SCHEMA}, {QUALITY_SCHEMA}")
         same_design = [waiting[name].eqNullSafe(found[name]) for name in (*TRAINING_SETTINGS, "aggregation")]
+        # A page has at most two results per training, which bounds the broadcast.
         answered = waiting.join(F.broadcast(found), same_design)
         results.upsert(answered.select("request_id", *(found[name] for name in results.read().columns[1:])))
     return results.read()

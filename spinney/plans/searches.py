@@ -24,7 +24,7 @@ from spinney.operators.search import (
 from spinney.operators.training_set import TrainingSet
 from spinney.plans.experiments import read_split
 from spinney.runtime import cached, concurrently, scratch_path
-from spinney.sources.files import require_separate
+from spinney.sources.files import require_safe_outputs
 from spinney.sources.model_store import model_paths, save_ensemble
 from spinney.sources.tables import split_paths, spread
 
@@ -132,7 +132,7 @@ def run_selection(
 
     Equal validation AUCs go to the smaller design. The test rows play no part in the choice.
     """
-    require_separate(spark, [train_path, test_path], model_paths(model_folder))
+    require_safe_outputs(spark, [train_path, test_path], model_paths(model_folder))
     candidates = SearchPlan(
         Design(Bagging(size), limits, MEAN_PROBABILITY) for size in sorted(set(sizes)) for limits in SWEEP_TREES
     )

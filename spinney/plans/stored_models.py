@@ -12,7 +12,7 @@ from spinney.operators.scoring import Ensembles
 from spinney.operators.stored_trees import NODE, dealt_stop_counts, tree_health, tree_records, with_visits
 from spinney.operators.training_set import TrainingSet
 from spinney.runtime import checkpoint, scratch_path
-from spinney.sources.files import require_separate, write_parquet
+from spinney.sources.files import require_safe_outputs, write_parquet
 from spinney.sources.labelled import read_test_rows, scorable
 from spinney.sources.model_store import load_ensembles, model_paths
 from spinney.sources.tables import read_table, table_path
@@ -22,14 +22,14 @@ _ROW = ["row_id", "label"]
 
 def run_scoring(spark: SparkSession, model_folder: str, rows_path: str, scores_path: str) -> DataFrame:
     """Write the vote and the mean of every stored ensemble for each row with finite features; no label is needed."""
-    require_separate(spark, [*model_paths(model_folder), rows_path], [scores_path])
+    require_safe_outputs(spark, [*model_paths(model_folder), rows_path], [scores_path])
     rows = scorable(spark.read.parquet(rows_path))
     return write_parquet(load_ensembles(spark, model_folder).scores(rows, keep=["row_id"]), scores_path)
 
 
 def run_export(spark: SparkSession, model_folder: str, export_path: str) -> DataFrame:
     """Write one compact record per tree, in a folder per ensemble, replacing an earlier export."""
-    require_separate(spark, model_paths(model_folder), [export_path])
+    require_safe_outputs(spark, model_paths(model_folder), [export_path])
     return write_parquet(tree_records(read_table(spark, model_folder, "tree_nodes")), export_path, ["ensemble_id"])
 
 
@@ -40,7 +40,7 @@ def run_refit(spark: SparkSession, model_folder: str, train_path: str, refitted_
     probability, so refitting the copy on the same rows changes nothing.
     """
     output_path = table_path(refitted_folder, "tree_nodes")
-    require_separate(spark, [*model_paths(model_folder), train_path], [output_path])
+    require_safe_outputs(spark, [*model_paths(model_folder), train_path], [output_path])
     ensembles = load_ensembles(spark, model_folder)
     stops = dealt_stop_counts(ensembles, TrainingSet.read(spark, train_path))
     prob = F.expr("coalesce(try_divide(n_positive, n_rows), prob)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spinney.runtime import scratch_path
 
 _FINISHED_MARK = "_SUCCESS"
+# How the names of data files, partition folders and unfinished writes begin.
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_temporary|\.spark-staging")
 
 
 def _hadoop_settings(spark: SparkSession) -> JavaObject:
@@ -68,13 +71,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
-    """Refuse an output that is, holds or lies in an input or another output: writing it would spoil that one."""
+def require_safe_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse an output path whose replacement would destroy anything but earlier output.
+
+    It must not be, hold or lie in an input or another output, and may only hold what Spark writes.
+    """
     folders = [qualified(spark, path).rstrip("/") + "/" for path in (*outputs, *inputs)]
     for at, output in enumerate(folders[: len(outputs)]):
         for other in folders[at + 1 :]:
             if output.startswith(other) or other.startswith(output):
                 raise ValueError(f"inputs and outputs must not overlap: {output} and {other}")
+    for output in outputs:
+        for name in [] if is_finished(spark, output) else list_names(spark, output):
+            if not _WRITTEN_BY_SPARK.match(name):
+                raise ValueError(f"{output} is not an earlier output and will not be replaced: it holds {name}")
 
 
 def write_small_text(spark: SparkSession, path: str, lines: Iterable[str]) -> None:

@@ -80,6 +80,12 @@ def test_an_output_may_not_replace_the_input(spark, tmp_path):
         ingest.run_conversion(spark, str(tmp_path / "data/raw"), str(tmp_path / "data"), str(tmp_path / "test"))
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, csv_folder, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="holds notes.txt"):
+        ingest.run_validation(spark, csv_folder, str(tmp_path))
+
+
 def test_each_subset_is_a_pair_of_tables_to_train_and_test_on(spark, csv_folder, tmp_path):
     ingest.run_subsets(spark, csv_folder, str(tmp_path), [ingest.Subset("few", 10, 4), ingest.Subset("more", 50)])
     expected = {"few/side=train": range(6), "few/side=test": range(6, 10), "more/side=test": range(45, 50)}
