@@ -25,7 +25,16 @@ from spinney.functions.arrow import Columns, arrow_schema, map_batches, merged,
 from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, Block, Membership
 from spinney.functions.numbers import sums_of
 from spinney.operators.joins import join_lookup
-from spinney.runtime import BLOCK_BYTES, SMALL_BATCHES, cached, checkpoint, session_settings, setting, task_count
+from spinney.runtime import (
+    BLOCK_BYTES,
+    BROADCAST_BYTES,
+    SMALL_BATCHES,
+    cached,
+    checkpoint,
+    session_settings,
+    setting,
+    task_count,
+)
 
 # The most measurements of one bag that one task adds up.
 FAN_IN = 64
@@ -35,9 +44,12 @@ _WORKING_BYTES = 36
 # Input that is dealt at a time: so much per bag, that chunks are worth their overhead, within these limits.
 _DEALT_BYTES_PER_BAG = 16 << 10
 _DEALT_BYTES = (4 << 20, 64 << 20)
+# About the size of the state of a tree with a hundred leaves.
+_LIKELY_STATE_BYTES = 40 << 10
 # A prime that fits an int. Consecutive bags go to consecutive tasks, and scattered ones are spread too.
 _TASK_MODULUS = 1_000_000_007
 
+_SHARD = ["bag", "shard"]
 _SHARDED_SCHEMA = f"{CHUNK_SCHEMA}, shard int"
 _MEASUREMENT_SCHEMA = "bag bigint, shape array<int>, total binary"
 
@@ -84,11 +96,16 @@ def deal_by_column(batch: pa.RecordBatch) -> Iterator[tuple[Membership, np.ndarr
 
 @dataclass(frozen=True)
 class PackedBags:
-    """A ``table`` of chunks of rows, with the chunks of one shard together on one task."""
+    """A ``table`` of chunks of rows, with the chunks of one shard together on one task.
+
+    If the bags are too many to broadcast their states, each state is ``sent_to_shards`` by a shuffle.
+    """
 
     table: DataFrame
     dtype: type
     most_shards: int
+    tasks: int
+    sent_to_shards: bool
 
     @classmethod
     def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume, encoding: Encoding | None = None) -> PackedBags:
@@ -104,13 +121,15 @@ class PackedBags:
 
         # A whole input partition goes to one shard of each bag, so a retried task sends its rows the same way.
         packed = map_batches(rows, run, CHUNK_SCHEMA).selectExpr("*", "spark_partition_id() % shards AS shard")
+        tasks = task_count(rows.sparkSession, volume.total_rows / block_rows)
         shuffled = (
             (packed if encoding is None else _encoded(packed, encoding))
             .selectExpr("*", f"int((pmod(bag, {_TASK_MODULUS}) * shards + shard) % {_TASK_MODULUS}) AS task")
-            .repartitionById(task_count(rows.sparkSession, volume.total_rows / block_rows), "task")
+            .repartitionById(tasks, "task")
             .sortWithinPartitions("bag")
         )
-        return cls(shuffled, volume.dtype, math.ceil(volume.most_rows / block_rows))
+        too_many = volume.n_bags * _LIKELY_STATE_BYTES > setting(rows.sparkSession, BROADCAST_BYTES)
+        return cls(shuffled, volume.dtype, math.ceil(volume.most_rows / block_rows), tasks, too_many)
 
     def fit(
         self,
@@ -130,6 +149,8 @@ class PackedBags:
         if self.most_shards <= 1:
             return map_batches(self.table, run, schema)
         enlarged = map_batches(self.table, chunks.enlarged, _SHARDED_SCHEMA)
+        if self.sent_to_shards:
+            enlarged = enlarged.repartition(self.tasks, *_SHARD).sortWithinPartitions(*_SHARD)
         with session_settings(enlarged.sparkSession, SMALL_BATCHES), cached(enlarged) as table:
             small = checkpoint(map_batches(table.where("shards = 1"), run, schema))
             return small.unionByName(in_passes(replace(self, table=table.where("shards > 1"))))
@@ -166,7 +187,10 @@ class PackedBags:
                 blocks = (chunks.unpack([part], dtype) for part in chain([first], parts))
                 yield from visit(first["state"][0].as_py(), blocks)
 
-        return map_batches(_with_states(self.table, states), run, schema)
+        if not self.sent_to_shards:
+            return map_batches(_with_states(self.table, states), run, schema)
+        per_shard = self.table.select(*_SHARD).distinct().join(states.selectExpr("bag", "struct(*) AS state"), "bag")
+        return map_batches(self.table.join(per_shard.hint("merge"), _SHARD), run, schema)
 
     def advance(self, states: DataFrame, step: Step) -> DataFrame:
         """The states after one more step."""

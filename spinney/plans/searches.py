@@ -88,7 +88,10 @@ def run_sweep(
 
 
 def run_tree_setting_search(spark: SparkSession, train_path: str, test_path: str, emit: Emit = print) -> DataFrame:
-    """Compare the sweep's three tree sizes at ten trees, and fail on an impossible AUC."""
+    """Compare the sweep's three tree sizes at ten trees, and fail on an impossible AUC.
+
+    Every size gets an ensemble of its own, which the logs mark as ``[naive]`` in contrast to ``[prefix]``.
+    """
     plan = SearchPlan(Design(Bagging(10), limits) for limits in SWEEP_TREES)
     rows = result_rows(plan.designs, plan.run(*read_split(spark, train_path, test_path)))
     for row in rows:

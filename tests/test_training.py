@@ -14,7 +14,7 @@ from spinney.operators.search import Quality, SearchPlan, train_ensemble
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
 from spinney.plans import training
-from spinney.runtime import BLOCK_BYTES, checkpoint, session_settings
+from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, checkpoint, session_settings
 from spinney.sources.model_store import load_ensembles
 from spinney.sources.tables import table_path
 from tests import brute_force
@@ -70,11 +70,12 @@ def test_limits_that_share_their_searches_give_the_brute_force_trees(spark, odd_
     }
 
 
-def test_sharding_a_bag_does_not_change_its_tree(spark, odd_tables):
+@pytest.mark.parametrize("broadcast_bytes", [1, 1 << 26])
+def test_sharding_a_bag_does_not_change_its_tree(spark, odd_tables, broadcast_bytes):
     data = TrainingSet.in_folder(spark, odd_tables)
     trainings = [Training(Bagging(2, 1.0), {0: TreeLimits(4, 9), 1: STUMP}), Training(Bagging(9), {2: LARGE_TREE})]
     whole = fit_trees(data, trainings).models.toArrow()
-    with session_settings(spark, {BLOCK_BYTES: 8000}):
+    with session_settings(spark, {BLOCK_BYTES: 8000, BROADCAST_BYTES: broadcast_bytes}):
         assert_same_rows(fit_trees(TrainingSet(data.table.repartition(3)), trainings).models.toArrow(), whole)
 
 
