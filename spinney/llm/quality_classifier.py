@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spinney.llm.arrays import Groups, mix, owners, run_offsets
 from spinney.llm.linear import Ftrl, LinearModel, fit, labelled_sample
-from spinney.llm.texts import Texts, ngram_hashes, ngram_starts
+from spinney.llm.texts import Texts, doubled, ngram_hashes, ngram_starts
 
 _SPACE, _SIGN, _DIGIT, _LOWER, _UPPER = range(5)
 _LONGEST_SHAPE = 4
@@ -30,8 +30,9 @@ _CLASSES = np.array([_byte_class(bytes([byte])) for byte in range(256)], np.uint
 def word_ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Single words and pairs, both as spelled in lower case and by shape. A run of signs is a word of its own.
 
-    A shape is the kind of the first and last character, the rough length, and whether the word starts a
-    phrase that the text repeats. Shapes carry what is learnt over to words and languages that no label covers.
+    A shape is the kind of the first and last character, the rough length, whether the word is doubled and
+    whether it starts a phrase that the text repeats. Shapes carry what is learnt over to words and
+    languages that no label covers.
     """
     classes = _CLASSES[texts.data]
     edges = run_offsets(np.minimum(classes, _DIGIT))
@@ -42,7 +43,8 @@ def word_ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     hashes, phrase_offsets = ngram_hashes(words, offsets, _PHRASE_WORDS)
     phrases = Groups.by(hashes + owners(phrase_offsets).view(np.uint64))
-    shapes = np.minimum((ends - starts) // 2, _LONGEST_SHAPE) << 7 | classes[starts] << 4 | classes[ends - 1] << 1
+    shapes = np.minimum((ends - starts) // 2, _LONGEST_SHAPE) << 8 | classes[starts] << 5 | classes[ends - 1] << 2
+    shapes |= 2 * doubled(words, offsets)
     shapes[ngram_starts(offsets, _PHRASE_WORDS)[0]] |= phrases.spread(phrases.sizes > 1)
     return (ngram_hashes(items, offsets, n) for items in (words, mix(shapes)) for n in (1, 2))
 

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.arrays import GOLDEN, Groups, merged_spans, offsets_of, owners, sums_between
+from spinney.llm.arrays import GOLDEN, Groups, merged_spans, mix, offsets_of, owners, sums_between
 from spinney.llm.linear import Ftrl, LinearModel, fit, labelled_sample, sigmoid
-from spinney.llm.texts import Spans, Texts, ngram_hashes, ngram_starts, per_text
+from spinney.llm.texts import Spans, Texts, doubled, ngram_hashes, ngram_starts, per_text
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -32,9 +32,10 @@ class Thresholds:
 
 
 def word_and_character_ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Single words and pairs in lower case, and single characters and runs of three as written."""
+    """Single words and pairs in lower case, doubled words as one class, and one and three characters as written."""
     words, offsets = texts.lowered().word_hashes()
     yield from (ngram_hashes(words, offsets, n) for n in (1, 2))
+    yield mix(doubled(words, offsets) - 2), offsets
     code_points = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32)
     offsets = offsets_of(_counts(texts, _starts_character(texts)))
     characters = code_points.astype(np.uint64) * GOLDEN

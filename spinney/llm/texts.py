@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from spinney.llm.arrays import GOLDEN, expand, mix, offsets_of, overlapping, stretches
+from spinney.llm.arrays import GOLDEN, changes, expand, mix, offsets_of, overlapping, owners, stretches
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Texts are worked on in stretches of about this size, whose temporary arrays stay in the processor's cache.
@@ -119,6 +119,11 @@ class Texts:
         return self.hashes(words.starts, words.ends), words.offsets
 
 
+def doubled(items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each item equals the one before it in its text."""
+    return ~changes(items, owners(offsets))
+
+
 def ngram_starts(offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The items at which n items of one text start, and where those of each text begin among them."""
     counts = np.maximum(np.diff(offsets) - n + 1, 0)
