@@ -20,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ N_COORDINATES = 128
 # Posting lists are merged in pieces of about so many documents: in the first pass, and in the complete one.
 SEED_PIECE, LIST_PIECE = 32, 2048
 # The documents of a component are held for confirmation in cells of about so many.
-CELL_DOCUMENTS = 128
+CELL_DOCUMENTS = 512
 
 _SEED_LISTS = 3
+_WITNESSES = 8
 _PAIRS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 15
 _MERGE_STRIDE = 64
@@ -73,11 +75,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     copied = equal_sets.agg(F.expr("min(doc_id) AS node"), F.expr("count(*) AS copies")).where("copies > 1")
     sketches = join_lookup(sketches, checkpoint(copied.drop("copies")), "digest", salt_by="doc_id", how="left")
     sketches = sketches.withColumn("node", F.coalesce("node", "doc_id"))
-    posted = sketches.where("doc_id = node AND size(prefix) > 0").select("node", "sketch", "prefix", "packed")
-    posted = checkpoint(posted)
-
-    components = connected_components(_links(job, _seed_tiles(posted), posted, best_only=True))
-    further = checkpoint(_links(job, _complete_tiles(posted, components), posted, best_only=False))
+    posted = sketches.where("doc_id = node AND size(prefix) > 0").selectExpr("node", "sketch", "prefix", "packed")
+    posted = checkpoint(posted.withColumn("prefix", F.sort_array("prefix")))
+
+    # The more of its prefix is shared, the nearer a document is to the middle of its group.
+    alone = posted.selectExpr("*", "bigint(size(prefix)) AS weight", "node AS component", "0L AS cell")
+    components = connected_components(_links(job, _seed_tiles(alone), alone, best_only=True))
+    grouped = _in_cells(posted, components)
+    further = checkpoint(_links(job, _complete_tiles(grouped), grouped, best_only=False))
     if not further.isEmpty():
         components = connected_components(further.union(components))
     return (
@@ -103,44 +108,44 @@ def match_threshold(similarity: float, miss_rate: float) -> int:
     return max(1, sum(at_most <= miss_rate for at_most in accumulate(chances)))
 
 
-def _seed_tiles(posted: DataFrame) -> DataFrame:
-    """Each document in a short piece of a few of its lists; similar documents tend to pick the same lists.
+def _in_cells(posted: DataFrame, components: DataFrame) -> DataFrame:
+    """The posted documents with their ``component``, its size as their ``weight``, and their ``cell`` in it."""
+    sizes = components.groupBy("component").agg(F.expr("count(*) AS weight"))
+    return checkpoint(
+        posted.join(join_lookup(components, sizes, "component", salt_by="node"), "node", "left").selectExpr(
+            *posted.columns,
+            "coalesce(weight, 1) AS weight",
+            "coalesce(component, node) AS component",
+            f"pmod(xxhash64(node), ceil(coalesce(weight, 1) / {CELL_DOCUMENTS})) AS cell",
+        )
+    )
+
 
-    The more of a prefix is shared, the nearer a document is to the middle of its group, so that is its weight.
-    """
-    postings = posted.selectExpr(
-        f"explode(slice(sort_array(prefix), 1, {_SEED_LISTS})) AS token", "node", "sketch", "size(prefix) AS weight"
+def _postings(members: DataFrame, n_lists: int) -> DataFrame:
+    """Each document under its lowest tokens. The very lowest travel with it, as witnesses of other lists it is in."""
+    return members.selectExpr(
+        f"explode(slice(prefix, 1, {n_lists})) AS token",
+        f"slice(prefix, 1, {_WITNESSES}) AS witnesses",
+        "* EXCEPT (prefix, packed)",
     )
+
+
+def _seed_tiles(members: DataFrame) -> DataFrame:
+    """Each document in a short piece of a few of its lists; similar documents tend to have the same lowest tokens."""
+    postings = _postings(members, _SEED_LISTS)
     sizes = postings.groupBy("token").count().where(f"count > {SEED_PIECE}")
     piece = f"pmod(xxhash64(node, token), ceil(coalesce(count, 1) / {SEED_PIECE}))"
     return join_lookup(postings, checkpoint(sizes), "token", salt_by="node", how="left").selectExpr(
-        "token",
-        f"{piece} AS piece",
-        f"{piece} AS other_piece",
-        "false AS is_other",
-        "bigint(weight)",
-        "node AS component",
-        "0L AS cell",
-        "node",
-        "sketch",
+        *postings.columns, f"{piece} AS piece", f"{piece} AS other_piece", "false AS is_other"
     )
 
 
-def _complete_tiles(posted: DataFrame, components: DataFrame) -> DataFrame:
+def _complete_tiles(members: DataFrame) -> DataFrame:
     """Pairs of list pieces that together hold every two members of a list from different components.
 
     The largest component of a list has pieces of its own, which never meet each other.
     """
-    sizes = components.groupBy("component").agg(F.expr("count(*) AS weight"))
-    members = posted.join(join_lookup(components, sizes, "component", salt_by="node"), "node", "left").selectExpr(
-        "coalesce(weight, 1) AS weight",
-        "coalesce(component, node) AS component",
-        f"pmod(xxhash64(node), ceil(coalesce(weight, 1) / {CELL_DOCUMENTS})) AS cell",
-        "node",
-        "sketch",
-        "prefix",
-    )
-    postings = checkpoint(members).withColumn("token", F.explode("prefix")).drop("prefix")
+    postings = _postings(members, N_COORDINATES)
     lists = (
         postings.groupBy("token", "component")
         .count()
@@ -159,27 +164,23 @@ def _complete_tiles(posted: DataFrame, components: DataFrame) -> DataFrame:
         join_lookup(postings, checkpoint(lists), "token", salt_by="node")
         .withColumn("own", F.expr(f"if(component = major, n_minor + pmod({lot}, n_major), pmod({lot}, n_minor))"))
         .withColumn("met", F.expr("explode(sequence(0L, n_minor + if(component = major, 0, n_major) - 1))"))
-        .selectExpr(
-            "token",
-            "least(own, met) AS piece",
-            "greatest(own, met) AS other_piece",
-            "own > met AS is_other",
-            *postings.drop("token").columns,
-        )
+        .selectExpr(*postings.columns, "least(own, met) AS piece", "greatest(own, met) AS other_piece", "own > met AS is_other")
     )
 
 
-def _links(job: _Join, tiles: DataFrame, posted: DataFrame, best_only: bool) -> DataFrame:
+def _links(job: _Join, tiles: DataFrame, members: DataFrame, best_only: bool) -> DataFrame:
     """Confirmed links ``a``, ``b`` that connect what the tiles' pairs at the threshold would connect."""
     ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_other", "weight", "component", "node")
     visits = map_batches(
         ordered,
-        lambda batches: (part for batch in _whole_tiles(batches) for part in job.merge(batch, best_only)),
-        "component bigint, cell bigint, is_guest boolean, node bigint",
+        lambda batches: (job.merge(batch, best_only) for batch in _whole_tiles(batches)),
+        "component bigint, cell bigint, node bigint",
     )
-    with_texts = visits.distinct().join(posted.select("node", "packed"), "node")
-    cells = with_texts.repartition(*_CELL).sortWithinPartitions(*_CELL, "is_guest")
-    return map_batches(cells, job.confirm, "a bigint, b bigint")
+    visits = checkpoint(visits.distinct())
+    guests = visits.join(members.select("node", "packed"), "node").withColumn("is_guest", F.lit(True))
+    hosts = members.join(visits.select(*_CELL).distinct(), list(_CELL), "left_semi")
+    cells = guests.unionByName(hosts.selectExpr(*_CELL, "node", "packed", "false AS is_guest"))
+    return map_batches(cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "is_guest"), job.confirm, "a bigint, b bigint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,10 +239,11 @@ class _Join:
         ]
         return pa.table(columns, self.schema)
 
-    def merge(self, batch: pa.RecordBatch, best_only: bool) -> Iterator[Columns]:
+    def merge(self, batch: pa.RecordBatch, best_only: bool) -> Columns:
         """For each pair at the threshold, send the lighter document as a guest to the cell of the heavier one.
 
-        A document is merged with those after it, skipping its own component and, between two pieces, its own piece.
+        A document is merged with those after it, skipping its own component and, between two pieces, its
+        own piece. The complete pass also skips a pair that witnesses show to meet in the list of a lower token.
         """
         token, piece, other_piece, is_other, weight, component, cell, node = (
             batch[name].to_numpy(zero_copy_only=False) for name in (*_TILE, "is_other", "weight", *_CELL, "node")
@@ -254,22 +256,22 @@ class _Join:
         n_partners = tiles[1:][owners(tiles)] - skip_to
         cells, nodes = Groups.by(weight, component, cell), Groups.by(node)
         cell_of, node_of = cells.numbers(), nodes.numbers()
+        elsewhere = np.zeros(len(batch), np.uint64) if best_only else _lower_lists(batch["witnesses"], token, owners(tiles))
 
         visits = [np.zeros(0, np.int64)]
         for rows in stretches(n_partners, _PAIRS_AT_ONCE):
             left = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
             right = expand(skip_to[rows], n_partners[rows])
-            apart = component[left] != component[right]
-            left, right, collisions = self._colliding(strides, left[apart], right[apart])
+            new = (component[left] != component[right]) & (elsewhere[left] & elsewhere[right] == 0)
+            left, right, collisions = self._colliding(strides, left[new], right[new])
             if best_only:
                 best = np.lexsort((collisions, left))[run_offsets(left)[1:] - 1]
                 left, right = left[best], right[best]
             hosts = np.where(cell_of[left] > cell_of[right], left, right)
-            for is_guest, visitors in enumerate((hosts, left + right - hosts)):
-                visits.append(_distinct((cell_of[hosts] * len(nodes) + node_of[visitors]) * 2 + is_guest))
-        visit, is_guest = np.divmod(_distinct(np.concatenate(visits)), 2)
-        hosts, visitors = cells.examples[visit // len(nodes)], nodes.examples[visit % len(nodes)]
-        yield {"component": component[hosts], "cell": cell[hosts], "is_guest": is_guest > 0, "node": node[visitors]}
+            visits.append(_distinct(cell_of[hosts] * len(nodes) + node_of[left + right - hosts]))
+        visited, guests = np.divmod(_distinct(np.concatenate(visits)), len(nodes))
+        hosts = cells.examples[visited]
+        return {"component": component[hosts], "cell": cell[hosts], "node": node[nodes.examples[guests]]}
 
     def _colliding(self, strides: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs that reach the threshold, and their collisions; a pair is skipped as soon as it cannot.
@@ -319,6 +321,18 @@ class _SetIndex:
         return np.bincount(self._holders[expand(starts, ends - starts)], minlength=len(self.sizes))
 
 
+def _lower_lists(witnesses: pa.Array, tokens: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+    """For each posting, a bit for each of its tile's 64 most common lower witnesses that it has."""
+    rows, values = pc.list_parent_indices(witnesses).to_numpy(), witnesses.flatten().to_numpy()
+    rows, values = rows[values < tokens[rows]], values[values < tokens[rows]]
+    shared = Groups.by(tiles[rows], values)
+    tile_of = tiles[rows[shared.examples]]
+    ranks = np.argsort(np.lexsort((-shared.sizes, tile_of))) - np.searchsorted(tile_of, tile_of)
+    masks = np.zeros(len(tokens), np.uint64)
+    np.bitwise_or.at(masks, rows, shared.spread((ranks < 64).astype(np.uint64) << (ranks % 64).astype(np.uint64)))
+    return masks
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[run_offsets(ordered)[:-1]]
