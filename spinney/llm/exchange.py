@@ -122,7 +122,11 @@ class Route:
         return _cut(sender, self._strides()[0], [addresses.astype(np.int32), senders, *columns])
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Shuffle what was sent to its addresses.
+        """Shuffle what was sent to its addresses."""
+        return by_address(self.relay(parcels), self.n_addresses)
+
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """All legs of the way but the last; with few addresses there are none.
 
         A relay merges the parcels of as many senders as it makes new parcels, so neither the size
         of a parcel nor the load of a task depends on the size of the corpus.
@@ -133,7 +137,7 @@ class Route:
             n_tasks = min(self.n_addresses, setting(parcels.sparkSession, MAX_TASKS))
             relays = pooled.repartition(n_tasks, ADDRESS, "sender").groupBy(ADDRESS, "sender")
             parcels = _relayed(relays, narrow)
-        return by_address(parcels, self.n_addresses)
+        return parcels
 
 
 def _relayed(relays: GroupedData, stride: int) -> DataFrame:

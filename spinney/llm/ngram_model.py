@@ -25,7 +25,7 @@ from spinney.functions.arrow import arrow_schema
 from spinney.llm.arrays import Groups, changes, hash_rows, mix, offsets_of, owners, remainders, sums_between
 from spinney.llm.blocks import Block, Blocks
 from spinney.llm.elias_fano import TrieLevel, map_image
-from spinney.llm.exchange import PARCELS, Census, Route, at_each_address, received, replies_in_order
+from spinney.llm.exchange import PARCELS, Census, Route, at_each_address, by_address, received, replies_in_order
 
 # A middle word gets one more shard for every so many of its occurrences.
 WORD_SHARE = 200_000
@@ -79,9 +79,9 @@ def score_documents(docs: DataFrame, train: Column, smoothing: Smoothing = Smoot
     spread_counts = job.pairs.answers(at_each_address(job.count_spread_pairs, PARCELS, trigrams))
     costs = at_each_address(job.look_up, PARCELS, trigrams.withColumn("mass", corpus["mass"]), spread_counts)
     replies = vocabulary.withColumn("is_cost", F.lit(False)).union(
-        blocks.route.deliver(costs).withColumn("is_cost", F.lit(True))
+        blocks.route.relay(costs).withColumn("is_cost", F.lit(True))
     )
-    return blocks.visit(job.add_up, _SCORES, replies).select(
+    return blocks.visit(job.add_up, _SCORES, by_address(replies, blocks.count)).select(
         "doc_id",
         "trained",
         "n_tokens",
