@@ -9,11 +9,15 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.designs import AGGREGATIONS, Bagging, Design, TreeLimits
+from spinney.operators.binning import DEFAULT_BINS
+from spinney.operators.learners import Learner
 from spinney.operators.search import MODES
+from spinney.operators.trees import fit_exact_trees, fit_trees
 from spinney.plans import (
     bags,
     baselines,
@@ -32,8 +36,9 @@ from spinney.plans import (
 from spinney.runtime import build_session
 from spinney.sources.files import require_safe_outputs, write_parquet
 from spinney.sources.model_store import load_ensembles
+from spinney.sources.tables import table_path
 from spinney.streaming import logs, predictions, rows
-from spinney.streaming.replay import follow_folder
+from spinney.streaming.replay import BATCH_BYTES, Pace, follow_folder
 
 _REPORT_MODULES = (
     *(bags, baselines, diagnostics, evaluations, experiments, features, ingest),
@@ -73,10 +78,11 @@ def train(
     max_nodes: int = TreeLimits.max_nodes,
     node_size: int = TreeLimits.node_size,
     aggregation: str = Design.aggregation,
+    learner: Learner = fit_trees,
 ) -> DataFrame:
     """Train one ensemble and save it; its bags are disjoint unless a fraction is given."""
     design = Design(Bagging(num_models, fraction, seed), TreeLimits(max_depth, max_nodes, node_size), aggregation)
-    return training.run_training(spark, train_path, model_folder, design)
+    return training.run_training(spark, train_path, model_folder, design, learner)
 
 
 def report(spark: SparkSession, report_name: str, data_folder: str, output_path: str | None = None) -> DataFrame:
@@ -93,17 +99,18 @@ def follow(
     input_folder: str,
     output_folder: str,
     data_folder: str | None = None,
-    files_per_batch: int = 1000,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
+    state_partitions: int = Pace.state_partitions,
 ) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder, resuming where it last stopped."""
     table, start = STREAMS[stream_name]
-    load_static = {"scores": load_ensembles, "results": run_logs.read_runs}.get(stream_name)
-    if load_static and data_folder is None:
+    load_static = {"scores": partial(load_ensembles, spark), "results": partial(table_path, name="job_runs")}
+    if stream_name in load_static and data_folder is None:
         raise ValueError(f"the {stream_name} stream needs --data-folder")
-    static = [load_static(spark, data_folder)] if load_static else []
-    arriving = follow_folder(spark, input_folder, table, files_per_batch)
-    start(arriving, *static, output_folder, interval=interval).awaitTermination()
+    static = [load_static[stream_name](data_folder)] if stream_name in load_static else []
+    arriving = follow_folder(spark, input_folder, table, batch_bytes)
+    start(arriving, *static, output_folder, pace=Pace(interval, state_partitions)).awaitTermination()
 
 
 JOBS: dict[str, Callable] = {
@@ -111,6 +118,8 @@ JOBS: dict[str, Callable] = {
     "validate": ingest.run_validation,
     "subsets": ingest.run_subsets,
     "experiment": experiments.run_experiment,
+    "exact-experiment": experiments.run_exact_experiment,
+    "cross-validate": experiments.run_cross_validation,
     "raw-experiment": experiments.run_raw_experiment,
     "levers": experiments.run_lever_comparison,
     "fractions": experiments.run_fraction_sweep,
@@ -124,7 +133,9 @@ JOBS: dict[str, Callable] = {
     "train": train,
     "file-trees": training.run_source_file_trees,
     "replication-check": training.run_replication_check,
+    "conservation-check": training.run_conservation_check,
     "score": stored_models.run_scoring,
+    "classify": stored_models.run_classification,
     "export": stored_models.run_export,
     "refit": stored_models.run_refit,
     "suite": studies.run_suite,
@@ -132,6 +143,7 @@ JOBS: dict[str, Callable] = {
     "speedup-study": studies.run_speedup_study,
     "result-lines": evaluations.run_result_lines,
     "summary": run_logs.run_summary,
+    "folder-summary": run_logs.run_folder_summary,
     "report": report,
     "follow": follow,
 }
@@ -140,6 +152,12 @@ JOBS: dict[str, Callable] = {
 _SHOWN = ("fractions", "plateau-search", "select", "requests", "speedup-study", "report")
 
 
+def _learner(text: str) -> Learner:
+    if text == "exact":
+        return fit_exact_trees
+    return fit_trees if int(text) == DEFAULT_BINS else partial(fit_trees, bins=int(text))
+
+
 def _subset(text: str) -> ingest.Subset:
     name, size, test_size = text.split(":")
     return ingest.Subset(name, int(size), int(test_size))
@@ -147,12 +165,18 @@ def _subset(text: str) -> ingest.Subset:
 
 _ARGUMENTS: dict[str, dict] = {
     "aggregation": {"choices": AGGREGATIONS, "help": "how the trees' answers are combined"},
-    "cores_per_worker": {"type": int, "help": "cores of one worker"},
+    "batch_bytes": {"type": int, "help": "most input in one batch"},
     "data_folder": {"help": "a folder of tables"},
-    "files_per_batch": {"type": int, "help": "most files in one batch"},
+    "folds": {"type": int, "help": "stretches of the rows that are held out in turn"},
     "fraction": {"type": float, "help": "mean copies of a row in each bag"},
     "interval": {"help": "time between batches, like '1 minute'; without it the job ends when it has caught up"},
     "label": {"help": "name of this run in its result lines; without it, the train path"},
+    "learner": {
+        "type": _learner,
+        "default": str(DEFAULT_BINS),
+        "metavar": "BINS|exact",
+        "help": "bins per feature at whose edges trees split, or 'exact' for splits at any value",
+    },
     "max_depth": {"type": int, "help": "deepest level of a tree, the root being 0"},
     "max_models": {"type": int, "help": "largest ensemble to try"},
     "max_nodes": {"type": int, "help": "most leaves in a tree"},
@@ -164,13 +188,14 @@ _ARGUMENTS: dict[str, dict] = {
     "percents": {"type": int, "nargs": "+", "help": "bag sizes, as percentages of the training rows"},
     "quarantine_path": {"help": "where rejected lines are written"},
     "report_name": {"choices": sorted(REPORTS), "metavar": "report_name", "help": "one of %(choices)s"},
+    "run_file": {"help": "pattern of a log file's path, whose group is the run id"},
     "seed": {"type": int, "help": "seed of the bags that are drawn with replacement"},
     "sizes": {"type": int, "nargs": "+", "help": "ensemble sizes to compare"},
+    "state_partitions": {"type": int, "help": "partitions of the state, fixed at the first start"},
     "stream_name": {"choices": STREAMS},
     "subsets": {"type": _subset, "nargs": "+", "metavar": "NAME:ROWS:TEST_ROWS"},
     "test_size": {"type": int, "help": "number of last rows to hold out"},
     "trainings_at_once": {"type": int, "help": "trainings after which results are stored"},
-    "workers": {"type": int, "nargs": "+", "help": "numbers of workers to compare"},
 }
 
 
@@ -185,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
                 arguments.add_argument(name, **_ARGUMENTS.get(name, {}))
             elif name in _ARGUMENTS:
                 option = arguments.add_argument(f"--{name.replace('_', '-')}", **_ARGUMENTS[name])
-                option.default = parameter.default
+                option.default = _ARGUMENTS[name].get("default", parameter.default)
                 if parameter.default is not None:
                     option.help += " (default: %(default)s)"
     return parser

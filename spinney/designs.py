@@ -14,9 +14,6 @@ MAJORITY_VOTE = "MajorityVote"
 MEAN_PROBABILITY = "MeanProbability"
 AGGREGATIONS = (MAJORITY_VOTE, MEAN_PROBABILITY)
 
-# The copies of one row in one bag have to fit an int.
-MAX_FRACTION = 1e9
-
 
 @dataclass(frozen=True)
 class TreeLimits:
@@ -48,8 +45,8 @@ class Bagging:
     def __post_init__(self) -> None:
         if self.num_models < 1:
             raise ValueError(f"the number of models must be at least 1, not {self.num_models}")
-        if self.fraction is not None and not 0 < self.fraction <= MAX_FRACTION:
-            raise ValueError(f"the fraction must be positive and at most {MAX_FRACTION:g}, not {self.fraction}")
+        if self.fraction is not None and not 0 < self.fraction < math.inf:
+            raise ValueError(f"the fraction must be positive and finite, not {self.fraction}")
 
     def sampled(self) -> Bagging:
         """Bags drawn with replacement that are, on average, as large as these disjoint ones."""
@@ -72,6 +69,10 @@ class Bagging:
         """The expected copies of one row in all bags together."""
         return 1 if self.is_disjoint else self.num_models * self.fraction
 
+    def is_countable(self, n_rows: int) -> bool:
+        """Whether the copies of so many rows in all bags together fit a bigint, with room for chance."""
+        return self.copies * n_rows < 2**62
+
     @property
     def row_share(self) -> float:
         """The expected share of all rows that one bag holds at least once."""

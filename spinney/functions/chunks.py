@@ -19,7 +19,7 @@ BAG_SCHEMA = "bag bigint, n_rows bigint, n_positive bigint"
 CHUNK_SCHEMA = f"{BAG_SCHEMA}, shards int, features binary, labels binary, copies binary"
 
 # Features that are worked on at a time: enough to hide the cost per call, and few enough for the caches.
-_PART_BYTES = 2 << 20
+PART_BYTES = 2 << 20
 
 
 class Membership(NamedTuple):
@@ -35,6 +35,10 @@ class Membership(NamedTuple):
         rows = np.argsort(bags, kind="stable")
         return cls(bags[rows].astype(np.int64), rows, np.ones(len(rows), np.int64))
 
+    def starts(self) -> np.ndarray:
+        """The first entry of each bag."""
+        return np.flatnonzero(np.r_[True, self.bags[1:] != self.bags[:-1]])
+
 
 class Block(NamedTuple):
     """Some rows of one bag. ``columns`` has one row per feature."""
@@ -44,35 +48,47 @@ class Block(NamedTuple):
     copies: np.ndarray
 
 
-def pack(batch: pa.RecordBatch, held: Membership, shards: np.ndarray) -> Columns:
-    """One chunk for each bag that holds rows of the batch; ``shards`` is given for all or per entry of ``held``."""
+def feature_bytes(batch: pa.RecordBatch) -> pa.Array:
+    """The features of each row, binned or not, as a byte string."""
     features = batch["features"]
-    features = as_bytes(as_matrix(features)) if pa.types.is_list(features.type) else features.cast(pa.binary())
-    labels = batch["label"].to_numpy().astype(np.uint8).take(held.rows)
-    starts = np.flatnonzero(np.r_[True, held.bags[1:] != held.bags[:-1]])
+    return as_bytes(as_matrix(features)) if pa.types.is_list(features.type) else features.cast(pa.binary())
+
+
+def bag_totals(held: Membership, labels: np.ndarray) -> Columns:
+    """The columns of ``BAG_SCHEMA`` for the bags that hold some of a batch's rows."""
+    starts = held.starts()
     return {
         "bag": held.bags[starts],
         "n_rows": np.add.reduceat(held.copies, starts),
-        "n_positive": np.add.reduceat(held.copies * labels, starts),
-        "shards": np.broadcast_to(shards, len(labels))[starts],
+        "n_positive": np.add.reduceat(held.copies * labels.take(held.rows), starts),
+    }
+
+
+def pack(batch: pa.RecordBatch, held: Membership, shards: np.ndarray) -> Columns:
+    """One chunk for each bag that holds rows of the batch; ``shards`` is given for all or per entry of ``held``."""
+    features = feature_bytes(batch)
+    labels, starts = batch["label"].to_numpy().astype(np.uint8), held.starts()
+    return {
+        **bag_totals(held, labels),
+        "shards": np.broadcast_to(shards, len(held.rows))[starts],
         "features": joined_bytes(features.take(held.rows), starts),
-        "labels": joined_bytes(as_bytes(labels), starts),
-        "copies": joined_bytes(as_bytes(held.copies.astype(np.int32)), starts),
+        "labels": joined_bytes(as_bytes(labels.take(held.rows)), starts),
+        "copies": joined_bytes(as_bytes(held.copies.astype(np.int64)), starts),
     }
 
 
 def unpack(batches: Sequence[pa.RecordBatch], dtype: type) -> Block:
     """The rows in some chunks of one bag."""
-    labels = np.frombuffer(_concatenated(batches, "labels"), np.uint8)
-    features = np.frombuffer(_concatenated(batches, "features"), dtype).reshape(len(labels), -1)
-    copies = np.frombuffer(_concatenated(batches, "copies"), np.int32)
+    labels = np.frombuffer(concatenated(batches, "labels"), np.uint8)
+    features = np.frombuffer(concatenated(batches, "features"), dtype).reshape(len(labels), -1)
+    copies = np.frombuffer(concatenated(batches, "copies"), np.int64)
     return Block(transposed(features), labels, copies.astype(np.float64))
 
 
 def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches of chunks into runs of one bag and ``shard``, and of a moderate size."""
     for batch in batches:
-        portions = pc.binary_length(batch["features"]).to_numpy().cumsum() // _PART_BYTES
+        portions = pc.binary_length(batch["features"]).to_numpy().cumsum() // PART_BYTES
         starts = np.union1d(run_starts(batch, ["bag", "shard"]), np.flatnonzero(np.diff(portions)) + 1)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
@@ -88,7 +104,7 @@ def as_one(part: pa.RecordBatch) -> Columns:
     return {
         **{name: part[name][:1] for name in ("bag", "shards", "shard")},
         **{name: [part[name].sum()] for name in ("n_rows", "n_positive")},
-        **{name: [_concatenated([part], name)] for name in ("features", "labels", "copies")},
+        **{name: [concatenated([part], name)] for name in ("features", "labels", "copies")},
     }
 
 
@@ -97,5 +113,6 @@ def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     return map(as_one, parts(read_ahead(batches)))
 
 
-def _concatenated(batches: Sequence[pa.RecordBatch], name: str) -> bytes:
+def concatenated(batches: Sequence[pa.RecordBatch], name: str) -> bytes:
+    """The byte strings of one column, end to end."""
     return b"".join(chunk.as_buffer() for batch in batches for chunk in batch[name])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# Beyond this mean, a Poisson distribution differs from the normal one by less than a millionth.
+_LARGEST_TABLE_MEAN = 1e10
 
 
 def uniform(key: str) -> Column:
@@ -28,6 +30,9 @@ def random_bits(keys: np.ndarray, draw_no: np.ndarray | int) -> np.ndarray:
 
 def poisson(mean: float, bits: np.ndarray) -> np.ndarray:
     """Turn random bits into Poisson(``mean``) counts, by inverting the cumulative distribution."""
+    if mean > _LARGEST_TABLE_MEAN:
+        radii, angles = np.sqrt(-2 * np.log(((bits >> 32) + 0.5) / 2**32)), (bits & 0xFFFFFFFF) * (math.tau / 2**32)
+        return round(mean) + np.rint(math.sqrt(mean) * radii * np.cos(angles)).astype(np.int64)
     reach = 9 * math.sqrt(mean) + 20
     fewest = max(0, math.floor(mean - reach))
     log_chances = np.cumsum(np.r_[0, math.log(mean) - np.log(np.arange(fewest + 1, mean + reach))])

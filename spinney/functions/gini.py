@@ -25,7 +25,7 @@ def gain_terms(n_rows: int, n_positive: int, n_left: int, positive_left: int) ->
     return 2 * imbalance * imbalance, n_rows * n_left * (n_rows - n_left)
 
 
-def _scaled_gains(
+def scaled_gains(
     n_rows: np.ndarray, n_positive: np.ndarray, n_left: np.ndarray, positive_left: np.ndarray, node_size: int
 ) -> np.ndarray:
     """Each candidate's gain times half its node's rows; 0 where a side gets fewer than ``node_size`` rows."""
@@ -47,7 +47,7 @@ def best_candidates(
     The totals hold one entry per node and the left counts one row per node. In large nodes,
     near ties are settled in exact arithmetic.
     """
-    gains = _scaled_gains(n_rows[:, None], n_positive[:, None], n_left, positive_left, node_size)
+    gains = scaled_gains(n_rows[:, None], n_positive[:, None], n_left, positive_left, node_size)
     best = gains.argmax(axis=1)
     highest = gains[np.arange(len(best)), best]
     for node in np.flatnonzero((n_rows > _EXACT_ROWS) & (highest > 0)):
@@ -58,23 +58,25 @@ def best_candidates(
     return np.where(highest > 0, best, -1)
 
 
-def contending_bins(histogram: np.ndarray, node_size: int, per_feature: bool = False) -> np.ndarray:
+def contending_bins(histogram: np.ndarray, node_size: int, per_feature: bool = False, slack: float = 0) -> np.ndarray:
     """Mark, by node, feature and bin, where the best of all thresholds of a node can lie.
 
     The gain is convex in the positives and negatives on the left. No threshold inside a bin can
     therefore beat sending left none, all, only the positives or only the negatives of that bin,
     and a bin whose bound is below the best gain at a bin edge need not be opened. With
-    ``per_feature``, the features do not compete with each other.
+    ``per_feature``, the features do not compete with each other. Nor is a bin opened that
+    could add no more than ``slack`` times the node's rows to the gain.
     """
     n_left, positive_left = histogram
     in_bin, positives = np.diff(histogram, prepend=0)
     totals = n_left[:, :1, -1:], positive_left[:, :1, -1:]
-    at_edges = _scaled_gains(*totals, n_left, positive_left, node_size)
+    at_edges = scaled_gains(*totals, n_left, positive_left, node_size)
     reached = at_edges.max(axis=2 if per_feature else (1, 2), keepdims=True)
     corners = [
-        _scaled_gains(*totals, n_left - less_negative - less_positive, positive_left - less_positive, 1)
+        scaled_gains(*totals, n_left - less_negative - less_positive, positive_left - less_positive, 1)
         for less_negative in (0, in_bin - positives)
         for less_positive in (0, positives)
     ]
     bound = np.maximum.reduce(corners)
-    return (in_bin > 0) & (bound > 0) & (bound >= reached * (1 - _TOLERANCE))
+    worthwhile = bound >= reached * (1 - _TOLERANCE) + slack * totals[0] ** 2 / 2
+    return (in_bin > 0) & (bound > 0) & (worthwhile | (at_edges == reached))

@@ -92,14 +92,15 @@ class GrowingTree:
 
     def chosen(self, limits: TreeLimits) -> list[int]:
         """The nodes that best-first growth splits, in turn, as far as known; equal gains go to the lower node."""
-        too_deep = 1 << min(limits.max_depth, DEEPEST)
         chosen = []
         heap = [self._ranks[ROOT]] if ROOT in self._ranks else []
         while heap and len(chosen) + 1 < limits.max_nodes:
             node_no = heapq.heappop(heap)[1]
+            if node_no.bit_length() > DEEPEST:
+                raise OverflowError(f"a tree would grow below depth {DEEPEST}, where node numbers end; lower max_depth")
             chosen.append(node_no)
             for child in (2 * node_no, 2 * node_no + 1):
-                if child < too_deep and child in self._ranks:
+                if child.bit_length() <= limits.max_depth and child in self._ranks:
                     heapq.heappush(heap, self._ranks[child])
         return chosen
 
@@ -111,7 +112,7 @@ class GrowingTree:
         parents = {
             node_no
             for limits in all_limits
-            if depth < min(limits.max_depth, DEEPEST)
+            if depth < limits.max_depth
             for node_no in self.chosen(limits)[: limits.max_nodes - 2]
         }
         self.pending = [

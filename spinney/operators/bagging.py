@@ -59,7 +59,7 @@ def assign_bags(rows: DataFrame, bagging: Bagging) -> DataFrame:
     """One row per input row and bag that holds it, with ``bag_id`` and ``copies``, without a shuffle."""
     if bagging.is_disjoint:
         in_turn = f"{bagging.first_model} + row_idx % {bagging.num_models}"
-        return rows.selectExpr("*", f"int({in_turn}) AS bag_id", "1 AS copies")
+        return rows.selectExpr("*", f"int({in_turn}) AS bag_id", "1L AS copies")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -67,7 +67,7 @@ def assign_bags(rows: DataFrame, bagging: Bagging) -> DataFrame:
                 columns = {name: batch[name].take(held.rows) for name in batch.column_names}
                 yield {**columns, "bag_id": held.bags, "copies": held.copies}
 
-    return map_batches(rows, assign, ", ".join([*declaration(rows, rows.columns), "bag_id int, copies int"]))
+    return map_batches(rows, assign, ", ".join([*declaration(rows, rows.columns), "bag_id int, copies bigint"]))
 
 
 def bag_sizes(rows: DataFrame, baggings: Sequence[Bagging]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 from functools import partial
@@ -23,6 +24,8 @@ RANDOM_FOREST = "RandomForest"
 MAX_DEPTH = 6
 FOREST_SIZE = 40
 
+_SMALLEST_TASK_ROWS, _LARGEST_TASK_ROWS = 2_000, 500_000
+
 
 class Baseline(NamedTuple):
     """A fitted baseline. ``model`` is None if there was no row to train on."""
@@ -52,7 +55,7 @@ def fit_baselines(
     """
     tree = DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=seed, probabilityCol=DECISION_TREE)
     forest = RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=MAX_DEPTH, seed=seed, probabilityCol=RANDOM_FOREST)
-    with cached(as_ml_frame(spread(rows), n_features)) as train:
+    with cached(as_ml_frame(_in_fixed_layout(rows), n_features)) as train:
         n_train = train.count()
 
         def fit(estimator: Estimator, num_trees: int) -> Baseline:
@@ -64,6 +67,13 @@ def fit_baselines(
         return [each() for each in fits] if in_turn else concurrently(rows.sparkSession, *fits)
 
 
+def _in_fixed_layout(rows: DataFrame) -> DataFrame:
+    """Spark ML draws its samples by partition and position, so both must follow from the rows alone."""
+    n_rows = rows.count()
+    tasks = max(math.isqrt(n_rows // _SMALLEST_TASK_ROWS), n_rows // _LARGEST_TASK_ROWS + 1)
+    return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+
+
 def baseline_scores(baselines: Sequence[Baseline], rows: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """``row_id``, ``label`` and the probability of label 1 under each baseline, by its name."""
     scored = as_ml_frame(spread(rows), n_features)

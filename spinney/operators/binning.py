@@ -1,23 +1,29 @@
-"""Equal-frequency bin edges for each feature, and the bin numbers of feature values.
+"""Bin edges for each feature, chosen from the class counts of all rows, and the bin numbers of values.
 
 Edges are a matrix with one ascending row per feature. A value's bin is the number of edges below
 it, so bin b holds the values up to and including edge b.
+
+Some thousand *marks*, values sampled from each class alike, first cut a feature into fine *cells*: one
+for every mark and one for every gap around them. No cell then holds much of either class, however rare.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spinney.functions.arrow import Columns, as_bytes, as_columns, map_batches
+from spinney.functions.arrow import Columns, as_bytes, as_columns, map_batches, merged
+from spinney.functions.gini import scaled_gains
 
 DEFAULT_BINS = 64
 
 # Up to this many edges, comparing a value with all of them is faster than a binary search.
 _FEW_EDGES = 128
+_SORTED_BYTES = 32 << 20
 
 
 def quantile_ranks(n_rows: int, bins: int) -> np.ndarray:
@@ -25,17 +31,75 @@ def quantile_ranks(n_rows: int, bins: int) -> np.ndarray:
     return -(-n_rows * np.arange(1, bins) // bins)
 
 
-def quantile_edges(sample: np.ndarray, bins: int) -> np.ndarray:
-    """The edges that part the rows of a feature matrix into about equally full bins.
+def sizes_of_cells(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """How many of some ascending values lie below the first mark, at it, between it and the next, and so on."""
+    ends = np.column_stack([np.searchsorted(values, marks, side) for side in ("left", "right")])
+    return np.diff(ends.ravel(), prepend=0, append=len(values))
+
+
+def count_cells(rows: DataFrame, marks: list[np.ndarray]) -> list[np.ndarray]:
+    """For each feature, the rows by class and cell, from one pass over all of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = [np.zeros((2, 2 * len(own) + 1), np.int64) for own in marks]
+        for batch in merged(batches, _SORTED_BYTES):
+            columns, labels = as_columns(batch["features"]), batch["label"].to_numpy()
+            for label in (0, 1):
+                for position, values in enumerate(np.sort(columns.compress(labels == label, axis=1))):
+                    counts[position][label] += sizes_of_cells(values, marks[position])
+        yield {"position": range(len(marks)), "counts": [each.tobytes() for each in counts]}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = {}
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            totals[part["position"]] = totals.get(part["position"], 0) + np.frombuffer(part["counts"], np.int64)
+        yield {"position": list(totals), "counts": [each.tobytes() for each in totals.values()]}
+
+    schema = "position int, counts binary"
+    found = dict(map_batches(map_batches(rows, count, schema).repartition("position"), add_up, schema).collect())
+    empty = [bytes(16 * (2 * len(own) + 1)) for own in marks]
+    return [np.frombuffer(found.get(position, zeros), np.int64).reshape(2, -1) for position, zeros in enumerate(empty)]
+
+
+def choose_edges(marks: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
+    """The edges of one feature from its counts by class and cell.
 
-    A value that would fill several bins gets one to itself: its spare edges move to the value below it.
+    A quarter go where a tree on this feature alone would split. The others are spaced along the mean of
+    both classes' distributions, more densely in the tails. Spare edges repeat the last.
     """
-    ordered = np.sort(sample.T) + 0.0
-    edges = ordered[:, quantile_ranks(len(sample), bins) - 1]
-    for values, cuts in zip(ordered, edges, strict=True):
-        spare = np.flatnonzero(cuts[:-1] == cuts[1:])
-        cuts[spare] = values[np.maximum(np.searchsorted(values, cuts[spare]) - 1, 0)]
-    return edges
+    up_to = np.column_stack([[0, 0], counts.cumsum(axis=1)]).astype(float)
+    # Place p lies after cell p - 1. An edge after a gap is the number just below the next mark.
+    values = np.r_[np.nan, np.column_stack([np.nextafter(marks, -np.inf), marks]).ravel()]
+    places = np.flatnonzero(counts[:, :-1].any(axis=0)) + 1
+    if len(places) >= bins:
+        chosen = _best_cuts(up_to, (bins + 2) // 4)
+        shares = (up_to[:, places] / np.maximum(up_to[:, -1:], 1)).sum(axis=0) / np.count_nonzero(up_to[:, -1])
+        widths = np.diff(np.arccos(1 - 2 * shares), prepend=0)
+        # A frequent value would swallow several edges; it gets the width of one bin, and so a bin to itself.
+        reached = np.minimum(widths, np.pi / (bins - len(chosen))).cumsum()
+        steps = np.linspace(0, reached[-1], bins - len(chosen) + 1)[1:-1]
+        places = np.union1d(chosen, places[np.searchsorted(reached, steps)]).astype(int)
+    edges = values[places] if len(places) else marks[:1]
+    return np.pad(edges, (0, bins - 1 - len(edges)), "edge") + 0.0
+
+
+def _best_cuts(up_to: np.ndarray, count: int) -> list[int]:
+    """The places of the first ``count`` splits of a best-first tree, from running class counts."""
+    n_rows, positives, waiting, cuts = up_to.sum(axis=0), up_to[1], [], []
+
+    def search(start: int, stop: int) -> None:
+        n_left, positive_left = n_rows[start : stop + 1] - n_rows[start], positives[start : stop + 1] - positives[start]
+        gains = scaled_gains(n_left[-1], positive_left[-1], n_left, positive_left, 1)
+        if gains[best := gains.argmax()] > 0:
+            heapq.heappush(waiting, (-gains[best] / n_left[-1], start, start + best, stop))
+
+    search(0, len(n_rows) - 1)
+    while waiting and len(cuts) < count:
+        _, start, cut, stop = heapq.heappop(waiting)
+        cuts.append(cut)
+        search(start, cut)
+        search(cut, stop)
+    return cuts
 
 
 def bin_numbers(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:

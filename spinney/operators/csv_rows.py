@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spinney.functions.arrow import Columns, as_arrays, map_batches, read_ahead
+from spinney.functions.arrow import Columns, as_arrays, map_batches, read_ahead, run_starts
 from spinney.functions.numbers import DECIMAL
 from spinney.sources.tables import N_FEATURES, feature_names
 
 _PARSED_SCHEMA = "file_name string, line_no bigint, n_fields int, bad_field int, line string, values array<double>"
+_LINE = ("file_name", "line_no", "line")
+_LABEL_AND_FEATURES = ("values[0] AS label", "slice(values, 2, size(values) - 1) AS features")
 
 
 def parse_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
@@ -21,12 +26,62 @@ def parse_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     would accept NaN, quotes and hexadecimal numbers, and could not say what is wrong with a line.
     The fields are converted by Arrow, which reads long decimals many times faster than the JVM.
     """
-    expected = n_features + 1
-    return map_batches(
-        lines.select("file_name", "line_no", "line"),
-        lambda batches: (_parse(batch, expected) for batch in read_ahead(batches)),
-        _PARSED_SCHEMA,
-    ).selectExpr(
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_parse(batch, n_features + 1) for batch in read_ahead(batches))
+
+    return _with_reason(map_batches(lines.select(*_LINE), parse, _PARSED_SCHEMA), n_features + 1)
+
+
+def survey_runs(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """The rejected lines, and a few valid ones whose ``n_valid`` add up to all valid lines of each ``run``.
+
+    A run is a stretch of consecutive lines of one file in one task, and is named by its first line.
+    """
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for run, parsed in _parsed_runs(batches, n_features + 1):
+            valid = np.asarray(parsed["values"].is_valid())
+            kept = np.flatnonzero(~valid | (valid.cumsum() == 1))
+            columns = {name: parsed[name].take(kept) for name in parsed.column_names}
+            yield {**columns, "run": run, "n_valid": valid[kept] * valid.sum()}
+
+    schema = f"{_PARSED_SCHEMA}, run bigint, n_valid bigint"
+    return _with_reason(map_batches(lines.select(*_LINE), survey, schema), n_features + 1)
+
+
+def valid_rows_in_runs(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """`valid_rows`, each with its ``run`` as in `survey_runs` and its ``rank``, from 0, among those of the run."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for run, parsed in _parsed_runs(read_ahead(batches), n_features + 1):
+            if parsed["line_no"][0].as_py() == run:
+                done = 0
+            valid = parsed.filter(parsed["values"].is_valid())
+            columns = {name: valid[name] for name in ("file_name", "line_no", "values")}
+            yield {**columns, "run": run, "rank": done + np.arange(len(valid))}
+            done += len(valid)
+
+    schema = "file_name string, line_no bigint, values array<double>, run bigint, rank bigint"
+    return map_batches(lines.select(*_LINE), number, schema).selectExpr("* EXCEPT (values)", *_LABEL_AND_FEATURES)
+
+
+def _parsed_runs(batches: Iterator[pa.RecordBatch], expected: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Parsed pieces of runs, each with the first line of its run."""
+    following = None
+    for batch in batches:
+        parsed, line_nos = pa.record_batch(_parse(batch, expected)), batch["line_no"].to_numpy()
+        starts = np.union1d(run_starts(batch, ["file_name"]), np.flatnonzero(np.diff(line_nos) != 1) + 1)
+        for start, stop in pairwise([*starts, len(batch)]):
+            file_name = batch["file_name"][start].as_py()
+            if (file_name, line_nos[start]) != following:
+                run = line_nos[start]
+            following = file_name, line_nos[stop - 1] + 1
+            yield run, parsed[start:stop]
+
+
+def _with_reason(parsed: DataFrame, expected: int) -> DataFrame:
+    return parsed.selectExpr(
         "*",
         f"""CASE WHEN n_fields = 0 THEN 'blank'
                  WHEN n_fields != {expected} THEN 'field_count'
@@ -60,9 +115,7 @@ def _parse(batch: pa.RecordBatch, expected: int) -> Columns:
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """``file_name``, ``line_no``, ``label`` and ``features`` of the valid lines."""
-    return parsed.where("reason IS NULL").selectExpr(
-        "file_name", "line_no", "values[0] AS label", "slice(values, 2, size(values) - 1) AS features"
-    )
+    return parsed.where("reason IS NULL").selectExpr("file_name", "line_no", *_LABEL_AND_FEATURES)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.lookups import array_literal
-from spinney.runtime import BROADCAST_BYTES, setting
+from spinney.runtime import BROADCAST_BYTES, checkpoint, setting
 
 _BUCKETS = 1 << 14
 # A stream cannot be counted ahead, so all its keys get this many salts.
@@ -34,6 +36,21 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, salt_by: str, how
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def in_broadcast_shares(shares: Sequence[DataFrame], use: Callable[[Broadcast], DataFrame]) -> list[DataFrame]:
+    """What ``use`` makes of each share of a table, broadcast as an Arrow table; the caller has checked their sizes.
+
+    Of several shares, each is used up and withdrawn before the next is sent, so that no machine holds two.
+    """
+    results = []
+    for share in shares:
+        shipped = share.sparkSession.sparkContext.broadcast(share.toArrow().combine_chunks())
+        results.append(use(shipped))
+        if len(shares) > 1:
+            results[-1] = checkpoint(results[-1])
+            shipped.unpersist()
+    return results
+
+
 def _salts_by_load(facts: DataFrame, key: str) -> Column:
     """For each key, as many salts as its hash bucket holds average loads; this about doubles a lookup at most."""
     bucket = F.expr(f"pmod(hash({key}), {_BUCKETS})")

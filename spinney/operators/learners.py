@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from spinney.designs import Bagging
 from spinney.functions.chunks import Membership
 from spinney.operators.bagging import deal
-from spinney.operators.packing import PackedBags, Volume
+from spinney.operators.packing import Volume, keep_bags
+from spinney.operators.passes import Bags
 from spinney.operators.scoring import Ensembles
 from spinney.operators.training_set import TrainingSet
 
@@ -59,9 +60,11 @@ def members_by_bag(trainings: Sequence[Training]) -> MembersOf:
     return members_of
 
 
-def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame, dtype: type = float) -> PackedBags:
+def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame, dtype: type = float) -> Bags:
     """Pack the bags of all trainings in one scan of ``rows``: those of ``data``, with features of ``dtype``."""
     baggings = [training.bagging for training in trainings]
+    if not all(bagging.is_countable(data.n_rows) for bagging in baggings):
+        raise OverflowError("the bags would hold more copies of rows than a bigint can count")
     sizes = [data.n_rows * bagging.row_share for bagging in baggings]
     bag_sets = list(zip(baggings, _first_bags(trainings), sizes, strict=True))
 
@@ -72,4 +75,4 @@ def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame,
 
     total_rows = sum(bagging.num_models * size for bagging, _, size in bag_sets)
     volume = Volume(dtype, data.n_features, sum(bagging.num_models for bagging in baggings), total_rows, max(sizes))
-    return PackedBags.pack(data.for_bagging(rows, baggings), dealer, volume)
+    return keep_bags(data.for_bagging(rows, baggings), data.n_rows, dealer, volume)

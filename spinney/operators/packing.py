@@ -1,43 +1,33 @@
-"""Bags packed for repeated passes, and the additive statistics that models are fitted from.
+"""Two ways to keep the rows of bags for repeated passes.
 
-Every task packs its rows into chunks, by bag, and the chunks are shuffled once. A bag that is
-larger than ``spark.spinney.blockBytes`` is cut into shards that stay on different tasks: each pass
-joins the bag's current state to them, measures them where they lie, and adds up the measurements,
-so no row moves again. A bag within that bound is a single shard with nothing to add up, and its
-task makes all passes at once.
+`SharedRows` keeps one copy of the rows, where they are, and works out in every pass which bags hold
+them. It serves large inputs, however many copies their bags make.
+
+`PackedBags` shuffles a copy of its rows to each bag. That pays where a bag fits one task, which then
+makes all passes at once, and where bags are so many that their measurements would outweigh their rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import chain
-from typing import Any, NamedTuple
+from functools import reduce
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from spinney.functions import chunks
-from spinney.functions.arrow import Columns, arrow_schema, map_batches, merged, one_row, read_ahead, to_batch
-from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, Block, Membership
+from spinney.functions.arrow import Columns, joined_bytes, map_batches, merged, read_ahead, transposed
+from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, PART_BYTES, Block, Membership
 from spinney.functions.numbers import sums_of
-from spinney.operators.joins import join_lookup
-from spinney.runtime import (
-    BLOCK_BYTES,
-    BROADCAST_BYTES,
-    SMALL_BATCHES,
-    cached,
-    checkpoint,
-    session_settings,
-    setting,
-    task_count,
-)
-
-# The most measurements of one bag that one task adds up.
-FAN_IN = 64
+from spinney.operators.joins import in_broadcast_shares, join_lookup, measured_bytes
+from spinney.operators.passes import Bags, InOneTask, Visit
+from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, cached, checkpoint, setting, task_count
 
 # What a task needs per row besides its features: label, copies and row positions.
 _WORKING_BYTES = 36
@@ -45,16 +35,15 @@ _WORKING_BYTES = 36
 _DEALT_BYTES_PER_BAG = 16 << 10
 _DEALT_BYTES = (4 << 20, 64 << 20)
 # About the size of the state of a tree with a hundred leaves.
-_LIKELY_STATE_BYTES = 40 << 10
+_LIKELY_STATE_BYTES = 32 << 10
+# A bag below this share of a block is fitted sooner by one task than in passes, however many cores are idle.
+_SMALLEST_SHARED_BAG = 0.25
 # A prime that fits an int. Consecutive bags go to consecutive tasks, and scattered ones are spread too.
 _TASK_MODULUS = 1_000_000_007
 
 _SHARD = ["bag", "shard"]
 _SHARDED_SCHEMA = f"{CHUNK_SCHEMA}, shard int"
-_MEASUREMENT_SCHEMA = "bag bigint, shape array<int>, total binary"
 
-# One bag: its ``bag`` number, its copies ``n_rows`` and ``n_positive``, and what a learner keeps for it.
-State = Mapping[str, Any]
 # For a batch of rows: the bags that hold them, and the size of these bags (one for all, or one per entry).
 Dealer = Callable[[pa.RecordBatch], Iterable[tuple[Membership, np.ndarray | float]]]
 
@@ -68,34 +57,113 @@ class Volume(NamedTuple):
     total_rows: float
     most_rows: float
 
+    def block_rows(self, spark: SparkSession) -> int:
+        """The rows that one task may hold."""
+        return max(1, setting(spark, BLOCK_BYTES) // (self.width * np.dtype(self.dtype).itemsize + _WORKING_BYTES))
 
-class Encoding(NamedTuple):
-    """Shrinks raw features before the shuffle: ``encode`` gets a block and its bag's row of ``lookup``."""
+    def has_many_bags(self, spark: SparkSession) -> bool:
+        """Whether the states of all bags are likely to be too large to broadcast."""
+        return self.n_bags * _LIKELY_STATE_BYTES > setting(spark, BROADCAST_BYTES)
 
-    lookup: DataFrame
-    encode: Callable[[State, Block], np.ndarray]
 
+def deal_by_column(batch: pa.RecordBatch) -> Iterator[tuple[Membership, np.ndarray]]:
+    """The `Dealer` for rows that name their own ``bag`` and its size, ``bag_rows``."""
+    held = Membership.one_each(batch["bag"].to_numpy())
+    yield held, batch["bag_rows"].to_numpy()[held.rows]
 
-class Step(NamedTuple):
-    """One pass of a fit: ``measure`` is added up over a bag, and ``update`` turns the total into state changes.
 
-    ``schema`` declares the learner's state columns. Those in ``withheld`` are not sent to the shards.
-    """
+def keep_bags(rows: DataFrame, n_rows: int, dealer: Dealer, volume: Volume) -> Bags:
+    """The bags of ``n_rows`` rows in the form that suits their size. Models do not depend on the form."""
+    spark = rows.sparkSession
+    busy_share = np.clip(volume.n_bags / task_count(spark), _SMALLEST_SHARED_BAG, 1)
+    if volume.most_rows <= volume.block_rows(spark) * busy_share or volume.has_many_bags(spark):
+        return PackedBags.pack(rows, dealer, volume)
+    return SharedRows.pack(rows, n_rows, dealer, volume)
 
-    schema: str
-    measure: Callable[[State, Block], np.ndarray]
-    update: Callable[[State, np.ndarray], State]
-    withheld: tuple[str, ...] = ()
 
+@dataclass(frozen=True)
+class SharedRows(Bags):
+    """A ``table`` in which each row holds a stretch of input rows, column by column, as byte strings."""
 
-def deal_by_column(batch: pa.RecordBatch) -> Iterator[tuple[Membership, np.ndarray]]:
-    """The `Dealer` for rows that name their own ``bag`` and its size, ``bag_rows``."""
-    held = Membership.one_each(batch["bag"].to_numpy())
-    yield held, batch["bag_rows"].to_numpy()[held.rows]
+    table: DataFrame
+    dealer: Dealer
+    dtype: type
+    block_bytes: int
+    most_shards: int
+
+    @classmethod
+    def pack(cls, rows: DataFrame, n_rows: int, dealer: Dealer, volume: Volume) -> SharedRows:
+        """From rows of ``features``, ``label`` and the integer columns that ``dealer`` reads. Nothing is shuffled."""
+        numbers = [name for name in rows.columns if name != "features"]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in merged(read_ahead(batches), PART_BYTES):
+                columns = {name: [batch[name].to_numpy().astype(np.int64).tobytes()] for name in numbers}
+                yield {**columns, "features": joined_bytes(chunks.feature_bytes(batch), np.zeros(1, int))}
+
+        spark = rows.sparkSession
+        tasks = task_count(spark, n_rows / volume.block_rows(spark))
+        table = map_batches(rows, run, ", ".join(f"{name} binary" for name in rows.columns)).coalesce(tasks)
+        return cls(table, dealer, volume.dtype, setting(spark, BLOCK_BYTES), tasks)
+
+    def fit(self, in_one_task: InOneTask, in_passes: Callable[[Bags], DataFrame], schema: str) -> DataFrame:
+        with cached(self.table):
+            return in_passes(self)
+
+    def totals(self) -> DataFrame:
+        dealer = self.dealer
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for rows in map(_integer_columns, batches):
+                yield from (chunks.bag_totals(held, rows["label"].to_numpy()) for held, _ in dealer(rows))
+
+        counts = map_batches(self.table.drop("features"), count, BAG_SCHEMA)
+        return counts.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
+
+    def scan(self, states: DataFrame, visit: Visit, schema: str) -> DataFrame:
+        dealer, dtype, block_bytes = self.dealer, self.dtype, self.block_bytes
+
+        def blocks(features: np.ndarray, labels: np.ndarray, rows: np.ndarray, copies: np.ndarray) -> Iterator[Block]:
+            step = PART_BYTES // features[0].nbytes + 1
+            for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+                columns = transposed(features.take(rows[some], axis=0))
+                yield Block(columns, labels.take(rows[some]), copies[some].astype(np.float64))
+
+        def with_states(shipped: Broadcast) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+                places = {bag: place for place, bag in enumerate(shipped.value["bag"].to_pylist())}
+                for batch in merged(batches, block_bytes):
+                    keys = _integer_columns(batch.drop_columns("features"))
+                    features = np.frombuffer(chunks.concatenated([batch], "features"), dtype).reshape(len(keys), -1)
+                    labels = keys["label"].to_numpy().astype(np.uint8)
+                    for held, _ in dealer(keys):
+                        for start, stop in pairwise([*held.starts(), len(held.bags)]):
+                            if held.bags[start] in places:
+                                (state,) = shipped.value.slice(places[held.bags[start]], 1).to_pylist()
+                                own = blocks(features, labels, held.rows[start:stop], held.copies[start:stop])
+                                yield from visit(state, own)
+
+            return map_batches(self.table, run, schema)
+
+        return reduce(DataFrame.union, in_broadcast_shares(list(_small_shares(states)), with_states))
+
+
+def _integer_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+    names = batch.column_names
+    return pa.record_batch([np.frombuffer(chunks.concatenated([batch], name), np.int64) for name in names], names)
+
+
+def _small_shares(states: DataFrame, bit: int = 0) -> Iterator[DataFrame]:
+    """The states, halved until each share is within the broadcast limit or is a single state."""
+    if measured_bytes(states) <= setting(states.sparkSession, BROADCAST_BYTES) or states.count() == 1:
+        yield states
+    else:
+        for half in (0, 1):
+            yield from _small_shares(states.where(f"getbit(bag, {bit}) = {half}"), bit + 1)
 
 
 @dataclass(frozen=True)
-class PackedBags:
+class PackedBags(Bags):
     """A ``table`` of chunks of rows, with the chunks of one shard together on one task.
 
     If the bags are too many to broadcast their states, each state is ``sent_to_shards`` by a shuffle.
@@ -108,10 +176,10 @@ class PackedBags:
     sent_to_shards: bool
 
     @classmethod
-    def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume, encoding: Encoding | None = None) -> PackedBags:
+    def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume) -> PackedBags:
         """Deal rows of ``label`` and ``features`` into bags, and bring each shard of a bag together."""
-        row_bytes = volume.width * np.dtype(volume.dtype).itemsize + _WORKING_BYTES
-        block_rows = max(1, setting(rows.sparkSession, BLOCK_BYTES) // row_bytes)
+        spark = rows.sparkSession
+        block_rows = volume.block_rows(spark)
         dealt_bytes = np.clip(volume.n_bags * _DEALT_BYTES_PER_BAG, *_DEALT_BYTES)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -121,23 +189,15 @@ class PackedBags:
 
         # A whole input partition goes to one shard of each bag, so a retried task sends its rows the same way.
         packed = map_batches(rows, run, CHUNK_SCHEMA).selectExpr("*", "spark_partition_id() % shards AS shard")
-        tasks = task_count(rows.sparkSession, volume.total_rows / block_rows)
+        tasks = task_count(spark, volume.total_rows / block_rows)
         shuffled = (
-            (packed if encoding is None else _encoded(packed, encoding))
-            .selectExpr("*", f"int((pmod(bag, {_TASK_MODULUS}) * shards + shard) % {_TASK_MODULUS}) AS task")
+            packed.selectExpr("*", f"int((pmod(bag, {_TASK_MODULUS}) * shards + shard) % {_TASK_MODULUS}) AS task")
             .repartitionById(tasks, "task")
             .sortWithinPartitions("bag")
         )
-        too_many = volume.n_bags * _LIKELY_STATE_BYTES > setting(rows.sparkSession, BROADCAST_BYTES)
-        return cls(shuffled, volume.dtype, math.ceil(volume.most_rows / block_rows), tasks, too_many)
-
-    def fit(
-        self,
-        in_one_task: Callable[[State, Block], Iterable[Columns]],
-        in_passes: Callable[[PackedBags], DataFrame],
-        schema: str,
-    ) -> DataFrame:
-        """Fit single-shard bags ``in_one_task`` and all others ``in_passes``; both give ``schema``."""
+        return cls(shuffled, volume.dtype, math.ceil(volume.most_rows / block_rows), tasks, volume.has_many_bags(spark))
+
+    def fit(self, in_one_task: InOneTask, in_passes: Callable[[Bags], DataFrame], schema: str) -> DataFrame:
         dtype = self.dtype
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -151,34 +211,14 @@ class PackedBags:
         enlarged = map_batches(self.table, chunks.enlarged, _SHARDED_SCHEMA)
         if self.sent_to_shards:
             enlarged = enlarged.repartition(self.tasks, *_SHARD).sortWithinPartitions(*_SHARD)
-        with session_settings(enlarged.sparkSession, SMALL_BATCHES), cached(enlarged) as table:
+        with cached(enlarged) as table:
             small = checkpoint(map_batches(table.where("shards = 1"), run, schema))
             return small.unionByName(in_passes(replace(self, table=table.where("shards > 1"))))
 
-    def iterate(self, first: State, step: Step, finish: Callable[[State], Iterable[Columns]], schema: str) -> DataFrame:
-        """Repeat ``step`` on every bag until its state is ``done``; ``finish`` turns that into rows of ``schema``."""
-
-        def in_one_task(bag: State, block: Block) -> Iterable[Columns]:
-            state = {**bag, **first}
-            while not state["done"]:
-                state |= step.update(state, step.measure(state, block))
-            return finish(state)
-
-        return self.fit(in_one_task, lambda bags: map_states(bags.converge(first, step), finish, schema), schema)
-
-    def converge(self, first: State, step: Step) -> DataFrame:
-        """The final state of every bag, from one pass over the shards per step."""
-        return repeat_until_done(self.start(first, step.schema), partial(self.advance, step=step))
+    def totals(self) -> DataFrame:
+        return self.table.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
 
-    def start(self, first: State, schema: str) -> DataFrame:
-        """The first state of every bag; ``first`` has the values of the columns in ``schema``."""
-        bags = self.table.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
-        return map_states(bags, lambda bag: [one_row({**bag, **first})], f"{BAG_SCHEMA}, {schema}")
-
-    def scan(
-        self, states: DataFrame, visit: Callable[[State, Iterator[Block]], Iterable[Columns]], schema: str
-    ) -> DataFrame:
-        """Visit every shard of the bags in ``states``, with its bag's state and its rows block by block."""
+    def scan(self, states: DataFrame, visit: Visit, schema: str) -> DataFrame:
         dtype = self.dtype
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -187,76 +227,8 @@ class PackedBags:
                 blocks = (chunks.unpack([part], dtype) for part in chain([first], parts))
                 yield from visit(first["state"][0].as_py(), blocks)
 
+        states = states.selectExpr("bag", "struct(*) AS state")
         if not self.sent_to_shards:
-            return map_batches(_with_states(self.table, states), run, schema)
-        per_shard = self.table.select(*_SHARD).distinct().join(states.selectExpr("bag", "struct(*) AS state"), "bag")
+            return map_batches(join_lookup(self.table, states, "bag", salt_by="shard"), run, schema)
+        per_shard = self.table.select(*_SHARD).distinct().join(states, "bag")
         return map_batches(self.table.join(per_shard.hint("merge"), _SHARD), run, schema)
-
-    def advance(self, states: DataFrame, step: Step) -> DataFrame:
-        """The states after one more step."""
-        schema = f"{BAG_SCHEMA}, {step.schema}"
-        updated = arrow_schema(schema)
-
-        def measure(state: State, blocks: Iterator[Block]) -> Iterator[Columns]:
-            total = sum(step.measure(state, block) for block in blocks)
-            yield one_row({"bag": state["bag"], "shape": total.shape, "total": total.astype(np.float64).tobytes()})
-
-        def update(measurements: pa.Table, bag: pa.Table) -> pa.Table:
-            (state,) = bag.to_pylist()
-            changes = step.update(state, _total(measurements))
-            return pa.Table.from_batches([to_batch(one_row({**state, **changes}), updated)])
-
-        measured = self.scan(states.drop(*step.withheld), measure, _MEASUREMENT_SCHEMA)
-        groups = self.most_shards
-        while groups > FAN_IN:
-            groups = math.ceil(groups / FAN_IN)
-            grouped = measured.selectExpr("*", f"spark_partition_id() % {groups} AS part").groupBy("bag", "part")
-            measured = grouped.applyInArrow(_as_one_measurement, _MEASUREMENT_SCHEMA)
-        return measured.groupBy("bag").cogroup(states.groupBy("bag")).applyInArrow(update, schema)
-
-
-def map_states(states: DataFrame, expand: Callable[[State], Iterable[Columns]], schema: str) -> DataFrame:
-    """Turn each bag's state into rows of ``schema``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for state in batch.to_pylist():
-                yield from expand(state)
-
-    return map_batches(states, run, schema)
-
-
-def repeat_until_done(states: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` to the states that are not ``done``, checkpointing each pass, until all are."""
-    finished = []
-    states = checkpoint(states)
-    while True:
-        finished.append(states.where("done"))
-        states = states.where("NOT done")
-        if states.isEmpty():
-            return reduce(DataFrame.unionByName, finished).coalesce(task_count(states.sparkSession))
-        states = checkpoint(step(states))
-
-
-def _with_states(packed: DataFrame, states: DataFrame) -> DataFrame:
-    return join_lookup(packed, states.selectExpr("bag", "struct(*) AS state"), "bag", salt_by="shard")
-
-
-def _encoded(packed: DataFrame, encoding: Encoding) -> DataFrame:
-    encode = encoding.encode
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in chunks.parts(read_ahead(batches)):
-            columns = encode(part["state"][0].as_py(), chunks.unpack([part], float))
-            yield {**chunks.as_one(part), "features": [columns.T.tobytes()]}
-
-    return map_batches(_with_states(packed, encoding.lookup), run, _SHARDED_SCHEMA)
-
-
-def _total(measurements: pa.Table) -> np.ndarray:
-    total = sum(np.frombuffer(each.as_buffer()) for each in measurements["total"])
-    return total.reshape(measurements["shape"][0].as_py())
-
-
-def _as_one_measurement(measurements: pa.Table) -> pa.Table:
-    return measurements.select(["bag", "shape"])[:1].append_column("total", [[_total(measurements).tobytes()]])

@@ -9,6 +9,7 @@ and ranks only the values in that one gap. A frequent value is in the sample, so
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.arrow import Columns, as_columns, map_batches, merged, small_frame
-from spinney.functions.numbers import sums_of
-from spinney.operators.binning import quantile_ranks
+from spinney.operators.binning import quantile_ranks, sizes_of_cells
 from spinney.operators.training_set import TrainingSet
 
 _SORTED_BYTES = 32 << 20
@@ -29,9 +29,8 @@ def quantiles(data: TrainingSet, bins: int, rank_error: float = 0.0) -> np.ndarr
     if data.n_rows == 0:
         return edges
     ranks = quantile_ranks(data.n_rows, bins)
-    sampled = [np.unique(values) for values in data.sample.T]
-    unsettled = []
-    for position, sizes in enumerate(_cell_sizes(data.rows, sampled)):
+    sampled, unsettled = data.marks, []
+    for position, sizes in enumerate(counts.sum(axis=0) for counts in data.cells):
         ends = sizes.cumsum()
         below, up_to = (ends[first : 2 * len(sampled[position]) : 2, None] for first in (0, 1))
         errors = np.maximum(below + 1 - ranks, ranks - up_to)
@@ -45,37 +44,13 @@ def quantiles(data: TrainingSet, bins: int, rank_error: float = 0.0) -> np.ndarr
     return edges + 0.0
 
 
-def _sorted_into_cells(
-    batches: Iterator[pa.RecordBatch], sampled: list[np.ndarray]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For many rows at a time: each feature's position, its ascending values and its cell sizes."""
-    for batch in merged(batches, _SORTED_BYTES):
-        for position, values in enumerate(np.sort(as_columns(batch["features"]))):
-            ends = np.column_stack([np.searchsorted(values, sampled[position], side) for side in ("left", "right")])
-            yield position, values, np.diff(ends.ravel(), prepend=0, append=len(values))
-
-
-def _cell_sizes(rows: DataFrame, sampled: list[np.ndarray]) -> np.ndarray:
-    shape = (len(sampled), 2 * max(map(len, sampled)) + 1)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        partial = np.zeros(shape, np.int64)
-        for position, _, sizes in _sorted_into_cells(batches, sampled):
-            partial[position, : len(sizes)] += sizes
-        filled = np.flatnonzero(partial)
-        yield {"cell": filled, "n": partial.take(filled)}
-
-    totals = map_batches(rows, count, "cell int, n bigint").groupBy("cell").agg(*sums_of("n")).toArrow()
-    sizes = np.zeros(shape, np.int64)
-    sizes.put(totals["cell"].to_numpy(), totals["n"].to_numpy())
-    return sizes
-
-
 def _values_in_cells(rows: DataFrame, sampled: list[np.ndarray], wanted: list[dict]) -> DataFrame:
     """The ``value`` at each wanted ``rank`` within a ``cell``; there is at most one per feature and edge."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for position, values, sizes in _sorted_into_cells(batches, sampled):
+        ascending = (np.sort(as_columns(batch["features"])) for batch in merged(batches, _SORTED_BYTES))
+        for position, values in chain.from_iterable(map(enumerate, ascending)):
+            sizes = sizes_of_cells(values, sampled[position])
             opened = np.isin(np.arange(len(sizes)), [each["cell"] for each in wanted if each["position"] == position])
             distinct, counts = np.unique(values[np.repeat(opened, sizes)], return_counts=True)
             cells = 2 * np.searchsorted(sampled[position], distinct)

@@ -1,7 +1,8 @@
 """Applying ensembles to rows and combining their members' answers.
 
 Models within ``spark.spinney.broadcastBytes`` travel to the rows, which are then not shuffled.
-Larger model tables are cut into shares of that size, and every share meets every block of rows.
+Larger model tables are cut into shares that travel one after another. Only where a share is still
+too large, as with a single huge tree, do rows travel to it.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from itertools import chain, groupby, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -20,23 +22,23 @@ from pyspark.sql import functions as F
 
 from spinney.functions.arrow import (
     Columns,
-    arrow_schema,
     as_arrays,
     as_columns,
     declaration,
     map_batches,
     read_ahead,
+    run_starts,
     sliced,
-    to_batch,
 )
 from spinney.functions.forest import Forest
+from spinney.functions.lookups import array_literal
+from spinney.operators.joins import in_broadcast_shares
 from spinney.runtime import BROADCAST_BYTES, checkpoint, setting, task_count
 from spinney.sources.tables import spread
 
 # No row of a node table is wider than this.
 NODE_BYTES = 64
 
-_ROWS_PER_BLOCK = 200_000
 # Rows times model bytes that are worth a task of their own.
 _WORK_PER_TASK = 1 << 32
 # Working memory for one visit: per row, a probability of every member and a flag of every node.
@@ -132,44 +134,46 @@ class Ensembles:
         return spread(rows, math.ceil(_WORK_PER_TASK / max(1, self.max_bytes)))
 
     def scan(
-        self, rows: DataFrame, visit: Visit, schema: str, keep: Sequence[str] = (), divisible: bool = False
+        self,
+        rows: DataFrame,
+        visit: Visit,
+        schema: str,
+        keep: Sequence[str] = (),
+        divisible: bool = False,
+        summed: Sequence[str] = (),
     ) -> DataFrame:
         """Visit every batch of ``rows`` with every ensemble that has a member.
 
         The result has ``ensemble_id``, the columns in ``keep`` and those of ``schema``. If the visit
-        is ``divisible``, an ensemble that is larger than a share is visited in pieces.
+        is ``divisible``, an ensemble that is larger than a share is visited in pieces. If it gives the same
+        rows for every batch but for the columns in ``summed``, each task adds those up and returns the rows once.
         """
         schema = ", ".join(["ensemble_id bigint", *declaration(rows, keep), schema])
-        apply = partial(_visit_all, self.load, visit, keep)
+        apply = partial(_visit_all, self.load, visit, keep, summed)
         if self._n_shares > 1:
-            return self._scan_in_blocks(rows, apply, schema, divisible)
-        shipped = self._broadcast
-        return map_batches(rows, lambda batches: apply(shipped.value, read_ahead(batches)), schema)
+            return self._scan_in_shares(rows, apply, schema, divisible)
+        return _scan_with(rows, apply, schema, self._broadcast)
 
     @cached_property
     def _n_shares(self) -> int:
-        return max(1, math.ceil(self.max_bytes / setting(self.models.sparkSession, BROADCAST_BYTES)))
+        """One if all models can be broadcast; else so many that a share is half full on average."""
+        full_shares = self.max_bytes / setting(self.models.sparkSession, BROADCAST_BYTES)
+        return 1 if full_shares <= 1 else math.ceil(2 * full_shares)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.models.sparkSession.sparkContext.broadcast(self.models.toArrow().combine_chunks())
 
-    def _scan_in_blocks(self, rows: DataFrame, apply: Callable, schema: str, divisible: bool) -> DataFrame:
-        blocks = max(1, math.ceil(rows.count() / _ROWS_PER_BLOCK))
-        tasks = task_count(rows.sparkSession, self._n_shares * blocks)
-        result = arrow_schema(schema)
-
-        def meet(block: pa.Table, models: pa.Table) -> pa.Table:
-            parts = apply(models, block.to_batches())
-            return pa.Table.from_batches([to_batch(part, result) for part in parts], result)
-
-        every_share = f"explode(sequence(0L, {self._n_shares - 1})) AS _share"
-        row_side = rows.selectExpr("*", every_share, f"pmod(hash(row_id), {blocks}) AS _block")
-        model_side = self._in_shares(divisible).selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS _block")
-        row_groups, model_groups = (
-            side.repartition(tasks, "_share", "_block").groupBy("_share", "_block") for side in (row_side, model_side)
-        )
-        return row_groups.cogroup(model_groups).applyInArrow(meet, schema)
+    def _scan_in_shares(self, rows: DataFrame, apply: Callable, schema: str, divisible: bool) -> DataFrame:
+        models = checkpoint(self._in_shares(divisible))
+        sizes = dict(models.groupBy("_share").count().collect())
+        most_rows = setting(rows.sparkSession, BROADCAST_BYTES) * sum(sizes.values()) / self.max_bytes
+        small = [models.where(F.col("_share") == share) for share, size in sizes.items() if size <= most_rows]
+        results = in_broadcast_shares(small, partial(_scan_with, rows, apply, schema))
+        if len(small) < len(sizes) or not small:
+            large = [share for share, size in sizes.items() if size > most_rows] or [0]
+            results.append(_scan_by_shuffle(rows, apply, schema, models.where(F.col("_share").isin(large)), large))
+        return reduce(DataFrame.union, results)
 
     def _in_shares(self, divisible: bool) -> DataFrame:
         """The models with their ``_share``; consecutive pieces of an ensemble go to consecutive shares."""
@@ -181,17 +185,62 @@ class Ensembles:
         return models.join(models.groupBy(*member).count().selectExpr(*member, share), member)
 
 
+def _scan_with(rows: DataFrame, apply: Callable, schema: str, shipped: Broadcast) -> DataFrame:
+    return map_batches(rows, lambda batches: apply(shipped.value, read_ahead(batches)), schema)
+
+
+def _scan_by_shuffle(rows: DataFrame, apply: Callable, schema: str, models: DataFrame, shares: list[int]) -> DataFrame:
+    """Send each share to as many tasks as it has cores, however many rows there are, and stream the rows past it."""
+    lanes = math.ceil(task_count(rows.sparkSession) / len(shares))
+    model_side = models.selectExpr("_share", f"explode(sequence(0, {lanes - 1})) AS lane", "struct(*) AS model")
+    row_side = rows.select(
+        F.explode(array_literal(shares, "bigint")).alias("_share"),
+        F.expr(f"pmod(hash(row_id), {lanes}) AS lane"),
+        F.struct("*").alias("row"),
+    )
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (batch[start:stop] for start, stop in pairwise([*run_starts(batch, order), len(batch)]))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = chain.from_iterable(map(stretches, read_ahead(batches)))
+        for (_, _, is_row), run in groupby(parts, lambda part: [part[name][0].as_py() for name in order]):
+            unpacked = (pa.RecordBatch.from_struct_array(part["row" if is_row else "model"]) for part in run)
+            if is_row:
+                yield from apply(share, unpacked)
+            else:
+                share = pa.Table.from_batches(unpacked)
+
+    order = ["_share", "lane", "is_row"]
+    both = model_side.unionByName(row_side, allowMissingColumns=True).withColumn("is_row", F.isnull("model"))
+    dealt = both.repartition(task_count(rows.sparkSession, len(shares) * lanes), "_share", "lane")
+    return map_batches(dealt.sortWithinPartitions(*order), meet, schema)
+
+
 def _visit_all(
-    load: Load, visit: Visit, keep: Sequence[str], models: pa.Table, batches: Iterable[pa.RecordBatch]
+    load: Load,
+    visit: Visit,
+    keep: Sequence[str],
+    summed: Sequence[str],
+    models: pa.Table,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[Columns]:
     models = models.sort_by("ensemble_id")
     ids, starts, sizes = np.unique(models["ensemble_id"].to_numpy(), return_index=True, return_counts=True)
     predictors = [load(models.slice(start, size)) for start, size in zip(starts, sizes, strict=True)]
     most_members = max((len(predictor.members) for predictor in predictors), default=0)
     most_rows = math.ceil(_BYTES_PER_VISIT / (8 * most_members + sizes.max(initial=1)))
+    totals = {}
     for batch in sliced(batches, most_rows):
         columns = as_columns(batch["features"])
         copied = {name: batch[name] for name in keep}
         for ensemble_id, predictor in zip(ids, predictors, strict=True):
-            if len(predictor.members):
-                yield {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, columns)}
+            if not len(predictor.members):
+                continue
+            found = {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, columns)}
+            if summed:
+                earlier = totals.get(ensemble_id, dict.fromkeys(summed, 0))
+                totals[ensemble_id] = found | {name: earlier[name] + found[name] for name in summed}
+            else:
+                yield found
+    yield from totals.values()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spinney.designs import MAJORITY_VOTE, Bagging, Design
 from spinney.functions.arrow import Columns, as_arrays
 from spinney.functions.lookups import array_literal
-from spinney.operators.bagging import deal
+from spinney.operators.bagging import assign_bags, deal
 from spinney.operators.learners import Learner, Training
 from spinney.operators.metrics import evaluate_counts, evaluate_few_scores, score_counts
 from spinney.operators.scoring import Ensembles, Predictor
@@ -87,7 +87,13 @@ class SearchPlan:
         return qualities(scored, len(self.designs), test, only_votes)
 
     def run(self, train: TrainingSet, test: DataFrame, learner: Learner = fit_trees) -> list[Quality]:
-        return self.evaluate(self.fit(train, learner), test)
+        """Fit and evaluate; fails if a design that had rows to learn from and rows to score has no result."""
+        results = self.evaluate(self.fit(train, learner), test)
+        unscored = [design for design, found in zip(self.designs, results) if found.n_test and found.accuracy is None]
+        for bagging in dict.fromkeys(design.bagging for design in unscored if train.n_rows):
+            if bagging.is_disjoint or not assign_bags(train.rows.select("row_id"), bagging).isEmpty():
+                raise CheckFailed(f"an ensemble on {bagging} has no result")
+        return results
 
 
 def result_rows(designs: Sequence[Design], results: Sequence[Quality], **common: object) -> list[dict]:

@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 from spinney.designs import Bagging
 from spinney.functions.arrow import as_matrix
 from spinney.functions.draws import uniform
-from spinney.operators.binning import DEFAULT_BINS, binned, quantile_edges
+from spinney.operators.binning import DEFAULT_BINS, binned, choose_edges, count_cells
 from spinney.operators.ordering import RANGE, Numbering, Ranges
+from spinney.runtime import MARK_ROWS, setting
 from spinney.sources.labelled import labelled, read_rows
 from spinney.sources.tables import N_FEATURES, table_path
 
-# Rows, on average, from which bin edges are estimated. All rows are then binned and counted.
-EDGE_SAMPLE_ROWS = 8192
-
-# If a smaller share of a table's rows turns out to be usable, the sample takes a scan of its own.
-_LIKELY_USABLE = 0.75
+# If a class turns out to hold a smaller share of a table's rows, the sample takes a scan of its own.
+_LIKELY_CLASS_SHARE = 0.3
 
 
 class TrainingSet:
@@ -32,6 +30,7 @@ class TrainingSet:
         self.table = table
         self.n_features = n_features
         self.rows = labelled(table, n_features=n_features)
+        self._binned: dict[int, tuple[np.ndarray, DataFrame]] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, n_features: int = N_FEATURES) -> TrainingSet:
@@ -52,22 +51,39 @@ class TrainingSet:
         return self.numbering.n_rows
 
     @property
-    def sample(self) -> np.ndarray:
-        """The features of about ``EDGE_SAMPLE_ROWS`` rows.
+    def n_positive(self) -> int:
+        return int(self._census[1][1])
 
-        They are picked by a hash of ``row_id``, so edges estimated from them are the same however
-        the rows are stored, which a quantile sketch does not promise.
-        """
-        return self._census[1]
+    @cached_property
+    def marks(self) -> list[np.ndarray]:
+        """Each feature's distinct values in a sample of about ``spark.spinney.markRows`` rows, half of each class.
 
-    def edges(self, bins: int = DEFAULT_BINS) -> np.ndarray:
-        """Estimated edges of equally full bins."""
-        return quantile_edges(self.sample, bins)
+        They are picked by a hash of ``row_id``, so they are the same however the rows are stored,
+        which a quantile sketch does not promise.
+        """
+        return [np.unique(values + 0.0) for values in self._census[2].T]
 
     @cached_property
-    def binned(self) -> DataFrame:
-        """The rows, binned at the default edges. Cache this to train on it more than once."""
-        return binned(self.rows, self.edges())
+    def cells(self) -> list[np.ndarray]:
+        """For each feature, all rows counted by class in the cells that its marks cut."""
+        return count_cells(self.rows.drop("row_id"), self.marks)
+
+    def survey(self) -> None:
+        """Count the rows and cells now, so that trainings which then run side by side do not each do it."""
+        self.edges()
+
+    def edges(self, bins: int = DEFAULT_BINS) -> np.ndarray:
+        """The edges of ``bins`` bins for every feature."""
+        if bins < 2:
+            raise ValueError(f"there must be at least 2 bins, not {bins}")
+        return np.array([choose_edges(*feature, bins) for feature in zip(self.marks, self.cells, strict=True)])
+
+    def binned(self, bins: int = DEFAULT_BINS) -> tuple[np.ndarray, DataFrame]:
+        """The edges and the rows binned at them. Every call gives the same frame, so caching it serves all."""
+        if bins not in self._binned:
+            edges = self.edges(bins)
+            self._binned[bins] = edges, binned(self.rows, edges)
+        return self._binned[bins]
 
     def for_bagging(self, rows: DataFrame, baggings: Sequence[Bagging]) -> DataFrame:
         """Any projection of the rows, with their rank ``row_idx`` if one of the baggings needs it."""
@@ -75,32 +91,41 @@ class TrainingSet:
 
     def slices(self, *spans: range) -> list[TrainingSet]:
         """The rows whose ranks lie in each span, as plain filters on ``row_id`` that reach the scan."""
+        return [self.where(condition) for condition in self.rank_filters(*spans)]
+
+    def where(self, condition: str) -> TrainingSet:
+        return TrainingSet(self.table.where(condition), self.n_features)
+
+    def rank_filters(self, *spans: range) -> list[str]:
+        """For each span, a condition on ``row_id`` that holds for the usable rows whose ranks lie in it."""
         found = self.numbering.values_at(self.rows, {rank for span in spans for rank in (span.start, span.stop)})
 
         def below(rank: int) -> str:
             return f"row_id < {found[rank].row_id}" if rank in found else "true"
 
-        tables = (self.table.where(f"{below(span.stop)} AND NOT {below(span.start)}") for span in spans)
-        return [TrainingSet(table, self.n_features) for table in tables]
+        return [f"({below(span.stop)} AND NOT {below(span.start)})" for span in spans]
 
     @cached_property
-    def _census(self) -> tuple[Numbering, np.ndarray]:
-        """Count the rows in each range of ``row_id`` and pick the sample for the edges, in one scan."""
-        ranges = Ranges(self.table, ["row_id"])
-        at_least = max(EDGE_SAMPLE_ROWS, _LIKELY_USABLE * ranges.estimated_rows)
-        numbering, candidates = self._count_and_pick(ranges, at_least)
-        if max(EDGE_SAMPLE_ROWS, numbering.n_rows) < at_least:
-            numbering, candidates = self._count_and_pick(ranges, numbering.n_rows)
-        picked = candidates.filter(candidates.field("chance").to_numpy() * numbering.n_rows < EDGE_SAMPLE_ROWS)
-        return numbering, as_matrix(picked.field("features")) if len(picked) else np.zeros((1, self.n_features))
-
-    def _count_and_pick(self, ranges: Ranges, n_rows: float) -> tuple[Numbering, pa.StructArray]:
-        pick = f"IF(chance * {n_rows}D < {EDGE_SAMPLE_ROWS}, struct(chance, features), NULL) AS picked"
+    def _census(self) -> tuple[Numbering, np.ndarray, np.ndarray]:
+        """Count the rows by range of ``row_id`` and by class, and pick the sample for the marks, mostly in one scan."""
+        ranges, wanted = Ranges(self.table, ["row_id"]), setting(self.table.sparkSession, MARK_ROWS) / 2
+        at_least = max(wanted, _LIKELY_CLASS_SHARE * ranges.estimated_rows)
+        numbering, sizes, candidates = self._count_and_pick(ranges, np.full(2, wanted / at_least))
+        rates = wanted / np.maximum(sizes, wanted)
+        if (rates[sizes > 0] > wanted / at_least).any():
+            numbering, sizes, candidates = self._count_and_pick(ranges, rates)
+        picked = candidates.filter(candidates.field("chance").to_numpy() < rates[candidates.field("label").to_numpy()])
+        return numbering, sizes, as_matrix(picked.field("features")) if len(picked) else np.zeros((1, self.n_features))
+
+    def _count_and_pick(self, ranges: Ranges, rates: np.ndarray) -> tuple[Numbering, np.ndarray, pa.StructArray]:
+        """The numbering, the size of each class, and the rows that are sampled at each class's rate."""
+        pick = f"IF(chance < IF(label = 0, {rates[0]}D, {rates[1]}D), struct(chance, label, features), NULL) AS picked"
         found = (
-            ranges.assign(self.rows.withColumn("chance", uniform("row_id")).selectExpr("row_id", pick))
+            ranges.assign(self.rows.withColumn("chance", uniform("row_id")).selectExpr("row_id", "label", pick))
             .groupBy(RANGE)
-            .agg(F.expr("count(*) AS size"), F.expr("collect_list(picked) AS picked"))
+            .agg(F.expr("count(*) AS size"), F.expr("sum(label) AS ones"), F.expr("collect_list(picked) AS picked"))
             .toArrow()
         )
-        sizes = dict(zip(found[RANGE].to_pylist(), found["size"].to_pylist(), strict=True))
-        return Numbering(ranges, sizes), found["picked"].combine_chunks().flatten()
+        numbering = Numbering(ranges, dict(zip(found[RANGE].to_pylist(), found["size"].to_pylist(), strict=True)))
+        ones = sum(found["ones"].to_pylist())
+        return numbering, np.array([numbering.n_rows - ones, ones]), found["picked"].combine_chunks().flatten()

@@ -6,61 +6,74 @@ from node n to node 2n, the others to 2n + 1. A tree does not depend on how its
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.designs import TreeLimits
-from spinney.functions.arrow import Columns, as_matrix, one_row
+from spinney.functions.arrow import Columns, one_row
 from spinney.functions.chunks import BAG_SCHEMA, Block
-from spinney.functions.draws import uniform
-from spinney.functions.growth import DEEPEST, NODE_SCHEMA, ROOT, SEEDLING, TREE_STATE_SCHEMA, GrowingTree, Split
+from spinney.functions.growth import DEEPEST, NODE_SCHEMA, SEEDLING, TREE_STATE_SCHEMA, GrowingTree, Split
 from spinney.functions.lookups import array_literal
 from spinney.functions.node_rows import BinnedRows, NodeRows, splits_at_edges, with_larger_siblings
-from spinney.operators.binning import DEFAULT_BINS, bin_numbers, binned, quantile_edges
+from spinney.operators.binning import DEFAULT_BINS, binned
 from spinney.operators.learners import Member, MembersOf, Training, members_by_bag, pack_bags
-from spinney.operators.packing import (
-    Encoding,
-    PackedBags,
-    State,
-    Step,
-    Volume,
-    deal_by_column,
-    map_states,
-    repeat_until_done,
-)
+from spinney.operators.packing import PackedBags, Volume, deal_by_column
+from spinney.operators.passes import Bags, State, Step, map_states, repeat_until_done
 from spinney.operators.scoring import NODE_BYTES, Ensembles
 from spinney.operators.splits import NARROWING_BINS, search_shards
 from spinney.operators.training_set import TrainingSet
 from spinney.runtime import BROADCAST_BYTES, checkpoint, setting
 
-# Rows, on average, that place the edges of a single bag.
-_SEPARATE_SAMPLE_ROWS = 1024
-# Tasks read edges fastest as bytes, whereas the plan needs an array to look thresholds up.
-_EDGES_SCHEMA = "bag bigint, edges array<array<double>>, edge_bytes binary"
 _TREE_SCHEMA = f"ensemble_id bigint, model_no int, {NODE_SCHEMA}"
 
 # Finds splits of a tree's pending nodes that leave at least the given number of rows on each side.
 Search = Callable[[int], Iterable[Split]]
 
 
-def fit_trees(data: TrainingSet, trainings: Sequence[Training], edges: np.ndarray | None = None) -> Ensembles:
-    """The default learner: best-first trees that split at ``edges``, by default those of ``data``."""
+def fit_trees(data: TrainingSet, trainings: Sequence[Training], bins: int | np.ndarray = DEFAULT_BINS) -> Ensembles:
+    """The default learner: best-first trees that split at the edges of so many ``bins``, or at the edges given."""
     trainings = _by_node_size(trainings)
-    edges, rows = (data.edges(), data.binned) if edges is None else (edges, binned(data.rows, edges))
+    edges, rows = data.binned(bins) if np.isscalar(bins) else (bins, binned(data.rows, bins))
     bags = pack_bags(data, trainings, rows, np.min_scalar_type(edges.shape[1]))
     nodes = _grow_at_edges(bags, members_by_bag(trainings), bins=edges.shape[1] + 1)
     nodes = nodes.withColumn("edges", array_literal(edges.tolist(), "array<double>"))
-    return _as_ensembles(_with_edge_values(nodes), trainings)
+    nodes = nodes.withColumn("threshold", F.expr("edges[feature - 1][int(threshold)]")).drop("edges")
+    return _as_ensembles(nodes, trainings)
+
 
+def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training], slack: float = 0) -> Ensembles:
+    """A learner of best-first trees that may split at any value in a node.
 
-def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembles:
-    """A learner of best-first trees that may split at any value in a node."""
+    With ``slack``, a split may gain that much per row less than the best, which spares large bags most of the search.
+    """
     trainings = _by_node_size(trainings)
-    members_of = members_by_bag(trainings)
+    bags = pack_bags(data, trainings, data.rows)
+    return _as_ensembles(_grow_at_values(bags, members_by_bag(trainings), data, slack), trainings)
+
+
+def fit_separate_trees(data: TrainingSet, rows: DataFrame, limits: TreeLimits, volume: Volume) -> DataFrame:
+    """The nodes of one tree per ``bag``, split at any of its values, so that it depends on no row of another bag.
+
+    ``rows`` are some of those of ``data``, and carry their bag's size as ``bag_rows``.
+    """
+    bags = PackedBags.pack(rows.select("bag", "bag_rows", "label", "features"), deal_by_column, volume)
+    nodes = _grow_at_values(bags, lambda bag: [Member(bag, 0, limits)], data)
+    return nodes.withColumnRenamed("ensemble_id", "bag").drop("model_no")
+
+
+def trained_copies(ensembles: Ensembles) -> dict[int, tuple[int, int]]:
+    """For each ensemble of trees, the row copies that all its leaves were fitted on, and those with label 1."""
+    totals = ensembles.models.where("feature IS NULL").groupBy("ensemble_id").sum("n_rows", "n_positive")
+    return defaultdict(lambda: (0, 0), {ensemble_id: tuple(counts) for ensemble_id, *counts in totals.collect()})
+
+
+def _grow_at_values(bags: Bags, members_of: MembersOf, data: TrainingSet, slack: float = 0) -> DataFrame:
+    """Grow trees on unbinned bags. The edges of ``data`` only narrow the search in sharded ones."""
 
     def node_size_of(bag: int) -> int:
         return _limits(members_of, bag)[0].node_size
@@ -73,54 +86,23 @@ def fit_exact_trees(data: TrainingSet, trainings: Sequence[Training]) -> Ensembl
         tree.extend((Split(**split) for split in state["found"] or []), _limits(members_of, state["bag"]))
         yield one_row({**state, **tree.to_state()})
 
-    def next_level(bags: PackedBags, trees: DataFrame) -> DataFrame:
-        splits = search_shards(bags, trees, node_size_of, data.edges(NARROWING_BINS))
+    def next_level(sharded: Bags, edges: np.ndarray, trees: DataFrame) -> DataFrame:
+        splits = search_shards(sharded, trees, node_size_of, edges, slack=slack)
         found = splits.groupBy("bag").agg(F.collect_list(F.struct(*Split._fields)).alias("found"))
         return map_states(trees.join(found, "bag", "left"), extend, f"{BAG_SCHEMA}, {TREE_STATE_SCHEMA}")
 
-    def in_passes(bags: PackedBags) -> DataFrame:
-        return repeat_until_done(bags.start(SEEDLING, TREE_STATE_SCHEMA), lambda trees: next_level(bags, trees))
-
-    nodes = _grow(pack_bags(data, trainings, data.rows), members_of, search_in, in_passes)
-    return _as_ensembles(nodes, trainings)
-
-
-def fit_separate_trees(rows: DataFrame, limits: TreeLimits, volume: Volume) -> DataFrame:
-    """The nodes of one tree per ``bag`` that depends on no row of another bag.
-
-    Every bag gets bin edges of its own. ``rows`` carry their bag's size as ``bag_rows``.
-    """
-
-    def estimate(sample: pa.Table) -> pa.Table:
-        edges = quantile_edges(as_matrix(sample["features"]), DEFAULT_BINS)
-        return pa.table({"bag": sample["bag"][:1], "edges": [list(edges)], "edge_bytes": [edges.tobytes()]})
+    def in_passes(sharded: Bags) -> DataFrame:
+        seedlings = sharded.start(SEEDLING, TREE_STATE_SCHEMA)
+        return repeat_until_done(seedlings, partial(next_level, sharded, data.edges(NARROWING_BINS)))
 
-    def encode(state: State, block: Block) -> np.ndarray:
-        return bin_numbers(block.columns, np.frombuffer(state["edge_bytes"]).reshape(volume.width, -1))
-
-    sample = rows.where(uniform("row_id") * F.col("bag_rows") < _SEPARATE_SAMPLE_ROWS).select("bag", "features")
-    edges = checkpoint(sample.groupBy("bag").applyInArrow(estimate, _EDGES_SCHEMA))
-    bags = PackedBags.pack(
-        rows.select("bag", "bag_rows", "label", "features"),
-        deal_by_column,
-        volume._replace(dtype=np.uint8),
-        Encoding(edges.drop("edges"), encode),
-    )
-    nodes = _grow_at_edges(bags, lambda bag: [Member(bag, 0, limits)], DEFAULT_BINS)
-    nodes = nodes.withColumnRenamed("ensemble_id", "bag").drop("model_no")
-    return _with_edge_values(nodes.join(edges.drop("edge_bytes"), "bag"))
-
-
-def trained_copies(ensembles: Ensembles) -> dict[int, int]:
-    """For each ensemble of trees, the row copies that all its trees together were fitted on."""
-    return dict(ensembles.models.where(f"node_no = {ROOT}").groupBy("ensemble_id").sum("n_rows").collect())
+    return _grow(bags, members_of, search_in, in_passes)
 
 
 def _grow(
-    bags: PackedBags,
+    bags: Bags,
     members_of: MembersOf,
     search_in: Callable[[Block, GrowingTree], Search],
-    grow_sharded: Callable[[PackedBags], DataFrame],
+    grow_sharded: Callable[[Bags], DataFrame],
 ) -> DataFrame:
     """Grow level by level: with the search that ``search_in`` sets up in one task, or by ``grow_sharded``."""
 
@@ -136,14 +118,14 @@ def _grow(
             tree.extend(search(limits[0].node_size), limits)
         return finished(state["bag"], tree)
 
-    def in_passes(sharded: PackedBags) -> DataFrame:
+    def in_passes(sharded: Bags) -> DataFrame:
         states = grow_sharded(sharded)
         return map_states(states, lambda state: finished(state["bag"], GrowingTree.from_state(state)), _TREE_SCHEMA)
 
     return bags.fit(in_one_task, in_passes, _TREE_SCHEMA).selectExpr("*", "n_positive / n_rows AS prob")
 
 
-def _grow_at_edges(bags: PackedBags, members_of: MembersOf, bins: int) -> DataFrame:
+def _grow_at_edges(bags: Bags, members_of: MembersOf, bins: int) -> DataFrame:
     """Grow trees on binned bags. Thresholds are the numbers of edges."""
 
     def search_in(block: Block, tree: GrowingTree) -> Search:
@@ -178,10 +160,6 @@ def _by_node_size(trainings: Sequence[Training]) -> list[Training]:
     ]
 
 
-def _with_edge_values(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("threshold", F.expr("edges[feature - 1][int(threshold)]")).drop("edges")
-
-
 def _as_ensembles(nodes: DataFrame, trainings: Sequence[Training]) -> Ensembles:
     """Bound the size of the trees by their settings; if that is too much to broadcast, grow and count them."""
     most_nodes = sum(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from spinney.functions.arrow import Columns, as_bytes
 from spinney.functions.chunks import Block
 from spinney.functions.numbers import sums_of
-from spinney.operators.packing import PackedBags, State, Step, Volume, deal_by_column
+from spinney.operators.packing import PackedBags, Volume, deal_by_column
+from spinney.operators.passes import State, Step
 from spinney.operators.scoring import Ensembles, Predictor
 from spinney.operators.stored_trees import members
 
@@ -77,7 +78,7 @@ def pair_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
         )
     schema = "model_a int, model_b int, n_test bigint, n_differ bigint, n_both_wrong bigint"
     return (
-        ensembles.scan(ensembles.spread(rows), visit, schema)
+        ensembles.scan(ensembles.spread(rows), visit, schema, summed=counts)
         .groupBy("ensemble_id", "model_a", "model_b")
         .agg(*sums_of(*counts))
     )

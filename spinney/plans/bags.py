@@ -73,7 +73,7 @@ def disjoint_bag_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bootstrap_bags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The copies of each row in ten bags drawn with replacement, each a tenth of the rows on average."""
     held = memberships(TrainingSet.in_folder(spark, sf_dir), Bagging(10, fraction=0.1))
-    return held.select("row_id", "bag_id", "copies")
+    return held.selectExpr("row_id", "bag_id", "int(copies)")
 
 
 def bootstrap_bag_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

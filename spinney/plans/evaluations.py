@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.numbers import six_decimals
+from spinney.operators.calibration import isotonic_steps
 from spinney.operators.metrics import evaluate_counts, resampled_auc, roc_curve, score_counts, thinned_roc_curve
 from spinney.runtime import checkpoint, scratch_path
 from spinney.sources.files import require_safe_outputs
@@ -77,6 +78,11 @@ def auc_bootstrap_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resampled_auc(_valid_score_counts(spark, sf_dir), ["eval_id"])
 
 
+def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each evaluation, the steps of the order-keeping mapping from its scores to observed shares of label 1."""
+    return isotonic_steps(_valid_score_counts(spark, sf_dir), ["eval_id"])
+
+
 def result_line_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every evaluation as one machine-readable line."""
     return run_result_lines(spark, table_path(sf_dir, "predictions"), scratch_path(spark, "result-lines"))

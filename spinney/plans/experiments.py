@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +23,13 @@ from spinney.functions.arrow import small_frame
 from spinney.functions.records import Emit, format_record
 from spinney.operators.learners import Learner
 from spinney.operators.logistic import Ridge, fit_logistic
-from spinney.operators.search import QUALITY_SCHEMA, CheckFailed, SearchPlan, result_rows
+from spinney.operators.search import QUALITY_SCHEMA, SearchPlan, result_rows
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees, trained_copies
-from spinney.plans.bags import conservation
-from spinney.plans.ingest import DEFAULT_TEST_SIZE, Size, a_tenth, run_conversion
+from spinney.plans.ingest import DEFAULT_TEST_SIZE, Size, a_tenth, resolve, run_conversion
+from spinney.plans.training import trained_totals
 from spinney.runtime import concurrently, scratch_path
-from spinney.sources.files import is_finished
+from spinney.sources.files import exists, is_finished, listing_digest, write_small_text
 from spinney.sources.labelled import read_labelled
 from spinney.sources.tables import split_paths, table_path
 
@@ -42,12 +43,17 @@ def read_split(spark: SparkSession, train_path: str, test_path: str) -> tuple[Tr
 
 
 def run_experiment(
-    spark: SparkSession, train_path: str, test_path: str, num_models: int = 10, emit: Emit = print
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    num_models: int = 10,
+    emit: Emit = print,
+    learner: Learner = fit_trees,
 ) -> DataFrame:
     """Train default trees on disjoint bags and evaluate their majority vote."""
     plan = SearchPlan([Design(Bagging(num_models))])
     train, test = read_split(spark, train_path, test_path)
-    (row,) = result_rows(plan.designs, plan.run(train, test), n_train=train.n_rows)
+    (row,) = result_rows(plan.designs, plan.run(train, test, learner), n_train=train.n_rows)
     emit(
         format_record(
             "RESULT",
@@ -65,14 +71,36 @@ def run_experiment(
     )
 
 
-def run_lever_comparison(
+def run_exact_experiment(
     spark: SparkSession, train_path: str, test_path: str, num_models: int = 10, emit: Emit = print
 ) -> DataFrame:
-    """Compare both samplings and both aggregations, then check that neither sampling loses rows."""
+    """Train default trees that split at any raw value, report both aggregations, and return each test row's scores."""
+    plan = SearchPlan(Design(Bagging(num_models), aggregation=aggregation) for aggregation in AGGREGATIONS)
+    train, test = read_split(spark, train_path, test_path)
+    ensemble = plan.fit(train, fit_exact_trees)
+    for row in result_rows(plan.designs, plan.evaluate(ensemble, test)):
+        quality = {"testCount": row["n_test"], "accuracy": row["accuracy"], "auc": row["auc"]}
+        emit(format_record("RESULT", aggregation=row["aggregation"], numModels=num_models, **quality))
+    if not train.n_rows:
+        return test.selectExpr("row_id", "label", "double(NULL) AS vote_score", "double(NULL) AS mean_score")
+    return ensemble.scores(test, keep=["row_id", "label"]).select("row_id", "label", "vote_score", "mean_score")
+
+
+def run_lever_comparison(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    num_models: int = 10,
+    emit: Emit = print,
+    learner: Learner = fit_trees,
+) -> DataFrame:
+    """Compare both samplings and both aggregations, then check on fitted trees that no rows are lost."""
     plan = SearchPlan(lever_grid(num_models))
     train, test = read_split(spark, train_path, test_path)
-    conserved = conservation(train, [Bagging(num_models), Bagging(num_models, fraction=1.0)])
-    qualities, checks = concurrently(spark, lambda: plan.run(train, test), conserved.collect)
+    train.survey()
+    qualities, checks = concurrently(
+        spark, lambda: plan.run(train, test, learner), lambda: trained_totals(train, num_models, learner, STUMP)
+    )
     rows = result_rows(plan.designs, qualities)
     for row in rows:
         row["sampling"] = "disjoint" if row["fraction"] is None else f"sampled-fraction({row['fraction']})"
@@ -88,10 +116,10 @@ def run_lever_comparison(
                 auc=row["auc"],
             )
         )
-    for check in sorted(checks):
-        emit(format_record("[levers]", sampling=check.sampling, total=check.total, expected=check.expected_total))
-        if not check.passed:
-            raise CheckFailed(f"{check.sampling} bags hold {check.total} copies, not {check.expected_total}")
+    for check in checks:
+        totals = {"total": check.total_trained, "expected": check.expected_total}
+        emit(format_record("[levers]", sampling=check.sampling, **totals))
+        check.require()
     return small_frame(spark, rows, f"sampling string, aggregation string, num_models int, {QUALITY_SCHEMA}")
 
 
@@ -105,11 +133,41 @@ def run_fraction_sweep(
     copies = trained_copies(ensembles)
     rows = result_rows(plan.designs, plan.evaluate(ensembles, test), n_train=train.n_rows)
     for row, percent, ensemble_id in zip(rows, percents, plan.ensemble_ids):
-        row.update(fraction_pct=percent, total_trained=copies.get(ensemble_id, 0))
+        row.update(fraction_pct=percent, total_trained=copies[ensemble_id][0])
     schema = "fraction_pct int, n_train bigint, n_test bigint, total_trained bigint, accuracy double, auc double"
     return small_frame(spark, rows, schema)
 
 
+def run_cross_validation(
+    spark: SparkSession,
+    train_path: str,
+    folds: int = 5,
+    num_models: int = 10,
+    emit: Emit = print,
+    learner: Learner = fit_trees,
+) -> DataFrame:
+    """Hold out each of some equal stretches of the rows in turn, to see how much quality depends on the split.
+
+    Every fold is a training set of its own, so held-out rows do not even affect the bin edges.
+    """
+    if folds < 2:
+        raise ValueError(f"there must be at least 2 folds, not {folds}")
+    data, plan = TrainingSet.read(spark, train_path), SearchPlan([Design(Bagging(num_models))])
+    spans = [range(*ends) for ends in pairwise(-(-data.n_rows * fold // folds) for fold in range(folds + 1))]
+
+    def validate(fold: int, held_out: str) -> dict:
+        train, test = data.where(f"NOT {held_out}"), data.where(held_out).rows
+        (quality,) = plan.run(train, test, learner)
+        return {"fold": fold, "n_train": train.n_rows, "n_positive": test.where("label = 1").count(), **vars(quality)}
+
+    rows = concurrently(spark, *(partial(validate, *fold) for fold in enumerate(data.rank_filters(*spans))))
+    for row in rows:
+        quality = {"testCount": row["n_test"], "accuracy": row["accuracy"], "auc": row["auc"]}
+        emit(format_record("RESULT", fold=row["fold"], numModels=num_models, **quality))
+    schema = "fold int, n_train bigint, n_test bigint, n_positive bigint, accuracy double, auc double"
+    return small_frame(spark, rows, schema)
+
+
 def run_raw_experiment(
     spark: SparkSession,
     input_path: str,
@@ -117,17 +175,29 @@ def run_raw_experiment(
     test_size: Size = DEFAULT_TEST_SIZE,
     num_models: int = 10,
     emit: Emit = print,
+    learner: Learner = fit_trees,
 ) -> DataFrame:
     """Convert CSV files into ``work_folder`` and run the default experiment on the result.
 
-    Started again on the same folder, it reuses a finished conversion and redoes an unfinished one.
+    Started again on the same folder, it reuses a finished conversion of the same files with the
+    same test size, and redoes any other.
     """
-    paths = split_paths(work_folder)
-    if all(is_finished(spark, path) for path in paths):
+    paths, note_path = split_paths(work_folder), f"{work_folder}/converted.txt"
+    note = format_record("[convert]", files=listing_digest(spark, input_path))
+    if _is_converted(spark, paths, note_path, note, test_size):
         emit(format_record("[convert]", reused=work_folder))
     else:
+        write_small_text(spark, note_path, [])
         run_conversion(spark, input_path, *paths, test_size, table_path(work_folder, "rejected_lines"), emit=emit)
-    return run_experiment(spark, *paths, num_models, emit)
+        write_small_text(spark, note_path, [note])
+    return run_experiment(spark, *paths, num_models, emit, learner)
+
+
+def _is_converted(spark: SparkSession, paths: Sequence[str], note_path: str, note: str, test_size: Size) -> bool:
+    if not exists(spark, note_path) or not all(is_finished(spark, path) for path in paths):
+        return False
+    n_train, n_test = (spark.read.parquet(path).count() for path in paths)
+    return spark.read.text(note_path).take(1) == [(note,)] and n_test == resolve(test_size, n_train + n_test)
 
 
 def ensemble_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,6 +205,16 @@ def ensemble_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_experiment(spark, *split_paths(sf_dir))
 
 
+def exact_split_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every test row's vote and mean under the default ensemble, grown with splits at any raw value."""
+    return run_exact_experiment(spark, *split_paths(sf_dir))
+
+
+def ensemble_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The default ensemble's quality on each of five folds of the training rows."""
+    return run_cross_validation(spark, table_path(sf_dir, "train_rows"))
+
+
 def design_lever_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Disjoint against bootstrap bags and majority vote against mean probability, at ten trees."""
     return run_lever_comparison(spark, *split_paths(sf_dir))

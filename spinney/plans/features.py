@@ -14,20 +14,21 @@ from spinney.functions.arrow import Columns, map_batches, merged, read_ahead, sm
 from spinney.functions.lookups import array_literal
 from spinney.functions.numbers import gini_gain, is_finite
 from spinney.operators.bagging import assign_bags
+from spinney.operators.comparisons import distribution_gaps
 from spinney.operators.learners import Training
 from spinney.operators.quantiles import quantiles
 from spinney.operators.splits import best_split_of_each_feature
 from spinney.operators.training_set import TrainingSet
-from spinney.operators.trees import fit_trees
-from spinney.sources.labelled import feature_vector, read_rows
-from spinney.sources.tables import N_FEATURES, table_path
+from spinney.operators.trees import fit_exact_trees
+from spinney.sources.labelled import feature_vector, read_rows, read_test_rows, read_train_rows
+from spinney.sources.tables import N_FEATURES, feature_names, table_path
 
 BINS = 32
 
 # With 2^14 registers, a HyperLogLog estimate has a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Moving a threshold past a share s of the rows changes the gain by at most 2 s per row.
-_FINE_BINS = 2048
+# The gain per row that an approximate split may give away.
+_ROOT_SLACK = 0.003
 _RANK_ERROR = 0.001
 _COUNTED_BYTES = 32 << 20
 
@@ -118,10 +119,10 @@ def best_split_per_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approximate_root_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A nearly best first split for each of forty disjoint bags, among fine quantile edges."""
+    """A nearly best first split for each of forty disjoint bags; large ones skip thresholds that cannot add much."""
     data = TrainingSet.in_folder(spark, sf_dir)
     return (
-        fit_trees(data, [Training(Bagging(40), {0: STUMP})], data.edges(_FINE_BINS))
+        fit_exact_trees(data, [Training(Bagging(40), {0: STUMP})], _ROOT_SLACK)
         .models.groupBy(F.expr("model_no AS bag_id"))
         .agg(
             *(F.expr(f"max({name}) AS {name}") for name in ("n_rows", "n_positive", "feature", "threshold")),
@@ -130,3 +131,19 @@ def approximate_root_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         .withColumn("gain", gini_gain())
     )
+
+
+def holdout_shift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the label and each feature differ in distribution between training and test rows.
+
+    Splitting by file order assumes that they do not; a ``scaled_distance`` above about 2 says otherwise.
+    """
+    columns = [{"position": at, "column_name": name} for at, name in enumerate(["label", *feature_names()])]
+    gaps = distribution_gaps(read_train_rows(spark, sf_dir), read_test_rows(spark, sf_dir))
+    return (
+        small_frame(spark, columns, "position int, column_name string")
+        .join(gaps, "position", "left")
+        .fillna(0, ["n_train", "n_test"])
+        .drop("position")
+        .selectExpr("*", "distance * sqrt(try_divide(double(n_train) * n_test, n_train + n_test)) AS scaled_distance")
+    )

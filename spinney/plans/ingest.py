@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.lookups import array_literal
+from spinney.functions.numbers import sums_of
 from spinney.functions.records import Emit, format_record
-from spinney.operators.csv_rows import as_feature_columns, parse_lines, rejected_lines, valid_rows
-from spinney.operators.ordering import RANGE, Numbering, Ranges
-from spinney.runtime import cached, concurrently, scratch_path
-from spinney.sources.files import require_safe_outputs, write_parquet
+from spinney.operators.csv_rows import (
+    as_feature_columns,
+    parse_lines,
+    rejected_lines,
+    survey_runs,
+    valid_rows,
+    valid_rows_in_runs,
+)
+from spinney.operators.joins import join_lookup
+from spinney.operators.ordering import RANGE, Numbering, Ranges, running_totals
+from spinney.runtime import cached, checkpoint, concurrently, scratch_path
+from spinney.sources.files import partition_name, require_safe_outputs, write_parquet
 from spinney.sources.labelled import feature_vector, is_usable, labelled, read_rows
 from spinney.sources.tables import N_FEATURES, split_paths, spread, table_path
-from spinney.sources.text_files import open_lines
+from spinney.sources.text_files import is_line_table, open_lines
 
 DEFAULT_TEST_SIZE = 500_000
 
@@ -48,29 +58,73 @@ class Subset(NamedTuple):
 
     def sides(self, n_rows: int) -> tuple[range, range]:
         """The positions of the training rows and of the test rows, out of ``n_rows``."""
-        size = min(resolve(self.size, n_rows), n_rows)
+        size = resolve(self.size, n_rows)
+        if size > n_rows:
+            raise ValueError(f"subset {self.name} asks for {size} rows, but there are only {n_rows}")
         test_size = resolve(self.test_size, size)
         if test_size < 0 or size < 0 or (test_size and test_size >= size):
             raise ValueError(f"a test size of {test_size} leaves no training row out of {size}")
         return range(size - test_size), range(size - test_size, size)
 
 
+class _Input(NamedTuple):
+    """CSV input: its number of valid rows, those at some positions with their ``row_idx``, and the rejected lines."""
+
+    n_rows: int
+    rows_at: Callable[[range], DataFrame]
+    rejected: DataFrame
+
+
 @contextmanager
-def _parsed_input(
-    spark: SparkSession, input_path: str, n_features: int, emit: Emit
-) -> Iterator[tuple[DataFrame, Numbering]]:
-    """Parse the input once, report its bad lines, and number the others in file order."""
-    with open_lines(spark, input_path) as lines, cached(parse_lines(spread(lines), n_features)) as parsed:
-        ranges = Ranges(lines, ["file_name", "line_no"])
-        sizes, rejected = {}, Counter()
-        for range_no, reason, count in ranges.assign(parsed).groupBy(RANGE, "reason").count().collect():
-            if reason is None:
-                sizes[range_no] = count
-            else:
-                rejected[reason] += count
-        for reason, count in sorted(rejected.items()):
+def _parsed_input(spark: SparkSession, input_path: str, n_features: int, emit: Emit) -> Iterator[_Input]:
+    """Number the valid lines in file order, and report the others."""
+
+    def report(reasons: Iterable[tuple[str, int]]) -> None:
+        for reason, count in sorted(reasons):
             emit(format_record("[convert]", rejected=count, reason=reason))
-        yield parsed, Numbering(ranges, sizes)
+
+    with open_lines(spark, input_path) as lines:
+        if not is_line_table(input_path):
+            found = _numbered_in_place(lines, n_features)
+            report(found.rejected.groupBy("reason").count().collect())
+            yield found
+            return
+        # A table holds its lines in any order and with gaps, so they have to be sorted.
+        with cached(parse_lines(spread(lines), n_features)) as parsed:
+            ranges = Ranges(lines, ["file_name", "line_no"])
+            sizes, reasons = {}, Counter()
+            for range_no, reason, count in ranges.assign(parsed).groupBy(RANGE, "reason").count().collect():
+                if reason is None:
+                    sizes[range_no] = count
+                else:
+                    reasons[reason] += count
+            report(reasons.items())
+            numbering = Numbering(ranges, sizes)
+            rows_at = partial(numbering.apply, valid_rows(parsed), "row_idx")
+            yield _Input(numbering.n_rows, rows_at, rejected_lines(parsed))
+
+
+def _numbered_in_place(lines: DataFrame, n_features: int) -> _Input:
+    """Number the lines of text files without caching or shuffling them.
+
+    A first pass counts the valid lines in each run of consecutive lines that a task reads, and keeps the
+    rejected ones. A later pass reads the same runs, and counts on from the total of the runs before.
+    """
+    found = checkpoint(survey_runs(lines, n_features))
+    runs = found.groupBy("file_name", "run").agg(*sums_of("n_valid")).selectExpr("*", "0 AS whole")
+    runs = running_totals(checkpoint(runs), ["whole"], ["file_name", "run"], ["n_valid"])
+    runs = checkpoint(runs.selectExpr("*", "running_n_valid - n_valid AS start", "running_n_valid AS stop"))
+
+    def rows_at(positions: range) -> DataFrame:
+        wanted = runs.where(f"start < {positions.stop} AND stop > {positions.start}")
+        files = lines.where(F.col("file_name").between(*wanted.selectExpr("min(file_name)", "max(file_name)").first()))
+        key = "struct(file_name, run) AS place"
+        rows = valid_rows_in_runs(files, n_features).selectExpr("*", key)
+        numbered = join_lookup(rows, wanted.selectExpr(key, "start"), "place", salt_by="line_no")
+        numbered = numbered.selectExpr("file_name", "line_no", "label", "features", "start + rank AS row_idx")
+        return numbered.where(f"row_idx >= {positions.start} AND row_idx < {positions.stop}")
+
+    return _Input(runs.selectExpr("coalesce(max(stop), 0)").first()[0], rows_at, rejected_lines(found))
 
 
 def run_conversion(
@@ -89,20 +143,19 @@ def run_conversion(
     keep each row's place. Malformed lines are counted by reason and, if a path is given, set aside.
     """
     require_safe_outputs(spark, [input_path], [path for path in (train_path, test_path, quarantine_path) if path])
-    with _parsed_input(spark, input_path, n_features, emit) as (parsed, numbering):
-        total = numbering.n_rows
+    with _parsed_input(spark, input_path, n_features, emit) as parsed:
+        total = parsed.n_rows
         n_test = resolve(test_size, total)
         n_train = total - n_test
         if not 0 < n_train <= total:
             raise ValueError(f"a test size of {n_test} is negative or leaves no training row out of {total}")
 
         def write(positions: range, path: str) -> DataFrame:
-            numbered = numbering.apply(valid_rows(parsed), "row_idx", positions)
-            return write_parquet(as_feature_columns(numbered, n_features), path)
+            return write_parquet(as_feature_columns(parsed.rows_at(positions), n_features), path)
 
         writes = [partial(write, range(n_train), train_path), partial(write, range(n_train, total), test_path)]
         if quarantine_path:
-            writes.append(partial(write_parquet, rejected_lines(parsed), quarantine_path))
+            writes.append(partial(write_parquet, parsed.rejected, quarantine_path))
         train, test, *_ = concurrently(spark, *writes)
     emit(format_record("[convert]", totalRows=total, trainRows=n_train, testRows=n_test))
     return train, test
@@ -116,18 +169,26 @@ def run_subsets(
     n_features: int = N_FEATURES,
     emit: Emit = print,
 ) -> DataFrame:
-    """Cut nested prefixes of the CSV rows in one pass, to ``subset=<name>/side=train`` and ``side=test``."""
+    """Cut nested prefixes of the CSV rows in one pass, to ``subset=<name>/side=train`` and ``side=test``.
+
+    A side without rows is written as an empty table.
+    """
     require_safe_outputs(spark, [input_path], [output_path])
-    with _parsed_input(spark, input_path, n_features, emit) as (parsed, numbering):
-        tests = {subset.name: subset.sides(numbering.n_rows)[1] for subset in subsets}
+    with _parsed_input(spark, input_path, n_features, emit) as parsed:
+        tests = {subset.name: subset.sides(parsed.n_rows)[1] for subset in subsets}
         bounds = [{"subset": name, "train_stop": test.start, "stop": test.stop} for name, test in tests.items()]
         members = (
-            numbering.apply(valid_rows(parsed), "row_idx", range(max(test.stop for test in tests.values())))
+            parsed.rows_at(range(max(test.stop for test in tests.values())))
             .select("*", F.inline(array_literal(bounds, "struct<subset string, train_stop bigint, stop bigint>")))
             .where("row_idx < stop")
             .selectExpr("* EXCEPT (train_stop, stop)", "IF(row_idx < train_stop, 'train', 'test') AS side")
         )
-        return write_parquet(as_feature_columns(members, n_features), output_path, ["subset", "side"])
+        written = write_parquet(as_feature_columns(members, n_features), output_path, ["subset", "side"])
+    for name, test in tests.items():
+        for side in compress(("train", "test"), (not test.start, not test)):
+            folder = f"{output_path}/{partition_name(spark, 'subset', name)}/side={side}"
+            write_parquet(written.drop("subset", "side").limit(0), folder)
+    return written
 
 
 def run_validation(

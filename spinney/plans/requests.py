@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spinney.designs import AGGREGATIONS, DISJOINT, SAMPLED_FRACTION, SAMPLINGS, Bagging, Design, TreeLimits
 from spinney.functions.arrow import small_frame
 from spinney.functions.records import Emit, format_record
-from spinney.operators.search import QUALITY_SCHEMA, SearchPlan, result_rows
+from spinney.operators.search import QUALITY_SCHEMA, Quality, SearchPlan, result_rows
+from spinney.operators.training_set import TrainingSet
 from spinney.plans.experiments import read_split
 from spinney.runtime import checkpoint, scratch_path
 from spinney.sources.files import require_safe_outputs, write_parquet
@@ -84,9 +85,7 @@ def run_requests(
     waiting = checkpoint(requests.where("status = 'ok'").join(results.read(), "request_id", "left_anti"))
     train, test = read_split(spark, train_path, test_path)
     for trainings in _pages(distinct_trainings(waiting), trainings_at_once):
-        plan = SearchPlan(design for training in trainings for design in _designs(training))
-        emit(format_record("[requests]", designs=len(plan.designs), trainingPasses=plan.training_passes))
-        rows = result_rows(plan.designs, plan.run(train, test))
+        rows = _run_designs([design for training in trainings for design in _designs(training)], train, test, emit)
         found = small_frame(spark, rows, f"{_SETTINGS_SCHEMA}, {QUALITY_SCHEMA}")
         same_design = [waiting[name].eqNullSafe(found[name]) for name in (*TRAINING_SETTINGS, "aggregation")]
         # A page has at most two results per training, which bounds the broadcast.
@@ -95,6 +94,19 @@ def run_requests(
     return results.read()
 
 
+def _run_designs(designs: list[Design], train: TrainingSet, test: DataFrame, emit: Emit) -> list[dict]:
+    """A row for each design. One whose copies no bigint can count is reported, and gets null metrics."""
+    rows = []
+    if countable := [design for design in designs if design.bagging.is_countable(train.n_rows)]:
+        plan = SearchPlan(countable)
+        emit(format_record("[requests]", designs=len(plan.designs), trainingPasses=plan.training_passes))
+        rows += result_rows(plan.designs, plan.run(train, test))
+    for design in (design for design in designs if design not in countable):
+        emit(format_record("[requests]", notTrained="tooManyCopies", fraction=design.bagging.fraction))
+        rows += result_rows([design], [Quality(test.count())])
+    return rows
+
+
 def _pages(trainings: DataFrame, size: int) -> Iterator[list[Row]]:
     """All trainings, ``size`` at a time."""
     rest = trainings

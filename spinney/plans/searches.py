@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinney.designs import MEAN_PROBABILITY, SMALL_TREE, SWEEP_TREES, Bagging, Design, sweep_grid
 from spinney.functions.arrow import small_frame
 from spinney.functions.records import Emit, format_record
+from spinney.operators.learners import Learner
 from spinney.operators.search import (
     NAIVE,
     QUALITY_SCHEMA,
@@ -22,6 +23,7 @@ from spinney.operators.search import (
     train_ensemble,
 )
 from spinney.operators.training_set import TrainingSet
+from spinney.operators.trees import fit_trees
 from spinney.plans.experiments import read_split
 from spinney.runtime import cached, concurrently, scratch_path
 from spinney.sources.files import require_safe_outputs
@@ -36,19 +38,22 @@ _SWEEP_SCHEMA = (
 )
 
 
-def timed_sweep(plan: SearchPlan, train: TrainingSet, test: DataFrame, label: str, emit: Emit) -> list[dict]:
+def timed_sweep(
+    plan: SearchPlan, train: TrainingSet, test: DataFrame, label: str, emit: Emit, learner: Learner = fit_trees
+) -> list[dict]:
     """Announce a sweep, run it, and emit a RESULT line per design and a SCALING line with its time.
 
-    Both inputs are loaded into the cache, which spills to disk, before the clock starts.
+    Only the loading of both inputs into the cache, which spills to disk, comes before the clock starts.
+    Ranking and binning the rows are part of training, and so of the time.
     """
     run = {"label": label, "mode": plan.mode}
     work = {"sweepSize": len(plan.designs), "trainingPasses": plan.training_passes}
-    with cached(train.binned) as train_rows, cached(spread(test, _SWEPT_ROWS_PER_TASK)) as test_rows:
+    with cached(train.rows) as train_rows, cached(spread(test, _SWEPT_ROWS_PER_TASK)) as test_rows:
         n_train, n_test = concurrently(test.sparkSession, train_rows.count, test_rows.count)
         sizes = {"trainRows": n_train, "testRows": n_test}
         emit(format_record("[scaling]", **run, **sizes, **work))
         started = time.perf_counter()
-        qualities = plan.run(train, test_rows)
+        qualities = plan.run(train, test_rows, learner)
         seconds = time.perf_counter() - started
     common = {"n_train": n_train, "training_passes": plan.training_passes, "seconds": seconds}
     rows = result_rows(plan.designs, qualities, **common)
@@ -79,21 +84,24 @@ def run_sweep(
     mode: str = SHARED,
     designs: Sequence[Design] | None = None,
     emit: Emit = print,
+    learner: Learner = fit_trees,
 ) -> DataFrame:
     """Evaluate a grid of designs, by default the standard 48. Both modes give the same metrics."""
     plan = SearchPlan(sweep_grid() if designs is None else designs, mode)
     train, test = read_split(spark, train_path, test_path)
-    rows = timed_sweep(plan, train, test, train_path if label is None else label, emit)
+    rows = timed_sweep(plan, train, test, train_path if label is None else label, emit, learner)
     return small_frame(spark, rows, _SWEEP_SCHEMA)
 
 
-def run_tree_setting_search(spark: SparkSession, train_path: str, test_path: str, emit: Emit = print) -> DataFrame:
-    """Compare the sweep's three tree sizes at ten trees, and fail on an impossible AUC.
+def run_tree_setting_search(
+    spark: SparkSession, train_path: str, test_path: str, emit: Emit = print, learner: Learner = fit_trees
+) -> DataFrame:
+    """Compare the sweep's three tree sizes at ten trees, and fail on a missing result or an impossible AUC.
 
     Every size gets an ensemble of its own, which the logs mark as ``[naive]`` in contrast to ``[prefix]``.
     """
     plan = SearchPlan(Design(Bagging(10), limits) for limits in SWEEP_TREES)
-    rows = result_rows(plan.designs, plan.run(*read_split(spark, train_path, test_path)))
+    rows = result_rows(plan.designs, plan.run(*read_split(spark, train_path, test_path), learner))
     for row in rows:
         metrics = {"accuracy": row["accuracy"], "auc": row["auc"]}
         emit(format_record("[naive]", maxDepth=row["max_depth"], maxNodes=row["max_nodes"], **metrics))
@@ -103,7 +111,12 @@ def run_tree_setting_search(spark: SparkSession, train_path: str, test_path: str
 
 
 def run_prefix_search(
-    spark: SparkSession, train_path: str, test_path: str, sizes: Sequence[int] = (5, 10, 20), emit: Emit = print
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    sizes: Sequence[int] = (5, 10, 20),
+    emit: Emit = print,
+    learner: Learner = fit_trees,
 ) -> DataFrame:
     """Compare ensemble sizes from one training, by the vote of the largest ensemble's first trees.
 
@@ -114,9 +127,9 @@ def run_prefix_search(
     fresh = SearchPlan(designs[-1:])
     sizes = [design.bagging.num_models for design in designs]
     train, test = read_split(spark, train_path, test_path)
-    ensemble = train_ensemble(train, designs[-1])
+    ensemble = train_ensemble(train, designs[-1], learner)
     qualities, (again,) = concurrently(
-        spark, lambda: evaluate_prefixes(ensemble, sizes, test), lambda: fresh.run(train, test)
+        spark, lambda: evaluate_prefixes(ensemble, sizes, test), lambda: fresh.run(train, test, learner)
     )
     rows = result_rows(designs, qualities)
     per_bag, left_over = divmod(train.n_rows, sizes[-1])
@@ -129,7 +142,12 @@ def run_prefix_search(
 
 
 def run_selection(
-    spark: SparkSession, train_path: str, test_path: str, model_folder: str, sizes: Sequence[int] = (10, 40)
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    model_folder: str,
+    sizes: Sequence[int] = (10, 40),
+    learner: Learner = fit_trees,
 ) -> DataFrame:
     """Choose a design on the last tenth of the training rows, refit it on all, save it and test it once.
 
@@ -142,11 +160,11 @@ def run_selection(
     train, test = read_split(spark, train_path, test_path)
     n_fitting = train.n_rows - train.n_rows // 10
     fitting, validation = train.slices(range(n_fitting), range(n_fitting, train.n_rows))
-    validated = candidates.run(fitting, validation.rows)
+    validated = candidates.run(fitting, validation.rows, learner)
     best = max(range(len(validated)), key=lambda at: -1 if validated[at].auc is None else validated[at].auc)
 
     final = SearchPlan([candidates.designs[best]])
-    ensemble = final.fit(train)
+    ensemble = final.fit(train, learner)
     saved = replace(ensemble, models=save_ensemble(ensemble, final.designs[0], model_folder))
     (tested,) = final.evaluate(saved, test)
     rows = [
@@ -173,6 +191,7 @@ def run_plateau_search(
     step: Bagging = Bagging(10, fraction=0.05),
     max_models: int = 80,
     min_improvement: float = 0.001,
+    learner: Learner = fit_trees,
 ) -> DataFrame:
     """Add ``step`` new bootstrap trees at a time, keeping the earlier ones, until the AUC stops rising."""
     if step.is_disjoint:
@@ -180,10 +199,10 @@ def run_plateau_search(
     train, test = read_split(spark, train_path, test_path)
     rows: list[dict] = []
     ensemble = None
-    with cached(train.binned):
+    with cached(train.binned()[1] if learner is fit_trees else train.rows):
         for first_model in range(0, max_models, step.num_models):
             plan = SearchPlan([Design(replace(step, first_model=first_model), SMALL_TREE, MEAN_PROBABILITY)])
-            added = plan.fit(train).checkpointed()
+            added = plan.fit(train, learner).checkpointed()
             ensemble = added if ensemble is None else ensemble.union(added)
             (quality,) = plan.evaluate(ensemble, test)
             flat = quality.auc is None or (bool(rows) and quality.auc < rows[-1]["auc"] + min_improvement)

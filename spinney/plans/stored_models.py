@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.designs import AGGREGATIONS, MAJORITY_VOTE
+from spinney.operators.comparisons import compare_pairs
 from spinney.operators.joins import join_lookup
 from spinney.operators.metrics import evaluate
 from spinney.operators.scoring import Ensembles
@@ -13,17 +16,20 @@ from spinney.operators.stored_trees import NODE, dealt_stop_counts, tree_health,
 from spinney.operators.training_set import TrainingSet
 from spinney.runtime import checkpoint, scratch_path
 from spinney.sources.files import require_safe_outputs, write_parquet
-from spinney.sources.labelled import read_test_rows, scorable
+from spinney.sources.labelled import labelled, read_test_rows, require_columns, scorable, with_row_ids
 from spinney.sources.model_store import load_ensembles, model_paths
-from spinney.sources.tables import read_table, table_path
+from spinney.sources.tables import feature_names, read_table, table_path
 
 _ROW = ["row_id", "label"]
 
 
 def run_scoring(spark: SparkSession, model_folder: str, rows_path: str, scores_path: str) -> DataFrame:
-    """Write the vote and the mean of every stored ensemble for each row with finite features; no label is needed."""
+    """Write the vote and the mean of every stored ensemble for each row with finite features.
+
+    No label is needed. Rows without a ``row_id`` are numbered by file name and position in the file.
+    """
     require_safe_outputs(spark, [*model_paths(model_folder), rows_path], [scores_path])
-    rows = scorable(spark.read.parquet(rows_path))
+    rows = scorable(with_row_ids(require_columns(spark.read.parquet(rows_path), feature_names())))
     return write_parquet(load_ensembles(spark, model_folder).scores(rows, keep=["row_id"]), scores_path)
 
 
@@ -104,19 +110,55 @@ def mean_probability_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.selectExpr("ensemble_id", *_ROW, "mean_score AS score", "mean_label AS predicted_label")
 
 
-def stored_ensemble_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The quality of every usable stored ensemble under the aggregation that its settings name."""
-    nodes = read_table(spark, sf_dir, "tree_nodes")
-    usable = checkpoint(
-        read_table(spark, sf_dir, "ensembles")
+def usable_ensembles(spark: SparkSession, model_folder: str) -> DataFrame:
+    """``ensemble_id``, ``aggregation`` and ``n_trees`` of the listed ensembles with a tree and a known aggregation."""
+    roots = read_table(spark, model_folder, "tree_nodes").where("node_no = 1")
+    return checkpoint(
+        read_table(spark, model_folder, "ensembles")
         .selectExpr("ensemble_id", f"coalesce(aggregation, '{MAJORITY_VOTE}') AS aggregation")
         .where(F.col("aggregation").isin(*AGGREGATIONS))
-        .join(nodes.where("node_no = 1").groupBy("ensemble_id").agg(F.expr("int(count(*)) AS n_trees")), "ensemble_id")
+        .join(roots.groupBy("ensemble_id").agg(F.expr("int(count(*)) AS n_trees")), "ensemble_id")
     )
-    scores = Ensembles.of_nodes(nodes).scores(read_test_rows(spark, sf_dir), keep=_ROW)
-    scored = join_lookup(scores, usable, "ensemble_id", salt_by="row_id").selectExpr(
-        "ensemble_id", "label", f"IF(aggregation = '{MAJORITY_VOTE}', vote_score, mean_score) AS score"
+
+
+def predictions(usable: DataFrame, model_folder: str, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``score`` and ``predicted_label`` of each row under each usable ensemble, by its own aggregation."""
+    nodes = read_table(rows.sparkSession, model_folder, "tree_nodes").join(usable, "ensemble_id", "left_semi")
+    scores = Ensembles.of_nodes(nodes).scores(rows, keep=["row_id", *keep])
+    by_vote = f"aggregation = '{MAJORITY_VOTE}'"
+    return join_lookup(scores, usable, "ensemble_id", salt_by="row_id").selectExpr(
+        "ensemble_id",
+        "row_id",
+        *keep,
+        f"IF({by_vote}, vote_score, mean_score) AS score",
+        f"IF({by_vote}, vote_label, mean_label) AS predicted_label",
     )
+
+
+def classify_table(table: DataFrame, model_folder: str) -> DataFrame:
+    """`predictions` for the usable rows of a table that needs only ``label`` and the features."""
+    require_columns(table, ["label", *feature_names()])
+    rows = labelled(with_row_ids(table))
+    usable = usable_ensembles(table.sparkSession, model_folder)
+    return predictions(usable, model_folder, rows, ["label", "features"]).drop("row_id")
+
+
+def run_classification(spark: SparkSession, model_folder: str, rows_path: str, output_path: str) -> DataFrame:
+    """Write each labelled row with the score and class that each stored ensemble gives it; no row id is needed."""
+    require_safe_outputs(spark, [*model_paths(model_folder), rows_path], [output_path])
+    return write_parquet(classify_table(spark.read.parquet(rows_path), model_folder), output_path)
+
+
+def stored_ensemble_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every usable stored ensemble under the aggregation that its settings name."""
+    usable = usable_ensembles(spark, sf_dir)
+    scored = predictions(usable, sf_dir, read_test_rows(spark, sf_dir), ["label"])
     return usable.join(evaluate(scored, ["ensemble_id"]), "ensemble_id", "left").selectExpr(
         *usable.columns, "coalesce(n_rows, 0) AS n_test", "accuracy", "auc"
     )
+
+
+def paired_ensemble_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every two usable ensembles: the test rows that only one gets right, and their AUC gap with its error."""
+    usable = usable_ensembles(spark, sf_dir)
+    return compare_pairs(predictions(usable, sf_dir, read_test_rows(spark, sf_dir), ["label"]), usable)

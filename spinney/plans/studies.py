@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from spinney.designs import sweep_grid
 from spinney.functions.arrow import small_frame
-from spinney.functions.records import SUMMARY_PREFIXES, Emit, format_record
-from spinney.operators.log_records import number
-from spinney.operators.search import QUALITY_SCHEMA, SearchPlan
+from spinney.functions.records import SUMMARY_PREFIXES, Emit, format_record, is_record
+from spinney.operators.log_records import count, number
+from spinney.operators.search import QUALITY_SCHEMA, CheckFailed, SearchPlan
 from spinney.operators.training_set import TrainingSet
 from spinney.plans.baselines import run_baselines
 from spinney.plans.experiments import read_split, run_experiment, run_lever_comparison
 from spinney.plans.ingest import Subset, elevenths
 from spinney.plans.searches import run_prefix_search, run_sweep, run_tree_setting_search, timed_sweep
-from spinney.runtime import MAX_TASKS, scratch_path, session_settings
+from spinney.runtime import cluster_size, scratch_path
 from spinney.sources.files import exists, write_small_text
 from spinney.sources.tables import split_paths, table_path
 
@@ -121,39 +121,33 @@ def run_size_study(
 
 
 def run_speedup_study(
-    spark: SparkSession,
-    train_path: str,
-    test_path: str,
-    output_folder: str,
-    workers: Sequence[int] = (2, 4, 8),
-    cores_per_worker: int | None = None,
-    emit: Emit = print,
+    spark: SparkSession, train_path: str, test_path: str, output_folder: str, emit: Emit = print
 ) -> DataFrame:
-    """Time the standard sweep on growing shares of the cluster, and work out the speedup.
+    """Time the standard sweep on the cluster at hand, and compare it with the runs already in the folder.
 
-    No machines are started or stopped: each run's stages are cut into as many tasks as that many
-    workers have cores. By default the most workers stand for the whole cluster.
+    Submit it once for each cluster size, with the same folder. A run is labelled with the executors and
+    cores that it really has, and replaces the log of an equal cluster. Returns a row for each logged
+    run on as many rows, with its speedup and efficiency against the one with the fewest cores.
     """
-    workers = sorted(set(workers))
-    cores = cores_per_worker or max(1, spark.sparkContext.defaultParallelism // workers[-1])
-    sizes = {f"{count}node": count for count in workers}
-
-    def sweep(label: str, log: Emit) -> list[dict]:
-        limited = (MAX_TASKS, "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionNum")
-        with session_settings(spark, dict.fromkeys(limited, sizes[label] * cores)):
-            rows = timed_sweep(SearchPlan(sweep_grid()), *read_split(spark, train_path, test_path), label, log)
-        best_auc = max((row["auc"] for row in rows if row["auc"] is not None), default=None)
-        return [{**rows[0], "workers": sizes[label], "sweep_size": len(rows), "best_auc": best_auc}]
-
-    runs = _sweep_series(spark, output_folder, list(sizes), sweep, emit)
-    for run in runs:
-        speedup = runs[0]["seconds"] / run["seconds"]
-        run.update(cores=run["workers"] * cores, speedup=speedup, efficiency=speedup * workers[0] / run["workers"])
-    return small_frame(
-        spark,
-        runs,
-        "workers int, cores int, n_train bigint, sweep_size int, best_auc double, "
-        "seconds double, speedup double, efficiency double",
+    executors, cores = cluster_size(spark)
+    label = f"{executors}x{cores}"
+    with _log(spark, output_folder, f"scaling_{label}") as lines:
+        rows = timed_sweep(SearchPlan(sweep_grid()), *read_split(spark, train_path, test_path), label, lines.append)
+        if cluster_size(spark) != (executors, cores):
+            raise CheckFailed("the cluster changed its size during the sweep; turn dynamic allocation off")
+        lines[-1] += f" executors={executors} cores={cores}"
+    emit(lines[-1])
+    timings = spark.read.text(output_folder, pathGlobFilter="scaling_*.log").toDF("line").where(is_record("SCALING"))
+    runs = timings.select(
+        count("executors").cast("int").alias("executors"),
+        count("cores").cast("int").alias("cores"),
+        count("trainRows").alias("n_train"),
+        count("sweepSize").cast("int").alias("sweep_size"),
+        number("elapsedSeconds").alias("seconds"),
+    ).where(f"cores > 0 AND n_train = {rows[0]['n_train']}")
+    smallest = "OVER (PARTITION BY n_train, sweep_size ORDER BY cores, executors)"
+    return runs.withColumn("speedup", F.expr(f"first(seconds) {smallest} / seconds")).withColumn(
+        "efficiency", F.expr(f"speedup * first(cores) {smallest} / cores")
     )
 
 
@@ -170,5 +164,5 @@ def input_size_study(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cluster_speedup_study(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The time and speedup of the standard sweep on the cores of 2, 4 and 8 workers."""
+    """The time of the standard sweep on the executors and cores of this session: one run of a speedup study."""
     return run_speedup_study(spark, *split_paths(sf_dir), scratch_path(spark, "speedup-study"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -21,11 +23,10 @@ BLOCK_BYTES = "spark.spinney.blockBytes"
 BROADCAST_BYTES = "spark.spinney.broadcastBytes"
 # The most tasks into which the library cuts one stage.
 MAX_TASKS = "spark.spinney.maxTasks"
+# The rows, half from each class, whose values cut the features into the cells in which all rows are counted.
+MARK_ROWS = "spark.spinney.markRows"
 
-_DEFAULTS = {BLOCK_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20, MAX_TASKS: 200_000}
-
-# Long values reach Python about twice as fast in small batches as in those of the default size.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_DEFAULTS = {BLOCK_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20, MAX_TASKS: 200_000, MARK_ROWS: 4096}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,7 +39,9 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    **SMALL_BATCHES,
+    # Long values reach Python about twice as fast in small batches, and faster over a Unix socket than over TCP.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -74,10 +77,18 @@ def task_count(spark: SparkSession, full_tasks: float = 0) -> int:
     return min(cores * max(1, math.ceil(full_tasks / cores)), setting(spark, MAX_TASKS))
 
 
+def cluster_size(spark: SparkSession) -> tuple[int, int]:
+    """The executors that are present now, and their cores. In a local session the driver is the one executor."""
+    context = spark.sparkContext._jsc.sc()
+    slots = context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+    return max(1, len(context.statusTracker().getExecutorInfos()) - 1), slots
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -86,6 +97,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="spinney-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinney.runtime import scratch_path
 
 _FINISHED_MARK = "_SUCCESS"
+_HIDDEN = re.compile(r"/(\.[^/]*|_(?!(common_)?metadata)[^/=]*|[^/]*\._COPYING_)\Z")
 # How the names of data files, partition folders and unfinished writes begin.
 _WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_temporary|\.spark-staging")
 
@@ -71,6 +72,44 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def files_under(spark: SparkSession, path: str) -> Iterator[str]:
+    """Every file at or below ``path``."""
+    system, location = _locate(spark, path)
+    for status in system.listStatus(location):
+        entry = status.getPath().toString()
+        yield from files_under(spark, entry) if status.isDirectory() else [entry]
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files and folders at any depth of ``folder`` whose names make Spark's readers pass over them."""
+
+    def matches(pattern: str) -> JavaObject:
+        system, location = _locate(spark, pattern)
+        return system.globStatus(location)
+
+    level = as_literal(qualified(spark, folder))
+    while matches(f"{level}/*"):
+        entries = (status.getPath().toString() for status in matches(f"{level}/{{[._]*,*._COPYING_}}"))
+        yield from filter(_HIDDEN.search, entries)
+        level += "/*"
+
+
+def as_literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, _hadoop_settings(spark))
+
+
+def listing_digest(spark: SparkSession, path: str) -> int:
+    """A number that changes with the name, size or modification time of any file that ``path`` names."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+
+
 def require_safe_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
     """Refuse an output path whose replacement would destroy anything but earlier output.
 
@@ -105,11 +144,22 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Iterable[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of one value of a partition column."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether `write_parquet` ran to its end in this folder."""
     return exists(spark, f"{path}/{_FINISHED_MARK}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder for intermediate tables, and remove it after the ``with`` block."""
@@ -119,4 +169,4 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove_own_folder(spark, path)

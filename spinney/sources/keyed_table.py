@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.functions.arrow import small_frame
-from spinney.sources.files import is_finished, list_names, write_parquet
+from spinney.sources.files import is_finished, list_names, remove_own_folder, write_parquet
 
 # Every so many versions hold the whole table, which bounds the number that a reader needs.
 FULL_VERSION_EVERY = 16
@@ -19,7 +20,8 @@ class KeyedTable:
     """Each upsert writes only its rows, as a new version; readers take each key's latest row.
 
     A version counts once it is completely written, so a stopped upsert leaves the earlier table
-    readable. There may be one writer at a time.
+    readable. There may be one writer at a time. A writer removes the versions that it has itself written,
+    once two later ones hold the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> None:
@@ -27,30 +29,43 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self._own_versions: deque[int] = deque()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now; later upserts do not change the result.
+        """The table as it is now; the next `FULL_VERSION_EVERY` upserts do not change the result.
 
         ``matching``, a table of some key columns, narrows it down before the versions are merged.
         """
-        newest = self._next_version() - 1
-        if newest < 0:
-            return small_frame(self.spark, [], self.schema)
-        folders = [self._folder(version) for version in range(newest - newest % FULL_VERSION_EVERY, newest + 1)]
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        rows, n_versions = self._unmerged()
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
+        if n_versions > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY table_version DESC) AS age"
             rows = rows.selectExpr("*", age).where("age = 1").drop("age")
         return rows.drop("table_version")
 
+    def keys_where(self, condition: str) -> DataFrame:
+        """The keys of which some recent version meets ``condition``, without the cost of merging the versions."""
+        return self._unmerged()[0].where(condition).select(*self.keys)
+
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace the rows of ``changes``, which has one row per key; returns the new version."""
         version = self._next_version()
         if version and version % FULL_VERSION_EVERY == 0:
             changes = self.read().join(changes, self.keys, "left_anti").unionByName(changes)
-        return write_parquet(changes, self._folder(version))
+        written = write_parquet(changes, self._folder(version))
+        self._own_versions.append(version)
+        while self._own_versions[0] < version - version % FULL_VERSION_EVERY - FULL_VERSION_EVERY:
+            remove_own_folder(self.spark, self._folder(self._own_versions.popleft()))
+        return written
+
+    def _unmerged(self) -> tuple[DataFrame, int]:
+        """The rows of the versions that make up the table, and how many those are."""
+        newest = self._next_version() - 1
+        if newest < 0:
+            return small_frame(self.spark, [], self.schema), 0
+        folders = [self._folder(version) for version in range(newest - newest % FULL_VERSION_EVERY, newest + 1)]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders), len(folders)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +39,20 @@ def read_rows(spark: SparkSession, path: str, n_features: int = N_FEATURES) -> D
 
     A table without ``row_id`` is numbered by file name and position in the file.
     """
-    rows = spark.read.parquet(path)
-    present = set(rows.columns)
-    missing = [name for name in ["label", *feature_names(n_features)] if name not in present]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return rows if "row_id" in present else _numbered_by_place(rows)
+    return with_row_ids(require_columns(spark.read.parquet(path), ["label", *feature_names(n_features)], path))
+
+
+def require_columns(table: DataFrame, names: Sequence[str], described_as: str = "the table") -> DataFrame:
+    """``table``, unless it lacks one of the named columns."""
+    present = set(table.columns)
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"{described_as} lacks the columns {', '.join(missing)}")
+    return table
+
+
+def with_row_ids(table: DataFrame) -> DataFrame:
+    """A table read from Parquet files, with its own ``row_id`` or else one by file name and position."""
+    return table if "row_id" in table.columns else _numbered_by_place(table)
 
 
 def _numbered_by_place(rows: DataFrame) -> DataFrame:

@@ -6,26 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinney.functions.numbers import sums_of
 from spinney.functions.records import is_record
-from spinney.operators.log_records import (
-    CONFIGURATION,
-    CONFIGURATION_SCHEMA,
-    count,
-    number,
-    sweep_results,
-    text,
-    with_runs,
-)
-from spinney.runtime import scratch_path
+from spinney.operators.joins import join_lookup
+from spinney.operators.log_records import CONFIGURATION, CONFIGURATION_SCHEMA, count, number, sweep_results, text
+from spinney.runtime import checkpoint, scratch_path
 from spinney.sources.keyed_table import KeyedTable
-from spinney.sources.tables import read_table
-from spinney.streaming.replay import replay_table, start
+from spinney.sources.tables import read_as, table_path
+from spinney.streaming.replay import Pace, replay_table, start
 
 _RESULT_KEY = ["study_id", "label", *CONFIGURATION]
 _RESULT_SCHEMA = (
     f"study_id bigint, label string, {CONFIGURATION_SCHEMA}, "
     "run_id bigint, accuracy double, auc double, n_versions bigint"
 )
+_RUN_KEY = ["run_id", "label", *CONFIGURATION]
+_RUN_SCHEMA = f"{_RESULT_SCHEMA}, line_no bigint, started_at timestamp"
 _PROGRESS_SCHEMA = (
     "run_id bigint, n_lines bigint, n_results bigint, best_auc double, planned bigint, "
     "finished boolean, last_logged_at timestamp"
@@ -36,34 +32,47 @@ def results_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/results", _RESULT_KEY, _RESULT_SCHEMA)
 
 
-def start_results_table(
-    log_lines: DataFrame, job_runs: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
+def start_results_table(log_lines: DataFrame, runs_path: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the latest result of each study, label and configuration that a batch has touched.
 
-    The latest is that of the run launched last, whenever its line arrives. Only the runs that
-    ``job_runs`` lists when the job starts count.
+    The latest is that of the run launched last, whenever its line arrives. The list of runs is read anew
+    for every batch. The results of a run that it lacks wait, and count from the first batch that finds it.
     """
-    table = results_table(log_lines.sparkSession, folder)
-    results = sweep_results(log_lines, label=text("label"), accuracy=number("accuracy")).where("label IS NOT NULL")
-    latest = (
-        with_runs(results, job_runs, "study_id", "started_at")
-        .dropDuplicates(["run_id", "line_no"])
-        .groupBy(*_RESULT_KEY)
-        .agg(
-            F.expr("max(struct(started_at, run_id, line_no, accuracy, auc)) AS winner"),
-            F.expr("count(*) AS n_versions"),
+    spark = log_lines.sparkSession
+    table, by_run = results_table(spark, folder), KeyedTable(spark, f"{folder}/by_run", _RUN_KEY, _RUN_SCHEMA)
+
+    def merge(changed: DataFrame, _: int) -> None:
+        changed = checkpoint(changed)
+        unlisted = by_run.read(by_run.keys_where("study_id IS NULL")).where("study_id IS NULL")
+        arrivals = changed.unionByName(unlisted.select(changed.columns).join(changed, _RUN_KEY, "left_anti"))
+        runs = read_as(spark, runs_path, "job_runs").select("run_id", "study_id", "started_at")
+        arrivals = checkpoint(join_lookup(arrivals, runs, "run_id", salt_by="line_no", how="left"))
+        listed = arrivals.where("study_id IS NOT NULL")
+        rivals = by_run.read(listed.select(*_RESULT_KEY)).join(listed, _RUN_KEY, "left_anti")
+        latest = (
+            listed.unionByName(rivals)
+            .groupBy(*_RESULT_KEY)
+            .agg(F.expr("max(struct(started_at, run_id, accuracy, auc)) AS winner"), *sums_of("n_versions"))
         )
-        .select(*_RESULT_KEY, "winner.run_id", "winner.accuracy", "winner.auc", "n_versions")
+        # In this order, a batch that stops between the two upserts is repeated without a loss.
+        table.upsert(latest.select(*_RESULT_KEY, "winner.run_id", "winner.accuracy", "winner.auc", "n_versions"))
+        by_run.upsert(arrivals)
+
+    last_of_run = (
+        sweep_results(log_lines, label=text("label"), accuracy=number("accuracy"))
+        .where("label IS NOT NULL")
+        .dropDuplicates(["run_id", "line_no"])
+        .groupBy(*_RUN_KEY)
+        .agg(F.expr("max(struct(line_no, accuracy, auc)) AS last"), F.expr("count(*) AS n_versions"))
     )
-    return start(latest, lambda changed, _: table.upsert(changed), folder, "update", interval)
+    return start(last_of_run.select(*_RUN_KEY, "last.*", "n_versions"), merge, folder, "update", pace)
 
 
 def progress_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/runs", ["run_id"], _PROGRESS_SCHEMA)
 
 
-def start_progress(log_lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_progress(log_lines: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the progress and the best result so far of every run that a batch has changed."""
     table = progress_table(log_lines.sparkSession, folder)
     progress = (
@@ -87,19 +96,18 @@ def start_progress(log_lines: DataFrame, folder: str, interval: str | None = Non
             F.expr("max(logged_at) AS last_logged_at"),
         )
     )
-    return start(progress, lambda changed, _: table.upsert(changed), folder, "update", interval)
+    return start(progress, lambda changed, _: table.upsert(changed), folder, "update", pace)
 
 
 def results_table_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each study's latest result per label and configuration, after all logs have been merged."""
-    work = scratch_path(spark, "results")
-    log_lines, job_runs = replay_table(spark, sf_dir, "log_lines"), read_table(spark, sf_dir, "job_runs")
-    start_results_table(log_lines, job_runs, work).awaitTermination()
+    work, runs_path = scratch_path(spark, "results"), table_path(sf_dir, "job_runs")
+    replay_table(spark, sf_dir, "log_lines", lambda stream, pace: start_results_table(stream, runs_path, work, pace))
     return results_table(spark, work).read()
 
 
 def stream_sweep_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's progress and best result, after all log lines have arrived."""
     work = scratch_path(spark, "progress")
-    start_progress(replay_table(spark, sf_dir, "log_lines"), work).awaitTermination()
+    replay_table(spark, sf_dir, "log_lines", lambda stream, pace: start_progress(stream, work, pace=pace))
     return progress_table(spark, work).read()

@@ -14,7 +14,7 @@ from spinney.operators.metrics import evaluate_few_scores
 from spinney.plans.evaluations import IS_VALID, delivered_once
 from spinney.runtime import scratch_path
 from spinney.sources.keyed_table import KeyedTable
-from spinney.streaming.replay import replay_table, start
+from spinney.streaming.replay import Pace, replay_table, start
 
 # A power of two, so that binning is exact and 0.5 is the lower edge of a bin.
 SCORE_BINS = 1024
@@ -27,7 +27,7 @@ def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/hours", ["eval_id", "hour_start"], schema)
 
 
-def start_hourly_accuracy(predictions: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_hourly_accuracy(predictions: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the accuracy of every evaluation and UTC hour that a batch has changed."""
     table = hourly_table(predictions.sparkSession, folder)
     hour_start = f"timestamp_micros(unix_micros(scored_at) - pmod(unix_micros(scored_at), {_HOUR_MICROS}))"
@@ -41,7 +41,7 @@ def start_hourly_accuracy(predictions: DataFrame, folder: str, interval: str | N
         )
         .selectExpr("*", "n_correct / n_rows AS accuracy")
     )
-    return start(hours, lambda changed, _: table.upsert(changed), folder, "update", interval)
+    return start(hours, lambda changed, _: table.upsert(changed), folder, "update", pace)
 
 
 def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -49,7 +49,7 @@ def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/metrics", ["eval_id"], schema)
 
 
-def start_running_metrics(predictions: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_running_metrics(predictions: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep class counts per score bin, and upsert the metrics of the evaluations that a batch has changed."""
     spark = predictions.sparkSession
     metrics = metrics_table(spark, folder)
@@ -66,18 +66,18 @@ def start_running_metrics(predictions: DataFrame, folder: str, interval: str | N
         .groupBy("eval_id", F.expr(f"floor(score * {SCORE_BINS}) / {SCORE_BINS} AS score"))
         .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
     )
-    return start(counts, publish, folder, "update", interval)
+    return start(counts, publish, folder, "update", pace)
 
 
 def stream_hourly_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each evaluation's accuracy hour by hour, after all scored rows have arrived."""
     work = scratch_path(spark, "hourly-accuracy")
-    start_hourly_accuracy(replay_table(spark, sf_dir, "predictions"), work).awaitTermination()
+    replay_table(spark, sf_dir, "predictions", lambda stream, pace: start_hourly_accuracy(stream, work, pace=pace))
     return hourly_table(spark, work).read()
 
 
 def stream_prediction_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each evaluation's accuracy and binned AUC, after all scored rows have arrived."""
     work = scratch_path(spark, "running-metrics")
-    start_running_metrics(replay_table(spark, sf_dir, "predictions"), work).awaitTermination()
+    replay_table(spark, sf_dir, "predictions", lambda stream, pace: start_running_metrics(stream, work, pace=pace))
     return metrics_table(spark, work).read()

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spinney.runtime import scratch_path, session_settings, task_count
-from spinney.sources.files import input_file_count, is_folder
-from spinney.sources.tables import SCHEMAS, read_as, read_table, table_path
+from spinney.runtime import session_settings, task_count
+from spinney.sources.files import input_file_count, is_folder, size_in_bytes, staging_folder
+from spinney.sources.tables import SCHEMAS, read_table, table_path
 
-REPLAY_BATCHES = 3
+# The most input that a batch takes by default, and the fewest batches into which a replay is cut.
+BATCH_BYTES = 16 << 30
+FEWEST_BATCHES = 3
 
+_BYTES_PER_STATE_PARTITION = 4 << 30
 _FEWEST_ROWS_PER_FILE = 16_000
 
 # State that must last however late a row comes belongs on disk rather than on the heap.
@@ -26,43 +30,54 @@ _STATE_SETTINGS = {
 }
 
 
-def follow_folder(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How a streaming job runs.
+
+    It takes a batch every ``interval`` or, without one, ends when it has caught up. ``state_partitions`` is
+    fixed for good at the first start, so it should follow from the keys to come, not from today's cores.
+    """
+
+    interval: str | None = None
+    state_partitions: int = 200
+
+
+def follow_folder(spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in ``path``, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def replay_table(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job.
+def replay_table(
+    spark: SparkSession, folder: str, table: str, start_job: Callable[[DataFrame, Pace], StreamingQuery]
+) -> None:
+    """Backfill a streaming job from a stored table, in several batches of bounded size, and wait for its end.
 
-    A table of enough files is read where it lies. Any other is first copied into more files,
-    because a batch cannot hold less than a file.
+    A table of enough files is read where it lies. Any other is copied into more files for the length
+    of the job, because a batch cannot hold less than a file.
     """
     path, rows = table_path(folder, table), read_table(spark, folder, table)
-    if not is_folder(spark, path) or input_file_count(rows) < batches:
-        per_batch = math.ceil(rows.count() / batches)
-        files_per_batch = max(1, min(task_count(spark), per_batch // _FEWEST_ROWS_PER_FILE))
-        path = scratch_path(spark, f"{table}-replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(path)
-        rows = read_as(spark, path, table)
-    return follow_folder(spark, path, table, max(1, math.ceil(input_file_count(rows) / batches)))
+    with staging_folder(spark) as staging:
+        if not is_folder(spark, path) or input_file_count(rows) < FEWEST_BATCHES:
+            per_batch = math.ceil(rows.count() / FEWEST_BATCHES)
+            files_per_batch = max(1, min(task_count(spark), per_batch // _FEWEST_ROWS_PER_FILE))
+            path = f"{staging}/{table}"
+            rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(path)
+        n_bytes = size_in_bytes(spark, path)
+        # Files differ a little in size, so a batch may hold a little more than its share.
+        batch_bytes = min(BATCH_BYTES, math.ceil(n_bytes / (FEWEST_BATCHES - 0.5)))
+        pace = Pace(state_partitions=task_count(spark, n_bytes / _BYTES_PER_STATE_PARTITION))
+        start_job(follow_folder(spark, path, table, batch_bytes), pace).awaitTermination()
 
 
 def start(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    output_mode: str = "append",
-    interval: str | None = None,
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], folder: str, output_mode: str, pace: Pace
 ) -> StreamingQuery:
-    """Start a job that takes a batch every ``interval`` or, without one, ends when it has caught up.
-
-    Its progress and state are kept in ``folder``. Settings that the session names itself are left as they are.
-    """
+    """Start a job whose progress and state are kept in ``folder``. The session's own state store settings stay."""
     spark = stream.sparkSession
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(spark)}
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
-    with session_settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+    with session_settings(spark, {**settings, "spark.sql.shuffle.partitions": pace.state_partitions}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

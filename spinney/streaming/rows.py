@@ -19,7 +19,7 @@ from spinney.sources.keyed_table import KeyedTable
 from spinney.sources.labelled import labelled, scorable
 from spinney.sources.model_store import load_ensembles
 from spinney.sources.tables import N_FEATURES
-from spinney.streaming.replay import append_batch, read_appended, replay_table, start
+from spinney.streaming.replay import Pace, append_batch, read_appended, replay_table, start
 
 ROW_SCHEMA = "file_name string, line_no bigint, label double, features array<double>"
 SCORE_SCHEMA = "ensemble_id bigint, row_id bigint, vote_score double, vote_label int, mean_score double, mean_label int"
@@ -31,7 +31,7 @@ STUMP_SCHEMA = (
 GRID_START, GRID_END, GRID_STEP = -4.0, 4.0, 0.125
 
 
-def start_csv_ingest(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_csv_ingest(lines: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append each arriving CSV line exactly once: typed to ``rows``, or with its reason to ``quarantine``."""
 
     def convert(batch: DataFrame, batch_id: int) -> None:
@@ -39,16 +39,16 @@ def start_csv_ingest(lines: DataFrame, folder: str, interval: str | None = None)
             append_batch(valid_rows(parsed), f"{folder}/rows", batch_id)
             append_batch(rejected_lines(parsed), f"{folder}/quarantine", batch_id)
 
-    return start(lines, convert, folder, interval=interval)
+    return start(lines, convert, folder, "append", pace)
 
 
-def start_scoring(rows: DataFrame, ensembles: Ensembles, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_scoring(rows: DataFrame, ensembles: Ensembles, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append to ``scores`` the vote and the mean of every ensemble for each arriving row with finite features."""
 
     def score(batch: DataFrame, batch_id: int) -> None:
         append_batch(ensembles.scores(batch, keep=["row_id"]).drop("n_models", "votes"), f"{folder}/scores", batch_id)
 
-    return start(scorable(rows), score, folder, interval=interval)
+    return start(scorable(rows), score, folder, "append", pace)
 
 
 def stump_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -56,7 +56,7 @@ def stump_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_stump_training(
-    rows: DataFrame, folder: str, num_models: int = 10, interval: str | None = None
+    rows: DataFrame, folder: str, num_models: int = 10, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Publish one-split trees after every batch. Bags go by ``row_id``, as a stream has no ranks.
 
@@ -71,7 +71,7 @@ def start_stump_training(
         .groupBy("bag_id", "position", F.expr(f"{bin_number} AS bin"))
         .agg(F.expr("count(*) AS n_rows"), F.expr("sum(label) AS n_positive"))
     )
-    return start(histograms, lambda batch, _: table.upsert(_best_stumps(batch)), folder, "complete", interval)
+    return start(histograms, lambda batch, _: table.upsert(_best_stumps(batch)), folder, "complete", pace)
 
 
 def _best_stumps(histograms: DataFrame) -> DataFrame:
@@ -94,20 +94,19 @@ def _best_stumps(histograms: DataFrame) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed rows after all CSV lines have arrived."""
     work = scratch_path(spark, "csv-ingest")
-    start_csv_ingest(replay_table(spark, sf_dir, "csv_lines"), work).awaitTermination()
+    replay_table(spark, sf_dir, "csv_lines", lambda stream, pace: start_csv_ingest(stream, work, pace=pace))
     return read_appended(spark, f"{work}/rows", ROW_SCHEMA)
 
 
 def stream_ensemble_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scores of the stored ensembles after all test rows have arrived, labelled or not."""
-    work = scratch_path(spark, "scoring")
-    rows = replay_table(spark, sf_dir, "test_rows")
-    start_scoring(rows, load_ensembles(spark, sf_dir), work).awaitTermination()
+    work, ensembles = scratch_path(spark, "scoring"), load_ensembles(spark, sf_dir)
+    replay_table(spark, sf_dir, "test_rows", lambda stream, pace: start_scoring(stream, ensembles, work, pace))
     return read_appended(spark, f"{work}/scores", SCORE_SCHEMA)
 
 
 def stream_bag_stumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten one-split trees after all training rows have arrived."""
     work = scratch_path(spark, "stumps")
-    start_stump_training(replay_table(spark, sf_dir, "train_rows"), work).awaitTermination()
+    replay_table(spark, sf_dir, "train_rows", lambda stream, pace: start_stump_training(stream, work, pace=pace))
     return stump_table(spark, work).read()

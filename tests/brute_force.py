@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from spinney.designs import MAJORITY_VOTE
 from spinney.operators.bagging import deal
-from spinney.sources.tables import feature_names, table_path
+from spinney.sources.tables import N_FEATURES, feature_names, table_path
 
 
 class Node(NamedTuple):
@@ -69,15 +69,17 @@ def best_split(features, labels, node_size):
     return max((split for split in splits if split[0] > 0), key=lambda split: split[0], default=None)
 
 
-def grow(bag, limits):
-    """The nodes, by number, of a tree grown one best split at a time."""
+def grow(bag, limits, candidates=lambda: np.arange(N_FEATURES)):
+    """The nodes, by number, of a tree grown one best split at a time among the columns that ``candidates`` draws."""
     features, labels = features_of(bag), bag.label.to_numpy()
     nodes, open_leaves = {}, {}
 
     def add_leaf(node_no, rows):
         nodes[node_no] = Node(None, None, labels[rows].mean(), len(rows), labels[rows].sum())
-        if node_no < 2**limits.max_depth and (split := best_split(features[rows], labels[rows], limits.node_size)):
-            open_leaves[node_no] = (*split, rows)
+        columns, size = candidates(), limits.node_size
+        if node_no < 2**limits.max_depth and (split := best_split(features[rows][:, columns], labels[rows], size)):
+            gain, place, threshold = split
+            open_leaves[node_no] = (gain, columns[place - 1] + 1, threshold, rows)
 
     add_leaf(1, np.arange(len(bag)))
     while open_leaves and (len(nodes) + 1) // 2 < limits.max_nodes:

@@ -65,3 +65,10 @@ def tokens(line):
     """The kind of a log record and its values by key."""
     kind, *pairs = line.split(" ")
     return kind, dict(pair.split("=", 1) for pair in pairs)
+
+
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

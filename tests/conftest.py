@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from spinney.operators import ordering, packing
+from spinney.operators import ordering, passes
 from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, MAX_TASKS, build_session, session_settings
 from tests import made_up_tables
 
@@ -52,7 +52,7 @@ def many_ranges(monkeypatch):
 @pytest.fixture
 def tiny_blocks(spark, monkeypatch, many_ranges):
     """Shard even small bags, and add their measurements up in more than one step."""
-    monkeypatch.setattr(packing, "FAN_IN", 3)
+    monkeypatch.setattr(passes, "FAN_IN", 3)
     with session_settings(spark, {BLOCK_BYTES: 3000, MAX_TASKS: 13}):
         yield
 

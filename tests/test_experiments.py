@@ -2,6 +2,7 @@
 
 from functools import cache
 
+import numpy as np
 import pytest
 
 from spinney.designs import (
@@ -130,8 +131,8 @@ def test_levers_are_those_in_the_sweep(spark, medium_tables, sweep):
 
 
 def test_the_lever_comparison_fails_when_bags_miss_their_expected_total(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr("spinney.plans.bags.SAMPLING_TOLERANCE", 0.0)
-    with pytest.raises(CheckFailed, match="SampledFraction bags"):
+    monkeypatch.setattr("spinney.plans.training.SAMPLING_TOLERANCE", 0.0)
+    with pytest.raises(CheckFailed, match="SampledFraction trees"):
         experiments.run_lever_comparison(spark, *split_paths(odd_tables), num_models=2)
 
 
@@ -237,3 +238,44 @@ def test_the_bagged_ensemble_stands_beside_the_baselines(spark, medium_tables, s
     _, forest, bagged = baselines.baseline_vs_ensemble(spark, medium_tables).collect()
     assert metrics(bagged) == metrics(sweep[Design(Bagging(40), LARGE_TREE, MEAN_PROBABILITY)])
     assert (forest.auc_gap, bagged.auc_gap) == (0, bagged.auc - forest.auc)
+
+
+def test_the_forest_is_as_good_as_a_brute_force_one_in_any_layout(spark, medium_tables, yardstick, tmp_path):
+    random = np.random.default_rng(0)
+    bags = (yardstick.train.sample(frac=1, replace=True, random_state=random) for _ in range(40))
+    trees = [brute_force.grow(bag, TreeLimits(6, 64, 1), lambda: np.sort(random.permutation(28)[:6])) for bag in bags]
+    expected = brute_force.quality(trees, yardstick.test, MEAN_PROBABILITY)
+    found = baselines.baseline_tree_and_forest(spark, medium_tables).collect()
+    assert metrics(found[1])[-2:] == pytest.approx(expected, abs=0.025)
+
+    train_path, test_path = split_paths(medium_tables)
+    spark.read.parquet(train_path).repartition(5).write.parquet(str(tmp_path / "train"))
+    again = baselines.run_baselines(spark, str(tmp_path / "train"), test_path).collect()
+    assert list(map(metrics, again)) == list(map(metrics, found))
+
+
+def test_exact_splits_give_every_row_the_brute_force_scores(spark, medium_tables, yardstick, empty_tables):
+    lines, test_path = [], table_path(medium_tables, "test_rows")
+    probs = brute_force.probabilities(yardstick.trees(Bagging(10), LARGE_TREE), brute_force.features_of(yardstick.test))
+    row_ids, labels, votes, means = zip(*sorted(experiments.exact_split_experiment(spark, medium_tables).collect()))
+    assert (list(row_ids), list(labels)) == (list(yardstick.test.row_id), list(yardstick.test.label))
+    assert votes == pytest.approx((probs >= 0.5).mean(axis=0)) and means == pytest.approx(probs.mean(axis=0))
+
+    untrained = experiments.run_exact_experiment(spark, split_paths(empty_tables)[0], test_path, emit=lines.append)
+    assert [row[2:] for row in untrained.collect()] == [(None, None)] * len(yardstick.test)
+    assert [tokens(line)[1]["aggregation"] for line in lines] == ["MajorityVote", "MeanProbability"]
+
+
+def test_each_fold_equals_an_experiment_on_that_split_alone(spark, odd_tables, empty_tables, tmp_path):
+    rows = brute_force.usable_rows(odd_tables)
+    folds = experiments.ensemble_cross_validation(spark, odd_tables).collect()
+    fold_of = 5 * rows.index // len(rows)
+    held = [rows[fold_of == fold] for fold in range(5)]
+    assert [row[:4] for row in folds] == [
+        (fold, len(rows) - len(own), len(own), own.label.sum()) for fold, own in enumerate(held)
+    ]
+    for part, path in zip((rows[fold_of != 2], held[2]), split_paths(tmp_path)):
+        part.to_parquet(path, index=False)
+    assert folds[2][-2:] == experiments.ensemble_experiment(spark, str(tmp_path)).first()[-2:]
+    nothing = experiments.ensemble_cross_validation(spark, empty_tables).collect()
+    assert nothing == [(fold, 0, 0, 0, None, None) for fold in range(5)]

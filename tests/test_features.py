@@ -5,11 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinney.designs import Bagging
-from spinney.operators import training_set
-from spinney.operators.binning import bin_numbers, quantile_edges
+from spinney.operators.binning import bin_numbers, choose_edges, sizes_of_cells
 from spinney.operators.quantiles import quantiles
 from spinney.operators.training_set import TrainingSet
 from spinney.plans import features
+from spinney.runtime import MARK_ROWS, session_settings
 from spinney.sources.tables import table_path
 from tests import brute_force
 
@@ -31,11 +31,11 @@ def test_value_ranges(spark, tables):
         assert row.n_distinct == pytest.approx(len(set(finite)), rel=0.03)
 
 
-def test_quantile_edges_are_values_within_their_rank_error(spark, tables, monkeypatch):
-    monkeypatch.setattr(training_set, "EDGE_SAMPLE_ROWS", 500)
+def test_quantile_edges_are_values_within_their_rank_error(spark, tables):
     columns = brute_force.features_of(brute_force.usable_rows(tables)).T
     n_rows = columns.shape[1]
-    edges = sorted(features.feature_quantile_edges(spark, tables).collect())
+    with session_settings(spark, {MARK_ROWS: 500}):
+        edges = sorted(features.feature_quantile_edges(spark, tables).collect())
     assert len(edges) == (28 * 31 if n_rows else 0)
     assert edges == sorted(edges, key=lambda row: (row.feature, row.edge))
     for row in edges:
@@ -46,20 +46,23 @@ def test_quantile_edges_are_values_within_their_rank_error(spark, tables, monkey
 
 
 @pytest.mark.parametrize("sample_rows", [5, 300])
-def test_exact_quantiles_do_not_depend_on_the_sample(spark, medium_tables, monkeypatch, sample_rows):
-    monkeypatch.setattr(training_set, "EDGE_SAMPLE_ROWS", sample_rows)
+def test_exact_quantiles_do_not_depend_on_the_sample(spark, medium_tables, sample_rows):
     data = TrainingSet(TrainingSet.in_folder(spark, medium_tables).table.repartition(3))
     values = brute_force.features_of(brute_force.usable_rows(medium_tables))
     expected = np.quantile(values, np.arange(1, 32) / 32, axis=0, method="inverted_cdf")
-    assert np.array_equal(quantiles(data, 32), expected.T)
+    with session_settings(spark, {MARK_ROWS: sample_rows}):
+        assert np.array_equal(quantiles(data, 32), expected.T)
 
 
 def test_a_dominant_value_can_be_split_from_the_rare_ones_on_both_sides():
-    sample = np.array([-1.0, *[5.0] * 998, 9.0])[:, None]
-    assert len(np.unique(bin_numbers(sample.T, quantile_edges(sample, 64)))) == 3
+    values = np.array([-1.0, *[5.0] * 998, 9.0])
+    edges = choose_edges(np.unique(values), np.array([sizes_of_cells(values, np.unique(values))] * 2), 64)
+    assert len(np.unique(bin_numbers(values[None], edges[None]))) == 3
 
 
-def test_approximate_root_splits_are_nearly_best_and_counted_exactly(spark, tables):
+@pytest.mark.parametrize("route", ["spark", "tiny_blocks"])
+def test_approximate_root_splits_are_nearly_best_and_counted_exactly(spark, tables, request, route):
+    request.getfixturevalue(route)
     bags = brute_force.bags(brute_force.usable_rows(tables), Bagging(40))
     splits = features.approximate_root_splits(spark, tables).collect()
     assert sorted(split.bag_id for split in splits) == list(bags)
@@ -71,3 +74,19 @@ def test_approximate_root_splits_are_nearly_best_and_counted_exactly(spark, tabl
         assert (split.n_rows, split.n_positive, split.n_left, split.positive_left) == (*whole, *sides[0])
         assert min(sides)[0] >= 5 and split.gain == pytest.approx(float(gain))
         assert gain >= brute_force.best_split(values, labels, 5)[0] - 0.003 * len(labels) - 1
+
+
+def test_the_shift_of_each_column_is_its_widest_gap_at_the_lowest_value(spark, tables, many_ranges):
+    train, test = (brute_force.usable_rows(tables, name) for name in ("train_rows", "test_rows"))
+    report = features.holdout_shift_report(spark, tables).collect()
+    assert sorted(row.column_name for row in report) == sorted(train.columns[2:])
+    for name, n_train, n_test, *found in report:
+        assert (n_train, n_test) == (len(train), len(test))
+        if not n_train:
+            assert found == [None] * 3
+            continue
+        values = np.union1d(train[name], test[name])
+        up_to = [np.searchsorted(np.sort(rows[name]), values, "right") for rows in (train, test)]
+        gaps = np.abs(up_to[0] * n_test - up_to[1] * n_train) / (n_train * n_test)
+        scale = np.sqrt(n_train * n_test / (n_train + n_test))
+        assert found == [pytest.approx(gaps.max()), values[gaps.argmax()], pytest.approx(gaps.max() * scale)]

@@ -3,13 +3,15 @@
 import pyarrow.parquet as pq
 import pytest
 
-from spinney.plans.run_logs import read_runs
+from spinney.runtime import shared_folder
 from spinney.sources import keyed_table
+from spinney.sources.files import list_names
 from spinney.sources.keyed_table import KeyedTable
 from spinney.sources.model_store import load_ensembles
 from spinney.sources.tables import table_path
-from spinney.streaming import logs, logs_sql, predictions, predictions_sql, rows, rows_sql
-from spinney.streaming.replay import follow_folder, read_appended, replay_table, start
+from spinney.streaming import logs, logs_sql, predictions, predictions_sql, replay, rows, rows_sql
+from spinney.streaming.replay import Pace, follow_folder, read_appended, replay_table, start
+from tests import made_up_tables
 from tests.compare import assert_matches_sql
 
 JOBS = {
@@ -51,7 +53,7 @@ JOBS = {
     "results": (
         "log_lines",
         logs.start_results_table,
-        read_runs,
+        lambda spark, folder: table_path(folder, "job_runs"),
         lambda spark, folder: logs.results_table(spark, folder).read(),
         logs_sql.RESULTS_TABLE_UPSERT,
     ),
@@ -71,11 +73,11 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, odd_tables, tmp_path, j
     arrivals, output = tmp_path / "arrivals", tmp_path / "output"
     arrivals.mkdir()
     everything = pq.read_table(table_path(odd_tables, table))
-    static = [load_static(spark, odd_tables)] if load_static else []
+    static, pace = [load_static(spark, odd_tables)] if load_static else [], Pace(state_partitions=4)
 
     def deliver(name, part):
         pq.write_table(part, arrivals / name)
-        start_job(follow_folder(spark, str(arrivals), table, 1), *static, str(output)).awaitTermination()
+        start_job(follow_folder(spark, str(arrivals), table, 1), *static, str(output), pace=pace).awaitTermination()
 
     deliver("early.parquet", everything[: len(everything) // 3])
     # Without its commit mark, the batch counts as stopped after its output was written.
@@ -87,11 +89,51 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, odd_tables, tmp_path, j
         assert sum(len(pq.read_table(output / name)) for name in ("rows", "quarantine")) == len(everything)
 
 
-def test_a_table_is_replayed_whole_in_several_batches(spark, odd_tables, tmp_path):
-    sizes = []
-    stream = replay_table(spark, odd_tables, "train_rows")
-    start(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path)).awaitTermination()
+def test_a_table_is_replayed_whole_in_bounded_batches_and_leaves_no_copy(spark, odd_tables, tmp_path, monkeypatch):
+    def batch_sizes(folder, name):
+        sizes = []
+
+        def count_batches(stream, pace):
+            return start(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path / name), "append", pace)
+
+        replay_table(spark, folder, "train_rows", count_batches)
+        return sizes
+
+    sizes = batch_sizes(odd_tables, "copied")
     assert len(sizes) == 3 and sum(sizes) == 700
+    assert not any(name.startswith("staging") for name in list_names(spark, shared_folder(spark)))
+
+    table = spark.read.parquet(table_path(odd_tables, "train_rows"))
+    table.write.option("maxRecordsPerFile", 100).parquet(table_path(tmp_path, "train_rows"))
+    monkeypatch.setattr(replay, "BATCH_BYTES", 1000)
+    assert batch_sizes(str(tmp_path), "in place") == [100] * 7
+
+
+def test_results_of_a_run_that_is_listed_late_are_not_lost(spark, tmp_path):
+    line = "RESULT label=a numModels=10 maxDepth=5 maxNodes=20 sampling=Disjoint aggregation=MajorityVote auc={}"
+    arrivals, runs, output = tmp_path / "arrivals", tmp_path / "runs", str(tmp_path / "output")
+
+    def deliver(folder, table, run_id, *values):
+        folder.mkdir(exist_ok=True)
+        pq.write_table(made_up_tables.as_table(table, [(run_id, *values)]), folder / ".unfinished")
+        (folder / ".unfinished").rename(folder / f"{run_id}.parquet")
+
+    def latest():
+        job.processAllAvailable()
+        return logs.results_table(spark, output).read().select("run_id", "auc", "n_versions").collect()
+
+    deliver(runs, "job_runs", 1, 9, "sweep", 2, "RUNNING", made_up_tables.START)
+    deliver(arrivals, "log_lines", 2, 1, None, line.format(0.7))
+    stream = follow_folder(spark, str(arrivals), "log_lines")
+    job = logs.start_results_table(stream, str(runs), output, Pace("1 second", state_partitions=3))
+    try:
+        assert latest() == []
+        deliver(runs, "job_runs", 2, 9, "sweep", 2, "RUNNING", made_up_tables.START)
+        deliver(arrivals, "log_lines", 1, 1, None, line.format(0.6))
+        assert latest() == [(2, 0.7, 2)]
+        assert job.lastProgress.stateOperators[0].numShufflePartitions == 3
+    finally:
+        job.stop()
 
 
 def test_upserts_replace_rows_by_key_and_a_stopped_one_changes_nothing(spark, tmp_path, monkeypatch):
@@ -106,3 +148,12 @@ def test_upserts_replace_rows_by_key_and_a_stopped_one_changes_nothing(spark, tm
         table.upsert(changes.selectExpr("id", f"{version} AS version"))
         expected |= {version: version, version + 1: version}
     assert sorted(table.read().collect()) == sorted(expected.items())
+
+
+def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FULL_VERSION_EVERY", 2)
+    earlier, table = (KeyedTable(spark, str(tmp_path), ["id"], "id bigint") for _ in range(2))
+    for version in range(7):
+        (table if version else earlier).upsert(spark.range(version, version + 1, numPartitions=1))
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["0", "4", "5", "6"]
+    assert table.read().count() == 7

@@ -4,7 +4,7 @@ import pytest
 
 from spinney.designs import SMALL_TREE, lever_grid
 from spinney.plans import searches, studies
-from spinney.plans.ingest import Subset
+from spinney.plans.ingest import Subset, elevenths
 from spinney.sources.tables import split_paths, table_path
 from tests import brute_force
 from tests.compare import tokens
@@ -49,7 +49,7 @@ def test_the_suite_goes_on_after_a_failure_and_skips_what_has_no_input(spark, od
 
 
 def test_each_size_equals_a_sweep_on_that_subset_alone(spark, odd_tables, short_sweeps, many_ranges, tmp_path):
-    subsets = [Subset("all", 10**6), Subset("few", 200, 50)]
+    subsets = [Subset("all", elevenths(11)), Subset("few", 200, 50)]
     results = studies.run_size_study(spark, table_path(odd_tables, "train_rows"), str(tmp_path), subsets)
     assert [tokens(line)[1]["label"] for line in summary(tmp_path)] == ["few", "all"]
 
@@ -76,8 +76,30 @@ def test_a_size_study_stops_at_the_first_failure(spark, odd_tables, tmp_path, mo
     assert summary(tmp_path) == ["SCALING label=100"]
 
 
-def test_the_speedup_study_times_the_same_work_on_more_cores(spark, odd_tables, short_sweeps, tmp_path):
-    first, second = studies.run_speedup_study(spark, *split_paths(odd_tables), str(tmp_path), [4, 2], 1).collect()
-    assert (first.cores, second.cores, first.speedup, first.best_auc) == (2, 4, 1, second.best_auc)
-    assert second.efficiency == pytest.approx(first.seconds / second.seconds / 2)
-    assert len(summary(tmp_path)) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_a_subset_larger_than_the_table_is_refused(spark, odd_tables, tmp_path):
+    with pytest.raises(ValueError, match="asks for 701 rows"):
+        studies.run_size_study(spark, table_path(odd_tables, "train_rows"), str(tmp_path), [Subset("large", 701)])
+
+
+def test_the_size_study_query_sweeps_four_prefixes(spark, medium_tables, short_sweeps):
+    rows, results = brute_force.usable_rows(medium_tables), studies.input_size_study(spark, medium_tables)
+    voted = results.where("sampling = 'Disjoint' AND aggregation = 'MajorityVote'").collect()
+    assert [row.elevenths for row in voted] == [1, 3, 6, 11] and results.count() == 4 * len(SHORT_GRID)
+    for row in voted:
+        size = len(rows) * row.elevenths // 11
+        train, test = rows[: size - size // 10], rows[size - size // 10 : size]
+        trees = [brute_force.grow(bag, SMALL_TREE) for bag in brute_force.bags(train, SHORT_GRID[0].bagging).values()]
+        expected = brute_force.quality(trees, test, row.aggregation)
+        assert (row.n_train, row.n_test) == (len(train), len(test))
+        assert (row.accuracy, row.auc) == pytest.approx(expected, abs=brute_force.tolerance(test))
+
+
+def test_a_speedup_run_names_its_real_cluster_and_meets_logged_ones(spark, odd_tables, short_sweeps, tmp_path):
+    n_train, cores = len(brute_force.usable_rows(odd_tables)), spark.sparkContext.defaultParallelism
+    # The earlier runs are made up for the test.
+    earlier = "SCALING label=earlier trainRows={} sweepSize=4 elapsedSeconds=900.00 executors=1 cores=1\n"
+    (tmp_path / "scaling_earlier.log").write_text(earlier.format(n_train) + earlier.format(5))
+    first, second = sorted(studies.run_speedup_study(spark, *split_paths(odd_tables), str(tmp_path)).collect())
+    assert first == (1, 1, n_train, 4, 900, 1, 1) and second[:4] == (1, cores, n_train, 4)
+    assert (second.speedup, second.efficiency) == pytest.approx((900 / second.seconds, 900 / second.seconds / cores))
+    assert (tmp_path / f"scaling_1x{cores}.log").read_text().count("RESULT") == 4

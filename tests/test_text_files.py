@@ -1,6 +1,7 @@
 """Jobs that read plain and gzip text files: the CSV conversion and the log summary."""
 
 import gzip
+import random
 from urllib.parse import quote
 
 import pandas as pd
@@ -9,11 +10,12 @@ import pytest
 from spinney.designs import LARGE_TREE, MAJORITY_VOTE, Bagging
 from spinney.plans import experiments, ingest, run_logs
 from spinney.runtime import session_settings
+from spinney.sources import text_files
 from spinney.sources.labelled import read_labelled, read_rows
 from spinney.sources.tables import feature_names, split_paths, table_path
 from spinney.sources.text_files import open_lines
 from tests import brute_force
-from tests.compare import tokens
+from tests.compare import shuffled_bytes, tokens
 
 
 def write_text(path, lines):
@@ -44,7 +46,9 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, csv_folder, csv_li
 
 def test_every_line_is_converted_or_set_aside(spark, csv_folder, csv_lines, tmp_path):
     quarantine, log = str(tmp_path / "rejected"), []
-    train, test = ingest.run_conversion(spark, csv_folder, *split_paths(tmp_path), 20, quarantine, emit=log.append)
+    small_pieces = {"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    with session_settings(spark, small_pieces):
+        train, test = ingest.run_conversion(spark, csv_folder, *split_paths(tmp_path), 20, quarantine, emit=log.append)
     converted = sorted(train.collect()) + sorted(test.collect())
     rejected = spark.read.parquet(quarantine).collect()
     assert [row.row_id for row in converted] == list(range(158))
@@ -58,7 +62,8 @@ def test_every_line_is_converted_or_set_aside(spark, csv_folder, csv_lines, tmp_
     assert log[-1] == "[convert] totalRows=158 trainRows=138 testRows=20"
 
 
-def test_one_gzip_file_becomes_many_files_that_replace_earlier_output(spark, many_ranges, tmp_path):
+def test_one_gzip_file_becomes_many_files_that_replace_earlier_output(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "_LINES_PER_STAGED_FILE", 100)
     source, paths = tmp_path / "rows.csv.gz", split_paths(tmp_path)
     for n_rows in (900, 400):
         write_text(source, (f"{at % 2},{at}" for at in range(n_rows)))
@@ -87,8 +92,10 @@ def test_a_folder_with_other_files_is_not_replaced(spark, csv_folder, tmp_path):
 
 
 def test_each_subset_is_a_pair_of_tables_to_train_and_test_on(spark, csv_folder, tmp_path):
-    ingest.run_subsets(spark, csv_folder, str(tmp_path), [ingest.Subset("few", 10, 4), ingest.Subset("more", 50)])
+    subsets = [ingest.Subset("few", 10, 4), ingest.Subset("more", 50), ingest.Subset("9:0", 9)]
+    ingest.run_subsets(spark, csv_folder, str(tmp_path), subsets)
     expected = {"few/side=train": range(6), "few/side=test": range(6, 10), "more/side=test": range(45, 50)}
+    expected |= {"9%3A0/side=train": range(9), "9%3A0/side=test": []}
     for folder, row_ids in expected.items():
         rows = read_rows(spark, f"{tmp_path}/subset={folder}").collect()
         assert sorted(row.row_id for row in rows) == list(row_ids)
@@ -137,3 +144,75 @@ def test_summaries_of_log_files_are_written_in_launch_order(spark, odd_tables, m
     }
     studies = kept.sort_values(["started_at", "run_id", "line_no"]).groupby("study_id")
     assert written == {f"study_id={study_id}": list(study.line) for study_id, study in studies}
+
+
+def test_plain_csv_is_converted_without_staging_or_shuffling_its_rows(spark, tmp_path):
+    source, draw = tmp_path / "rows.csv", random.Random(0)
+    write_text(source, (f"{at % 2},{draw.random()}" for at in range(50_000)))
+    with open_lines(spark, str(source)) as lines:
+        assert [name.rpartition("/")[2] for name in lines.inputFiles()] == ["rows.csv"]
+    before = shuffled_bytes(spark)
+    train, test = ingest.run_conversion(spark, str(source), *split_paths(tmp_path), test_size=7, n_features=1)
+    assert shuffled_bytes(spark) - before < 10_000 and (train.count(), test.count()) == (49_993, 7)
+
+
+def test_other_files_or_another_test_size_are_converted_again(spark, csv_lines, tmp_path):
+    source, lines = tmp_path / "rows.csv", sum(csv_lines.values(), [])
+
+    def sizes(test_size):
+        result = experiments.run_raw_experiment(spark, str(source), str(tmp_path / "work"), test_size).first()
+        assert result.n_test == len(brute_force.usable_rows(tmp_path / "work", "test_rows"))
+        return tuple(len(pd.read_parquet(path)) for path in split_paths(tmp_path / "work"))
+
+    write_text(source, lines)
+    assert (sizes(40), sizes(30)) == ((118, 40), (128, 30))
+    write_text(source, lines * 2)
+    assert sizes(30) == (286, 30)
+
+
+def test_the_raw_experiment_query_learns_a_plain_rule_from_the_table_of_lines(spark, tmp_path):
+    lines = [",".join(map(str, [at % 3 // 2, at % 3, *[at % 7] * 27])) for at in range(1000)]
+    table = pd.DataFrame({"file_name": "a.csv", "line_no": range(1001), "line": ["label,f1", *lines]})
+    table.to_parquet(table_path(tmp_path, "csv_lines"))
+    assert experiments.raw_csv_experiment(spark, str(tmp_path)).collect() == [(10, 900, 100, 1.0, 1.0)]
+
+
+@pytest.mark.parametrize(
+    ("names", "problem"),
+    [
+        (["scaling.log"], "does not match"),
+        (["scaling_1m_4node.log", "scaling_3m_4node.log"], "does not match"),
+        (["run-17.log.1"], "does not match"),
+        (["run-17.log", "17.log.gz"], "are both run 17"),
+    ],
+)
+def test_a_log_file_without_a_run_of_its_own_is_refused(spark, tmp_path, names, problem):
+    for name in ["run-1.log", *names]:
+        write_text(tmp_path / name, ["RESULT auc=1"])
+    with pytest.raises(ValueError, match=problem), run_logs.open_logs(spark, str(tmp_path)):
+        pass
+
+
+def test_the_pattern_of_log_files_can_be_chosen(spark, tmp_path):
+    write_text(tmp_path / "run-17.log.1", ["RESULT auc=1"])
+    with run_logs.open_logs(spark, str(tmp_path), r"run-(\d+)\.log\.\d+") as lines:
+        assert lines.collect() == [(17, 1, "RESULT auc=1")]
+
+
+def test_a_folder_summary_holds_the_lines_of_files_with_any_name(spark, many_ranges, tmp_path):
+    names = ["scaling.log", "scaling_1m_4node.log", "scaling_3m_4node.log.gz", "run-17.log.1", "7/a b+%20[1].log"]
+    names += ["_first.log", "7/.second.log.gz", "_old/day=1/third.log", "day=2/fourth.log", "fifth._COPYING_"]
+    logs, output, lines = tmp_path / "logs[1]", tmp_path / "summary", ["x", "RESULTS", " RESULT", "SCALING", "SCALING"]
+    for name in names:
+        (logs / name).parent.mkdir(parents=True, exist_ok=True)
+        write_text(logs / name, lines)
+    write_text(logs / "empty.log", [])
+    expected = [(name, at, lines[at - 1]) for name in sorted(names) for at in (2, 4, 5)]
+    summary = run_logs.run_folder_summary(spark, str(logs), str(output))
+    assert sorted(summary.collect()) == [(name, at, place, line) for place, (name, at, line) in enumerate(expected, 1)]
+    written = "".join(file.read_text() for file in sorted(output.glob("part-*")))
+    assert written.splitlines() == [line for *_, line in expected]
+
+    (logs / "broken.log.gz").write_bytes(gzip.compress(b"RESULT a=1\n" * 99)[:20])
+    with pytest.raises(Exception, match="broken.log.gz"):
+        run_logs.run_folder_summary(spark, str(logs), str(output))

@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 
 from spinney.designs import LARGE_TREE, MEAN_PROBABILITY, MEDIUM_TREE, STUMP, Bagging, Design, TreeLimits
-from spinney.operators import packing, training_set
+from spinney.operators import passes as passes_module
 from spinney.operators.learners import Training
 from spinney.operators.logistic import Ridge, fit_logistic
 from spinney.operators.search import Quality, SearchPlan, train_ensemble
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
 from spinney.plans import training
-from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, checkpoint, session_settings
+from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, MARK_ROWS, checkpoint, session_settings
 from spinney.sources.model_store import load_ensembles
 from spinney.sources.tables import table_path
 from tests import brute_force
@@ -92,18 +92,19 @@ def test_training_survives_the_loss_of_all_cached_and_shuffled_data_after_every_
     data = TrainingSet(TrainingSet.in_folder(spark, odd_tables).table.repartition(3))
     design = Design(Bagging(2, 1.0), TreeLimits(3, 8))
     undisturbed = train_ensemble(data, design).models.toArrow()
-    monkeypatch.setattr(packing, "checkpoint", checkpoint_then_lose_the_executor)
+    monkeypatch.setattr(passes_module, "checkpoint", checkpoint_then_lose_the_executor)
     with session_settings(spark, {BLOCK_BYTES: 8000}):
         assert_same_rows(train_ensemble(data, design).models.toArrow(), undisturbed)
     assert len(passes) > 3
 
 
-def test_edges_depend_only_on_the_usable_rows(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(training_set, "EDGE_SAMPLE_ROWS", 200)
+def test_edges_depend_only_on_the_usable_rows(spark, medium_tables):
     table = TrainingSet.in_folder(spark, medium_tables).table
     mostly_unusable = TrainingSet(table.selectExpr("* EXCEPT (label)", "IF(row_id % 4 = 0, label, NULL) AS label"))
-    assert near_expectation(len(mostly_unusable.sample), 200)
-    assert np.array_equal(mostly_unusable.edges(), TrainingSet(table.where("row_id % 4 = 0").repartition(3)).edges())
+    only_usable = TrainingSet(table.where("row_id % 4 = 0").repartition(3))
+    with session_settings(spark, {MARK_ROWS: 200}):
+        assert near_expectation(max(map(len, mostly_unusable.marks)), 200)
+        assert np.array_equal(mostly_unusable.edges(), only_usable.edges())
 
 
 @pytest.mark.parametrize(("learner", "member"), [(fit_trees, STUMP), (fit_exact_trees, STUMP), (fit_logistic, Ridge())])
