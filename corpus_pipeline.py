@@ -6,7 +6,10 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.llm.bpe import encode_documents
@@ -16,7 +19,7 @@ from spinney.llm.quality_classifier import drop_low_quality
 from spinney.llm.queries import MIN_QUALITY_SCORE, MIX_SCALE, MIX_WEIGHTS, standard_classifier, standard_tokenizer
 from spinney.llm.secret_scan import frequent_words, redact_secrets
 from spinney.llm.tables import read_table
-from spinney.runtime import scratch_path
+from spinney.runtime import build_session, scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +43,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, token ``ids`` and ``n_tokens`` for each appearance of a document in the mix."""
-    return encode_documents(docs, standard_tokenizer()).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """``doc_id``, token ``ids`` and ``n_tokens`` for each appearance in the mix; ``order_key`` rises along it."""
+    placed = docs.select("doc_id", "text", _stored_order(docs).alias("order_key"))
+    encoded = encode_documents(placed, standard_tokenizer(), keep=["doc_id", "order_key"])
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+
+
+def _stored_order(docs: DataFrame) -> Column:
+    """Spark reads files in any order, so the order of a table is restored from part numbers and row positions."""
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+    return F.shiftleft(F.coalesce(part, F.lit(0)), 33) + file["row_index"]
 
 
 STAGES = [
@@ -61,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.folder).write.parquet(arguments.output_path)

@@ -1,7 +1,7 @@
 """A corpus dealt into blocks of a few megabytes, to which results of corpus-wide steps can be sent back.
 
 The texts are compressed and shuffled once. Every later pass over the blocks in the same query reads
-the same shuffle files. A block follows from ``doc_id`` alone, so a lost task is redone identically.
+the same shuffle files. A row's block follows from the row alone, so a lost task is redone identically.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ class Blocks:
         full = math.ceil(n_bytes / BLOCK_BYTES)
         self.count = max(full, task_count(docs.sparkSession, full))
         self.route = Route(self.count)
-        rows = rows.withColumn(ADDRESS, F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
+        lot = F.xxhash64(F.coalesce("doc_id", F.xxhash64("packed")))
+        rows = rows.withColumn(ADDRESS, F.pmod(lot, F.lit(self.count)).cast("int"))
         self._frame = by_address(rows.mapInArrow(_compress, rows.schema), self.count)
 
     def visit(self, function: Callable[..., pa.Table], ddl: str, *delivered: DataFrame) -> DataFrame:

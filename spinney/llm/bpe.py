@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import pickle
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 from pathlib import Path
@@ -22,9 +22,8 @@ import regex
 import tokenizers
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spinney.functions.arrow import Columns, map_batches
+from spinney.functions.arrow import Columns, declaration, map_batches
 from spinney.llm.arrays import expand, offsets_of, stretches
 from spinney.llm.texts import Texts, text_stretches, whole_text
 from spinney.llm.token_automaton import TokenAutomaton
@@ -33,7 +32,11 @@ _STRETCH_BYTES = 4 << 20
 _SYMBOLS_AT_ONCE = 1 << 17
 
 # The kind of tokenizer file that is supported.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True},
@@ -172,8 +175,10 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
-def encode_documents(docs: DataFrame, tokenizer: WordTokenizer, decoded: bool = False) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of each ``text``, and with ``decoded`` also what those decode to.
+def encode_documents(
+    docs: DataFrame, tokenizer: WordTokenizer, keep: Sequence[str] = ("doc_id",), decoded: bool = False
+) -> DataFrame:
+    """The columns in ``keep`` and the token ``ids`` of each ``text``, and with ``decoded`` what those decode to.
 
     The ids equal those of the `tokenizers` library without added special tokens, truncation or padding;
     a special token that stands in a text gets its id. A null or blank text has no ids, texts and words of
@@ -185,12 +190,11 @@ def encode_documents(docs: DataFrame, tokenizer: WordTokenizer, decoded: bool =
         for batch in batches:
             for rows in text_stretches(batch["text"], _STRETCH_BYTES):
                 ids = shared.value.encode(batch["text"][rows])
-                yield {"doc_id": batch["doc_id"][rows], "ids": ids} | (
-                    {"decoded": shared.value.decode(ids)} if decoded else {}
-                )
+                columns = {**{name: batch[name][rows] for name in keep}, "ids": ids}
+                yield {**columns, "decoded": shared.value.decode(ids)} if decoded else columns
 
-    ddl = "doc_id bigint, ids array<int>" + (", decoded string" if decoded else "")
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), whole_text()), encode, ddl)
+    ddl = ", ".join([*declaration(docs, keep), "ids array<int>", *["decoded string"] * decoded])
+    return map_batches(docs.select(*keep, whole_text()), encode, ddl)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:

@@ -65,7 +65,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float = 1.0, max_passes
         join_lookup(ordered, sources, "source_key", salt_by="lot")
         .withColumn("positions", F.transform(shares, lambda share: _position(share, total_rates)))
         .withColumn("copy", F.expr("explode(sequence(1, count))"))
-        .selectExpr("doc_id", "source", "lot", "size", "source_size", "target", "size * size(positions) AS taken", "positions")
+        .withColumn("taken", F.expr("size * size(positions)"))
+        .select("doc_id", "source", "lot", "size", "source_size", "target", "taken", "positions")
     )
 
 
@@ -84,7 +85,7 @@ def _lot(seed: int) -> Column:
 
 
 def _with_targets(units: DataFrame, weights: DataFrame, scale: float, max_passes: int) -> DataFrame:
-    """Each source's ``target``, and its schedule as ``rates`` that integrate to 1, with ``due``, the integral so far."""
+    """Each source's ``target``, its schedule as ``rates`` that integrate to 1, and the share ``due`` by each time."""
     sizes = units.groupBy("source_key").agg(F.sum("words").alias("words"))
     given = weights.selectExpr(_SOURCE_KEY, "double(weight)", "CAST(schedule AS array<double>)").where("weight <> 0")
     sources = checkpoint(sizes.join(given, "source_key", "left").withColumn("most", F.col("words") * max_passes))
@@ -96,7 +97,7 @@ def _with_targets(units: DataFrame, weights: DataFrame, scale: float, max_passes
         "OR min(size(schedule)) < max(size(schedule)) OR count(*) > count(DISTINCT source_key)",
     ).first()
     if faulty:
-        raise ValueError("each source takes one finite weight and schedule, not negative, and schedules are equally long")
+        raise ValueError("a source takes one weight and one schedule, finite, not negative and of the common length")
 
     # Words per unit of weight. Sharing the excess again only raises it, until no further source is full.
     level, n_full = 0.0, None
@@ -109,7 +110,8 @@ def _with_targets(units: DataFrame, weights: DataFrame, scale: float, max_passes
         level, n_full = max(level, (scale * n_words - (supplied or 0)) / open_weight), now_full
 
     integral = "(sums, at) -> array_append(sums, sums[at] + (schedule[at] + schedule[at + 1]) / 2)"
-    return sources.withColumn("sums", F.expr(f"aggregate(sequence(0, size(schedule) - 2), array(0D), {integral})")).select(
+    sums = F.expr(f"aggregate(sequence(0, size(schedule) - 2), array(0D), {integral})")
+    return sources.withColumn("sums", sums).select(
         "source_key",
         F.least(F.coalesce("weight", F.lit(0.0)) * level, F.col("most").cast("double")).alias("target"),
         F.expr("transform(schedule, x -> x / array_max(sums)) AS rates"),

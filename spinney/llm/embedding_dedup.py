@@ -73,9 +73,8 @@ def near_duplicate_vectors(
     linked = (
         distinct.drop("embedding")
         .join(totals.join(components, "node", "left"), "node", "left")
-        .selectExpr(
-            "digest", "copies - 1 + coalesce(found, 0) AS n_links", "coalesce(component, node) AS root", "audited_recall"
-        )
+        .withColumn("n_links", F.expr("copies - 1 + coalesce(found, 0)"))
+        .selectExpr("digest", "n_links", "coalesce(component, node) AS root", "audited_recall")
         .where("n_links > 0")
     )
     return join_lookup(rows.drop("embedding"), checkpoint(linked), "digest", salt_by="vec_id", how="left").selectExpr(
@@ -177,9 +176,8 @@ class _Search:
             return [[]] * 5
         near, far, beam, recall = self._touching_pockets(left, right)
         if left is right:
-            own = np.flatnonzero(left.pockets.sizes > 1)
-            near, far = (np.concatenate([one[near != far], other[near != far], own]) for one, other in
-                         ((near, far), (far, near)))
+            own, near, far = np.flatnonzero(left.pockets.sizes > 1), near[near != far], far[near != far]
+            near, far = np.concatenate([own, near, far]), np.concatenate([own, far, near])
         else:
             back_far, back_near, back_beam, back_recall = self._touching_pockets(right, left)
             near, far = np.append(near, back_near), np.append(far, back_far)

@@ -15,7 +15,8 @@ from spinney.llm.texts import whole_text
 # From the least to the most restrictive.
 CATEGORIES = ("public domain", "permissive", "copyleft", "unclassified", "restricted", "proprietary")
 
-_UNDER = r"(?:licensed|released|distributed|available|published|provided|modify it) under (?:the terms of )?(?:the |a )?"
+_GRANTED = "licensed|released|distributed|available|published|provided|modify it"
+_UNDER = rf"(?:{_GRANTED}) under (?:the terms of )?(?:the |a )?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: ?(?:version |v ?)?(\d(?:\.\d)?))?\b"
 
 # Known sentences, in normalised form. A group captures the identifier's argument, such as a version.
@@ -32,7 +33,7 @@ SENTENCES = {
     "mit_name": rf"{_UNDER}mit\b",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": r"this permission notice shall be included in all copies or substantial portions",
-    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
     "bsd_name": rf"{_UNDER}bsd(?: (\d clause))?\b",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
@@ -163,6 +164,7 @@ def _apply_rules(identifiers: Column) -> Column:
         return F.when(F.size(state["found"]) > 0, state["found"]).otherwise(matches(state["rest"], _rule(*_LAST_RULE)))
 
     nothing = F.array().cast("array<struct<license: string, strictness: int>>")
-    start = F.struct(F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">")).alias("rest"), nothing.alias("found"))
+    sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
+    start = F.struct(sequence.alias("rest"), nothing.alias("found"))
     applied = F.aggregate(F.array(*(_rule(*rule) for rule in RULES)), start, consume, finish)
     return F.when(F.size(identifiers) > 0, applied).otherwise(nothing)

@@ -164,7 +164,8 @@ def _complete_tiles(members: DataFrame) -> DataFrame:
         join_lookup(postings, checkpoint(lists), "token", salt_by="node")
         .withColumn("own", F.expr(f"if(component = major, n_minor + pmod({lot}, n_major), pmod({lot}, n_minor))"))
         .withColumn("met", F.expr("explode(sequence(0L, n_minor + if(component = major, 0, n_major) - 1))"))
-        .selectExpr(*postings.columns, "least(own, met) AS piece", "greatest(own, met) AS other_piece", "own > met AS is_other")
+        .withColumn("is_other", F.expr("own > met"))
+        .selectExpr(*postings.columns, "least(own, met) AS piece", "greatest(own, met) AS other_piece", "is_other")
     )
 
 
@@ -180,7 +181,8 @@ def _links(job: _Join, tiles: DataFrame, members: DataFrame, best_only: bool) ->
     guests = visits.join(members.select("node", "packed"), "node").withColumn("is_guest", F.lit(True))
     hosts = members.join(visits.select(*_CELL).distinct(), list(_CELL), "left_semi")
     cells = guests.unionByName(hosts.selectExpr(*_CELL, "node", "packed", "false AS is_guest"))
-    return map_batches(cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "is_guest"), job.confirm, "a bigint, b bigint")
+    hosts_first = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "is_guest")
+    return map_batches(hosts_first, job.confirm, "a bigint, b bigint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +258,7 @@ class _Join:
         n_partners = tiles[1:][owners(tiles)] - skip_to
         cells, nodes = Groups.by(weight, component, cell), Groups.by(node)
         cell_of, node_of = cells.numbers(), nodes.numbers()
-        elsewhere = np.zeros(len(batch), np.uint64) if best_only else _lower_lists(batch["witnesses"], token, owners(tiles))
+        elsewhere = np.zeros_like(token) if best_only else _lower_lists(batch["witnesses"], token, owners(tiles))
 
         visits = [np.zeros(0, np.int64)]
         for rows in stretches(n_partners, _PAIRS_AT_ONCE):

@@ -70,7 +70,8 @@ def apply_rules(docs: DataFrame, model: LinearModel, thresholds: Thresholds = Th
 
     def measure(column: pa.Array) -> pa.StructArray:
         texts = Texts.of(column)
-        return pa.StructArray.from_arrays([*_statistics(texts), sigmoid(model.margins(texts))], [*STATISTICS, "probability"])
+        measures = [*_statistics(texts), sigmoid(model.margins(texts))]
+        return pa.StructArray.from_arrays(measures, [*STATISTICS, "probability"])
 
     ddl = f"struct<{', '.join(f'{name}: bigint' for name in STATISTICS)}, probability: double>"
     too_repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeated_percent * F.col("n_words")

@@ -48,9 +48,9 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under unigram and trigram models learnt from six sevenths of them."""
-    return score_documents(read_table(spark, folder, "documents"), _fold(7) != 2).selectExpr(
-        "doc_id", "NOT trained AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score"
-    )
+    scores = score_documents(read_table(spark, folder, "documents"), _fold(7) != 2)
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scores.selectExpr("doc_id", "NOT trained AS held_out", *counts, "unigram_score AS base_score", "score")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +128,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group at a similarity of 0.8 on four-word shingles, and whether it is the one kept."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+QUERIES = (
+    embedding_near_duplicates,
+    ngram_scores,
+    bpe_round_trip,
+    secret_spans,
+    repeated_span_removal,
+    license_statements,
+    curriculum_mix,
+    quality_scores,
+    quality_verdicts,
+    minhash_near_duplicates,
+)

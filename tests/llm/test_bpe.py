@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-import sys
 from itertools import pairwise
 
 import numpy as np
@@ -52,9 +51,9 @@ def test_the_automaton_encodes_like_any_list_of_merges(draw):
     ]
 
 
-def test_every_code_point_is_normalised_and_split_like_the_library(tokenizer, library):
-    characters = [chr(code) for code in range(sys.maxunicode + 1) if code < 0xD800 or 0xE000 <= code < 0x20000]
-    texts = [" ".join(f"a{one}{one}1{one}" for one in characters[at : at + 500]) for at in range(0, len(characters), 500)]
+def test_the_first_two_unicode_planes_are_normalised_and_split_like_the_library(tokenizer, library):
+    words = [f"a{one}{one}1{one}" for one in map(chr, [*range(0xD800), *range(0xE000, 0x20000)])]
+    texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 

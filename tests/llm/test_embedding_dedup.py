@@ -52,7 +52,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, shard_values):
 
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [2.0]), (23, [2.0]), (24, [-2.0])]
+    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), *[(23, [2.0])] * 2, (24, [-2.0])]
     rows = results(near_duplicate_vectors(documents(spark, [*enumerate(unusable), *usable, (None, [2.0])], COLUMNS)))
     assert rows[: len(unusable) + 1] == [(None, 0, None, True), *((at, 0, at, True) for at in range(len(unusable)))]
     assert rows[len(unusable) + 1 :] == [

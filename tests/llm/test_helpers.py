@@ -43,7 +43,7 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal():
 
 
 def test_a_parcel_gives_back_its_columns():
-    columns = [np.array([-5, 2**62, 0]), np.zeros(3, np.int32), np.arange(3, dtype=np.uint16), np.eye(3, dtype=np.uint8)]
+    columns = [np.array([-5, 2**62, 0]), np.zeros(3, np.int32), np.arange(3, dtype="u2"), np.eye(3, dtype="u1")]
     for got, sent in zip(unpack(pack(columns)), columns, strict=True):
         assert got.dtype == sent.dtype and np.array_equal(got, sent)
 

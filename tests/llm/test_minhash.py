@@ -6,7 +6,19 @@ import pytest
 
 from spinney.llm import minhash, queries
 from spinney.llm.minhash import drop_near_duplicates, match_threshold, near_duplicates
-from tests.llm.made_up import ODD_TEXTS, documents, edited, lowered, prose, read_column, smallest_connected, words_of
+from spinney.llm.queries_sql import MINHASH_NEAR_DUPLICATES
+from tests.compare import assert_same_rows
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    lowered,
+    prose,
+    run_sql,
+    smallest_connected,
+    words_of,
+    write_tables,
+)
 
 
 def brute_force(texts, n_words):
@@ -14,11 +26,8 @@ def brute_force(texts, n_words):
     for doc_id, text in texts.items():
         words = words_of(lowered(text))
         sets[doc_id] = {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words, 0) + bool(words))}
-    links = [
-        (one, other)
-        for one, other in combinations(sets, 2)
-        if (common := len(sets[one] & sets[other])) and 100 * common >= 80 * (len(sets[one]) + len(sets[other]) - common)
-    ]
+    pairs = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sets, 2))
+    links = [(a, b) for a, b, common in pairs if common and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common)]
     components = smallest_connected(sets, links)
     return sorted((doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in components.items())
 
@@ -67,7 +76,8 @@ def test_the_threshold_follows_the_similarity():
     assert [match_threshold(similarity, 1e-6) for similarity in (0.01, 0.8, 1.0)] == [1, 79, 128]
 
 
-def test_the_query_uses_four_word_shingles(spark, small_tables):
-    expected = brute_force(read_column(small_tables, "documents", "text"), 4)
-    assert sorted(queries.minhash_near_duplicates(spark, small_tables).collect()) == expected
-    assert not all(kept for *_, kept in expected)
+def test_the_query_matches_its_sql(spark, medium_tables, tmp_path):
+    for folder in (medium_tables, write_tables(tmp_path, documents=corpus().items())):
+        expected = run_sql(MINHASH_NEAR_DUPLICATES, folder)
+        assert_same_rows(queries.minhash_near_duplicates(spark, folder).toArrow(), expected)
+        assert not all(expected["kept"].to_pylist())

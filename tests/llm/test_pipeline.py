@@ -5,24 +5,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from spinney.llm import queries
+from spinney.llm.__main__ import main
+from spinney.llm.queries import QUERIES
 from spinney.llm.tables import read_table
-from spinney.runtime import checkpoint
+from spinney.runtime import checkpoint, session_settings
 from tests.llm.made_up import ODD_TEXTS, edited, junk, prose, write_tables
 
-QUERIES = [
-    queries.embedding_near_duplicates,
-    queries.ngram_scores,
-    queries.bpe_round_trip,
-    queries.secret_spans,
-    queries.repeated_span_removal,
-    queries.license_statements,
-    queries.curriculum_mix,
-    queries.quality_scores,
-    queries.quality_verdicts,
-    queries.minhash_near_duplicates,
-]
-
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
@@ -60,4 +48,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert after == pytest.approx(1.5 * before, rel=0.02)
     assert [row.doc_id for row in encoded] == [row.doc_id for row in mixed]
     assert all(row.n_tokens == len(row.ids) > 0 for row in encoded)
-    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(encoded)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        through_files = corpus_pipeline.run(spark, folder).orderBy("order_key")
+    assert through_files.select("doc_id", "ids").collect() == [(row.doc_id, row.ids) for row in encoded]
+
+
+def test_the_command_line_writes_a_query(spark, small_tables, tmp_path):
+    main(["license_statements", small_tables, str(tmp_path / "licenses")])
+    written = spark.read.parquet(str(tmp_path / "licenses"))
+    assert written.count() == read_table(spark, small_tables, "documents").count()

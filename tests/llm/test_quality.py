@@ -95,7 +95,7 @@ def test_the_classifier_query_predicts_held_out_labels(spark, medium_tables):
 
 
 def test_the_rules_query_counts_exactly_and_keeps_clean_documents(spark, medium_tables):
-    rows, labels = by_id(queries.quality_verdicts(spark, medium_tables)), read_column(medium_tables, "labels", "quality")
-    texts = read_column(medium_tables, "documents", "text")
+    rows = by_id(queries.quality_verdicts(spark, medium_tables))
+    texts, labels = read_column(medium_tables, "documents", "text"), read_column(medium_tables, "labels", "quality")
     assert {at: row[1:7] for at, row in rows.items()} == {at: plain_statistics(text) for at, text in texts.items()}
     assert np.mean([rows[at].kept == labels[at] for at in labels if not rows[at].base_failed]) >= 0.97

@@ -45,7 +45,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(pieces, depth, draw):
 
 def corpus():
     passage, base = prose("passage", 40), prose("base", 300)
-    exact = "".join(chr(33 + (at * at) % 89) for at in range(44)) + prose("exact", 30).encode("ascii", "ignore").decode()
+    exact = "".join(map(str, range(100, 150)))
     return [
         *ODD_TEXTS,
         *(f"{prose(seed, 20)} {passage} {prose(-seed, seed % 9)}" for seed in range(1, 60)),
