@@ -78,7 +78,7 @@ def task_count(spark: SparkSession, full_tasks: float = 0) -> int:
 
 
 def cluster_size(spark: SparkSession) -> tuple[int, int]:
-    """The executors that are present now, and their cores. In a local session the driver is the one executor."""
+    """The executors that are present now, and their cores. A local session counts as one executor."""
     context = spark.sparkContext._jsc.sc()
     slots = context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
     return max(1, len(context.statusTracker().getExecutorInfos()) - 1), slots
