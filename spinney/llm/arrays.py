@@ -108,8 +108,13 @@ class Groups:
         key = first
         for column in others:
             key = _paired(key, column)
-        order = np.argsort(key)
-        return cls(order, run_offsets(key[order]))
+        place_bits = len(key).bit_length()
+        if _bits(key) + place_bits > 63:
+            order = np.argsort(key)
+            return cls(order, run_offsets(key.take(order)))
+        # Sorting values that carry their place is several times faster than sorting places by value.
+        placed = np.sort(key.astype(np.int64, copy=False) << place_bits | np.arange(len(key)))
+        return cls(placed & (1 << place_bits) - 1, run_offsets(placed >> place_bits))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -138,14 +143,16 @@ class Groups:
         return self.spread(np.arange(len(self)))
 
 
-def _paired(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
-    """One integer that sorts like the two; a column that leaves no room is replaced by its ranks."""
+def _bits(column: np.ndarray) -> int:
+    """The bits that the largest value needs; a negative one needs all."""
+    joined = int(np.bitwise_or.reduce(column))
+    return 64 if joined < 0 else joined.bit_length()
 
-    def bits(column: np.ndarray) -> int:
-        return 64 if column.min(initial=0) < 0 else int(column.max(initial=0)).bit_length()
 
-    if bits(major) + bits(minor) > 63:
+def _paired(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """One integer that sorts like the two; a column that leaves no room is replaced by its ranks."""
+    if _bits(major) + _bits(minor) > 63:
         major = Groups.by(major).numbers()
-    if bits(major) + bits(minor) > 63:
+    if _bits(major) + _bits(minor) > 63:
         minor = Groups.by(minor).numbers()
-    return major.astype(np.int64, copy=False) << bits(minor) | minor.astype(np.int64, copy=False)
+    return major.astype(np.int64, copy=False) << _bits(minor) | minor.astype(np.int64, copy=False)

@@ -111,15 +111,15 @@ class EliasFano:
         bucket_of, high = np.cumsum(distinct) - 1, high[distinct]
         starts = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - high + 1, 0)[bucket_of]
         bucket_ends = (self._zeros.select(high) - high)[bucket_of]
-        active = np.flatnonzero(starts < bucket_ends)
-        begin, end, wanted = starts[active], bucket_ends[active], low[active]
-        while len(active):
-            middle = (begin + end) >> 1
-            below = self._lows[middle] < wanted
-            begin, end = begin + below * (middle + 1 - begin), middle + below * (end - middle)
-            starts[active] = begin
-            going = np.flatnonzero(begin < end)
-            active, begin, end, wanted = active[going], begin[going], end[going], wanted[going]
+        # Binary searches of the low bits, the longest first, so that those still running are always a prefix.
+        n_steps = np.frexp(bucket_ends - starts)[1].astype(np.int8)
+        order = np.argsort(-n_steps, kind="stable")
+        passed, lasts, wanted = starts.take(order) - 1, bucket_ends.take(order) - 1, low.take(order)
+        for step in reversed(range(n_steps.max(initial=0))):
+            some = slice(np.count_nonzero(n_steps > step))
+            probes = np.minimum(passed[some] + (1 << step), lasts[some])
+            passed[some] += (self._lows[probes] < wanted[some]) * (probes - passed[some])
+        starts[order] = passed + 1
         return starts, (starts < bucket_ends) & (self._lows[np.minimum(starts, self._size - 1)] == low)
 
 

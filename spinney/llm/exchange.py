@@ -70,7 +70,7 @@ def _cut(sender: int, stride: int, columns: Sequence[np.ndarray]) -> pa.Table:
     """One parcel for every ``stride`` addresses; the first column has the addresses."""
     stops = columns[0] // stride
     order = _stable_order(stops)
-    stops, columns = stops[order], [column[order] for column in columns]
+    stops, columns = stops.take(order), [column.take(order, axis=0) for column in columns]
     cuts = run_offsets(stops)
     parcels = [pack([column[start:end] for column in columns]) for start, end in zip(cuts[:-1], cuts[1:])]
     return pa.table([stops[cuts[:-1]], [sender] * len(parcels), parcels], _PARCELS)
@@ -87,9 +87,11 @@ def opened(parcels: pa.Table) -> Iterator[list[np.ndarray]]:
 
 def received(parcels: pa.Table) -> list[np.ndarray]:
     """All that `opened` yields as whole columns, ordered by sender and then as each sent them."""
-    columns = _joined(opened(parcels))
+    columns = _joined(opened(parcels.sort_by("sender")))
+    if (np.diff(columns[0]) >= 0).all():
+        return columns
     order = _stable_order(columns[0])
-    return [column[order] for column in columns]
+    return [column.take(order, axis=0) for column in columns]
 
 
 def replies_in_order(addresses: np.ndarray, replies: pa.Table, n_columns: int) -> list[np.ndarray]:

@@ -32,6 +32,8 @@ WORD_SHARE = 200_000
 # Log10 probabilities are rounded to so many steps per unit in the tries, and to fewer for single words.
 STEPS = 64
 _WORD_STEPS = 16
+# Queries whose working arrays fit the processor's cache.
+_QUERIES_AT_ONCE = 1 << 14
 
 _START, _END = mix(np.array([-1, -2]))
 _WHOLE, _WORD_SPREAD, _PAIR_SPREAD = range(3)
@@ -103,22 +105,24 @@ class _Tokens:
         marked = np.full(self.places[-1] + 1, _START)
         marked[self.places] = np.insert(hashes, offsets[1:], _END)
         groups = Groups.by(marked)
-        self.words, self.occurrences, self.numbers = marked[groups.examples], groups.sizes, groups.numbers()
+        self.words, self.occurrences = marked[groups.examples], groups.sizes
+        self.numbers = groups.spread(np.arange(len(groups), dtype=np.int32))
         self.trained = block.rows["trained"].to_numpy()[self.rows]
 
     def trigrams(self) -> tuple[Groups, np.ndarray, np.ndarray, np.ndarray]:
         """The tokens grouped by the trigram that they end, and the first, middle and last word of each."""
-        first, middle, last = (self.numbers[self.places - back] for back in (2, 1, 0))
+        starts = self.places - 2
+        first, middle, last = (self.numbers[ahead:].take(starts) for ahead in range(3))
         groups = Groups.by(middle, first, last)
         examples = groups.examples
-        return groups, first[examples], middle[examples], last[examples]
+        return groups, first.take(examples), middle.take(examples), last.take(examples)
 
 
 class _Shard:
     """The distinct trigrams sent to a shard, sorted by middle, first and last word, and their shorter n-grams."""
 
-    def __init__(self, parcels: pa.Table) -> None:
-        self.senders, middle, first, last, counts, word_steps, spreads = received(parcels)
+    def __init__(self, requests: list[np.ndarray]) -> None:
+        self.senders, middle, first, last, counts, word_steps, spreads = requests
         self.requests = Groups.by(middle, first, last)
         examples = self.requests.examples
         self.middle, self.first, self.last = middle[examples], first[examples], last[examples]
@@ -194,6 +198,7 @@ class _Scoring:
     def send_trigrams(self, block: Block, vocabulary: pa.Table) -> pa.Table:
         tokens = _Tokens(block)
         ids, word_counts, shares = self.words.read([tokens.words], vocabulary, 3)
+        ids = ids.astype(np.min_scalar_type(-ids.max() - 2))
         groups, first, middle, last = tokens.trigrams()
         shards, spreads = self._shards(ids, shares, first, middle, last)
         counts = groups.reduce(np.add, tokens.trained.astype(np.int32))
@@ -216,20 +221,24 @@ class _Scoring:
         return levels, partial, [np.concatenate(column) for column in zip(*keys)]
 
     def count_spread_pairs(self, number: int, parcels: pa.Table) -> pa.Table:
-        levels, partial, keys = self._levels(_Shard(parcels))
+        requests = received(parcels)
+        spread = np.flatnonzero(requests[-1] != _WHOLE)
+        levels, partial, keys = self._levels(_Shard([column[spread] for column in requests]))
         counts = np.concatenate([level.counts[some] for level, some in zip(levels, partial)])
         return self.pairs.ask(number, keys, counts)
 
     def look_up(self, number: int, parcels: pa.Table, spread_counts: pa.Table) -> pa.Table:
-        shard = _Shard(parcels)
+        shard = _Shard(received(parcels))
         levels, partial, keys = self._levels(shard)
         (totals,) = self.pairs.read(keys, spread_counts)
         for level, some in zip(levels, partial):
             level.counts[some], totals = totals[: len(some)], totals[len(some) :]
         unigrams = np.minimum(10 ** (shard.word_steps / _WORD_STEPS) / parcels["mass"][0].as_py(), 1)
         trie = _Trie(shard, *levels, unigrams, self.smoothing)
-        costs = trie.costs(shard.first, shard.middle, shard.last, unigrams)
-        return self.route.send(number, shard.senders, shard.requests.spread(costs.astype(np.uint16)))
+        costs = np.empty(len(unigrams), np.uint16)
+        for some in (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(costs), _QUERIES_AT_ONCE)):
+            costs[some] = trie.costs(shard.first[some], shard.middle[some], shard.last[some], unigrams[some])
+        return self.route.send(number, shard.senders, shard.requests.spread(costs))
 
     def add_up(self, block: Block, replies: pa.Table) -> pa.Table:
         tokens = _Tokens(block)
