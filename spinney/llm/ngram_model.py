@@ -1,19 +1,14 @@
-"""Scoring documents with an unpruned trigram model of the corpus, held in sharded Elias-Fano tries.
+"""Scoring a corpus with an unpruned trigram model of itself, held in sharded Elias-Fano tries.
 
-The model interpolates each order with the one below. With C the count of a context h,
-
-    P(w | h) = (count(h, w) + m(C) * P(w | shorter h)) / (C + m(C)),    m(C) = prior * C ** growth,
-
-down to the add-one unigram estimate. As in Witten-Bell smoothing, m grows like the number of words
-seen after h, but it needs only counts, which add up across shards.
-
-A trigram goes to the shard of its middle word, which so holds all that its probability depends on.
-A frequent middle word is spread over many shards, and a census completes its counts. Each block of
-documents sends each of its trigrams once, with its count, and is sent the probability back.
+A census numbers and counts the words. A trigram then goes to the shard of its middle word, which so
+holds all that its probability depends on. A frequent middle word is spread over many shards, and a
+second census completes its counts. Each block of documents sends each of its trigrams once, with its
+count, and is sent the probability back, so learning and scoring share one shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,42 +16,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.arrow import arrow_schema
-from spinney.llm.arrays import Groups, changes, hash_rows, mix, offsets_of, owners, remainders, sums_between
+from spinney.llm.arrays import Groups, hash_rows, mix, offsets_of, owners, remainders, sums_between
 from spinney.llm.blocks import Block, Blocks
-from spinney.llm.elias_fano import TrieLevel, map_image
 from spinney.llm.exchange import PARCELS, Census, Route, at_each_address, by_address, received, replies_in_order
+from spinney.llm.ngram_trie import PAIR_SPREAD, STEPS, WHOLE, WORD_SPREAD, ShardCounts, Smoothing, Trie
 
 # A middle word gets one more shard for every so many of its occurrences.
 WORD_SHARE = 200_000
-# Log10 probabilities are rounded to so many steps per unit in the tries, and to fewer for single words.
-STEPS = 64
-_WORD_STEPS = 16
-# Queries whose working arrays fit the processor's cache.
-_QUERIES_AT_ONCE = 1 << 14
 
+# The count of a single word travels as its log10, rounded to so many steps per unit.
+_WORD_STEPS = 16
 _START, _END = mix(np.array([-1, -2]))
-_WHOLE, _WORD_SPREAD, _PAIR_SPREAD = range(3)
 _SCORES = "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """The weight ``prior * C ** growth`` that a context seen C times gives to the next shorter one."""
-
-    prior: float = 4.0
-    growth: float = 0.8
-
-    def __post_init__(self) -> None:
-        if not (self.prior > 0 and 0 <= self.growth <= 1):
-            raise ValueError("prior must be positive and growth between 0 and 1")
-
-    def backoff(self, context_counts: np.ndarray) -> np.ndarray:
-        """The share of probability that each context leaves to the shorter one; an unseen context leaves all."""
-        weight = self.prior * np.maximum(context_counts, 1) ** self.growth
-        return weight / (context_counts + weight)
-
-
 def score_documents(docs: DataFrame, train: Column, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """Learn a trigram model from the rows where ``train`` holds, and score all rows with it.
 
@@ -71,30 +44,61 @@ def score_documents(docs: DataFrame, train: Column, smoothing: Smoothing = Smoot
     rows every token is the one unknown word, so both scores are 0. No rows give no rows.
     """
     blocks = Blocks(docs, F.coalesce(train, F.lit(False)).alias("trained"))
-    job = _Scoring(blocks.route, smoothing, WORD_SHARE, arrow_schema(_SCORES))
-    word_counts = blocks.visit(job.count_words, PARCELS)
-    vocabulary = job.words.answers(word_counts, job.number_words)
-    sizes = at_each_address(job.measure, "n_tokens bigint, n_words bigint", blocks.route.deliver(word_counts))
-    corpus = sizes.selectExpr("struct(sum(n_tokens) AS n_tokens, sum(n_tokens + n_words) + 1 AS mass)").scalar()
-
-    trigrams = blocks.route.deliver(blocks.visit(job.send_trigrams, PARCELS, vocabulary))
-    spread_counts = job.pairs.answers(at_each_address(job.count_spread_pairs, PARCELS, trigrams))
-    costs = at_each_address(job.look_up, PARCELS, trigrams.withColumn("mass", corpus["mass"]), spread_counts)
-    replies = vocabulary.withColumn("is_cost", F.lit(False)).union(
-        blocks.route.relay(costs).withColumn("is_cost", F.lit(True))
-    )
-    return blocks.visit(job.add_up, _SCORES, by_address(replies, blocks.count)).select(
+    steps = Steps(blocks.route, smoothing, WORD_SHARE)
+    counted = CountedCorpus(blocks, steps)
+    costs = blocks.route.relay(counted.in_each_shard(steps.look_up, PARCELS))
+    return summed_scores(blocks, steps.add_up, counted.vocabulary, costs, counted.sizes)
+
+
+class CountedCorpus:
+    """The plans that count a corpus. ``sizes`` has its ``n_tokens`` in training, and their ``mass`` with add-one."""
+
+    def __init__(self, blocks: Blocks, steps: Steps) -> None:
+        questions = blocks.visit(steps.count_words, PARCELS)
+        self.word_counts = blocks.route.deliver(questions)
+        self.vocabulary = steps.words.answers(questions, steps.number_words)
+        totals = "struct(coalesce(sum(n_tokens), 0) AS n_tokens, coalesce(sum(n_tokens + n_words), 0) + 1 AS mass)"
+        measured = at_each_address(steps.measure, "n_tokens bigint, n_words bigint", self.word_counts)
+        self.sizes = measured.selectExpr(totals).scalar()
+        self._trigrams = blocks.route.deliver(blocks.visit(steps.send_trigrams, PARCELS, self.vocabulary))
+        self._spread_counts = steps.pairs.answers(at_each_address(steps.count_spread, PARCELS, self._trigrams))
+
+    def in_each_shard(self, function: Callable[..., pa.Table], ddl: str) -> DataFrame:
+        """Call ``function`` with each shard's number and the arguments of `Steps.build`."""
+        trigrams = self._trigrams.withColumn("mass", self.sizes["mass"])
+        return at_each_address(function, ddl, trigrams, self._spread_counts)
+
+
+def summed_scores(
+    blocks: Blocks, add_up: Callable[..., pa.Table], vocabulary: DataFrame, costs: DataFrame, sizes: Column
+) -> DataFrame:
+    """The result rows, from what ``add_up`` makes of each block and its two kinds of replies."""
+
+    def sort_replies(block: Block, replies: pa.Table) -> pa.Table:
+        is_cost = replies["is_cost"].to_numpy()
+        return add_up(block, replies.filter(~is_cost), replies.filter(is_cost))
+
+    replies = vocabulary.withColumn("is_cost", F.lit(False)).union(costs.withColumn("is_cost", F.lit(True)))
+    return blocks.visit(sort_replies, _SCORES, by_address(replies, blocks.count)).select(
         "doc_id",
         "trained",
         "n_tokens",
         "n_known",
-        corpus["n_tokens"].alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * F.log10(corpus["mass"])).alias("unigram_score"),
+        sizes["n_tokens"].alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(sizes["mass"])).alias("unigram_score"),
         "score",
     )
 
 
-class _Tokens:
+def word_steps(word_counts: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(word_counts + 1) * _WORD_STEPS).astype(np.uint16)
+
+
+def unigram_probabilities(steps: np.ndarray, mass: int) -> np.ndarray:
+    return np.minimum(10 ** (steps / _WORD_STEPS) / mass, 1)
+
+
+class Tokens:
     """The tokens of a block, each text led by two start marks, as numbers into its distinct ``words``."""
 
     def __init__(self, block: Block) -> None:
@@ -117,45 +121,25 @@ class _Tokens:
         examples = groups.examples
         return groups, first.take(examples), middle.take(examples), last.take(examples)
 
-
-class _Shard:
-    """The distinct trigrams sent to a shard, sorted by middle, first and last word, and their shorter n-grams."""
-
-    def __init__(self, requests: list[np.ndarray]) -> None:
-        self.senders, middle, first, last, counts, word_steps, spreads = requests
-        self.requests = Groups.by(middle, first, last)
-        examples = self.requests.examples
-        self.middle, self.first, self.last = middle[examples], first[examples], last[examples]
-        self.counts = self.requests.reduce(np.add, counts)
-        self.word_steps, self.spreads = word_steps[examples], spreads[examples]
-        self.word_of = np.cumsum(changes(self.middle)) - 1
-        self.context_of = np.cumsum(changes(self.middle, self.first)) - 1
-        self.bigram_of = Groups.by(self.word_of, self.last).numbers()
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The n-grams of one kind in a shard: a trigram that holds each, and its count in training."""
-
-    examples: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, numbers: np.ndarray, counts: np.ndarray) -> _Level:
-        totals = np.bincount(numbers, counts).astype(np.int64)
-        examples = np.empty(len(totals), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        return cls(examples, totals)
+    def scores(self, block: Block, word_counts: np.ndarray, costs: np.ndarray) -> pa.Table:
+        """The sums of each text, from the count of each distinct word and the cost of each token."""
+        words = self.numbers[self.places]
+        sums = {
+            "n_tokens": np.diff(self.offsets),
+            "n_known": sums_between((word_counts > 0)[words], self.offsets),
+            "log_counts": np.bincount(self.rows, np.log10(word_counts + 1)[words]),
+            "score": -sums_between(costs, self.offsets) / STEPS,
+        }
+        return pa.table({"doc_id": block.rows["doc_id"], "trained": block.rows["trained"], **sums})
 
 
 @dataclass(frozen=True)
-class _Scoring:
-    """The steps of the job that run in tasks. Blocks, vocabulary buckets and shards are equally many."""
+class Steps:
+    """The steps of the job that run in tasks. ``route`` leads to the vocabulary's buckets and to the shards."""
 
     route: Route
     smoothing: Smoothing
     word_share: int
-    schema: pa.Schema
 
     @property
     def words(self) -> Census:
@@ -166,7 +150,7 @@ class _Scoring:
         return Census(self.route, n_keys=3)
 
     def count_words(self, block: Block) -> pa.Table:
-        tokens = _Tokens(block)
+        tokens = Tokens(block)
         in_training = np.bincount(tokens.numbers[tokens.places[tokens.trained]], minlength=len(tokens.words))
         return self.words.ask(block.number, [tokens.words], in_training, tokens.occurrences - in_training)
 
@@ -181,123 +165,56 @@ class _Scoring:
         _, _, (in_training, _) = self.words.add_up(questions)
         return pa.table({"n_tokens": [in_training.sum()], "n_words": [np.count_nonzero(in_training)]})
 
-    def _shards(self, ids, shares, first, middle, last) -> tuple[np.ndarray, np.ndarray]:
+    def shards(self, ids, shares, first, middle, last) -> tuple[np.ndarray, np.ndarray]:
         """The shard of each trigram, and how far its counts are spread.
 
         A frequent word is spread by the word before it, and a pair of frequent words by the one after it too.
         """
         shards = remainders(mix(ids), self.route.n_addresses)[middle]
-        spreads = np.full(len(middle), _WHOLE, np.uint8)
+        spreads = np.full(len(middle), WHOLE, np.uint8)
         moved = np.flatnonzero(shares[middle] > 1)
         both = shares[first[moved]] > 1
-        spreads[moved] = np.where(both, _PAIR_SPREAD, _WORD_SPREAD)
+        spreads[moved] = np.where(both, PAIR_SPREAD, WORD_SPREAD)
         salts = remainders(hash_rows(ids[first[moved]], ids[last[moved]] * both), shares[middle[moved]])
         shards[moved] = (shards[moved] + salts) % self.route.n_addresses
         return shards, spreads
 
+    def counted_trigrams(self, tokens: Tokens, shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The first, middle and last word and the training count of each trigram that a block sends."""
+        groups, *words = tokens.trigrams()
+        return *words, groups.reduce(np.add, tokens.trained.astype(np.int32))
+
     def send_trigrams(self, block: Block, vocabulary: pa.Table) -> pa.Table:
-        tokens = _Tokens(block)
+        tokens = Tokens(block)
         ids, word_counts, shares = self.words.read([tokens.words], vocabulary, 3)
         ids = ids.astype(np.min_scalar_type(-ids.max() - 2))
-        groups, first, middle, last = tokens.trigrams()
-        shards, spreads = self._shards(ids, shares, first, middle, last)
-        counts = groups.reduce(np.add, tokens.trained.astype(np.int32))
-        word_steps = np.rint(np.log10(word_counts + 1) * _WORD_STEPS).astype(np.uint16)[last]
-        return self.route.send(block.number, shards, ids[middle], ids[first], ids[last], counts, word_steps, spreads)
-
-    def _levels(self, shard: _Shard) -> tuple[list[_Level], list[np.ndarray], list[np.ndarray]]:
-        """The shard's words, bigrams and two-word contexts; which of each it holds only in part; and their keys."""
-        kinds = (
-            (shard.word_of, shard.middle, _WORD_SPREAD),
-            (shard.bigram_of, shard.last, _WORD_SPREAD),
-            (shard.context_of, shard.first, _PAIR_SPREAD),
-        )
-        levels, partial, keys = [], [], []
-        for kind, (numbers, other_words, spread) in enumerate(kinds):
-            levels.append(_Level.of(numbers, shard.counts))
-            partial.append(np.flatnonzero(shard.spreads[levels[-1].examples] >= spread))
-            examples = levels[-1].examples[partial[-1]]
-            keys.append((np.full(len(examples), kind, np.uint8), shard.middle[examples], other_words[examples]))
-        return levels, partial, [np.concatenate(column) for column in zip(*keys)]
-
-    def count_spread_pairs(self, number: int, parcels: pa.Table) -> pa.Table:
-        requests = received(parcels)
-        spread = np.flatnonzero(requests[-1] != _WHOLE)
-        levels, partial, keys = self._levels(_Shard([column[spread] for column in requests]))
-        counts = np.concatenate([level.counts[some] for level, some in zip(levels, partial)])
-        return self.pairs.ask(number, keys, counts)
-
-    def look_up(self, number: int, parcels: pa.Table, spread_counts: pa.Table) -> pa.Table:
-        shard = _Shard(received(parcels))
-        levels, partial, keys = self._levels(shard)
-        (totals,) = self.pairs.read(keys, spread_counts)
-        for level, some in zip(levels, partial):
-            level.counts[some], totals = totals[: len(some)], totals[len(some) :]
-        unigrams = np.minimum(10 ** (shard.word_steps / _WORD_STEPS) / parcels["mass"][0].as_py(), 1)
-        trie = _Trie(shard, *levels, unigrams, self.smoothing)
-        costs = np.empty(len(unigrams), np.uint16)
-        for some in (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(costs), _QUERIES_AT_ONCE)):
-            costs[some] = trie.costs(shard.first[some], shard.middle[some], shard.last[some], unigrams[some])
-        return self.route.send(number, shard.senders, shard.requests.spread(costs))
-
-    def add_up(self, block: Block, replies: pa.Table) -> pa.Table:
-        tokens = _Tokens(block)
-        is_cost = replies["is_cost"].to_numpy()
-        ids, word_counts, shares = self.words.read([tokens.words], replies.filter(~is_cost), 3)
+        first, middle, last, counts = self.counted_trigrams(tokens, shares)
+        shards, spreads = self.shards(ids, shares, first, middle, last)
+        records = ids[middle], ids[first], ids[last], counts, spreads
+        return self.route.send(block.number, shards, *records, word_steps(word_counts)[last])
+
+    def count_spread(self, number: int, trigrams: pa.Table) -> pa.Table:
+        _, *records, _ = received(trigrams)
+        spread = np.flatnonzero(records[-1] != WHOLE)
+        shard = ShardCounts(*(column[spread] for column in records))
+        return self.pairs.ask(number, shard.partial_keys, shard.partial_counts())
+
+    def build(self, trigrams: pa.Table, spread_counts: pa.Table) -> tuple[np.ndarray, ShardCounts, np.ndarray, list]:
+        """Who sent each record, the shard's counts, P(last word) of its trigrams, and the parts of its trie."""
+        senders, *records, steps = received(trigrams)
+        shard = ShardCounts(*records)
+        unigrams = unigram_probabilities(steps[shard.records.examples], trigrams["mass"][0].as_py())
+        (totals,) = self.pairs.read(shard.partial_keys, spread_counts)
+        return senders, shard, unigrams, shard.encode(totals, unigrams, self.smoothing)
+
+    def look_up(self, number: int, trigrams: pa.Table, spread_counts: pa.Table) -> pa.Table:
+        senders, shard, unigrams, parts = self.build(trigrams, spread_counts)
+        costs = Trie(parts).costs(shard.first, shard.middle, shard.last, unigrams)
+        return self.route.send(number, senders, shard.records.spread(costs))
+
+    def add_up(self, block: Block, vocabulary: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens = Tokens(block)
+        ids, word_counts, shares = self.words.read([tokens.words], vocabulary, 3)
         groups, *trigrams = tokens.trigrams()
-        (costs,) = replies_in_order(self._shards(ids, shares, *trigrams)[0], replies.filter(is_cost), 1)
-        words = tokens.numbers[tokens.places]
-        n_known = sums_between((word_counts > 0)[words], tokens.offsets)
-        log_counts = np.bincount(tokens.rows, np.log10(word_counts + 1)[words])
-        scores = sums_between(groups.spread(costs), tokens.offsets) / -STEPS
-        columns = [block.rows["doc_id"], block.rows["trained"], np.diff(tokens.offsets), n_known, log_counts, scores]
-        return pa.table(columns, self.schema)
-
-
-def _cost(probabilities: np.ndarray) -> np.ndarray:
-    """Negative log10 probabilities in whole steps."""
-    return np.rint(np.log10(probabilities) * -STEPS).astype(np.int64)
-
-
-class _Trie:
-    """One shard of the model. Below each middle word hang the words seen after it, with their probabilities,
-    and the words seen before it; below those hang the words seen after both. Contexts hold backoff weights.
-    """
-
-    def __init__(
-        self, shard: _Shard, words: _Level, bigrams: _Level, contexts: _Level, unigrams: np.ndarray, rule: Smoothing
-    ) -> None:
-        def interpolated(counts, context_counts, backoffs, shorter):
-            return (1 - backoffs) * counts / np.maximum(context_counts, 1) + backoffs * shorter
-
-        def encoded(parent_counts, parents, counts, ids, probabilities):
-            seen, nodes = np.flatnonzero(counts), offsets_of(parent_counts > 0)
-            return TrieLevel.encode(nodes[-1], nodes[parents[seen]], ids[seen], _cost(probabilities[seen]))
-
-        word_backoffs, context_backoffs = rule.backoff(words.counts), rule.backoff(contexts.counts)
-        above = shard.word_of[bigrams.examples]
-        second = interpolated(bigrams.counts, words.counts[above], word_backoffs[above], unigrams[bigrams.examples])
-        third = interpolated(
-            shard.counts, contexts.counts[shard.context_of], context_backoffs[shard.context_of], second[shard.bigram_of]
-        )
-        root, before = np.zeros(len(words.counts), np.int64), contexts.examples
-        parts = map_image(
-            encoded(np.ones(1), root, words.counts, shard.middle[words.examples], word_backoffs)
-            + encoded(words.counts, above, bigrams.counts, shard.last[bigrams.examples], second)
-            + encoded(words.counts, shard.word_of[before], contexts.counts, shard.first[before], context_backoffs)
-            + encoded(contexts.counts, shard.context_of, shard.counts, shard.last, third)
-        )
-        self._words, self._bigrams, self._contexts, self._trigrams = (TrieLevel(parts) for _ in range(4))
-
-    def costs(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The cost of each last word: that of the longest n-gram stored, plus the backoffs on the way to it."""
-        words = self._words.children(np.zeros(len(middle), np.int64), middle)
-        contexts = self._contexts.children(words, first)
-        trigrams = self._trigrams.children(contexts, last)
-        costs = self._trigrams.values(trigrams)
-        unseen = np.flatnonzero(trigrams < 0)
-        bigrams = self._bigrams.children(words[unseen], last[unseen])
-        lowest = self._words.values(words[unseen]) + _cost(unigrams[unseen])
-        shorter = np.where(bigrams < 0, lowest, self._bigrams.values(bigrams))
-        costs[unseen] = self._contexts.values(contexts[unseen]) + shorter
-        return costs
+        (costs,) = replies_in_order(self.shards(ids, shares, *trigrams)[0], replies, 1)
+        return tokens.scores(block, word_counts, groups.spread(costs))

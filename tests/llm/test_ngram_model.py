@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from spinney.llm import ngram_model, queries
 from spinney.llm.elias_fano import EliasFano, TrieLevel, map_image
-from spinney.llm.ngram_model import STEPS, score_documents
+from spinney.llm.ngram_model import score_documents
+from spinney.llm.ngram_trie import STEPS
+from spinney.llm.stored_ngram_model import save_model, score_with_model
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, lowered, prose, read_column, words_of
 
 START, END = ("start",), ("end",)
@@ -98,6 +100,17 @@ def test_scores_follow_the_definition_however_the_model_is_sharded(spark, reques
     assert by_id(score_documents(docs, train)) == rows
 
 
+@pytest.mark.parametrize("n_trained", [0, 1, 150])
+def test_a_saved_model_scores_new_documents_like_one_just_learnt(spark, many_blocks, monkeypatch, tmp_path, n_trained):
+    monkeypatch.setattr(ngram_model, "WORD_SHARE", 40)
+    docs = documents(spark, enumerate([*(prose(seed % 160, 120) for seed in range(170)), *ODD_TEXTS]))
+    train, path = F.col("doc_id") < n_trained, str(tmp_path / "model")
+    save_model(docs.where(train), path)
+    expected = score_documents(docs, train).where("NOT trained").drop("trained")
+    assert by_id(score_with_model(docs.where(~train), path)) == by_id(expected)
+    assert score_with_model(docs.where("doc_id = 170"), path).collect() == expected.where("doc_id = 170").collect()
+
+
 def test_repeated_rows_count_twice_and_no_training_scores_zero(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "b c")])
     rows, model = score_documents(docs, F.lit(True)).collect(), PlainModel(["a b", "a b", "b c"])
