@@ -54,7 +54,9 @@ def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
 
     tallies = map_batches(docs.select(whole_text()), tally, "word string, uses bigint")
     totals = tallies.where("length(word) BETWEEN 3 AND 20").groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [row.word for row in totals.orderBy(F.desc("uses"), "word").limit(count).collect()]
+    # Collected as rows, the leaders of every partition would be merged outside the executors.
+    leaders = totals.orderBy(F.desc("uses"), "word").limit(count)
+    return leaders.selectExpr("sort_array(collect_list(struct(-uses, word))).word").first()[0]
 
 
 def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_log10_guesses: float = 8.0) -> DataFrame:
