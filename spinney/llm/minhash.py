@@ -9,12 +9,13 @@ full shingle sets.
 Only components are wanted, so no group is expanded into all its pairs. Equal sets are posted once. A
 first pass links each document to its best match in a few short stretches of lists, which connects
 most of every group. The complete pass then skips, in every list, all that is already connected.
+Nor do texts travel per pair: a *guest* is sent once to a *cell* of similar documents, its *hosts*.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -30,15 +31,15 @@ from spinney.llm.arrays import Groups, expand, mix, offsets_of, owners, run_offs
 from spinney.llm.blocks import Block, Blocks, decompressed
 from spinney.llm.components import connected_components
 from spinney.llm.exchange import PARCELS, Census
-from spinney.llm.texts import Texts, ngram_hashes, text_stretches
+from spinney.llm.texts import STRETCH_BYTES, Texts, ngram_hashes, text_stretches
 from spinney.operators.joins import join_lookup
 from spinney.runtime import checkpoint
 
 N_COORDINATES = 128
 # Posting lists are merged in pieces of about so many documents: in the first pass, and in the complete one.
 SEED_PIECE, LIST_PIECE = 32, 2048
-# The documents of a component are held for confirmation in cells of about so many.
-CELL_DOCUMENTS = 512
+# Links are confirmed between about so many hosts, a cell, and as many guests at a time.
+CELL_DOCUMENTS = 256
 
 _SEED_LISTS = 3
 _WITNESSES = 8
@@ -46,9 +47,12 @@ _PAIRS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 15
 _MERGE_STRIDE = 64
 _MULTIPLIERS = mix(np.arange(N_COORDINATES)) | np.uint64(1)
-_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, sketch binary, prefix array<bigint>, packed binary"
+_SKETCHES = (
+    "doc_id bigint, n_shingles bigint, digest binary, sketch binary, prefix array<bigint>, packed binary, "
+    "centrality bigint"
+)
 _TILE = ("token", "piece", "other_piece")
-_CELL = ("component", "cell")
+_LANE = ("cell", "lane")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss_rate: float = 1e-6) -> DataFrame:
@@ -75,13 +79,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     copied = equal_sets.agg(F.expr("min(doc_id) AS node"), F.expr("count(*) AS copies")).where("copies > 1")
     sketches = join_lookup(sketches, checkpoint(copied.drop("copies")), "digest", salt_by="doc_id", how="left")
     sketches = sketches.withColumn("node", F.coalesce("node", "doc_id"))
-    posted = sketches.where("doc_id = node AND size(prefix) > 0").selectExpr("node", "sketch", "prefix", "packed")
-    posted = checkpoint(posted.withColumn("prefix", F.sort_array("prefix")))
+    posted = sketches.where("doc_id = node AND size(prefix) > 0").withColumn("prefix", F.sort_array("prefix"))
+    posted = checkpoint(posted.select("node", "sketch", "prefix", "packed", "centrality"))
 
-    # The more of its prefix is shared, the nearer a document is to the middle of its group.
-    alone = posted.selectExpr("*", "bigint(size(prefix)) AS weight", "node AS component", "0L AS cell")
+    alone = posted.selectExpr("* EXCEPT (centrality)", "centrality AS weight", "node AS component", "node AS cell")
     components = connected_components(_links(job, _seed_tiles(alone), alone, best_only=True))
-    grouped = _in_cells(posted, components)
+    grouped = _in_cells(posted.drop("centrality"), components)
     further = checkpoint(_links(job, _complete_tiles(grouped), grouped, best_only=False))
     if not further.isEmpty():
         components = connected_components(further.union(components))
@@ -109,16 +112,19 @@ def match_threshold(similarity: float, miss_rate: float) -> int:
 
 
 def _in_cells(posted: DataFrame, components: DataFrame) -> DataFrame:
-    """The posted documents with their ``component``, its size as their ``weight``, and their ``cell`` in it."""
-    sizes = components.groupBy("component").agg(F.expr("count(*) AS weight"))
-    return checkpoint(
-        posted.join(join_lookup(components, sizes, "component", salt_by="node"), "node", "left").selectExpr(
-            *posted.columns,
-            "coalesce(weight, 1) AS weight",
-            "coalesce(component, node) AS component",
-            f"pmod(xxhash64(node), ceil(coalesce(weight, 1) / {CELL_DOCUMENTS})) AS cell",
-        )
-    )
+    """The posted documents with their ``component`` and ``cell``.
+
+    Components with the same lowest token are alike and get the same guests, so they are pooled and the
+    pool is cut into cells. Its size is the ``weight`` of its documents.
+    """
+    members = posted.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = checkpoint(members)
+    parts = members.groupBy("component").agg(F.expr("min(prefix[0]) AS pool"), F.expr("count(*) AS size"))
+    parts = checkpoint(parts)
+    pools = parts.groupBy("pool").agg(F.expr("sum(size) AS weight"))
+    pooled = join_lookup(parts.drop("size"), pools, "pool", salt_by="component")
+    cell = f"xxhash64(pool, pmod(xxhash64(node), ceil(weight / {CELL_DOCUMENTS}))) AS cell"
+    return join_lookup(members, checkpoint(pooled), "component", salt_by="node").selectExpr("* EXCEPT (pool)", cell)
 
 
 def _postings(members: DataFrame, n_lists: int) -> DataFrame:
@@ -131,12 +137,21 @@ def _postings(members: DataFrame, n_lists: int) -> DataFrame:
 
 
 def _seed_tiles(members: DataFrame) -> DataFrame:
-    """Each document in a short piece of a few of its lists; similar documents tend to have the same lowest tokens."""
+    """Each document in a short piece of a few of its lists; similar documents tend to have the same lowest tokens.
+
+    Copies are often nearer to their original than to each other, so a list's heaviest document is in all its pieces.
+    """
     postings = _postings(members, _SEED_LISTS)
-    sizes = postings.groupBy("token").count().where(f"count > {SEED_PIECE}")
-    piece = f"pmod(xxhash64(node, token), ceil(coalesce(count, 1) / {SEED_PIECE}))"
-    return join_lookup(postings, checkpoint(sizes), "token", salt_by="node", how="left").selectExpr(
-        *postings.columns, f"{piece} AS piece", f"{piece} AS other_piece", "false AS is_other"
+    long_lists = checkpoint(
+        postings.groupBy("token")
+        .agg(F.expr(f"ceil(count(*) / {SEED_PIECE}) AS n_pieces"), F.expr("max(struct(weight, node)).node AS hub"))
+        .where("n_pieces > 1")
+    )
+    pieces = "if(node = hub, sequence(0L, n_pieces - 1), array(pmod(xxhash64(node, token), coalesce(n_pieces, 1))))"
+    return (
+        join_lookup(postings, long_lists, "token", salt_by="node", how="left")
+        .withColumn("piece", F.expr(f"explode({pieces})"))
+        .selectExpr(*postings.columns, "piece", "piece AS other_piece", "false AS is_other")
     )
 
 
@@ -175,13 +190,19 @@ def _links(job: _Join, tiles: DataFrame, members: DataFrame, best_only: bool) ->
     visits = map_batches(
         ordered,
         lambda batches: (job.merge(batch, best_only) for batch in _whole_tiles(batches)),
-        "component bigint, cell bigint, node bigint",
+        "cell bigint, node bigint",
+    )
+    visits, texts = checkpoint(visits.distinct()), members.select("node", "component", "packed", "cell")
+
+    # A cell with many guests is copied to several lanes.
+    lanes = checkpoint(visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {CELL_DOCUMENTS}) AS n_lanes")))
+    hosts = texts.join(lanes, "cell").selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane", "false AS is_guest")
+    guests = (
+        join_lookup(visits, lanes.where("n_lanes > 1"), "cell", salt_by="node", how="left")
+        .join(texts.drop("cell"), "node")
+        .selectExpr("*", "pmod(hash(node), coalesce(n_lanes, 1)) AS lane", "true AS is_guest")
     )
-    visits = checkpoint(visits.distinct())
-    guests = visits.join(members.select("node", "packed"), "node").withColumn("is_guest", F.lit(True))
-    hosts = members.join(visits.select(*_CELL).distinct(), list(_CELL), "left_semi")
-    cells = guests.unionByName(hosts.selectExpr(*_CELL, "node", "packed", "false AS is_guest"))
-    hosts_first = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "is_guest")
+    hosts_first = hosts.unionByName(guests).repartition(*_LANE).sortWithinPartitions(*_LANE, "is_guest")
     return map_batches(hosts_first, job.confirm, "a bigint, b bigint")
 
 
@@ -220,7 +241,10 @@ class _Join:
         return self.census.ask(block.number, [tokens], counts)
 
     def sketch(self, block: Block, answers: pa.Table) -> pa.Table:
-        """A row for each document. One that shares none of its prefix has no match, and its text is left out."""
+        """A row for each document. One that shares none of its prefix has no match, and its text is left out.
+
+        The more documents share its tokens, the higher its ``centrality``, which so peaks at a group's original.
+        """
         shingles, offsets = self._shingles(block.texts)
         signatures, sets = _signatures(shingles, offsets), _sets(shingles, offsets)
         tokens = Groups.by(signatures.ravel())
@@ -238,6 +262,7 @@ class _Join:
             as_bytes(signatures.astype(np.uint8)).take(posted),
             pa.ListArray.from_arrays(offsets_of(shared.sum(axis=1)), prefixes),
             block.rows["packed"].take(posted),
+            np.rint(np.log2(counts) * 16).sum(axis=1, dtype=np.int64),
         ]
         return pa.table(columns, self.schema)
 
@@ -248,7 +273,7 @@ class _Join:
         own piece. The complete pass also skips a pair that witnesses show to meet in the list of a lower token.
         """
         token, piece, other_piece, is_other, weight, component, cell, node = (
-            batch[name].to_numpy(zero_copy_only=False) for name in (*_TILE, "is_other", "weight", *_CELL, "node")
+            np.asarray(batch[name]) for name in (*_TILE, "is_other", "weight", "component", "cell", "node")
         )
         sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(len(batch), -1)
         strides = [sketches[:, at : at + _MERGE_STRIDE].copy() for at in range(0, N_COORDINATES, _MERGE_STRIDE)]
@@ -256,7 +281,7 @@ class _Join:
         runs = run_offsets(token, piece, other_piece, is_other, component * (piece == other_piece))
         skip_to = runs[1:][owners(runs)]
         n_partners = tiles[1:][owners(tiles)] - skip_to
-        cells, nodes = Groups.by(weight, component, cell), Groups.by(node)
+        cells, nodes = Groups.by(weight, cell), Groups.by(node)
         cell_of, node_of = cells.numbers(), nodes.numbers()
         elsewhere = np.zeros_like(token) if best_only else _lower_lists(batch["witnesses"], token, owners(tiles))
 
@@ -272,8 +297,7 @@ class _Join:
             hosts = np.where(cell_of[left] > cell_of[right], left, right)
             visits.append(_distinct(cell_of[hosts] * len(nodes) + node_of[left + right - hosts]))
         visited, guests = np.divmod(_distinct(np.concatenate(visits)), len(nodes))
-        hosts = cells.examples[visited]
-        return {"component": component[hosts], "cell": cell[hosts], "node": node[nodes.examples[guests]]}
+        return {"cell": cell[cells.examples[visited]], "node": node[nodes.examples[guests]]}
 
     def _colliding(self, strides: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs that reach the threshold, and their collisions; a pair is skipped as soon as it cannot.
@@ -289,38 +313,36 @@ class _Join:
         return left, right, N_COORDINATES - misses
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Link each guest to the component of its cell if its full set is close enough to that of any host."""
+        """Link the component of each guest to those of the hosts whose full sets are close enough to its own."""
         current, hosts, index = None, [], None
-        for batch in (whole[rows] for whole in batches for rows in text_stretches(whole["packed"], 1 << 19)):
-            guests, components = [], []
-            rows = zip(*(batch[name].to_pylist() for name in (*_CELL, "is_guest", "node")))
-            sets = _sets(*self._shingles(decompressed(batch["packed"])))
-            for (component, cell, is_guest, node), shingles in zip(rows, sets):
-                if (component, cell) != current:
-                    current, hosts, index = (component, cell), [], None
-                if not is_guest:
-                    hosts.append(shingles)
-                    continue
-                index = index or _SetIndex(hosts)
-                common = index.intersections(shingles)
-                if (100 * common >= self.percent * (index.sizes + len(shingles) - common)).any():
-                    guests.append(node)
-                    components.append(component)
-            yield {"a": guests, "b": components}
+        for batch in (whole[rows] for whole in batches for rows in text_stretches(whole["packed"], STRETCH_BYTES)):
+            rows = zip(*(batch[name].to_pylist() for name in (*_LANE, "is_guest", "component")))
+            sets, links = _sets(*self._shingles(decompressed(batch["packed"]))), set()
+            for (*lane, is_guest, component), shingles in zip(rows, sets):
+                if lane != current:
+                    current, hosts, index = lane, [], None
+                if is_guest:
+                    index = index or _SetIndex(*zip(*hosts))
+                    links.update((component, other) for other in index.names_near(shingles, self.percent))
+                else:
+                    hosts.append((component, shingles))
+            yield dict(zip("ab", np.array([(a, b) for a, b in links if a != b], np.int64).reshape(-1, 2).T))
 
 
 class _SetIndex:
-    """Some sets, inverted, to intersect another set with all of them at once."""
+    """Some named sets, inverted, to intersect another set with all of them at once."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sizes = np.array(list(map(len, sets)))
+    def __init__(self, names: Sequence[int], sets: Sequence[np.ndarray]) -> None:
+        self._names, self._sizes = np.array(names), np.array(list(map(len, sets)))
         members = np.concatenate(sets)
         order = np.argsort(members)
-        self._members, self._holders = members[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self._members, self._holders = members[order], np.repeat(np.arange(len(sets)), self._sizes)[order]
 
-    def intersections(self, other: np.ndarray) -> np.ndarray:
+    def names_near(self, other: np.ndarray, percent: int) -> list[int]:
+        """The names of the sets whose Jaccard similarity with ``other`` is at least ``percent`` in 100."""
         starts, ends = (np.searchsorted(self._members, other, side) for side in ("left", "right"))
-        return np.bincount(self._holders[expand(starts, ends - starts)], minlength=len(self.sizes))
+        common = np.bincount(self._holders[expand(starts, ends - starts)], minlength=len(self._sizes))
+        return _distinct(self._names[100 * common >= percent * (self._sizes + len(other) - common)]).tolist()
 
 
 def _lower_lists(witnesses: pa.Array, tokens: np.ndarray, tiles: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 from spinney.llm import minhash, queries
 from spinney.llm.minhash import drop_near_duplicates, match_threshold, near_duplicates
 from spinney.llm.queries_sql import MINHASH_NEAR_DUPLICATES
+from spinney.runtime import checkpoint
 from tests.compare import assert_same_rows
 from tests.llm.made_up import (
     ODD_TEXTS,
@@ -63,6 +64,15 @@ def test_cutting_lists_cells_and_joins_changes_nothing(spark, monkeypatch, no_br
     assert sorted(near_duplicates(documents(spark, texts.items()), 4).collect()) == brute_force(texts, 4)
 
 
+def test_copies_that_resemble_only_their_original_are_not_expanded_into_pairs(spark, monkeypatch):
+    tables, original = [], prose("original", 150)
+    monkeypatch.setattr(minhash, "checkpoint", lambda frame: tables.append(checkpoint(frame)) or tables[-1])
+    copies = [(seed, edited(original, seed, 3)) for seed in range(3000)]
+    groups = near_duplicates(documents(spark, [*copies, (5000, original)]), 4)
+    assert groups.groupBy("component_id").count().collect() == [(0, 3001)]
+    assert max(table.count() for table in tables) < 4 * len(copies)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(3, text), (3, text), (9, edited(text, 0, 1)), (None, text), (4, other), (5, None), (6, None)]
