@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spinney.llm.arrays import run_offsets
 from spinney.llm.texts import STRETCH_BYTES, Texts, per_text, text_stretches, whole_text
+from spinney.runtime import checkpoint
 
 FEATURE_BITS = 20
 # One task learns from about so much text; the weights of several tasks are averaged.
@@ -121,7 +122,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     usable = labels.selectExpr("doc_id", "try_cast(quality AS double) AS label").where("label IN (0, 1)")
     present = usable.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
     chosen = present.agg(F.expr("int(min(label)) AS label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", whole_text(), "label")
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return checkpoint(examples.select("doc_id", whole_text(), "label"))
 
 
 def fit(examples: DataFrame, features: Features, learner: Ftrl) -> LinearModel:
