@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinney.functions.arrow import read_ahead
 from spinney.llm.exchange import ADDRESS, Route, at_each_address, by_address
 from spinney.llm.texts import Texts
 from spinney.runtime import task_count
@@ -31,7 +32,7 @@ def decompressed(column: pa.Array | pa.ChunkedArray) -> Texts:
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
+    for batch in read_ahead(batches):
         packed = pa.array((compress(text.as_buffer()) for text in batch["packed"]), pa.binary())
         yield batch.set_column(batch.schema.get_field_index("packed"), batch.field("packed"), packed)
 

@@ -23,7 +23,7 @@ import tokenizers
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from spinney.functions.arrow import Columns, declaration, map_batches
+from spinney.functions.arrow import Columns, declaration, map_batches, read_ahead
 from spinney.llm.arrays import expand, offsets_of, stretches
 from spinney.llm.texts import Texts, text_stretches, whole_text
 from spinney.llm.token_automaton import TokenAutomaton
@@ -187,7 +187,7 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(_WithCode(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             for rows in text_stretches(batch["text"], _STRETCH_BYTES):
                 ids = shared.value.encode(batch["text"][rows])
                 columns = {**{name: batch[name][rows] for name in keep}, "ids": ids}
@@ -205,6 +205,7 @@ def decode_documents(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(_WithCode(tokenizer))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ({"doc_id": batch["doc_id"], "decoded": shared.value.decode(batch["ids"])} for batch in batches)
+        for batch in read_ahead(batches):
+            yield {"doc_id": batch["doc_id"], "decoded": shared.value.decode(batch["ids"])}
 
     return map_batches(encoded.selectExpr("bigint(doc_id)", "ids"), decode, "doc_id bigint, decoded string")
