@@ -30,7 +30,7 @@ class NodeRows:
         if node_no not in self._rows:
             split = self.tree.splits[node_no // 2]
             rows = self[split.node_no]
-            left = self.block.columns[split.feature - 1].take(rows) <= split.threshold
+            left = self.block.columns[split.feature - 1][rows] <= split.threshold
             self._rows[2 * split.node_no] = rows.compress(left)
             self._rows[2 * split.node_no + 1] = rows.compress(~left)
             del self._rows[split.node_no]
@@ -61,7 +61,7 @@ class NodeRows:
         for at, feature in zip(*np.nonzero(contending.any(axis=2)), strict=True):
             node_no, opened = self.tree.pending[at], contending[at, feature]
             rows = self[node_no]
-            values = self.block.columns[feature].take(rows)
+            values = self.block.columns[feature][rows]
             last_bins = np.flatnonzero(np.r_[opened[1:] != opened[:-1], True])
             upper_edges = np.append(edges[feature], np.inf)[last_bins]
             stretches = np.searchsorted(upper_edges, values)
@@ -84,13 +84,11 @@ class BinnedRows(NodeRows):
         super().__init__(block, tree)
         self._shape = (2, len(numbers), bins)
         n_cells = math.prod(self._shape)
-        first_cells = np.arange(0, n_cells, bins, dtype=np.min_scalar_type(n_cells)).reshape(2, -1)
-        self._cells = first_cells.take(block.labels, axis=0)
-        self._cells += numbers.T
+        self._first_cells = np.arange(0, n_cells, bins, dtype=np.min_scalar_type(n_cells)).reshape(2, -1)
+        self._by_row = np.ascontiguousarray(numbers.T)
         # Counting a few rows twice is faster than weighting all of them.
         self._weighted = block.copies.sum() > 2 * len(block.copies)
-        if not self._weighted:
-            self._rows[ROOT] = self._rows[ROOT].repeat(block.copies.astype(np.intp))
+        self._repeats = None if self._weighted or block.copies.max() == 1 else block.copies.astype(np.intp)
         self._parents, self._parent_histogram = [], np.empty(0)
 
     def histogram(self, nodes: Sequence[int]) -> np.ndarray:
@@ -98,9 +96,11 @@ class BinnedRows(NodeRows):
         for at, node_no in enumerate(nodes):
             for start in range(0, len(self[node_no]), _ROWS_PER_COUNT):
                 rows = self[node_no][start : start + _ROWS_PER_COUNT]
-                cells = self._cells.take(rows, axis=0).ravel()
+                rows = rows if self._repeats is None else rows.repeat(self._repeats.take(rows))
+                cells = self._first_cells.take(self.block.labels.take(rows), axis=0)
+                cells += self._by_row.take(rows, axis=0)
                 copies = self.block.copies.take(rows).repeat(self._shape[1]) if self._weighted else None
-                counts[:, at] += np.bincount(cells, copies, math.prod(self._shape)).reshape(self._shape)
+                counts[:, at] += np.bincount(cells.ravel(), copies, math.prod(self._shape)).reshape(self._shape)
         counts[0] += counts[1]
         return np.cumsum(counts, axis=3, out=counts)
 

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.functions import chunks
-from spinney.functions.arrow import Columns, joined_bytes, map_batches, merged, read_ahead, transposed
+from spinney.functions.arrow import Columns, joined_bytes, map_batches, merged, read_ahead
 from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, PART_BYTES, Block, Membership
 from spinney.functions.numbers import sums_of
 from spinney.operators.joins import in_broadcast_shares, join_lookup, measured_bytes
@@ -126,7 +126,7 @@ class SharedRows(Bags):
         def blocks(features: np.ndarray, labels: np.ndarray, rows: np.ndarray, copies: np.ndarray) -> Iterator[Block]:
             step = PART_BYTES // features[0].nbytes + 1
             for some in (slice(start, start + step) for start in range(0, len(rows), step)):
-                columns = transposed(features.take(rows[some], axis=0))
+                columns = features.take(rows[some], axis=0).T
                 yield Block(columns, labels.take(rows[some]), copies[some].astype(np.float64))
 
         def with_states(shipped: Broadcast) -> DataFrame:
