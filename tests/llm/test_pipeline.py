@@ -6,9 +6,10 @@ import pytest
 
 import corpus_pipeline
 from spinney.llm.__main__ import main
-from spinney.llm.queries import QUERIES
+from spinney.llm.queries import QUERIES, ngram_scores, repeated_span_removal
 from spinney.llm.tables import read_table
 from spinney.runtime import checkpoint, session_settings
+from tests.compare import shuffled_bytes
 from tests.llm.made_up import ODD_TEXTS, edited, junk, prose, write_tables
 
 
@@ -23,6 +24,20 @@ def test_rows_of_nulls_each_give_a_row(spark, tmp_path, query):
     assert len(query(spark, write_tables(tmp_path, documents=nulls, embeddings=nulls, labels=nulls)).collect()) == 3
 
 
+@pytest.mark.parametrize("query", [ngram_scores, repeated_span_removal], ids=lambda query: query.__name__)
+def test_steps_that_are_lost_and_redone_still_fit_those_that_survived(spark, small_tables, query):
+    context = spark.sparkContext._jsc.sc()
+    tracker, result = context.env().mapOutputTracker(), query(spark, small_tables)
+    first = context.newShuffleId()
+    undisturbed = sorted(result.collect())
+    shuffles = list(filter(tracker.containsShuffle, range(first, context.newShuffleId())))
+    for survivor in shuffles[1:-1:2]:
+        for lost in set(shuffles) - {survivor}:
+            tracker.unregisterAllMapAndMergeOutput(lost)
+        before = shuffled_bytes(spark)
+        assert sorted(result.collect()) == undisturbed and shuffled_bytes(spark) > before
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = {at: prose(at, 150) if at % 4 else junk(at // 4, 150) for at in range(160)}
     labels = [(at, int(at % 4 > 0)) for at in range(100)]
