@@ -3,7 +3,9 @@
 import pytest
 
 from spinney import cli
+from spinney.designs import LARGE_TREE, MAJORITY_VOTE, Bagging
 from spinney.sources.tables import split_paths
+from tests import brute_force
 from tests.compare import tokens
 
 
@@ -37,6 +39,15 @@ def test_an_experiment_prints_its_result_line(run, odd_tables):
     assert (kind, values["numModels"]) == ("RESULT", "3") and float(values["auc"]) > 0.6
 
 
+def test_the_learner_can_be_chosen(run, odd_tables):
+    def auc(learner):
+        return float(tokens(run("experiment", *split_paths(odd_tables), "--learner", learner).strip())[1]["auc"])
+
+    train, test = (brute_force.usable_rows(odd_tables, name) for name in ("train_rows", "test_rows"))
+    trees = [brute_force.grow(bag, LARGE_TREE) for bag in brute_force.bags(train, Bagging(10)).values()]
+    assert auc("exact") == pytest.approx(brute_force.quality(trees, test, MAJORITY_VOTE)[1], abs=1e-6) != auc(2)
+
+
 def test_a_refusal_ends_the_command_with_its_reason(run):
     with pytest.raises(SystemExit, match="fraction must be positive"):
         run("replication-check", "train", 40, 0)

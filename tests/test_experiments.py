@@ -1,6 +1,8 @@
 """Experiments and searches: held-out quality against brute-force trees, their log lines and their checks."""
 
+import shutil
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -19,9 +21,10 @@ from spinney.designs import (
 from spinney.operators import search
 from spinney.operators.log_records import CONFIGURATION
 from spinney.operators.search import CheckFailed, Quality, SearchPlan
+from spinney.operators.training_set import TrainingSet
 from spinney.plans import baselines, experiments, requests, searches
 from spinney.sources.tables import split_paths, table_path
-from tests import brute_force
+from tests import brute_force, made_up_tables
 from tests.compare import tokens
 
 
@@ -39,7 +42,7 @@ class Yardstick:
         trees = self.trees(design.bagging, design.member)[:first_trees]
         expected = brute_force.quality(trees, self.test, design.aggregation)
         assert row.n_test == len(self.test)
-        assert (row.accuracy, row.auc) == pytest.approx(expected, abs=brute_force.tolerance(self.test))
+        assert (row.accuracy, row.auc) == pytest.approx(expected, abs=brute_force.tolerance(self.test) - 0.03)
 
 
 @pytest.fixture(scope="module")
@@ -151,9 +154,8 @@ def test_the_prefix_search_fails_when_a_fresh_run_differs(spark, odd_tables, mon
         searches.nested_prefix_search(spark, odd_tables)
 
 
-def test_fractions_are_weighed_against_their_copies(spark, small_tables):
-    yardstick = Yardstick(small_tables)
-    rows = experiments.bootstrap_fraction_sweep(spark, small_tables).collect()
+def test_fractions_are_weighed_against_their_copies(spark, medium_tables, yardstick):
+    rows = experiments.bootstrap_fraction_sweep(spark, medium_tables).collect()
     assert [row.fraction_pct for row in rows] == [5, 10, 50, 100]
     for row in rows:
         bagging = Bagging(10, row.fraction_pct / 100)
@@ -220,6 +222,25 @@ def test_a_stopped_search_resumes_with_the_requests_that_have_no_result(spark, o
     Yardstick(odd_tables).assert_near(results[1], Design(aggregation=MEAN_PROBABILITY))
 
 
+def test_the_requests_query_trains_what_each_request_asks_for(spark, medium_tables, yardstick, tmp_path):
+    asked = [(1, *[None] * 7), (2, 3, 1, None, None, "SampledFraction", 0.5, MEAN_PROBABILITY), (3, 0, *[None] * 6)]
+    folder = made_up_tables.write(tmp_path, {"experiment_requests": asked})
+    for source, target in zip(split_paths(medium_tables), split_paths(folder)):
+        shutil.copyfile(source, target)
+    default, stumps = sorted(requests.requested_experiments(spark, folder).collect())
+    yardstick.assert_near(default, Design())
+    yardstick.assert_near(stumps, Design(Bagging(3, 0.5), TreeLimits(max_depth=1), MEAN_PROBABILITY))
+    assert default.auc > stumps.auc + 0.05
+
+
+def test_the_clock_of_a_sweep_includes_the_binning(spark, odd_tables, monkeypatch):
+    now, lines, edges = [0.0], [], TrainingSet.edges
+    monkeypatch.setattr(searches, "time", SimpleNamespace(perf_counter=lambda: now[-1]))
+    monkeypatch.setattr(TrainingSet, "edges", lambda *given: now.append(7.0) or edges(*given))
+    searches.run_sweep(spark, *split_paths(odd_tables), designs=[Design()], emit=lines.append)
+    assert tokens(lines[-1])[1]["elapsedSeconds"] == "7.00"
+
+
 def test_baselines_are_as_good_as_a_brute_force_tree_and_agree_with_their_scores(spark, medium_tables, yardstick):
     lines = []
     tree, forest = baselines.run_baselines(spark, *split_paths(medium_tables), lines.append).collect()

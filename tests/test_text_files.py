@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from spinney.designs import LARGE_TREE, MAJORITY_VOTE, Bagging
+from spinney.operators.trees import fit_exact_trees
 from spinney.plans import experiments, ingest, run_logs
 from spinney.runtime import session_settings
 from spinney.sources import text_files
@@ -113,8 +114,8 @@ def test_columns_are_read_by_name_and_a_missing_one_is_named(spark, tmp_path):
 def test_a_restart_reuses_a_finished_conversion_and_redoes_an_unfinished_one(spark, csv_folder, tmp_path):
     def run():
         log = []
-        result = experiments.run_raw_experiment(spark, csv_folder, str(tmp_path), 40, emit=log.append).first()
-        return result, any("reused" in line for line in log)
+        result = experiments.run_raw_experiment(spark, csv_folder, str(tmp_path), 40, 10, log.append, fit_exact_trees)
+        return result.first(), any("reused" in line for line in log)
 
     result, reused = run()
     assert not reused and run() == (result, True)
@@ -125,7 +126,7 @@ def test_a_restart_reuses_a_finished_conversion_and_redoes_an_unfinished_one(spa
     trees = [brute_force.grow(bag, LARGE_TREE) for bag in brute_force.bags(train, Bagging(10)).values()]
     expected = brute_force.quality(trees, test, MAJORITY_VOTE)
     assert (result.n_train, result.n_test) == (len(train), len(test))
-    assert (result.accuracy, result.auc) == pytest.approx(expected, abs=brute_force.tolerance(test))
+    assert (result.accuracy, result.auc) == pytest.approx(expected)
 
 
 def test_summaries_of_log_files_are_written_in_launch_order(spark, odd_tables, many_ranges, tmp_path):
