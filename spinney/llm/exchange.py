@@ -15,10 +15,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from spinney.llm.arrays import Groups, hash_rows, remainders, run_offsets
-from spinney.runtime import MAX_TASKS, setting
+from spinney.runtime import task_count
 
 ADDRESS = "address"
 PARCELS = f"{ADDRESS} int, sender int, parcel binary"
@@ -27,6 +27,8 @@ _PARCELS = pa.schema({ADDRESS: pa.int32(), "sender": pa.int32(), "parcel": pa.bi
 # The most parcels into which a sender cuts its records; more addresses are reached through relays.
 FAN_OUT = 2048
 
+_TASKS_PER_CORE, _ADDRESSES_PER_TASK = 32, 20
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress integer columns byte plane by byte plane, and byte matrices as they are."""
@@ -56,9 +58,15 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     return columns
 
 
+def _task_count(spark: SparkSession, n_addresses: int) -> int:
+    """A task for each address while cores have few, and for several once each core has many."""
+    plenty = max(_TASKS_PER_CORE * task_count(spark), n_addresses / _ADDRESSES_PER_TASK)
+    return min(n_addresses, task_count(spark, plenty))
+
+
 def by_address(frame: DataFrame, n_addresses: int) -> DataFrame:
     """Deal the addresses to the partitions in turn, which balances them better than hashing."""
-    return frame.repartitionById(min(n_addresses, setting(frame.sparkSession, MAX_TASKS)), ADDRESS)
+    return frame.repartitionById(_task_count(frame.sparkSession, n_addresses), ADDRESS)
 
 
 def _stable_order(numbers: np.ndarray) -> np.ndarray:
@@ -136,7 +144,7 @@ class Route:
         strides = self._strides()
         for wide, narrow in zip(strides, strides[1:]):
             pooled = parcels.withColumn("sender", (parcels["sender"] / (wide // narrow)).cast("int"))
-            n_tasks = min(self.n_addresses, setting(parcels.sparkSession, MAX_TASKS))
+            n_tasks = _task_count(parcels.sparkSession, self.n_addresses)
             relays = pooled.repartition(n_tasks, ADDRESS, "sender").groupBy(ADDRESS, "sender")
             parcels = _relayed(relays, narrow)
         return parcels
