@@ -28,7 +28,7 @@ from spinney.llm.arrays import expand, offsets_of, stretches
 from spinney.llm.texts import Texts, text_stretches, whole_text
 from spinney.llm.token_automaton import TokenAutomaton
 
-_STRETCH_BYTES = 4 << 20
+_STRETCH_BYTES = 1 << 20
 _SYMBOLS_AT_ONCE = 1 << 17
 
 # The kind of tokenizer file that is supported.

@@ -31,7 +31,7 @@ _CONTEXTS = (
     r"(?i:authorization: *(?:bearer|basic)) +([A-Za-z0-9+/_.~=-]+)",
     r"://[^\s:/@]+:([^\s/@]+)@",
 )
-_COUNT_BYTES = 32 << 20
+_COUNT_BYTES = 8 << 20
 
 
 class Secret(NamedTuple):
