@@ -33,13 +33,13 @@ def parse_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     return _with_reason(map_batches(lines.select(*_LINE), parse, _PARSED_SCHEMA), n_features + 1)
 
 
-def survey_runs(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+def tally_runs(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """The rejected lines, and a few valid ones whose ``n_valid`` add up to all valid lines of each ``run``.
 
     A run is a stretch of consecutive lines of one file in one task, and is named by its first line.
     """
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for run, parsed in _parsed_runs(batches, n_features + 1):
             valid = np.asarray(parsed["values"].is_valid())
             kept = np.flatnonzero(~valid | (valid.cumsum() == 1))
@@ -47,11 +47,11 @@ def survey_runs(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
             yield {**columns, "run": run, "n_valid": valid[kept] * valid.sum()}
 
     schema = f"{_PARSED_SCHEMA}, run bigint, n_valid bigint"
-    return _with_reason(map_batches(lines.select(*_LINE), survey, schema), n_features + 1)
+    return _with_reason(map_batches(lines.select(*_LINE), tally, schema), n_features + 1)
 
 
 def valid_rows_in_runs(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """`valid_rows`, each with its ``run`` as in `survey_runs` and its ``rank``, from 0, among those of the run."""
+    """`valid_rows`, each with its ``run`` as in `tally_runs` and its ``rank``, from 0, among those of the run."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for run, parsed in _parsed_runs(read_ahead(batches), n_features + 1):

@@ -68,7 +68,7 @@ class TrainingSet:
         """For each feature, all rows counted by class in the cells that its marks cut."""
         return count_cells(self.rows.drop("row_id"), self.marks)
 
-    def survey(self) -> None:
+    def prepare(self) -> None:
         """Count the rows and cells now, so that trainings which then run side by side do not each do it."""
         self.edges()
 

@@ -97,7 +97,7 @@ def run_lever_comparison(
     """Compare both samplings and both aggregations, then check on fitted trees that no rows are lost."""
     plan = SearchPlan(lever_grid(num_models))
     train, test = read_split(spark, train_path, test_path)
-    train.survey()
+    train.prepare()
     qualities, checks = concurrently(
         spark, lambda: plan.run(train, test, learner), lambda: trained_totals(train, num_models, learner, STUMP)
     )

@@ -19,7 +19,7 @@ from spinney.operators.csv_rows import (
     as_feature_columns,
     parse_lines,
     rejected_lines,
-    survey_runs,
+    tally_runs,
     valid_rows,
     valid_rows_in_runs,
 )
@@ -110,7 +110,7 @@ def _numbered_in_place(lines: DataFrame, n_features: int) -> _Input:
     A first pass counts the valid lines in each run of consecutive lines that a task reads, and keeps the
     rejected ones. A later pass reads the same runs, and counts on from the total of the runs before.
     """
-    found = checkpoint(survey_runs(lines, n_features))
+    found = checkpoint(tally_runs(lines, n_features))
     runs = found.groupBy("file_name", "run").agg(*sums_of("n_valid")).selectExpr("*", "0 AS whole")
     runs = running_totals(checkpoint(runs), ["whole"], ["file_name", "run"], ["n_valid"])
     runs = checkpoint(runs.selectExpr("*", "running_n_valid - n_valid AS start", "running_n_valid AS stop"))
