@@ -11,7 +11,6 @@ from spinney.designs import LARGE_TREE, MAJORITY_VOTE, Bagging
 from spinney.operators.trees import fit_exact_trees
 from spinney.plans import experiments, ingest, run_logs
 from spinney.runtime import session_settings
-from spinney.sources import text_files
 from spinney.sources.labelled import read_labelled, read_rows
 from spinney.sources.tables import feature_names, split_paths, table_path
 from spinney.sources.text_files import open_lines
@@ -63,8 +62,7 @@ def test_every_line_is_converted_or_set_aside(spark, csv_folder, csv_lines, tmp_
     assert log[-1] == "[convert] totalRows=158 trainRows=138 testRows=20"
 
 
-def test_one_gzip_file_becomes_many_files_that_replace_earlier_output(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text_files, "_LINES_PER_STAGED_FILE", 100)
+def test_one_gzip_file_becomes_many_files_that_replace_earlier_output(spark, tmp_path):
     source, paths = tmp_path / "rows.csv.gz", split_paths(tmp_path)
     for n_rows in (900, 400):
         write_text(source, (f"{at % 2},{at}" for at in range(n_rows)))
