@@ -16,7 +16,8 @@ from spinney.llm.texts import whole_text
 CATEGORIES = ("public domain", "permissive", "copyleft", "unclassified", "restricted", "proprietary")
 
 _GRANTED = "licensed|released|distributed|available|published|provided|modify it"
-_UNDER = rf"(?:{_GRANTED}) under (?:the terms of )?(?:the |a )?"
+_NAMED_BEFORE = r"(?:(?:mit|bsd|apache|mpl|[al]?gpl)[a-z\d. ]{0,24}? (?:and|or) (?:the )?){0,3}?"
+_UNDER = rf"(?:(?:{_GRANTED}) under|code is governed by) (?:the terms of )?(?:either )?(?:the |an? )?{_NAMED_BEFORE}"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: ?(?:version |v ?)?(\d(?:\.\d)?))?\b"
 
 # Known sentences, in normalised form. A group captures the identifier's argument, such as a version.
@@ -26,13 +27,17 @@ SENTENCES = {
     "lgpl": rf"{_UNDER}(?:gnu (?:lesser|library) general public license|(?:gnu )?lgpl){_VERSION}",
     "gpl": rf"{_UNDER}(?:gnu general public license|(?:gnu )?gpl){_VERSION}",
     "gfdl": rf"under the terms of the gnu free documentation license{_VERSION}",
-    "or_later": r"or (?:at your option )?any later version",
+    "or_later": r"or (?:at your option )?any later version|(?<=under .{0,60}\d )or later",
     "apache": rf"{_UNDER}apache(?: software)?(?: license)?{_VERSION}",
-    "mpl": rf"(?:{_UNDER}|subject to the terms of the )mozilla public license{_VERSION}",
-    "epl": rf"{_UNDER}eclipse public license{_VERSION}",
+    "mpl": rf"(?:{_UNDER}|subject to the terms of the )(?:mozilla public license|mpl){_VERSION}",
+    "epl": rf"{_UNDER}(?:eclipse public license|epl){_VERSION}",
+    "boost": rf"{_UNDER}boost software license{_VERSION}",
+    "zlib_name": rf"{_UNDER}zlib\b",
+    "zlib_grant": r"permission is granted to anyone to use this software for any purpose including commercial",
     "mit_name": rf"{_UNDER}mit\b",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": r"this permission notice shall be included in all copies or substantial portions",
+    "isc_name": rf"{_UNDER}isc\b",
     "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
     "bsd_name": rf"{_UNDER}bsd(?: (\d clause))?\b",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
@@ -58,17 +63,22 @@ RULES = (
     ("mit_grant", "MIT-0", "permissive"),
     ("mit_name", "MIT", "permissive"),
     ("isc_grant", "ISC", "permissive"),
+    ("isc_name", "ISC", "permissive"),
+    ("zlib_grant", "Zlib", "permissive"),
+    ("zlib_name", "Zlib", "permissive"),
+    ("boost", "BSL{}", "permissive"),
     ("apache", "Apache{}", "permissive"),
     *((f"{name} or_later", name.upper() + "{}-or-later", "copyleft") for name in ("agpl", "lgpl", "gpl", "gfdl")),
     *((name, name.upper() + "{}", "copyleft") for name in ("agpl", "lgpl", "gpl", "gfdl", "mpl", "epl")),
-    ("cc=by-n", "CC{}", "restricted"),
+    ("cc=by-n[cd]", "CC{}", "restricted"),
     ("cc=by-sa", "CC{}", "copyleft"),
     ("cc", "CC{}", "permissive"),
     ("cc_zero", "CC0-1.0", "public domain"),
     ("unlicense", "Unlicense", "public domain"),
     ("public_domain", "Public-Domain", "public domain"),
-    ("spdx=mit|apache|bsd|isc|zlib", "{}", "permissive"),
-    ("spdx=[al]?gpl|mpl|epl", "{}", "copyleft"),
+    ("spdx=cc0|unlicense", "{}", "public domain"),
+    ("spdx=mit|apache|0?bsd|bsl|isc|zlib", "{}", "permissive"),
+    ("spdx=[al]?gpl(?:v?\\d)?|gfdl|mpl|epl|eupl|cddl", "{}", "copyleft"),
     ("spdx", "{}", "unclassified"),
     ("confidential", "Proprietary", "proprietary"),
 )
@@ -83,23 +93,32 @@ _EQUIVALENTS = {
     "non ?commercial": "nc",
     "share ?alike": "sa",
     "no ?deriv(?:ative)?s": "nd",
+    r"(\d clause) bsd": "bsd $1",
 }
 # Every known sentence has one of these, so other texts and sentences need no closer look.
 _LEGAL_WORDS = "licen[sc]|right|permission|distribut|domain|endorse|advertising|proprietary|unauthori|under|later"
 _SENTENCE_END = r"(?<![\s(][vV]|\s\d)[.?]\s|(?<=\d)\.[ \t]*\r?\n|\n[ \t\r]*\n"
 _UNKNOWN = "unknown"
 
+_LICENSE_FIELD = r"""(?m)^[^a-z0-9\r\n]*licen[sc]e["'_ \t]*[:=]"""
+_SPDX_TAG = "spdx-license-identifier:"
+# A licence of an SPDX expression, with its exception if it has one, and the operator that follows.
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!^))[ \t(]*[\w.+-]+(?: with [\w.-]+)?)[ )]+(?:and|or)[ (]"
+
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """The licences that each ``text`` states.
 
     Returns for each row ``doc_id``, the sorted ``licenses``, the most restrictive ``category`` among them
     (null without any) and ``sentences``: the identifiers found, in order, with ``unknown`` for a sentence
-    that speaks of a licence but is not known. A null or empty text has none, texts of any length are read
-    whole, and every row is returned, repeated ones too. No rows give no rows.
+    that speaks of a licence but is not known. Where a text offers a choice of licences, all are listed, so
+    the category errs on the strict side.
+
+    A null or empty text has none, texts of any length are read whole, and every row is returned, repeated
+    ones too. Other columns are ignored. No rows give no rows.
     """
     lowered = F.lower(whole_text())
-    sentences = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL_WORDS))
+    sentences = F.filter(_sentences(lowered), lambda sentence: sentence.rlike(_LEGAL_WORDS))
     identifiers = F.flatten(F.transform(F.transform(sentences, _normalised), _identifiers))
     return (
         docs.select("doc_id", F.when(lowered.rlike(_LEGAL_WORDS), identifiers).otherwise(F.array()).alias("sentences"))
@@ -113,8 +132,17 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     )
 
 
+def _sentences(text: Column) -> Column:
+    """The sentences of a text in lower case; each licence of an SPDX expression starts one of its own."""
+    tagged = F.regexp_replace(text, _SPDX_OPERAND, f"$1 {_SPDX_TAG} ")
+    apart = F.replace(tagged, F.lit(_SPDX_TAG), F.lit(f"\n\n{_SPDX_TAG}"))
+    return F.split(F.when(text.contains(_SPDX_TAG), apart).otherwise(text), _SENTENCE_END)
+
+
 def _normalised(sentence: Column) -> Column:
     """Words and version numbers between single spaces, without punctuation, comment marks or line breaks."""
+    sentence = F.regexp_replace(sentence, _LICENSE_FIELD, "licensed under ")
+    sentence = F.regexp_replace(sentence, r"(?<=\d)\+", " or later ")
     sentence = F.regexp_replace(F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " "), "[^a-z0-9.]+", " ")
     for spelling, standard in _EQUIVALENTS.items():
         sentence = F.regexp_replace(sentence, spelling, standard)
@@ -138,7 +166,7 @@ def _rule(sequence: str, name: str, category: str) -> Column:
     """A rule as a pattern over identifiers in angle brackets, whose group is the argument of the first."""
     first, *others = sequence.split()
     identifier, _, required = first.partition("=")
-    pattern = rf"<{identifier}\b=?(?={required})([^>]*)>" + "".join(f"<{other}>" for other in others)
+    pattern = rf"<{identifier}\b=?(?=(?:{required})\b)([^>]*)>" + "".join(f"<{other}>" for other in others)
     fields = {"pattern": pattern, "name": name, "strictness": CATEGORIES.index(category)}
     return F.struct(*(F.lit(value).alias(field) for field, value in fields.items()))
 
@@ -149,8 +177,8 @@ def _apply_rules(identifiers: Column) -> Column:
     def matches(rest: Column, rule: Column) -> Column:
         def named(argument: Column) -> Column:
             suffix = F.regexp_replace(F.regexp_replace(F.upper(argument), r"^\d$", "$0.0"), "^.", "-$0")
-            for word in ("Apache", "Clause", "only", "or-later"):
-                suffix = F.replace(suffix, F.lit(word.upper()), F.lit(word))
+            for word in ("Apache", "Clause", "Unlicense", "Zlib", "only", "or-later"):
+                suffix = F.regexp_replace(suffix, rf"\b{word.upper()}\b", word)
             name = F.ltrim(F.replace(rule["name"], F.lit("{}"), suffix), F.lit("-"))
             return F.struct(name.alias("license"), rule["strictness"].alias("strictness"))
 

@@ -30,6 +30,21 @@ STATEMENTS = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: Apache-2.0\nint x;": (["Apache-2.0"], "permissive"),
     "SPDX-License-Identifier: GPL-2.0-or-later": (["GPL-2.0-or-later"], "copyleft"),
+    "SPDX-License-Identifier: (Apache-2.0 AND LGPL-2.1+)": (["Apache-2.0", "LGPL-2.1-or-later"], "copyleft"),
+    "SPDX-License-Identifier: (GPL-2.0 WITH A-note) OR 0BSD OR Zlib": (["0BSD", "GPL-2.0", "Zlib"], "copyleft"),
+    "a or b\n# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: EPL-2.0": (["EPL-2.0", "MIT"], "copyleft"),
+    "SPDX-License-Identifier: ISC AND CC-BY-ND-4.0": (["CC-BY-ND-4.0", "ISC"], "restricted"),
+    "SPDX-License-Identifier: CC0-1.0 OR Unlicense": (["CC0-1.0", "Unlicense"], "public domain"),
+    "SPDX-License-Identifier: UNLICENSED": (["UNLICENSED"], "unclassified"),
+    "Name: thing\nLicense: GPLv2+\nSize: 3": (["GPL-2.0-or-later"], "copyleft"),
+    '{\n  "license": "ISC",\n}': (["ISC"], "permissive"),
+    "Licence: CC BY-NC 4.0": (["CC-BY-NC-4.0"], "restricted"),
+    "Dual licensed under the MIT and GPL licenses.": (["GPL", "MIT"], "copyleft"),
+    "Licensed under either the Apache License, Version 2.0 or the MIT license.": (["Apache-2.0", "MIT"], "permissive"),
+    "Use of this source code is governed by a BSD-style license.": (["BSD"], "permissive"),
+    "Licensed under the 3-clause BSD license.": (["BSD-3-Clause"], "permissive"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "Driving licence: MIT staff need one from 2020 or later.": ([], None),
     "SPDX-License-Identifier: MadeUp-1.1": (["MADEUP-1.1"], "unclassified"),
     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence.": (["CC-BY-SA-4.0"], "copyleft"),
     "RELEASED!! UNDER!! THE!! MIT!! LICENCE\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "restricted"),
