@@ -7,6 +7,10 @@ against brute force passes. A link is lost only if both directions miss it.
 A beam cannot hold a large group of near copies. Close neighbours in a graph are therefore joined into
 *pockets*, and a query that comes near a pocket has its own pocket verified against the whole of it.
 Tasks return link counts and a spanning forest, never the pairs.
+
+Shards meet in *waves* of a few partners each. A wave is folded into one row per linked vector and its
+shuffle is released before the next starts, so disk use stays a fixed multiple of the input, and a lost
+executor costs part of one wave.
 """
 
 from __future__ import annotations
@@ -26,9 +30,12 @@ from spinney.llm.arrays import Groups, expand, offsets_of, run_offsets
 from spinney.llm.components import connected_components, smallest_reachable
 from spinney.llm.hnsw import DEGREE, Graph, layer_sizes
 from spinney.operators.joins import join_lookup
-from spinney.runtime import MAX_TASKS, checkpoint, setting
+from spinney.runtime import MAX_TASKS, checkpoint, session_settings, setting, task_count
 
 _FEWEST_SHARDS = 4
+# In one wave a shard meets this many on either side of it in a ring, or more if cores would stay idle.
+_WAVE_DISTANCES = 2
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _FIRST_BEAM = 8
 _AUDIT_QUERIES = 512
 _COSINES_AT_ONCE = 1 << 20
@@ -67,9 +74,12 @@ def near_duplicate_vectors(
         .groupBy("digest")
         .agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies"), F.expr("first(embedding) AS embedding"))
     )
-    findings = checkpoint(_search_all(distinct.drop("digest"), _Search(threshold, recall), shard_values))
-    components = connected_components(findings.selectExpr("node AS a", "root AS b"))
-    totals = findings.groupBy("node").agg(F.expr("sum(n_links) AS found"), F.expr("min(recall) AS audited_recall"))
+    totals = vectors.sparkSession.createDataFrame([], "node bigint, found bigint, audited_recall double").limit(0)
+    components = totals.selectExpr("node", "node AS component")
+    for findings in _search_all(distinct.drop("digest"), _Search(threshold, recall), shard_values):
+        components = connected_components(findings.selectExpr("node AS a", "root AS b").union(components))
+        so_far = totals.union(findings.select("node", "n_links", "recall")).groupBy("node")
+        totals = checkpoint(so_far.agg(F.expr("sum(found) AS found"), F.expr("min(audited_recall) AS audited_recall")))
     linked = (
         distinct.drop("embedding")
         .join(totals.join(components, "node", "left"), "node", "left")
@@ -86,8 +96,8 @@ def near_duplicate_vectors(
     )
 
 
-def _search_all(nodes: DataFrame, search: _Search, shard_values: int) -> DataFrame:
-    """Index each shard, bring every two together, and return `_FINDINGS` for the nodes with links."""
+def _search_all(nodes: DataFrame, search: _Search, shard_values: int) -> Iterator[DataFrame]:
+    """Index each shard, bring every two together, and yield each wave's `_FINDINGS` for the nodes with links."""
     n_values = nodes.agg(F.sum(F.size("embedding") + DEGREE)).first()[0] or 0
     n_shards = max(_FEWEST_SHARDS, math.ceil(n_values / shard_values))
     most_tasks = setting(nodes.sparkSession, MAX_TASKS)
@@ -100,13 +110,38 @@ def _search_all(nodes: DataFrame, search: _Search, shard_values: int) -> DataFra
         .groupBy("shard", "width")
         .applyInArrow(_index, with_links.schema)
     )
-    n_tasks = min(n_shards * (n_shards + 1) // 2, most_tasks)
+    per_wave = max(_WAVE_DISTANCES, math.ceil(task_count(nodes.sparkSession) / n_shards))
+    waves = ring_waves(n_shards, per_wave)
+    if len(waves) > 1:
+        indexed = checkpoint(indexed)
+    for steps in waves:
+        with session_settings(nodes.sparkSession, _RELEASE_SHUFFLES):
+            findings = checkpoint(_meetings(indexed.drop("lot"), search, n_shards, steps))
+        yield findings
+
+
+def ring_waves(n_shards: int, distances_per_wave: int) -> list[list[int]]:
+    """For each wave, the steps around a ring of shards that lead from a shard to its partners.
+
+    A step and its reverse fall into the same wave. Half a turn and no step at all are their own reverse.
+    """
+    steps = sorted(range(n_shards), key=lambda step: min(step, n_shards - step) or n_shards)
+    return [steps[start : start + 2 * distances_per_wave] for start in range(0, n_shards, 2 * distances_per_wave)]
+
+
+def _meetings(indexed: DataFrame, search: _Search, n_shards: int, steps: list[int]) -> DataFrame:
+    """The `_FINDINGS` of one wave. A meeting is numbered by its distance and by the shard where that starts."""
+    distances = sorted({min(step, n_shards - step) for step in steps})
+    n_tasks = min(n_shards * len(distances), setting(indexed.sparkSession, MAX_TASKS))
+    distance = F.array_position(F.lit(distances), F.expr(f"least(step, {n_shards} - step)")) - 1
+    start = f"CASE sign(2 * step - {n_shards}) WHEN -1 THEN shard WHEN 1 THEN met ELSE least(shard, met) END"
     schema = arrow_schema(_FINDINGS)
     return (
-        indexed.withColumn("met", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
-        .withColumn("meeting", F.expr("greatest(shard, met) * (greatest(shard, met) + 1) DIV 2 + least(shard, met)"))
+        indexed.withColumn("step", F.explode(F.lit(steps)))
+        .withColumn("met", F.expr(f"(shard + step) % {n_shards}"))
+        .withColumn("meeting", distance * n_shards + F.expr(start))
         .withColumn("task", F.expr(f"int(meeting % {n_tasks})"))
-        .drop("lot")
+        .drop("step")
         .repartitionById(n_tasks, "task")
         .groupBy("task", "meeting", "width")
         .applyInArrow(lambda rows: pa.table(search.meet(rows), schema), _FINDINGS)

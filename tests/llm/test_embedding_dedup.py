@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from spinney.llm import queries
-from spinney.llm.embedding_dedup import near_duplicate_vectors
+from spinney.llm.embedding_dedup import near_duplicate_vectors, ring_waves
 from spinney.llm.hnsw import Graph
 from tests.llm.made_up import documents, read_column, smallest_connected
 
@@ -36,7 +36,14 @@ def test_a_wider_beam_finds_nearly_every_nearest_neighbour():
     assert narrow < wide and wide >= 0.95 * len(asked)
 
 
-@pytest.mark.parametrize("shard_values", [1 << 22, 50_000])
+@pytest.mark.parametrize("n_shards", [4, 5, 6, 9, 64])
+def test_a_wave_sends_few_copies_and_brings_both_partners(n_shards):
+    waves = ring_waves(n_shards, 2)
+    assert sorted(step for steps in waves for step in steps) == list(range(n_shards))
+    assert all(len(steps) <= 4 and {-step % n_shards for step in steps} == set(steps) for steps in waves)
+
+
+@pytest.mark.parametrize("shard_values", [1 << 22, 50_000, 32_000])
 def test_links_and_components_are_those_of_all_pairs(spark, shard_values):
     random = np.random.default_rng(1)
     lone = random.standard_normal((2500, 48))
