@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -58,6 +58,8 @@ class Predictor(Protocol):
 Load = Callable[[pa.Table], Predictor]
 # What to compute from one ensemble, a batch of rows and their features, one matrix row per feature.
 Visit = Callable[[Predictor, pa.RecordBatch, np.ndarray], Columns]
+# What to compute from all members of one ensemble, their probabilities by member and row, and those rows.
+Combine = Callable[[np.ndarray, np.ndarray, pa.RecordBatch], Columns]
 
 
 @dataclass(frozen=True)
@@ -84,18 +86,10 @@ class Ensembles:
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per ensemble and row, the columns in ``keep`` and ``probs``, by ascending ``model_no``."""
 
-        def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
-            return {"first_model": predictor.members[0], "probs": as_arrays(predictor.probabilities(columns).T)}
+        def listed(members: np.ndarray, probs: np.ndarray, batch: pa.RecordBatch) -> Columns:
+            return {"probs": as_arrays(probs.T)}
 
-        if self._n_shares == 1:
-            return self.scan(self.spread(rows), visit, "probs array<double>", keep)
-        row = list(dict.fromkeys(["row_id", *keep]))
-        return (
-            self.scan(rows, visit, "first_model int, probs array<double>", row, divisible=True)
-            .groupBy("ensemble_id", *row)
-            .agg(F.expr("flatten(sort_array(collect_list(struct(first_model, probs))).probs) AS probs"))
-            .select("ensemble_id", *keep, "probs")
-        )
+        return self.combined(rows, listed, "probs array<double>", keep)
 
     def scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per ensemble and row, the columns in ``keep`` and both aggregations from one pass.
@@ -105,20 +99,10 @@ class Ensembles:
         by member, because rounding in another order could move a mean across 0.5.
         """
 
-        def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
-            probs = predictor.probabilities(columns)
-            return {"n_models": len(probs), "votes": (probs >= 0.5).sum(axis=0, dtype=np.int32), "total": sum(probs)}
+        def add(members: np.ndarray, probs: np.ndarray, batch: pa.RecordBatch) -> Columns:
+            return {"n_models": len(members), "votes": (probs >= 0.5).sum(axis=0, dtype=np.int32), "total": sum(probs)}
 
-        if self._n_shares == 1:
-            sums = self.scan(self.spread(rows), visit, "n_models int, votes int, total double", keep)
-        else:
-            sums = self.probabilities(rows, keep).selectExpr(
-                "*",
-                "size(probs) AS n_models",
-                "size(filter(probs, prob -> prob >= 0.5D)) AS votes",
-                "aggregate(probs, 0D, (so_far, prob) -> so_far + prob) AS total",
-            )
-        return sums.selectExpr(
+        return self.combined(rows, add, "n_models int, votes int, total double", keep).selectExpr(
             "ensemble_id",
             *keep,
             "n_models",
@@ -129,6 +113,28 @@ class Ensembles:
             "int(total / n_models >= 0.5D) AS mean_label",
         )
 
+    def combined(
+        self, rows: DataFrame, combine: Combine, schema: str, keep: Sequence[str] = (), summed: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like `scan`, for work that needs the answers of all members of an ensemble but not their models.
+
+        No task loads an ensemble beyond the broadcast limit. If there is one, ensembles answer in pieces,
+        which are put together by ``row_id``; ``combine`` then sees the rows without their features.
+        """
+
+        def visit(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
+            return combine(predictor.members, predictor.probabilities(columns), batch)
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for run in _runs(read_ahead(batches), ["ensemble_id"]):
+                found = combine(np.asarray(run["members"][0].values), as_columns(run["probs"]), run)
+                yield {"ensemble_id": run["ensemble_id"][0].as_py(), **{name: run[name] for name in keep}, **found}
+
+        if self._each_fits_a_task:
+            return self.scan(self.spread(rows), visit, schema, keep, summed=summed)
+        answers = self._answers_from_pieces(rows).sortWithinPartitions("ensemble_id")
+        return map_batches(answers, lambda batches: _added_up(results(batches), summed), _declared(rows, keep, schema))
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """A small input dealt over as many cores as scoring it with these models is worth."""
         return spread(rows, math.ceil(_WORK_PER_TASK / max(1, self.max_bytes)))
@@ -148,7 +154,7 @@ class Ensembles:
         is ``divisible``, an ensemble that is larger than a share is visited in pieces. If it gives the same
         rows for every batch but for the columns in ``summed``, each task adds those up and returns the rows once.
         """
-        schema = ", ".join(["ensemble_id bigint", *declaration(rows, keep), schema])
+        schema = _declared(rows, keep, schema)
         apply = partial(_visit_all, self.load, visit, keep, summed)
         if self._n_shares > 1:
             return self._scan_in_shares(rows, apply, schema, divisible)
@@ -160,10 +166,37 @@ class Ensembles:
         full_shares = self.max_bytes / setting(self.models.sparkSession, BROADCAST_BYTES)
         return 1 if full_shares <= 1 else math.ceil(2 * full_shares)
 
+    @cached_property
+    def _stored_models(self) -> DataFrame:
+        return checkpoint(self.models)
+
+    @cached_property
+    def _each_fits_a_task(self) -> bool:
+        if self._n_shares == 1:
+            return True
+        sizes = self._stored_models.groupBy("ensemble_id").count()
+        largest_part = sizes.selectExpr("coalesce(max(count) / sum(count), 0)").first()[0]
+        return largest_part * self.max_bytes <= setting(self.models.sparkSession, BROADCAST_BYTES)
+
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.models.sparkSession.sparkContext.broadcast(self.models.toArrow().combine_chunks())
 
+    def _answers_from_pieces(self, rows: DataFrame) -> DataFrame:
+        """Per ensemble, each row without its features but with all ``members`` and their ``probs``."""
+
+        def answer(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
+            members = np.tile(predictor.members, (len(batch), 1))
+            return {"members": as_arrays(members), "probs": as_arrays(predictor.probabilities(columns).T)}
+
+        row = ["row_id", *rows.drop("row_id", "features").columns]
+        return (
+            self.scan(rows, answer, "members array<int>, probs array<double>", row, divisible=True)
+            .groupBy("ensemble_id", *row)
+            .agg(F.expr("sort_array(collect_list(struct(members, probs))) AS pieces"))
+            .selectExpr("ensemble_id", *row, "flatten(pieces.members) AS members", "flatten(pieces.probs) AS probs")
+        )
+
     def _scan_in_shares(self, rows: DataFrame, apply: Callable, schema: str, divisible: bool) -> DataFrame:
         models = checkpoint(self._in_shares(divisible))
         sizes = dict(models.groupBy("_share").count().collect())
@@ -177,7 +210,7 @@ class Ensembles:
 
     def _in_shares(self, divisible: bool) -> DataFrame:
         """The models with their ``_share``; consecutive pieces of an ensemble go to consecutive shares."""
-        models = checkpoint(self.models)
+        models = self._stored_models
         piece_rows = max(1, math.ceil(models.count() / self._n_shares))
         earlier = "sum(count) OVER (PARTITION BY ensemble_id ORDER BY model_no) - count" if divisible else "0"
         share = f"pmod(hash(ensemble_id) + ({earlier}) DIV {piece_rows}, {self._n_shares}) AS _share"
@@ -185,6 +218,16 @@ class Ensembles:
         return models.join(models.groupBy(*member).count().selectExpr(*member, share), member)
 
 
+def _declared(rows: DataFrame, keep: Sequence[str], schema: str) -> str:
+    return ", ".join(["ensemble_id bigint", *declaration(rows, keep), schema])
+
+
+def _runs(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever one of the named columns changes."""
+    for batch in batches:
+        yield from (batch[start:stop] for start, stop in pairwise([*run_starts(batch, names), len(batch)]))
+
+
 def _scan_with(rows: DataFrame, apply: Callable, schema: str, shipped: Broadcast) -> DataFrame:
     return map_batches(rows, lambda batches: apply(shipped.value, read_ahead(batches)), schema)
 
@@ -199,11 +242,8 @@ def _scan_by_shuffle(rows: DataFrame, apply: Callable, schema: str, models: Data
         F.struct("*").alias("row"),
     )
 
-    def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return (batch[start:stop] for start, stop in pairwise([*run_starts(batch, order), len(batch)]))
-
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = chain.from_iterable(map(stretches, read_ahead(batches)))
+        parts = _runs(read_ahead(batches), order)
         for (_, _, is_row), run in groupby(parts, lambda part: [part[name][0].as_py() for name in order]):
             unpacked = (pa.RecordBatch.from_struct_array(part["row" if is_row else "model"]) for part in run)
             if is_row:
@@ -230,17 +270,24 @@ def _visit_all(
     predictors = [load(models.slice(start, size)) for start, size in zip(starts, sizes, strict=True)]
     most_members = max((len(predictor.members) for predictor in predictors), default=0)
     most_rows = math.ceil(_BYTES_PER_VISIT / (8 * most_members + sizes.max(initial=1)))
+
+    def results() -> Iterator[Columns]:
+        for batch in sliced(batches, most_rows):
+            columns = as_columns(batch["features"])
+            copied = {name: batch[name] for name in keep}
+            for ensemble_id, predictor in zip(ids, predictors, strict=True):
+                if len(predictor.members):
+                    yield {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, columns)}
+
+    return _added_up(results(), summed)
+
+
+def _added_up(results: Iterator[Columns], summed: Sequence[str]) -> Iterator[Columns]:
+    """One result per ensemble with the totals of the columns in ``summed``; without any, all the results."""
+    if not summed:
+        return results
     totals = {}
-    for batch in sliced(batches, most_rows):
-        columns = as_columns(batch["features"])
-        copied = {name: batch[name] for name in keep}
-        for ensemble_id, predictor in zip(ids, predictors, strict=True):
-            if not len(predictor.members):
-                continue
-            found = {"ensemble_id": ensemble_id, **copied, **visit(predictor, batch, columns)}
-            if summed:
-                earlier = totals.get(ensemble_id, dict.fromkeys(summed, 0))
-                totals[ensemble_id] = found | {name: earlier[name] + found[name] for name in summed}
-            else:
-                yield found
-    yield from totals.values()
+    for found in results:
+        earlier = totals.get(found["ensemble_id"], dict.fromkeys(summed, 0))
+        totals[found["ensemble_id"]] = found | {name: earlier[name] + found[name] for name in summed}
+    return iter(totals.values())

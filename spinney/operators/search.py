@@ -16,7 +16,7 @@ from spinney.functions.lookups import array_literal
 from spinney.operators.bagging import assign_bags, deal
 from spinney.operators.learners import Learner, Training
 from spinney.operators.metrics import evaluate_counts, evaluate_few_scores, score_counts
-from spinney.operators.scoring import Ensembles, Predictor
+from spinney.operators.scoring import Ensembles
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_trees
 
@@ -118,12 +118,12 @@ def qualities(scored: DataFrame, count: int, test: DataFrame, only_votes: bool =
 def evaluate_prefixes(ensemble: Ensembles, sizes: Sequence[int], test: DataFrame) -> list[Quality]:
     """The majority vote of the models numbered below each size, from one pass over the test rows."""
 
-    def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
-        voters = np.searchsorted(predictor.members, sizes)
-        votes = (predictor.probabilities(columns) >= 0.5).cumsum(axis=0)[voters - 1]
+    def vote(members: np.ndarray, probs: np.ndarray, batch: pa.RecordBatch) -> Columns:
+        voters = np.searchsorted(members, sizes)
+        votes = (probs >= 0.5).cumsum(axis=0)[voters - 1]
         return {"shares": as_arrays(votes.T / np.where(voters > 0, voters, np.nan))}
 
-    scored = ensemble.scan(ensemble.spread(test), visit, "shares array<double>", keep=["label"])
+    scored = ensemble.combined(test, vote, "shares array<double>", keep=["label"])
     scored = scored.selectExpr("label", "posexplode(shares) AS (position, score)").where("NOT isnan(score)")
     return qualities(scored, len(sizes), test, only_votes=True)
 
@@ -133,12 +133,12 @@ def out_of_bag(ensemble: Ensembles, bagging: Bagging, rows: DataFrame) -> DataFr
     if bagging.is_disjoint:
         raise ValueError("out-of-bag scores need bags that are drawn with replacement")
 
-    def visit(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
+    def add(members: np.ndarray, probs: np.ndarray, batch: pa.RecordBatch) -> Columns:
         missed = np.ones((bagging.num_models, len(batch)), bool)
         for held in deal(bagging, batch):
             missed[held.bags - bagging.first_model, held.rows] = False
-        unseen = missed[predictor.members - bagging.first_model]
-        return {"n_trees": unseen.sum(axis=0), "total": sum(predictor.probabilities(columns) * unseen)}
+        unseen = missed[members - bagging.first_model]
+        return {"n_trees": unseen.sum(axis=0), "total": sum(probs * unseen)}
 
-    totals = ensemble.scan(ensemble.spread(rows), visit, "n_trees int, total double", keep=["row_id", "label"])
+    totals = ensemble.combined(rows, add, "n_trees int, total double", keep=["row_id", "label"])
     return totals.selectExpr("row_id", "label", "n_trees", "try_divide(total, n_trees) AS score")

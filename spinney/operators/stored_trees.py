@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -77,14 +78,23 @@ def stop_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
     return _count_stops(ensembles, ensembles.spread(rows))
 
 
-def dealt_stop_counts(ensembles: Ensembles, data: TrainingSet) -> DataFrame:
-    """`stop_counts` when each ensemble deals the rows to its trees in turn, as disjoint bags do."""
+class _DealtForest(Forest):
+    """Some trees of an ensemble, each of which knows its turn among all of them."""
+
+    def __init__(self, nodes: pa.Table) -> None:
+        super().__init__(nodes)
+        roots = nodes.filter(nodes["node_no"].to_numpy() == 1).sort_by("model_no")
+        self._turns, self._n_trees = roots["position"].to_numpy(), roots["n_trees"][0].as_py()
 
-    def entering(forest: Forest, batch: pa.RecordBatch) -> np.ndarray:
-        n_trees = len(forest.roots)
-        return np.arange(n_trees)[:, None] == batch["row_idx"].to_numpy() % n_trees
+    def entering(self, batch: pa.RecordBatch) -> np.ndarray:
+        return self._turns[:, None] == batch["row_idx"].to_numpy() % self._n_trees
 
-    return _count_stops(ensembles, data.numbering.apply(data.rows, "row_idx"), entering)
+
+def dealt_stop_counts(ensembles: Ensembles, data: TrainingSet) -> DataFrame:
+    """`stop_counts` when each ensemble deals the rows to its trees in turn, as disjoint bags do."""
+    turns = members(ensembles.models).selectExpr("*", "count(*) OVER (PARTITION BY ensemble_id) AS n_trees")
+    dealt = replace(ensembles, models=ensembles.models.join(turns, TREE), load=_DealtForest)
+    return _count_stops(dealt, data.numbering.apply(data.rows, "row_idx"), _DealtForest.entering)
 
 
 def _count_stops(ensembles: Ensembles, rows: DataFrame, entering: Callable | None = None) -> DataFrame:
@@ -100,7 +110,7 @@ def _count_stops(ensembles: Ensembles, rows: DataFrame, entering: Callable | Non
         }
 
     schema = "model_no int, node_no bigint, n_rows bigint, n_positive bigint"
-    partials = ensembles.scan(rows, visit, schema, divisible=entering is None)
+    partials = ensembles.scan(rows, visit, schema, divisible=True)
     return partials.groupBy(*NODE).agg(*sums_of("n_rows", "n_positive"))
 
 

@@ -14,7 +14,7 @@ from spinney.functions.chunks import Block
 from spinney.functions.numbers import sums_of
 from spinney.operators.packing import PackedBags, Volume, deal_by_column
 from spinney.operators.passes import State, Step
-from spinney.operators.scoring import Ensembles, Predictor
+from spinney.operators.scoring import Ensembles
 from spinney.operators.stored_trees import members
 
 _COMMITTEE_SCHEMA = "chosen array<int>, n_correct array<bigint>, done boolean"
@@ -24,9 +24,9 @@ _STEP_SCHEMA = "ensemble_id bigint, step int, position int, n_correct bigint"
 def prefix_vote_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
     """``positives`` and ``negatives`` per vote share ``score`` of the first ``num_models`` trees."""
 
-    def visit(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
+    def count(voters: np.ndarray, probs: np.ndarray, batch: pa.RecordBatch) -> Columns:
         labels = batch["label"].to_numpy()
-        running_votes = (predictor.probabilities(columns) >= 0.5).cumsum(axis=0)
+        running_votes = (probs >= 0.5).cumsum(axis=0)
         tallies = [np.bincount(2 * votes + labels) for votes in running_votes]
         cells = [np.flatnonzero(tally) for tally in tallies]
         votes, label = np.divmod(np.concatenate(cells), 2)
@@ -41,7 +41,7 @@ def prefix_vote_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
         "ensemble_id", "position + 1 AS num_models", "0 AS votes", "0 AS label", "0L AS n"
     )
     return (
-        ensembles.scan(ensembles.spread(rows), visit, "num_models int, votes int, label int, n bigint")
+        ensembles.combined(rows, count, "num_models int, votes int, label int, n bigint")
         .unionByName(every_prefix)
         .groupBy("ensemble_id", "num_models", F.expr("votes / num_models AS score"))
         .agg(F.expr("sum(n * label) AS positives"), F.expr("sum(n * (1 - label)) AS negatives"))
@@ -55,13 +55,13 @@ def pair_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
     with itself. Two binary votes differ exactly where one of them is wrong.
     """
 
-    def visit(predictor: Predictor, batch: pa.RecordBatch, columns: np.ndarray) -> Columns:
-        wrong = ((predictor.probabilities(columns) >= 0.5) != batch["label"].to_numpy()).astype(float)
+    def count(voters: np.ndarray, probs: np.ndarray, batch: pa.RecordBatch) -> Columns:
+        wrong = ((probs >= 0.5) != batch["label"].to_numpy()).astype(float)
         both = wrong @ wrong.T
         a, b = np.triu_indices(len(both), 1)
         return {
-            "model_a": predictor.members[a],
-            "model_b": predictor.members[b],
+            "model_a": voters[a],
+            "model_b": voters[b],
             "n_test": len(batch),
             "n_differ": both[a, a] + both[b, b] - 2 * both[a, b],
             "n_both_wrong": both[a, b],
@@ -78,7 +78,7 @@ def pair_counts(ensembles: Ensembles, rows: DataFrame) -> DataFrame:
         )
     schema = "model_a int, model_b int, n_test bigint, n_differ bigint, n_both_wrong bigint"
     return (
-        ensembles.scan(ensembles.spread(rows), visit, schema, summed=counts)
+        ensembles.combined(rows, count, schema, summed=counts)
         .groupBy("ensemble_id", "model_a", "model_b")
         .agg(*sums_of(*counts))
     )
@@ -100,8 +100,8 @@ def select_greedily(ensembles: Ensembles, rows: DataFrame, max_steps: int) -> Da
         )
     first = {"chosen": [], "n_correct": [], "done": False}
 
-    def visit(predictor: Predictor, _: pa.RecordBatch, columns: np.ndarray) -> Columns:
-        return {"features": as_bytes((predictor.probabilities(columns) >= 0.5).T)}
+    def vote(voters: np.ndarray, probs: np.ndarray, batch: pa.RecordBatch) -> Columns:
+        return {"features": as_bytes((probs >= 0.5).T)}
 
     def update(state: State, n_correct: np.ndarray) -> State:
         n_correct[state["chosen"]] = -1
@@ -113,7 +113,7 @@ def select_greedily(ensembles: Ensembles, rows: DataFrame, max_steps: int) -> Da
         steps = range(1, len(state["chosen"]) + 1)
         yield {"ensemble_id": state["bag"], "step": steps, "position": state["chosen"], "n_correct": state["n_correct"]}
 
-    votes = ensembles.scan(ensembles.spread(rows), visit, "features binary", keep=["label"]).selectExpr(
+    votes = ensembles.combined(rows, vote, "features binary", keep=["label"]).selectExpr(
         "*", "ensemble_id AS bag", f"{n_rows}L AS bag_rows"
     )
     volume = Volume(np.uint8, most_members, n_ensembles, n_rows * n_ensembles, n_rows)

@@ -1,12 +1,18 @@
 """Routing rows through trees, and combining the trees' answers."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spinney.designs import Bagging
 from spinney.functions.forest import Forest
-from spinney.operators.scoring import Ensembles
+from spinney.operators import search, stored_trees, votes
+from spinney.operators.scoring import NODE_BYTES, Ensembles
+from spinney.operators.training_set import TrainingSet
 from spinney.plans import stored_models
 from spinney.runtime import BROADCAST_BYTES, session_settings
 from spinney.sources.labelled import read_test_rows
@@ -55,6 +61,35 @@ def test_ensembles_too_large_for_one_task_are_scored_in_pieces(spark, small_tabl
         assert_same_rows(load_ensembles(spark, small_tables).scores(rows, ["row_id"]).toArrow(), whole)
 
 
+WHOLE_ENSEMBLE_JOBS = {
+    "prefixes": lambda ensembles, data: votes.prefix_vote_counts(ensembles, data.rows),
+    "pairs": lambda ensembles, data: votes.pair_counts(ensembles, data.rows),
+    "greedy": lambda ensembles, data: votes.select_greedily(ensembles, data.rows, 3),
+    "out_of_bag": lambda ensembles, data: search.out_of_bag(ensembles, Bagging(12, fraction=1.0), data.rows),
+    "refit": stored_trees.dealt_stop_counts,
+}
+
+
+@pytest.mark.parametrize("job", WHOLE_ENSEMBLE_JOBS.values(), ids=WHOLE_ENSEMBLE_JOBS)
+def test_jobs_on_all_members_give_the_same_from_pieces(spark, small_tables, job):
+    def load_a_piece(nodes):
+        if len(nodes) > 30:
+            raise MemoryError("a task got more nodes than the limit allows")
+        return Forest(nodes)
+
+    stumps = [
+        (ensemble_id, tree, *node)
+        for ensemble_id, n_trees in ((0, 12), (7, 2))
+        for tree in range(n_trees)
+        for node in ((1, tree + 1, 0.5, 0.5), (2, None, None, tree / 25), (3, None, None, 1 - tree / 30))
+    ]
+    nodes, data = spark.createDataFrame(stumps, SCHEMAS["tree_nodes"]), TrainingSet.in_folder(spark, small_tables)
+    whole = job(Ensembles.of_nodes(nodes), data).toArrow()
+    with session_settings(spark, {BROADCAST_BYTES: 30 * NODE_BYTES}):
+        assert_same_rows(job(replace(Ensembles.of_nodes(nodes), load=load_a_piece), data).toArrow(), whole)
+    assert len(whole) > 3
+
+
 def test_an_export_replaces_the_earlier_one(spark, small_tables, odd_tables, tmp_path):
     stored_models.run_export(spark, small_tables, str(tmp_path))
     stored_models.run_export(spark, odd_tables, str(tmp_path))
