@@ -24,12 +24,16 @@ _SHAPES = (
     ("access", r"(AKIA[A-Z0-9]{14,})", 18),
     ("hex", r"([0-9a-f]{16,})", 16),
 )
-# Places where a value of any shape is a credential unless it is easy to guess.
+_CREDENTIAL = r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_-]?key)"
+# Places where a value of any shape is a credential unless it is easy to guess: assignments, command-line
+# options, XML elements, request headers, URLs and the bodies of private keys.
 _CONTEXTS = (
-    r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_-]?key)"
-    r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;]))""",
+    _CREDENTIAL + r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;]))""",
+    rf"""--(?:[a-z]+-){{0,3}}{_CREDENTIAL} +(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'$<=:-][^\s"']*))""",
+    rf"<[\w:.-]{{0,24}}{_CREDENTIAL}>([^<\n]+)</",
     r"(?i:authorization: *(?:bearer|basic)) +([A-Za-z0-9+/_.~=-]+)",
     r"://[^\s:/@]+:([^\s/@]+)@",
+    r"PRIVATE KEY-----[ \t\r\n]+([A-Za-z0-9+/][A-Za-z0-9+/= \t\r\n]*[A-Za-z0-9+/=])[ \t\r\n]*-----END",
 )
 _COUNT_BYTES = 8 << 20
 

@@ -25,6 +25,10 @@ SECRETS = {
     "pwd: k8#Qz!v2Lw, next": [("guess", "k8#Qz!v2Lw")],
     "passphrase => 'vq8 zr3 kw9 jx2'": [("guess", "vq8 zr3 kw9 jx2")],
     "db://user:Vq8zR3kw9j@host Authorization: Bearer x7Kq.9Zp2w": [("guess", "Vq8zR3kw9j"), ("guess", "x7Kq.9Zp2w")],
+    "run --db-password k8#Qz!v2Lw --token 'vq8 zr3 kw9'": [("guess", "k8#Qz!v2Lw"), ("guess", "vq8 zr3 kw9")],
+    "<dbPassword>k8#Qz!v2Lw</dbPassword><password>changeme</password>": [("guess", "k8#Qz!v2Lw")],
+    "-----BEGIN PRIVATE KEY-----\nTWFkZVVw\nS2V5==\n-----END PRIVATE KEY-----": [("guess", "TWFkZVVw\nS2V5==")],
+    "run --password $DB_PW_FILE --token --verbosity-x9 <password> is unclosed k8#Qz!v2Lw": [],
     "token=token = abcdefghijklmn": [],
     "password: changeme pwd=qwertyuiop123 pwd = xxxxxxxxxxxxxxxx secret: 2019-04-01": [],
     "paſſword=abcdefghijklmn the token is mentioned": [],
