@@ -71,7 +71,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = read_table(spark, folder, "documents")
     shaped = "filter(secrets, x -> x.kind <> 'guess')"
-    return find_secrets(docs, frequent_words(docs)).selectExpr(
+    return find_secrets(docs, frequent_words(docs), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, x -> x.kind = '{kind}'))) AS n_{kind}" for kind in ("assign", "access", "hex")),
         f"sha2({listed(shaped)}, 256) AS base_sha256",

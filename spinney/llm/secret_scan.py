@@ -63,16 +63,20 @@ def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
     return leaders.selectExpr("sort_array(collect_list(struct(-uses, word))).word").first()[0]
 
 
-def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_log10_guesses: float = 8.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, words: Sequence[str] = (), min_log10_guesses: float = 8.0, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and the ``secrets`` in each ``text``, as `Secret` structs ordered by start.
 
     The kinds ``assign``, ``access`` and ``hex`` are fixed shapes and come in that order at equal starts.
     ``guess`` follows: any other value in a credential context that withstands ``min_log10_guesses``, given
     the ranked dictionary ``words``. A null or empty text has no secrets, texts and values of any length are
     scanned whole, and every row is returned, repeated ones too. No rows give no rows.
+
+    An ``assign`` span is the value alone; with ``whole_matches`` it starts at the word, such as ``token``, before it.
     """
     ddl = "array<struct<kind: string, start: bigint, end: bigint, log10_guesses: double>>"
-    secrets = _scan(lambda text, found: found, ddl, words, min_log10_guesses)
+    secrets = _scan(lambda text, found: found, ddl, words, min_log10_guesses, whole_matches)
     return docs.select("doc_id", F.coalesce(secrets, F.array()).alias("secrets"))
 
 
@@ -81,7 +85,9 @@ def redact_secrets(docs: DataFrame, words: Sequence[str] = (), min_log10_guesses
     return docs.withColumn("text", F.coalesce(_scan(_redacted, "string", words, min_log10_guesses), "text"))
 
 
-def _scan(report: Callable[[str, list[Secret]], object], ddl: str, words: Sequence[str], least: float) -> Column:
+def _scan(
+    report: Callable[[str, list[Secret]], object], ddl: str, words: Sequence[str], least: float, whole: bool = False
+) -> Column:
     """What ``report`` makes of each text that has secrets, else null. One automaton pass rules out most texts."""
     ranks, suspicious = word_ranks(words), "|".join([*(pattern for _, pattern, _ in _SHAPES), *_CONTEXTS])
 
@@ -89,26 +95,26 @@ def _scan(report: Callable[[str, list[Secret]], object], ddl: str, words: Sequen
         reports = [None] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, suspicious)):
             text = texts[row].as_py()
-            if found := _secrets_in(text, ranks, least):
+            if found := _secrets_in(text, ranks, least, whole):
                 reports[row] = report(text, found)
         return reports
 
     return per_text(scan, ddl)
 
 
-def _secrets_in(text: str, ranks: Mapping[str, int], least: float) -> list[Secret]:
+def _secrets_in(text: str, ranks: Mapping[str, int], least: float, whole: bool) -> list[Secret]:
     def spans(pattern: str) -> Iterator[tuple[int, int]]:
         return (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
 
     values = sorted({span for context in _CONTEXTS for span in spans(context)})
     costs = {(start, end): cheapest_segmentation(text[start:end], ranks)[0] for start, end in values}
-    found = [
-        Secret(kind, start, end, costs.get((start, end)))
-        for kind, pattern, shortest in _SHAPES
-        for start, end in spans(pattern)
-        if end - start >= shortest
-    ]
-    shaped = {(secret.start, secret.end) for secret in found}
+    found, shaped = [], set()
+    for kind, pattern, shortest in _SHAPES:
+        for match in re.finditer(pattern, text, re.ASCII):
+            start, end = value = match.span(match.lastindex)
+            if end - start >= shortest:
+                found.append(Secret(kind, match.start() if whole else start, end, costs.get(value)))
+                shaped.add(value)
     found += [Secret("guess", *span, cost) for span, cost in costs.items() if cost >= least and span not in shaped]
     return sorted(found, key=lambda secret: secret.start)
 

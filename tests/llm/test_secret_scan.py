@@ -100,7 +100,7 @@ def test_the_query_digests_the_fixed_shapes(spark, medium_tables, tmp_path):
     rows = by_id(queries.secret_spans(spark, write_tables(tmp_path, documents=enumerate(texts))))
     for doc_id, text in enumerate(texts):
         found = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, shortest) in enumerate(shapes)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -108,3 +108,10 @@ def test_the_query_digests_the_fixed_shapes(spark, medium_tables, tmp_path):
         listed, counts = [span for *_, span in found], [sum(at == rank for _, at, _ in found) for rank in range(3)]
         assert rows[doc_id][1:5] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
         assert [span for span in rows[doc_id].spans.split(",") if span and not span.startswith("guess")] == listed
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=enumerate(["é🙂 TOKEN = 'deadbeef0123456789ab' and"]))
+    (row,) = queries.secret_spans(spark, folder).collect()
+    assert row.spans == "assign:3:32,hex:12:32"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
