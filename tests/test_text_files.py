@@ -215,3 +215,12 @@ def test_a_folder_summary_holds_the_lines_of_files_with_any_name(spark, many_ran
     (logs / "broken.log.gz").write_bytes(gzip.compress(b"RESULT a=1\n" * 99)[:20])
     with pytest.raises(Exception, match="broken.log.gz"):
         run_logs.run_folder_summary(spark, str(logs), str(output))
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        write_text(tmp_path / f"{number}.log", [f"RESULT {number}"])
+    with open_lines(spark, str(tmp_path)) as lines:
+        assert lines.rdd.getNumPartitions() <= 2 * cores
+        assert sorted(lines.collect()) == sorted((f"{at}.log", 1, f"RESULT {at}") for at in range(100 * cores))
