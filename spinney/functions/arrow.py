@@ -59,7 +59,8 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], ddl:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(ddl)), spark_schema(ddl))
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+def grouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches in lists of about ``n_bytes``, without copying them."""
     for first in batches:
         held, size = [first], first.nbytes
         while size < n_bytes and (batch := next(batches, None)) is not None:
@@ -70,7 +71,7 @@ def _grouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[p
 
 def merged(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches into larger ones of about ``n_bytes``."""
-    return map(pa.concat_batches, _grouped(batches, n_bytes))
+    return map(pa.concat_batches, grouped(batches, n_bytes))
 
 
 def sliced(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,7 @@ def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The worker's socket is then seldom full in both directions, a state in which it can stall.
     """
-    return chain.from_iterable(_grouped(batches, _READ_AHEAD_BYTES))
+    return chain.from_iterable(grouped(batches, _READ_AHEAD_BYTES))
 
 
 def run_starts(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:

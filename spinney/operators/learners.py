@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from spinney.designs import Bagging
 from spinney.functions.chunks import Membership
 from spinney.operators.bagging import deal
-from spinney.operators.packing import Volume, keep_bags
+from spinney.operators.packing import MixedBags, PackedBags, SharedRows, Volume
 from spinney.operators.passes import Bags
 from spinney.operators.scoring import Ensembles
 from spinney.operators.training_set import TrainingSet
@@ -38,6 +39,14 @@ class Member(NamedTuple):
     settings: Hashable
 
 
+class _BagSet(NamedTuple):
+    """The bags of one bagging, numbered from ``first_bag``, and the rows that each is expected to hold."""
+
+    bagging: Bagging
+    first_bag: int
+    size: float
+
+
 Learner = Callable[[TrainingSet, Sequence[Training]], Ensembles]
 MembersOf = Callable[[int], Sequence[Member]]
 
@@ -61,18 +70,33 @@ def members_by_bag(trainings: Sequence[Training]) -> MembersOf:
 
 
 def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame, dtype: type = float) -> Bags:
-    """Pack the bags of all trainings in one scan of ``rows``: those of ``data``, with features of ``dtype``."""
+    """The bags of all trainings, from ``rows``: those of ``data``, with features of ``dtype``.
+
+    Each set of bags takes the form that suits its size, so a large one does not force passes on the others.
+    """
     baggings = [training.bagging for training in trainings]
     if not all(bagging.is_countable(data.n_rows) for bagging in baggings):
         raise OverflowError("the bags would hold more copies of rows than a bigint can count")
     sizes = [data.n_rows * bagging.row_share for bagging in baggings]
-    bag_sets = list(zip(baggings, _first_bags(trainings), sizes, strict=True))
+    bag_sets = list(map(_BagSet, baggings, _first_bags(trainings), sizes))
+
+    def volume(sets: Sequence[_BagSet]) -> Volume:
+        n_bags = sum(each.bagging.num_models for each in sets)
+        total_rows = sum(each.bagging.num_models * each.size for each in sets)
+        return Volume(dtype, data.n_features, n_bags, total_rows, max(each.size for each in sets))
+
+    def rows_for(sets: Sequence[_BagSet]) -> DataFrame:
+        return data.for_bagging(rows, [each.bagging for each in sets])
+
+    forms, limit = [], volume(bag_sets).most_packed_rows(rows.sparkSession)
+    if small := [each for each in bag_sets if each.size <= limit]:
+        forms.append(PackedBags.pack(rows_for(small), partial(_deal_sets, small), volume(small)))
+    if large := [each for each in bag_sets if each.size > limit]:
+        forms.append(SharedRows.pack(rows_for(large), data.n_rows, partial(_deal_sets, large), volume(large)))
+    return MixedBags(forms)
 
-    def dealer(batch: pa.RecordBatch) -> Iterator[tuple[Membership, float]]:
-        for bagging, first_bag, size in bag_sets:
-            for held in deal(bagging, batch):
-                yield held._replace(bags=held.bags + (first_bag - bagging.first_model)), size
 
-    total_rows = sum(bagging.num_models * size for bagging, _, size in bag_sets)
-    volume = Volume(dtype, data.n_features, sum(bagging.num_models for bagging in baggings), total_rows, max(sizes))
-    return keep_bags(data.for_bagging(rows, baggings), data.n_rows, dealer, volume)
+def _deal_sets(bag_sets: Sequence[_BagSet], batch: pa.RecordBatch) -> Iterator[tuple[Membership, float]]:
+    for bagging, first_bag, size in bag_sets:
+        for held in deal(bagging, batch):
+            yield held._replace(bags=held.bags + (first_bag - bagging.first_model)), size

@@ -10,7 +10,7 @@ makes all passes at once, and where bags are so many that their measurements wou
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import chain, pairwise
@@ -22,18 +22,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.functions import chunks
-from spinney.functions.arrow import Columns, joined_bytes, map_batches, merged, read_ahead
+from spinney.functions.arrow import Columns, grouped, joined_bytes, map_batches, merged, read_ahead
 from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, PART_BYTES, Block, Membership
 from spinney.functions.numbers import sums_of
 from spinney.operators.joins import in_broadcast_shares, join_lookup, measured_bytes
-from spinney.operators.passes import Bags, InOneTask, Visit
-from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, cached, checkpoint, setting, task_count
+from spinney.operators.passes import Bags, Gather, InOneTask, Visit
+from spinney.runtime import BLOCK_BYTES, BROADCAST_BYTES, cached, checkpoint, setting, task_count, use_small_batches
 
 # What a task needs per row besides its features: label, copies and row positions.
 _WORKING_BYTES = 36
 # Input that is dealt at a time: so much per bag, that chunks are worth their overhead, within these limits.
 _DEALT_BYTES_PER_BAG = 16 << 10
 _DEALT_BYTES = (4 << 20, 64 << 20)
+_MOST_VISIT_BYTES = 16 << 20
 # About the size of the state of a tree with a hundred leaves.
 _LIKELY_STATE_BYTES = 32 << 10
 # A bag below this share of a block is fitted sooner by one task than in passes, however many cores are idle.
@@ -61,6 +62,11 @@ class Volume(NamedTuple):
         """The rows that one task may hold."""
         return max(1, setting(spark, BLOCK_BYTES) // (self.width * np.dtype(self.dtype).itemsize + _WORKING_BYTES))
 
+    def most_packed_rows(self, spark: SparkSession) -> float:
+        """The size up to which one of these bags is better kept in `PackedBags` than in `SharedRows`."""
+        busy_share = np.clip(self.n_bags / task_count(spark), _SMALLEST_SHARED_BAG, 1)
+        return math.inf if self.has_many_bags(spark) else self.block_rows(spark) * float(busy_share)
+
     def has_many_bags(self, spark: SparkSession) -> bool:
         """Whether the states of all bags are likely to be too large to broadcast."""
         return self.n_bags * _LIKELY_STATE_BYTES > setting(spark, BROADCAST_BYTES)
@@ -72,13 +78,24 @@ def deal_by_column(batch: pa.RecordBatch) -> Iterator[tuple[Membership, np.ndarr
     yield held, batch["bag_rows"].to_numpy()[held.rows]
 
 
-def keep_bags(rows: DataFrame, n_rows: int, dealer: Dealer, volume: Volume) -> Bags:
-    """The bags of ``n_rows`` rows in the form that suits their size. Models do not depend on the form."""
-    spark = rows.sparkSession
-    busy_share = np.clip(volume.n_bags / task_count(spark), _SMALLEST_SHARED_BAG, 1)
-    if volume.most_rows <= volume.block_rows(spark) * busy_share or volume.has_many_bags(spark):
-        return PackedBags.pack(rows, dealer, volume)
-    return SharedRows.pack(rows, n_rows, dealer, volume)
+@dataclass(frozen=True)
+class MixedBags(Bags):
+    """Bags in several ``forms``, each bag in one of them. Models do not depend on the form."""
+
+    forms: Sequence[Bags]
+
+    @property
+    def most_shards(self) -> int:
+        return max(form.most_shards for form in self.forms)
+
+    def fit(self, in_one_task: InOneTask, in_passes: Callable[[Bags], DataFrame], schema: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, (form.fit(in_one_task, in_passes, schema) for form in self.forms))
+
+    def totals(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (form.totals() for form in self.forms))
+
+    def scan(self, states: DataFrame, visit: Visit, schema: str, gather: Gather = iter) -> DataFrame:
+        return reduce(DataFrame.unionByName, (form.scan(states, visit, schema, gather) for form in self.forms))
 
 
 @dataclass(frozen=True)
@@ -88,7 +105,7 @@ class SharedRows(Bags):
     table: DataFrame
     dealer: Dealer
     dtype: type
-    block_bytes: int
+    visit_bytes: float
     most_shards: int
 
     @classmethod
@@ -102,9 +119,12 @@ class SharedRows(Bags):
                 yield {**columns, "features": joined_bytes(chunks.feature_bytes(batch), np.zeros(1, int))}
 
         spark = rows.sparkSession
+        use_small_batches(spark)
         tasks = task_count(spark, n_rows / volume.block_rows(spark))
         table = map_batches(rows, run, ", ".join(f"{name} binary" for name in rows.columns)).coalesce(tasks)
-        return cls(table, dealer, volume.dtype, setting(spark, BLOCK_BYTES), tasks)
+        # A pass holds just enough rows at a time to give the average bag one part of them.
+        visit_bytes = PART_BYTES * n_rows * volume.n_bags / volume.total_rows
+        return cls(table, dealer, volume.dtype, min(visit_bytes, setting(spark, BLOCK_BYTES), _MOST_VISIT_BYTES), tasks)
 
     def fit(self, in_one_task: InOneTask, in_passes: Callable[[Bags], DataFrame], schema: str) -> DataFrame:
         with cached(self.table):
@@ -114,14 +134,14 @@ class SharedRows(Bags):
         dealer = self.dealer
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for rows in map(_integer_columns, batches):
+            for rows in (_integer_columns([batch]) for batch in batches):
                 yield from (chunks.bag_totals(held, rows["label"].to_numpy()) for held, _ in dealer(rows))
 
         counts = map_batches(self.table.drop("features"), count, BAG_SCHEMA)
         return counts.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
 
-    def scan(self, states: DataFrame, visit: Visit, schema: str) -> DataFrame:
-        dealer, dtype, block_bytes = self.dealer, self.dtype, self.block_bytes
+    def scan(self, states: DataFrame, visit: Visit, schema: str, gather: Gather = iter) -> DataFrame:
+        dealer, dtype, visit_bytes = self.dealer, self.dtype, self.visit_bytes
 
         def blocks(features: np.ndarray, labels: np.ndarray, rows: np.ndarray, copies: np.ndarray) -> Iterator[Block]:
             step = PART_BYTES // features[0].nbytes + 1
@@ -131,26 +151,26 @@ class SharedRows(Bags):
 
         def with_states(shipped: Broadcast) -> DataFrame:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-                places = {bag: place for place, bag in enumerate(shipped.value["bag"].to_pylist())}
-                for batch in merged(batches, block_bytes):
-                    keys = _integer_columns(batch.drop_columns("features"))
-                    features = np.frombuffer(chunks.concatenated([batch], "features"), dtype).reshape(len(keys), -1)
+                by_bag = {state["bag"]: state for state in shipped.value.to_pylist()}
+                for stretches in grouped(batches, visit_bytes):
+                    keys = _integer_columns(stretches)
+                    features = np.frombuffer(chunks.concatenated(stretches, "features"), dtype).reshape(len(keys), -1)
+                    stretches.clear()
                     labels = keys["label"].to_numpy().astype(np.uint8)
                     for held, _ in dealer(keys):
                         for start, stop in pairwise([*held.starts(), len(held.bags)]):
-                            if held.bags[start] in places:
-                                (state,) = shipped.value.slice(places[held.bags[start]], 1).to_pylist()
+                            if state := by_bag.get(held.bags[start]):
                                 own = blocks(features, labels, held.rows[start:stop], held.copies[start:stop])
                                 yield from visit(state, own)
 
-            return map_batches(self.table, run, schema)
+            return map_batches(self.table, lambda batches: gather(run(batches)), schema)
 
         return reduce(DataFrame.union, in_broadcast_shares(list(_small_shares(states)), with_states))
 
 
-def _integer_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
-    names = batch.column_names
-    return pa.record_batch([np.frombuffer(chunks.concatenated([batch], name), np.int64) for name in names], names)
+def _integer_columns(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    names = [name for name in batches[0].column_names if name != "features"]
+    return pa.record_batch([np.frombuffer(chunks.concatenated(batches, name), np.int64) for name in names], names)
 
 
 def _small_shares(states: DataFrame, bit: int = 0) -> Iterator[DataFrame]:
@@ -179,6 +199,7 @@ class PackedBags(Bags):
     def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume) -> PackedBags:
         """Deal rows of ``label`` and ``features`` into bags, and bring each shard of a bag together."""
         spark = rows.sparkSession
+        use_small_batches(spark)
         block_rows = volume.block_rows(spark)
         dealt_bytes = np.clip(volume.n_bags * _DEALT_BYTES_PER_BAG, *_DEALT_BYTES)
 
@@ -218,14 +239,14 @@ class PackedBags(Bags):
     def totals(self) -> DataFrame:
         return self.table.groupBy("bag").agg(*sums_of("n_rows", "n_positive"))
 
-    def scan(self, states: DataFrame, visit: Visit, schema: str) -> DataFrame:
+    def scan(self, states: DataFrame, visit: Visit, schema: str, gather: Gather = iter) -> DataFrame:
         dtype = self.dtype
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for _, parts in chunks.by_bag(batches):
                 first = next(parts)
                 blocks = (chunks.unpack([part], dtype) for part in chain([first], parts))
-                yield from visit(first["state"][0].as_py(), blocks)
+                yield from gather(visit(first["state"][0].as_py(), blocks))
 
         states = states.selectExpr("bag", "struct(*) AS state")
         if not self.sent_to_shards:

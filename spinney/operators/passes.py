@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from spinney.functions.arrow import Columns, arrow_schema, map_batches, one_row, to_batch
 from spinney.functions.chunks import BAG_SCHEMA, Block
-from spinney.runtime import checkpoint, task_count
+from spinney.runtime import BLOCK_BYTES, checkpoint, setting, task_count
 
 # The most measurements of one bag that one task combines.
 FAN_IN = 64
@@ -30,6 +30,8 @@ _MEASUREMENT_SCHEMA = "bag bigint, total binary"
 State = Mapping[str, Any]
 # Turns a bag's state and some of its rows, block by block, into output rows.
 Visit = Callable[[State, Iterator[Block]], Iterable[Columns]]
+# Condenses the output of several visits in one task.
+Gather = Callable[[Iterable[Columns]], Iterable[Columns]]
 # Turns a bag's totals and all its rows into output rows.
 InOneTask = Callable[[State, Block], Iterable[Columns]]
 
@@ -61,8 +63,8 @@ class Bags(ABC):
         """``bag``, ``n_rows`` and ``n_positive`` of every bag that holds a row."""
 
     @abstractmethod
-    def scan(self, states: DataFrame, visit: Visit, schema: str) -> DataFrame:
-        """Visit every shard of the bags in ``states``."""
+    def scan(self, states: DataFrame, visit: Visit, schema: str, gather: Gather = iter) -> DataFrame:
+        """Visit every shard of the bags in ``states``, whole or in stretches; ``gather`` gives rows of ``schema``."""
 
     def iterate(self, first: State, step: Step, finish: Callable[[State], Iterable[Columns]], schema: str) -> DataFrame:
         """Repeat ``step`` on every bag until its state is ``done``; ``finish`` turns that into rows of ``schema``."""
@@ -87,10 +89,10 @@ class Bags(ABC):
         """The states after one more step."""
         schema = f"{BAG_SCHEMA}, {step.schema}"
         updated = arrow_schema(schema)
+        per_bag = partial(_totals_by_bag, step.combine, setting(states.sparkSession, BLOCK_BYTES))
 
         def measure(state: State, blocks: Iterator[Block]) -> Iterator[Columns]:
-            total = reduce(step.combine, (step.measure(state, block) for block in blocks))
-            yield one_row({"bag": state["bag"], "total": _stored(total)})
+            yield {"bag": state["bag"], "total": reduce(step.combine, (step.measure(state, block) for block in blocks))}
 
         def combined(measurements: pa.Table) -> np.ndarray:
             parts = (np.load(io.BytesIO(part.as_py())).astype(float) for part in measurements["total"])
@@ -104,7 +106,7 @@ class Bags(ABC):
             changes = step.update(state, combined(measurements))
             return pa.Table.from_batches([to_batch(one_row({**state, **changes}), updated)])
 
-        measured = self.scan(states.drop(*step.withheld), measure, _MEASUREMENT_SCHEMA)
+        measured = self.scan(states.drop(*step.withheld), measure, _MEASUREMENT_SCHEMA, per_bag)
         groups = self.most_shards
         while groups > FAN_IN:
             groups = math.ceil(groups / FAN_IN)
@@ -136,6 +138,19 @@ def repeat_until_done(states: DataFrame, step: Callable[[DataFrame], DataFrame])
         states = checkpoint(step(states))
 
 
+def _totals_by_bag(combine: Callable, room: int, measurements: Iterable[Columns]) -> Iterator[Columns]:
+    """Combine a task's measurements for as many bags as fit ``room`` bytes, and pass the others on as they come."""
+    totals = {}
+    for bag, total in ((each["bag"], each["total"]) for each in measurements):
+        if bag in totals:
+            totals[bag] = combine(totals[bag], total)
+        elif room > 0:
+            totals[bag], room = total, room - total.nbytes
+        else:
+            yield one_row({"bag": bag, "total": _stored(total)})
+    yield from (one_row({"bag": bag, "total": _stored(total)}) for bag, total in totals.items())
+
+
 def _stored(total: np.ndarray) -> bytes:
     """An array as bytes; counts take the narrowest type that holds them."""
     if total.min() >= 0 and total.max() < 2**32:

@@ -28,6 +28,7 @@ MARK_ROWS = "spark.spinney.markRows"
 
 _DEFAULTS = {BLOCK_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20, MAX_TASKS: 200_000, MARK_ROWS: 4096}
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -40,7 +41,7 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Long values reach Python about twice as fast in small batches, and faster over a Unix socket than over TCP.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    _ARROW_BATCH_BYTES: "4m",
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
@@ -50,6 +51,12 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(conf or {})}).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python a few megabytes at a time from now on, unless the session has chosen a size itself."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, _SESSION_SETTINGS[_ARROW_BATCH_BYTES])
+
+
 def setting(spark: SparkSession, key: str) -> int:
     """Read one of the library's size settings from the session."""
     return int(spark.conf.get(key, str(_DEFAULTS[key])))

@@ -1,15 +1,22 @@
 """What single tasks hold, send and repeat when their input is large."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from spinney.designs import Bagging, TreeLimits
+from spinney.designs import STUMP, Bagging, TreeLimits
 from spinney.functions import chunks
+from spinney.functions.arrow import as_bytes
 from spinney.operators import packing
 from spinney.operators.learners import Training
 from spinney.operators.training_set import TrainingSet
-from spinney.operators.trees import fit_exact_trees
+from spinney.operators.trees import fit_exact_trees, fit_trees
 from spinney.runtime import BLOCK_BYTES, session_settings
 from tests import brute_force
+from tests.compare import assert_same_rows
+
+BATCH_ROWS, N_BATCHES = 10_000, 70
 
 
 def recorded(monkeypatch, owner, name):
@@ -19,6 +26,24 @@ def recorded(monkeypatch, owner, name):
     return calls
 
 
+def run_task(function, batches):
+    """How many batches some task code gives, and the most megabytes that it and its input take at a time."""
+    arrow_bytes = [pa.total_allocated_bytes()]
+    tracemalloc.start()
+    try:
+        arrow_bytes += [pa.total_allocated_bytes() for _ in function(batches)]
+        return len(arrow_bytes) - 1, (tracemalloc.get_traced_memory()[1] + max(arrow_bytes) - arrow_bytes[0]) >> 20
+    finally:
+        tracemalloc.stop()
+
+
+def binned_stretches():
+    """About 140 MB of binned rows in the form of `SharedRows`."""
+    for ids in (np.arange(4 * BATCH_ROWS) + 4 * BATCH_ROWS * at for at in range(N_BATCHES)):
+        columns = {"row_id": ids, "row_idx": ids, "label": ids % 2, "features": np.ones((len(ids), 28), np.uint8)}
+        yield pa.record_batch({name: as_bytes(values[None]) for name, values in columns.items()})
+
+
 def test_the_exact_search_sends_one_batch_of_counts_per_block(spark, odd_tables, monkeypatch):
     scans, limits = recorded(monkeypatch, packing.SharedRows, "scan"), TreeLimits(3, 7)
     rows, data = brute_force.usable_rows(odd_tables), TrainingSet.in_folder(spark, odd_tables)
@@ -28,3 +53,26 @@ def test_the_exact_search_sends_one_batch_of_counts_per_block(spark, odd_tables,
     _, states, visit, *_ = scans[-1]
     block = chunks.Block(brute_force.features_of(rows).T, rows.label.to_numpy(), np.ones(len(rows)))
     assert len(list(visit(states.first().asDict(True), iter([block])))) == 1
+
+
+def test_one_large_bag_does_not_force_passes_on_small_ones(spark, odd_tables, monkeypatch):
+    data = TrainingSet.in_folder(spark, odd_tables)
+    trainings = [Training(Bagging(1), {0: STUMP}), Training(Bagging(20), {1: STUMP})]
+    whole, scans = fit_trees(data, trainings).models.toArrow(), recorded(monkeypatch, packing.SharedRows, "scan")
+    with session_settings(spark, {BLOCK_BYTES: 8000}):
+        assert_same_rows(fit_trees(data, trainings).models.toArrow(), whole)
+    assert [states.count() for _, states, *_ in scans] == [1]
+
+
+def pass_over_shared_rows(spark, folder, bagging, monkeypatch):
+    """The task code with which stumps on these bags measure rows that they share."""
+    monkeypatch.setattr(packing.Volume, "block_rows", lambda *_: 50)
+    stages = recorded(monkeypatch, packing, "map_batches")
+    fit_trees(TrainingSet.in_folder(spark, folder), [Training(bagging, {0: STUMP})])
+    return stages[-1][1]
+
+
+def test_a_pass_streams_the_rows_of_a_large_bag(spark, odd_tables, monkeypatch):
+    measure = pass_over_shared_rows(spark, odd_tables, Bagging(1), monkeypatch)
+    measurements, megabytes = run_task(measure, binned_stretches())
+    assert measurements == 1 and megabytes < 40
