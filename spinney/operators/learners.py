@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
@@ -88,14 +89,28 @@ def pack_bags(data: TrainingSet, trainings: Sequence[Training], rows: DataFrame,
     def rows_for(sets: Sequence[_BagSet]) -> DataFrame:
         return data.for_bagging(rows, [each.bagging for each in sets])
 
+    def packed(sets: Sequence[_BagSet]) -> PackedBags:
+        sets, twins = (sets, {}) if volume(bag_sets).has_many_bags(rows.sparkSession) else _without_twins(sets)
+        return replace(PackedBags.pack(rows_for(sets), partial(_deal_sets, sets), volume(sets)), twins=twins)
+
     forms, limit = [], volume(bag_sets).most_packed_rows(rows.sparkSession)
     if small := [each for each in bag_sets if each.size <= limit]:
-        forms.append(PackedBags.pack(rows_for(small), partial(_deal_sets, small), volume(small)))
+        forms.append(packed(small))
     if large := [each for each in bag_sets if each.size > limit]:
         forms.append(SharedRows.pack(rows_for(large), data.n_rows, partial(_deal_sets, large), volume(large)))
     return MixedBags(forms)
 
 
+def _without_twins(bag_sets: Sequence[_BagSet]) -> tuple[list[_BagSet], dict[int, list[int]]]:
+    """The first set of each bagging, and for each of its bags the later ones that hold the same rows."""
+    firsts, twins = {}, {}
+    for each in bag_sets:
+        if (first := firsts.setdefault(each.bagging, each)) is not each:
+            for at in range(each.bagging.num_models):
+                twins.setdefault(first.first_bag + at, []).append(each.first_bag + at)
+    return list(firsts.values()), twins
+
+
 def _deal_sets(bag_sets: Sequence[_BagSet], batch: pa.RecordBatch) -> Iterator[tuple[Membership, float]]:
     for bagging, first_bag, size in bag_sets:
         for held in deal(bagging, batch):

@@ -10,8 +10,8 @@ makes all passes at once, and where bags are so many that their measurements wou
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -187,6 +187,7 @@ class PackedBags(Bags):
     """A ``table`` of chunks of rows, with the chunks of one shard together on one task.
 
     If the bags are too many to broadcast their states, each state is ``sent_to_shards`` by a shuffle.
+    Where no bag is sharded, ``twins`` can name further bags with the same rows; each is fitted by itself.
     """
 
     table: DataFrame
@@ -194,6 +195,7 @@ class PackedBags(Bags):
     most_shards: int
     tasks: int
     sent_to_shards: bool
+    twins: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def pack(cls, rows: DataFrame, dealer: Dealer, volume: Volume) -> PackedBags:
@@ -219,13 +221,14 @@ class PackedBags(Bags):
         return cls(shuffled, volume.dtype, math.ceil(volume.most_rows / block_rows), tasks, volume.has_many_bags(spark))
 
     def fit(self, in_one_task: InOneTask, in_passes: Callable[[Bags], DataFrame], schema: str) -> DataFrame:
-        dtype = self.dtype
+        dtype, twins = self.dtype, self.twins
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for bag, parts in chunks.by_bag(batches):
                 block = chunks.unpack(list(parts), dtype)
                 totals = {"n_rows": int(block.copies.sum()), "n_positive": int(block.copies @ block.labels)}
-                yield from in_one_task({"bag": bag, **totals}, block)
+                for number in (bag, *twins.get(bag, ())):
+                    yield from in_one_task({"bag": number, **totals}, block)
 
         if self.most_shards <= 1:
             return map_batches(self.table, run, schema)

@@ -44,7 +44,8 @@ class SearchPlan:
     """The trainings that a list of designs needs, and the ``ensemble_ids`` that the designs read.
 
     In shared mode, designs that differ only in aggregation read one ensemble, and ensembles with
-    the same bagging are fitted on one copy of its bags. In naive mode nothing is shared.
+    the same bagging are fitted on one copy of its bags. In naive mode every design fits all its
+    models from scratch, though the rows of equal bags need to travel only once.
     """
 
     def __init__(self, designs: Iterable[Design], mode: str = SHARED) -> None:

@@ -7,14 +7,14 @@ import pyarrow as pa
 
 from spinney.designs import STUMP, Bagging, TreeLimits
 from spinney.functions import chunks
-from spinney.functions.arrow import as_bytes
+from spinney.functions.arrow import as_bytes, one_row
 from spinney.operators import packing
-from spinney.operators.learners import Training
+from spinney.operators.learners import Training, pack_bags
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
 from spinney.runtime import BLOCK_BYTES, session_settings
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffled_bytes
 
 BATCH_ROWS, N_BATCHES = 10_000, 70
 
@@ -76,3 +76,17 @@ def test_a_pass_streams_the_rows_of_a_large_bag(spark, odd_tables, monkeypatch):
     measure = pass_over_shared_rows(spark, odd_tables, Bagging(1), monkeypatch)
     measurements, megabytes = run_task(measure, binned_stretches())
     assert measurements == 1 and megabytes < 40
+
+
+def test_equal_bags_are_shuffled_once_and_fitted_one_by_one(spark, medium_tables):
+    data = TrainingSet.in_folder(spark, medium_tables)
+
+    def fitted(times):
+        bags = pack_bags(data, [Training(Bagging(3, 0.5), {})] * times, data.rows)
+        before = shuffled_bytes(spark)
+        sizes = bags.fit(lambda bag, _: [one_row(bag)], None, chunks.BAG_SCHEMA).collect()
+        return sorted(sizes), shuffled_bytes(spark) - before
+
+    (alone, once), (together, six_times) = fitted(1), fitted(6)
+    assert together == [(bag, *alone[bag % 3][1:]) for bag in range(18)]
+    assert six_times < 1.1 * once
