@@ -114,6 +114,11 @@ def as_columns(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return transposed(as_matrix(column))
 
 
+def each_feature(batches: Sequence[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The values of one of the ``features`` after another, so that only one is copied at a time."""
+    return map(np.concatenate, zip(*(as_matrix(batch["features"]).T for batch in batches), strict=True))
+
+
 def as_arrays(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as an array."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

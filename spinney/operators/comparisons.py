@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.arrow import Columns, as_columns, as_matrix, map_batches, merged, read_ahead
+from spinney.functions.arrow import Columns, as_columns, as_matrix, each_feature, grouped, map_batches
 from spinney.functions.lookups import array_literal
 from spinney.functions.numbers import sums_of
 from spinney.operators.joins import join_lookup
@@ -104,10 +105,12 @@ def distribution_gaps(train: DataFrame, test: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in merged(read_ahead(batches), _COUNTED_BYTES):
-            for position, values in enumerate([batch["label"].to_numpy(), *as_columns(batch["features"])]):
+        for held in grouped(batches, _COUNTED_BYTES):
+            labels = np.concatenate([batch["label"].to_numpy() for batch in held])
+            for position, values in enumerate(chain([labels], each_feature(held))):
                 distinct, counts = np.unique(values + 0.0, return_counts=True)
                 yield {"position": position, "value": distinct, "n": counts}
+            held.clear()
 
     schema = "position int, value double, n bigint"
     in_train, in_test = (map_batches(rows.drop("row_id"), count, schema) for rows in (train, test))

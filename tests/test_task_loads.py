@@ -7,8 +7,8 @@ import pyarrow as pa
 
 from spinney.designs import STUMP, Bagging, TreeLimits
 from spinney.functions import chunks
-from spinney.functions.arrow import as_bytes, one_row
-from spinney.operators import packing
+from spinney.functions.arrow import as_arrays, as_bytes, one_row
+from spinney.operators import comparisons, packing
 from spinney.operators.learners import Training, pack_bags
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
@@ -37,6 +37,13 @@ def run_task(function, batches):
         tracemalloc.stop()
 
 
+def labelled_batches():
+    """About 160 MB of labelled rows."""
+    for ids in (np.arange(BATCH_ROWS) + BATCH_ROWS * at for at in range(N_BATCHES)):
+        features = as_arrays((ids[:, None] + np.arange(28)) % 7 / 2)
+        yield pa.record_batch({"row_id": ids, "label": (ids % 2).astype(np.int32), "features": features})
+
+
 def binned_stretches():
     """About 140 MB of binned rows in the form of `SharedRows`."""
     for ids in (np.arange(4 * BATCH_ROWS) + 4 * BATCH_ROWS * at for at in range(N_BATCHES)):
@@ -90,3 +97,9 @@ def test_equal_bags_are_shuffled_once_and_fitted_one_by_one(spark, medium_tables
     (alone, once), (together, six_times) = fitted(1), fitted(6)
     assert together == [(bag, *alone[bag % 3][1:]) for bag in range(18)]
     assert six_times < 1.1 * once
+
+
+def test_distributions_are_counted_without_copies_of_the_rows(spark, odd_tables, monkeypatch):
+    stages, rows = recorded(monkeypatch, comparisons, "map_batches"), TrainingSet.in_folder(spark, odd_tables).rows
+    comparisons.distribution_gaps(rows, rows)
+    assert run_task(stages[0][1], labelled_batches())[1] < 50
