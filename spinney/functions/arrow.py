@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, object]
 
 _READ_AHEAD_BYTES = 128 << 20
+# For stages that see all training rows, often with several workers per task.
+SHORT_READ_AHEAD = 16 << 20
 _ROWS_PER_COPY = 1024
 
 
@@ -79,12 +81,12 @@ def sliced(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.Rec
     return (batch.slice(start, most_rows) for batch in batches for start in range(0, len(batch), most_rows))
 
 
-def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_ahead(batches: Iterator[pa.RecordBatch], n_bytes: int = _READ_AHEAD_BYTES) -> Iterator[pa.RecordBatch]:
     """The same batches, fetched many at a time, for task code whose output is as large as its input.
 
     The worker's socket is then seldom full in both directions, a state in which it can stall.
     """
-    return chain.from_iterable(grouped(batches, _READ_AHEAD_BYTES))
+    return chain.from_iterable(grouped(batches, n_bytes))
 
 
 def run_starts(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:

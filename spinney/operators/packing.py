@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.functions import chunks
-from spinney.functions.arrow import Columns, grouped, joined_bytes, map_batches, merged, read_ahead
+from spinney.functions.arrow import SHORT_READ_AHEAD, Columns, grouped, joined_bytes, map_batches, merged, read_ahead
 from spinney.functions.chunks import BAG_SCHEMA, CHUNK_SCHEMA, PART_BYTES, Block, Membership
 from spinney.functions.numbers import sums_of
 from spinney.operators.joins import in_broadcast_shares, join_lookup, measured_bytes
@@ -114,7 +114,7 @@ class SharedRows(Bags):
         numbers = [name for name in rows.columns if name != "features"]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in merged(read_ahead(batches), PART_BYTES):
+            for batch in merged(read_ahead(batches, SHORT_READ_AHEAD), PART_BYTES):
                 columns = {name: [batch[name].to_numpy().astype(np.int64).tobytes()] for name in numbers}
                 yield {**columns, "features": joined_bytes(chunks.feature_bytes(batch), np.zeros(1, int))}
 
@@ -206,7 +206,7 @@ class PackedBags(Bags):
         dealt_bytes = np.clip(volume.n_bags * _DEALT_BYTES_PER_BAG, *_DEALT_BYTES)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in merged(read_ahead(batches), dealt_bytes):
+            for batch in merged(read_ahead(batches, SHORT_READ_AHEAD), dealt_bytes):
                 for held, bag_rows in dealer(batch):
                     yield chunks.pack(batch, held, shards=np.maximum(1, np.ceil(bag_rows / block_rows)))
 

@@ -103,3 +103,11 @@ def test_distributions_are_counted_without_copies_of_the_rows(spark, odd_tables,
     stages, rows = recorded(monkeypatch, comparisons, "map_batches"), TrainingSet.in_folder(spark, odd_tables).rows
     comparisons.distribution_gaps(rows, rows)
     assert run_task(stages[0][1], labelled_batches())[1] < 50
+
+
+def test_rows_are_packed_a_few_at_a_time(spark, odd_tables, monkeypatch):
+    stages, data = recorded(monkeypatch, packing, "map_batches"), TrainingSet.in_folder(spark, odd_tables)
+    for block_bytes in (8000, 1 << 27):
+        with session_settings(spark, {BLOCK_BYTES: block_bytes}):
+            pack_bags(data, [Training(Bagging(2, 0.5), {})], data.rows)
+        assert run_task(stages[-1][1], labelled_batches())[1] < 50
