@@ -8,7 +8,7 @@ import pyarrow as pa
 from spinney.designs import STUMP, Bagging, TreeLimits
 from spinney.functions import chunks
 from spinney.functions.arrow import as_arrays, as_bytes, one_row
-from spinney.operators import comparisons, packing
+from spinney.operators import comparisons, logistic, packing
 from spinney.operators.learners import Training, pack_bags
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
@@ -111,3 +111,13 @@ def test_rows_are_packed_a_few_at_a_time(spark, odd_tables, monkeypatch):
         with session_settings(spark, {BLOCK_BYTES: block_bytes}):
             pack_bags(data, [Training(Bagging(2, 0.5), {})], data.rows)
         assert run_task(stages[-1][1], labelled_batches())[1] < 50
+
+
+def test_only_rows_with_far_outliers_take_the_slow_factorisation(monkeypatch):
+    slow, columns = recorded(monkeypatch, logistic, "_factor"), np.random.default_rng(0).normal(size=(3, 500))
+    state, block = {"earlier_fits": [], "trial": [0.0] * 4}, chunks.Block(columns, np.arange(500) % 2, np.ones(500))
+    factor, inputs = logistic._measure(state, block)[2:], np.vstack([np.ones(500), columns])
+    assert np.allclose(factor.T @ factor, inputs @ inputs.T / 4, rtol=1e-10, atol=0) and not slow
+    columns[:, 0] = 1e9
+    logistic._measure(state, block)
+    assert len(slow) == 1
