@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spinney.functions.arrow import Columns, as_bytes, as_columns, map_batches, merged
+from spinney.functions.arrow import Columns, as_bytes, as_columns, each_feature, grouped, map_batches
 from spinney.functions.gini import scaled_gains
 
 DEFAULT_BINS = 64
@@ -42,11 +42,13 @@ def count_cells(rows: DataFrame, marks: list[np.ndarray]) -> list[np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = [np.zeros((2, 2 * len(own) + 1), np.int64) for own in marks]
-        for batch in merged(batches, _SORTED_BYTES):
-            columns, labels = as_columns(batch["features"]), batch["label"].to_numpy()
-            for label in (0, 1):
-                for position, values in enumerate(np.sort(columns.compress(labels == label, axis=1))):
-                    counts[position][label] += sizes_of_cells(values, marks[position])
+        for held in grouped(batches, _SORTED_BYTES):
+            labels = np.concatenate([batch["label"].to_numpy() for batch in held])
+            classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+            for position, values in enumerate(each_feature(held)):
+                for label, members in enumerate(classes):
+                    counts[position][label] += sizes_of_cells(np.sort(values.take(members)), marks[position])
+            held.clear()
         yield {"position": range(len(marks)), "counts": [each.tobytes() for each in counts]}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

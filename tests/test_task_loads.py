@@ -8,7 +8,7 @@ import pyarrow as pa
 from spinney.designs import STUMP, Bagging, TreeLimits
 from spinney.functions import chunks
 from spinney.functions.arrow import as_arrays, as_bytes, one_row
-from spinney.operators import comparisons, logistic, packing
+from spinney.operators import binning, comparisons, logistic, packing
 from spinney.operators.learners import Training, pack_bags
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
@@ -121,3 +121,9 @@ def test_only_rows_with_far_outliers_take_the_slow_factorisation(monkeypatch):
     columns[:, 0] = 1e9
     logistic._measure(state, block)
     assert len(slow) == 1
+
+
+def test_cells_are_counted_without_copies_of_the_rows(spark, odd_tables, monkeypatch):
+    stages = recorded(monkeypatch, binning, "map_batches")
+    TrainingSet.in_folder(spark, odd_tables).prepare()
+    assert run_task(stages[0][1], labelled_batches())[1] < 50
