@@ -12,7 +12,9 @@ from spinney.operators import binning, comparisons, logistic, packing
 from spinney.operators.learners import Training, pack_bags
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
+from spinney.plans import training
 from spinney.runtime import BLOCK_BYTES, session_settings
+from spinney.sources.tables import table_path
 from tests import brute_force
 from tests.compare import assert_same_rows, shuffled_bytes
 
@@ -127,3 +129,18 @@ def test_cells_are_counted_without_copies_of_the_rows(spark, odd_tables, monkeyp
     stages = recorded(monkeypatch, binning, "map_batches")
     TrainingSet.in_folder(spark, odd_tables).prepare()
     assert run_task(stages[0][1], labelled_batches())[1] < 50
+
+
+def test_a_large_file_is_spread_over_the_tasks_and_small_ones_are_not_cached(spark, odd_tables, tmp_path, monkeypatch):
+    rows, path = brute_force.usable_rows(odd_tables), table_path(tmp_path, "train_rows")
+    rows = rows.assign(source_file=["large" if at < 200 else f"small-{at // 50}" for at in range(len(rows))])
+    rows.to_parquet(path)
+    caches = recorded(monkeypatch, packing, "cached")
+    with session_settings(spark, {BLOCK_BYTES: 15_000}):
+        nodes = training.run_source_file_trees(spark, path, str(tmp_path / "model"), STUMP)
+    trees = {name: brute_force.grow(own, STUMP) for name, own in rows.groupby("source_file")}
+    assert brute_force.trees_of(nodes, "source_file") == trees
+    ((table,),) = caches
+    loads = table.selectExpr("spark_partition_id() AS task", "length(features) / (28 * 8) AS n").groupBy("task")
+    per_task = [n_rows for _, n_rows in loads.sum("n").collect()]
+    assert sum(per_task) == 200 and max(per_task) < 100
