@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 import numpy as np
@@ -15,26 +17,46 @@ from spinney.functions.arrow import as_matrix
 from spinney.functions.draws import uniform
 from spinney.operators.binning import DEFAULT_BINS, binned, choose_edges, count_cells
 from spinney.operators.ordering import RANGE, Numbering, Ranges
-from spinney.runtime import MARK_ROWS, setting
+from spinney.runtime import MARK_ROWS, cached, setting
 from spinney.sources.labelled import labelled, read_rows
 from spinney.sources.tables import N_FEATURES, table_path
 
 # If a class turns out to hold a smaller share of a table's rows, the sample takes a scan of its own.
 _LIKELY_CLASS_SHARE = 0.3
 
+_SHARED: ContextVar[tuple[dict, ExitStack] | None] = ContextVar("shared_training_sets", default=None)
+
+
+@contextmanager
+def shared_training_sets() -> Iterator[None]:
+    """For the length of a ``with`` block, jobs that read the same unchanging path share one `TrainingSet`.
+
+    Its rows are then counted and binned once, and the binned rows are cached.
+    """
+    with ExitStack() as caches:
+        caches.callback(_SHARED.reset, _SHARED.set(({}, caches)))
+        yield
+
 
 class TrainingSet:
-    """The usable ``rows`` of a ``table`` that has a unique ``row_id``, a ``label`` and f1, f2, ..."""
+    """The usable ``rows`` of a ``table`` that has a unique ``row_id``, a ``label`` and f1, f2, ...
+
+    With ``caches``, binned rows are cached until that stack is closed.
+    """
 
-    def __init__(self, table: DataFrame, n_features: int = N_FEATURES) -> None:
+    def __init__(self, table: DataFrame, n_features: int = N_FEATURES, caches: ExitStack | None = None) -> None:
         self.table = table
         self.n_features = n_features
         self.rows = labelled(table, n_features=n_features)
         self._binned: dict[int, tuple[np.ndarray, DataFrame]] = {}
+        self._caches = caches
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, n_features: int = N_FEATURES) -> TrainingSet:
-        return cls(read_rows(spark, path, n_features), n_features)
+        known, caches = _SHARED.get() or ({}, None)
+        if (key := (spark, path, n_features)) not in known:
+            known[key] = cls(read_rows(spark, path, n_features), n_features, caches)
+        return known[key]
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> TrainingSet:
@@ -83,6 +105,8 @@ class TrainingSet:
         if bins not in self._binned:
             edges = self.edges(bins)
             self._binned[bins] = edges, binned(self.rows, edges)
+            if self._caches is not None:
+                self._caches.enter_context(cached(self._binned[bins][1]))
         return self._binned[bins]
 
     def for_bagging(self, rows: DataFrame, baggings: Sequence[Bagging]) -> DataFrame:

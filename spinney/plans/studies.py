@@ -14,7 +14,7 @@ from spinney.functions.arrow import small_frame
 from spinney.functions.records import SUMMARY_PREFIXES, Emit, format_record, is_record
 from spinney.operators.log_records import count, number
 from spinney.operators.search import QUALITY_SCHEMA, CheckFailed, SearchPlan
-from spinney.operators.training_set import TrainingSet
+from spinney.operators.training_set import TrainingSet, shared_training_sets
 from spinney.plans.baselines import run_baselines
 from spinney.plans.experiments import read_split, run_experiment, run_lever_comparison
 from spinney.plans.ingest import Subset, elevenths
@@ -61,23 +61,25 @@ def run_suite(
     """Run all experiments in turn, going on after one that fails or lacks its input.
 
     Writes ``<experiment>.log`` for each, and their RESULT and SCALING lines to ``summary.txt``.
+    Every experiment fits its own models, but the training rows are counted and binned only once.
     """
     paths = split_paths(data_folder)
     rows = []
-    for position, (name, experiment) in enumerate(experiments.items(), start=1):
-        missing = [path for path in paths if not exists(spark, path)]
-        status = "skipped" if missing else "ok"
-        try:
-            with _log(spark, output_folder, name) as lines:
-                if missing:
-                    lines.append(f"skipped: {missing[0]} is missing")
-                else:
-                    experiment(spark, *paths, emit=lines.append)
-        except Exception:
-            status = "failed"
-        emit(format_record("[suite]", experiment=name, status=status, log=f"{output_folder}/{name}.log"))
-        summary = [line for line in lines if line.startswith(SUMMARY_PREFIXES)]
-        rows.append({"position": position, "experiment": name, "status": status, "summary": summary})
+    with shared_training_sets():
+        for position, (name, experiment) in enumerate(experiments.items(), start=1):
+            missing = [path for path in paths if not exists(spark, path)]
+            status = "skipped" if missing else "ok"
+            try:
+                with _log(spark, output_folder, name) as lines:
+                    if missing:
+                        lines.append(f"skipped: {missing[0]} is missing")
+                    else:
+                        experiment(spark, *paths, emit=lines.append)
+            except Exception:
+                status = "failed"
+            emit(format_record("[suite]", experiment=name, status=status, log=f"{output_folder}/{name}.log"))
+            summary = [line for line in lines if line.startswith(SUMMARY_PREFIXES)]
+            rows.append({"position": position, "experiment": name, "status": status, "summary": summary})
     write_small_text(spark, f"{output_folder}/summary.txt", (line for row in rows for line in row["summary"]))
     return (
         small_frame(spark, rows, "position int, experiment string, status string, summary array<string>")

@@ -8,11 +8,11 @@ import pyarrow as pa
 from spinney.designs import STUMP, Bagging, TreeLimits
 from spinney.functions import chunks
 from spinney.functions.arrow import as_arrays, as_bytes, one_row
-from spinney.operators import binning, comparisons, logistic, packing
+from spinney.operators import binning, comparisons, logistic, packing, training_set
 from spinney.operators.learners import Training, pack_bags
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
-from spinney.plans import training
+from spinney.plans import experiments, studies, training
 from spinney.runtime import BLOCK_BYTES, session_settings
 from spinney.sources.tables import table_path
 from tests import brute_force
@@ -144,3 +144,12 @@ def test_a_large_file_is_spread_over_the_tasks_and_small_ones_are_not_cached(spa
     loads = table.selectExpr("spark_partition_id() AS task", "length(features) / (28 * 8) AS n").groupBy("task")
     per_task = [n_rows for _, n_rows in loads.sum("n").collect()]
     assert sum(per_task) == 200 and max(per_task) < 100
+
+
+def test_a_suite_counts_and_bins_the_training_rows_once(spark, odd_tables, tmp_path, monkeypatch):
+    alone = experiments.ensemble_experiment(spark, odd_tables).first().auc
+    counts, suite = recorded(monkeypatch, training_set, "count_cells"), dict.fromkeys("ab", experiments.run_experiment)
+    requests = recorded(monkeypatch, TrainingSet, "binned")
+    assert [row.best_auc for row in studies.run_suite(spark, odd_tables, str(tmp_path), suite).collect()] == [alone] * 2
+    assert len(counts) == 1
+    assert not requests[0][0].binned()[1].is_cached
