@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.arrow import (
+    SHORT_READ_AHEAD,
     Columns,
     as_arrays,
     as_columns,
@@ -229,7 +230,7 @@ def _runs(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[p
 
 
 def _scan_with(rows: DataFrame, apply: Callable, schema: str, shipped: Broadcast) -> DataFrame:
-    return map_batches(rows, lambda batches: apply(shipped.value, read_ahead(batches)), schema)
+    return map_batches(rows, lambda batches: apply(shipped.value, read_ahead(batches, SHORT_READ_AHEAD)), schema)
 
 
 def _scan_by_shuffle(rows: DataFrame, apply: Callable, schema: str, models: DataFrame, shares: list[int]) -> DataFrame:

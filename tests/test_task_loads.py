@@ -8,7 +8,7 @@ import pyarrow as pa
 from spinney.designs import STUMP, Bagging, TreeLimits
 from spinney.functions import chunks
 from spinney.functions.arrow import as_arrays, as_bytes, one_row
-from spinney.operators import binning, comparisons, logistic, packing, training_set
+from spinney.operators import binning, comparisons, logistic, packing, scoring, training_set
 from spinney.operators.learners import Training, pack_bags
 from spinney.operators.training_set import TrainingSet
 from spinney.operators.trees import fit_exact_trees, fit_trees
@@ -153,3 +153,12 @@ def test_a_suite_counts_and_bins_the_training_rows_once(spark, odd_tables, tmp_p
     assert [row.best_auc for row in studies.run_suite(spark, odd_tables, str(tmp_path), suite).collect()] == [alone] * 2
     assert len(counts) == 1
     assert not requests[0][0].binned()[1].is_cached
+
+
+def test_bootstrap_bags_are_scored_and_measured_a_few_rows_at_a_time(spark, odd_tables, monkeypatch):
+    stages = recorded(monkeypatch, scoring, "map_batches")
+    training.out_of_bag_scores(spark, odd_tables)
+    assert run_task(stages[-1][1], labelled_batches())[1] < 50
+    measure = pass_over_shared_rows(spark, odd_tables, Bagging(2, 1.0), monkeypatch)
+    measurements, megabytes = run_task(measure, binned_stretches())
+    assert measurements == 2 and megabytes < 40
