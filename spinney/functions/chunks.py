@@ -77,12 +77,15 @@ def pack(batch: pa.RecordBatch, held: Membership, shards: np.ndarray) -> Columns
     }
 
 
-def unpack(batches: Sequence[pa.RecordBatch], dtype: type) -> Block:
-    """The rows in some chunks of one bag."""
-    labels = np.frombuffer(concatenated(batches, "labels"), np.uint8)
-    features = np.frombuffer(concatenated(batches, "features"), dtype).reshape(len(labels), -1)
-    copies = np.frombuffer(concatenated(batches, "copies"), np.int64)
-    return Block(transposed(features), labels, copies.astype(np.float64))
+def unpack(batches: Iterable[pa.RecordBatch], dtype: type) -> Block:
+    """The rows in some chunks of one bag. No batch is needed any more once the next has come."""
+    joined = {name: bytearray() for name in ("features", "labels", "copies")}
+    for batch in batches:
+        for name in joined:
+            joined[name] += concatenated([batch], name)
+    labels = np.frombuffer(joined["labels"], np.uint8)
+    copies = np.frombuffer(joined.pop("copies"), np.int64).astype(np.float64)
+    return Block(transposed(np.frombuffer(joined["features"], dtype).reshape(len(labels), -1)), labels, copies)
 
 
 def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

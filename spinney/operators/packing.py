@@ -245,10 +245,11 @@ class PackedBags(Bags):
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for bag, parts in chunks.by_bag(batches):
-                block = chunks.unpack(list(parts), dtype)
+                block = chunks.unpack(parts, dtype)
                 totals = {"n_rows": int(block.copies.sum()), "n_positive": int(block.copies @ block.labels)}
                 for number in (bag, *twins.get(bag, ())):
                     yield from in_one_task({"bag": number, **totals}, block)
+                del block
 
         if self.most_shards <= 1:
             return map_batches(self.table, run, schema)

@@ -162,3 +162,17 @@ def test_bootstrap_bags_are_scored_and_measured_a_few_rows_at_a_time(spark, odd_
     measure = pass_over_shared_rows(spark, odd_tables, Bagging(2, 1.0), monkeypatch)
     measurements, megabytes = run_task(measure, binned_stretches())
     assert measurements == 2 and megabytes < 40
+
+
+def test_a_task_holds_its_bags_one_at_a_time_and_without_their_batches(spark, odd_tables, monkeypatch):
+    stages, data = recorded(monkeypatch, packing, "map_batches"), TrainingSet.in_folder(spark, odd_tables)
+    bags = pack_bags(data, [Training(Bagging(2), {})], data.rows)
+    bags.fit(lambda bag, _: [one_row(bag)], None, chunks.BAG_SCHEMA)
+
+    def chunk(bag):
+        ones = np.ones((1, BATCH_ROWS), np.int64)
+        rows = {"features": np.ones((1, BATCH_ROWS, 28)), "labels": ones.astype(np.uint8), "copies": ones}
+        return pa.record_batch({"bag": [bag], "shard": [0], **{name: as_bytes(each) for name, each in rows.items()}})
+
+    fitted, megabytes = run_task(stages[-1][1], (chunk(at // 20) for at in range(40)))
+    assert fitted == 2 and megabytes < 2.5 * (20 * chunk(0).nbytes >> 20)
